@@ -1,0 +1,27 @@
+"""Finding the values that dominate a column, in one pass and bounded memory."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_values(rows: DataFrame, value: Column, min_share: float, max_error: float) -> DataFrame:
+    """The values, null included, estimated to fill at least `min_share` of the rows.
+
+    Returns `value`, `estimate` (its rows) and `share`, at most about 1 / `min_share` times. A
+    frequent-items sketch of m counters is off by less than 4 / m of all rows, which sizes it for
+    `max_error`. Only one sketch per task is shuffled.
+    """
+    counters = math.ceil(4 / max_error)
+    most = math.ceil(1 / (min_share - max_error))
+    sketch = rows.select(value.alias("value")).agg(
+        F.expr(f"approx_top_k(value, {most}, {counters})").alias("top"), F.count("*").alias("rows")
+    )
+    return (
+        sketch.select(F.inline("top").alias("value", "estimate"), "rows")
+        .select("value", "estimate", F.try_divide("estimate", "rows").alias("share"))
+        .where(F.col("share") >= min_share)
+    )
