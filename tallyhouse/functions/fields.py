@@ -26,6 +26,7 @@ _SPELLINGS = {
     "date": _DAY,
     "timestamp_ntz": _DAY + r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
 }
+PARSED_TYPES = tuple(_SPELLINGS)
 
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -50,9 +51,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_null_token(field: Column) -> Column:
+    """Whether a field is empty or says in some other way that the value is missing."""
+    return field.isin(*NULL_TOKENS)
+
+
 def null_if_token(field: Column) -> Column:
-    """Null for an empty field and for each of `NULL_TOKENS`."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    """The field, or null if it is a null token."""
+    return F.when(~is_null_token(field), field)
 
 
 def parse_as(value: Column, type_name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Making sense of landed text: which table a file is for, what its fields are, and what is wrong.
+"""Making sense of landed text: which table a file is for, what its header is, and what its records are.
 
 The input is always `lines`, with one row per `file_path` and `line_no`. A file's header is joined to
 its lines where they lie, so no file is ever gathered in one task.
@@ -6,22 +6,21 @@ its lines where they lie, so no file is ever gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import fits, line_content, null_if_token, parse_as, split_fields
+from tallyhouse.functions.fields import line_content, null_if_token, parse_as, split_fields
 from tallyhouse.functions.logic import any_of
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources.raw import RAW_TABLES, RawTable
-from tallyhouse.sources.scratch import materialize
 
 
-def file_name(file_path: Column | str = "file_path") -> Column:
-    """The name by which a file is routed and remembered; its folder never matters."""
-    return F.substring_index(file_path, "/", -1)
+def file_name() -> Column:
+    """The last part of `file_path`. A file is routed and remembered by it; its folder never matters."""
+    return F.substring_index("file_path", "/", -1)
 
 
 def target_table(name: Column) -> Column:
@@ -32,7 +31,7 @@ def target_table(name: Column) -> Column:
 
 def may_belong_to(tables: Sequence[RawTable]) -> Column:
     """A cheap filter that keeps at least the lines of these tables' files, and that Parquet can apply."""
-    return any_of([F.col("file_path").contains(table.file_prefix) for table in tables])
+    return any_of(F.col("file_path").contains(table.file_prefix) for table in tables)
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -67,147 +66,32 @@ def route_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return numbered.select("file_path", "file_name", "target_table", "in_ledger", delivery, "lines")
 
 
-def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines below the headers of `files`, each with its `fields` and the columns of its file."""
+def split_records(lines: DataFrame, files: DataFrame, *carried: Column | str) -> DataFrame:
+    """The lines below the headers of `files`, each with its `fields` and what is `carried` from its file."""
     content = line_content(F.col("line_text"))
     return (
-        lookup(lines, files, "file_path", "inner")
+        lookup(lines, files.select("file_path", "header_line", *carried), "file_path", "inner")
         .where((F.col("line_no") > F.col("header_line")) & _has_text(content))
         .withColumn("fields", split_fields(content))
     )
 
 
-def text_fields(lines: DataFrame) -> DataFrame:
-    """One row per record and header `position` of every CSV file: `column_name` and `field_value`."""
-    return _fields_under_headers(lines, _csv_headers(lines))
-
-
-def infer_types(lines: DataFrame) -> DataFrame:
-    """The narrowest of bigint, double and string for each column of each CSV file.
+def typed_records(lines: DataFrame, files: DataFrame, table: RawTable) -> DataFrame:
+    """The records of those `files` that are for `table` as its rows, with `file_path` and `arrived_at`.
 
-    A column with gaps is never bigint, and a column without records is string.
+    Fields go to columns by name, and a column that a file lacks is null.
     """
-    headers = _csv_headers(lines)
-    value = F.col("field_value")
-    counted = (
-        _fields_under_headers(lines, headers)
-        .groupBy("file_path", "position")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(fits(value, "bigint")).alias("integers"),
-            F.count_if(fits(value, "double")).alias("numbers"),
-        )
-    )
-    inferred_type = (
-        F.when(F.col("integers") == F.col("records"), "bigint")
-        .when(F.col("numbers") + F.col("nulls") == F.col("records"), "double")
-        .otherwise("string")
-    )
-    columns = _per_header_position(headers, "file_path")
-    return (
-        columns.join(counted, ["file_path", "position"], "left")
-        .select(*columns.columns, inferred_type.alias("inferred_type"), "records", "nulls")
-        .fillna(0, ["records", "nulls"])
-    )
-
-
-def find_faults(lines: DataFrame) -> DataFrame:
-    """Everything that keeps a routed file from loading: `file_path`, `line_no` and `reason`."""
-    routed = describe_files(lines).where(F.isnotnull("target_table"))
-    files = materialize(routed.withColumn("reason", header_fault()))
-    findings = stack(
-        [
-            files.select("file_path", F.col("header_line").alias("line_no"), "reason"),
-            judge_records(lines, files.where(F.isnull("reason"))),
-        ]
+    indexes = F.transform(F.lit(table.columns), lambda name: F.array_position("header", name).cast("int") - 1)
+    records = split_records(
+        lines.where(may_belong_to([table])),
+        files.where(F.col("target_table") == table.name),
+        indexes.alias("indexes"),
     )
-    return findings.where(F.isnotnull("reason"))
-
-
-def header_fault() -> Column:
-    """For a row of `describe_files`, why its header is of no use to its target table, or null."""
-    allowed = _by_target({table.name: F.lit(table.columns) for table in RAW_TABLES})
-    # The intersection has no repeats, so it is also shorter if a column is doubled.
-    usable = F.array_size(F.array_intersect("header", allowed))
-    return F.when(F.isnull("header"), "no_header").when(usable < F.array_size("header"), "bad_header")
-
-
-def judge_records(lines: DataFrame, files: DataFrame, tables: Sequence[RawTable] = RAW_TABLES) -> DataFrame:
-    """`file_path`, `line_no` and the `reason` why it cannot load, or null, for each record of `files`."""
-    value_faults = _by_target({table.name: _value_fault(table) for table in tables})
-    reason = F.when(F.col("is_wide"), "extra_fields").otherwise(value_faults)
-    return _align(lines, files, tables).select("file_path", "line_no", reason.alias("reason"))
-
-
-def _value_fault(table: RawTable) -> Column:
-    """Why the values of an aligned record do not fit `table`; null if they do."""
-    values = _values_of(table)
-    texts = {column: value for column, value in values.items() if table.types[column] == "string"}
-    misfits = [~fits(value, table.types[column]) for column, value in values.items() if column not in texts]
-    overlong = [F.length(value) > table.text_limit(column) for column, value in texts.items()]
-    return F.when(any_of(misfits), "bad_value").when(any_of(overlong), "too_long")
-
-
-def typed_records(lines: DataFrame, files: DataFrame, table: RawTable) -> DataFrame:
-    """The records of those `files` that are for `table` as its rows, with `file_path` and `arrived_at`."""
-    own_files = files.where(F.col("target_table") == table.name)
-    aligned = _align(lines.where(may_belong_to([table])), own_files, [table])
-    typed = [parse_as(value, table.types[name]).alias(name) for name, value in _values_of(table).items()]
-    return aligned.select(*typed, "file_path", "arrived_at")
-
-
-def _align(lines: DataFrame, files: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
-    """Records whose `value_<i>` is the field for the i-th column of the target, whatever the header."""
-    wanted = _by_target({table.name: F.lit(table.columns) for table in tables})
-    indexes = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    layouts = files.select(
-        "file_path", "target_table", "header_line", F.array_size("header").alias("width"), indexes.alias("at")
-    )
-    values = [
-        null_if_token(F.get("fields", F.get("at", slot))).alias(f"value_{slot}")
-        for slot in range(max(len(table.columns) for table in tables))
+    typed = [
+        parse_as(null_if_token(F.get("fields", F.get("indexes", slot))), type_name).alias(name)
+        for slot, (name, type_name) in enumerate(table.types.items())
     ]
-    is_wide = F.array_size("fields") > F.col("width")
-    return split_records(lines, layouts).select(
-        "file_path", "line_no", "arrived_at", "target_table", is_wide.alias("is_wide"), *values
-    )
-
-
-def _values_of(table: RawTable) -> dict[str, Column]:
-    return {column: F.col(f"value_{slot}") for slot, column in enumerate(table.columns)}
-
-
-def _csv_headers(lines: DataFrame) -> DataFrame:
-    files = describe_files(lines.where(F.col("file_path").endswith(".csv")))
-    return materialize(files.select("file_path", "header_line", "header"))
-
-
-def _fields_under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    paired = F.zip_with(
-        "header", "fields", lambda name, field: F.struct(name.alias("name"), field.alias("field"))
-    )
-    return (
-        split_records(lines, headers)
-        .select("file_path", "line_no", F.posexplode(paired).alias("index", "pair"))
-        .where(F.isnotnull("pair.name"))
-        .select(
-            "file_path",
-            "line_no",
-            (F.col("index") + 1).alias("position"),
-            F.col("pair.name").alias("column_name"),
-            null_if_token(F.col("pair.field")).alias("field_value"),
-        )
-    )
-
-
-def _per_header_position(rows: DataFrame, *kept: str) -> DataFrame:
-    exploded = rows.select(*kept, F.posexplode("header").alias("position", "column_name"))
-    return exploded.withColumn("position", F.col("position") + 1)
-
-
-def _by_target(values: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("target_table") == name, value) for name, value in values.items()])
+    return records.select(*typed, "file_path", "arrived_at")
 
 
 def _has_text(content: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.drills import stop_after
-from tallyhouse.ingest import extracts
+from tallyhouse.ingest import extracts, inspection, validation
 from tallyhouse.ingest.lateness import arrival_lags
 from tallyhouse.ingest.load import load_extracts, loaded_records, plan_load, stored_files
 from tallyhouse.operators.joins import stack
@@ -23,17 +23,17 @@ def extract_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every waiting CSV file as text, to inspect files that no schema describes."""
-    return extracts.text_fields(read_extract_lines(spark, data_dir))
+    return inspection.text_fields(read_extract_lines(spark, data_dir))
 
 
 def extract_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that make a file unloadable, each with its reason, to send back to the source."""
-    return extracts.find_faults(read_extract_lines(spark, data_dir))
+    return validation.find_faults(read_extract_lines(spark, data_dir))
 
 
 def extract_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each waiting file appears to have, to notice a drifting layout."""
-    return extracts.infer_types(read_extract_lines(spark, data_dir))
+    return inspection.infer_types(read_extract_lines(spark, data_dir))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

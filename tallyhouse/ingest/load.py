@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fields import parse_as
 from tallyhouse.functions.logic import any_of
 from tallyhouse.ingest import extracts
+from tallyhouse.ingest.validation import header_fault, judge_records
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_extract import SURPLUS, read_extract
@@ -68,11 +69,11 @@ def plan_load(lines: DataFrame, ledger: DataFrame, tables: Sequence[RawTable] |
     files = extracts.mark_processed(extracts.describe_files(lines), ledger)
     if tables:
         files = files.where(F.col("target_table").isin([table.name for table in tables]))
-    is_candidate = F.isnotnull("target_table") & ~F.col("in_ledger") & extracts.header_fault().isNull()
+    is_candidate = F.isnotnull("target_table") & ~F.col("in_ledger") & header_fault().isNull()
     files = materialize(files.withColumn("is_candidate", is_candidate))
 
     verdicts = (
-        extracts.judge_records(lines, files.where("is_candidate"), tables or RAW_TABLES)
+        judge_records(lines, files.where("is_candidate"))
         .groupBy("file_path")
         .agg(F.count("*").alias("records"), F.count("reason").alias("faults"))
     )

@@ -24,6 +24,7 @@ MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 1.0, 1e6
 
 _WHOLE_RANGE = "*"
 _BEYOND_ALL_RANKS = 2**62
+_USUAL_DEPTH = 32
 
 
 def recommend(sales: DataFrame, catalogue: DataFrame, count: int, shelved_by: str = "category") -> DataFrame:
@@ -39,43 +40,26 @@ def recommend(sales: DataFrame, catalogue: DataFrame, count: int, shelved_by: st
     # Buyers of nothing that is on sale still get the chart of the whole range.
     owned = owned.select("customer_id", F.coalesce("chart", F.lit(_WHOLE_RANGE)).alias("chart"), "rank")
     tastes = materialize(owned.groupBy("customer_id", "chart").agg(F.count("rank").alias("picks")))
-    prior_weight = _prior_weight(tastes)
 
-    offers = lookup(_first_unowned(owned.dropna(), tastes, count), charts, ["chart", "rank"], "inner")
-    on_shelf = F.col("chart") != _WHOLE_RANGE
-    product = ["product_id", "product_number", "product_name"]
-    customer = Window.partitionBy("customer_id")
-    scored = (
-        offers.repartition("customer_id")
-        .groupBy("customer_id", *product, "popularity")
-        .agg(
-            F.max(F.when(on_shelf, F.col("picks") * F.col("chart_share")).otherwise(0)).alias("own_taste"),
-            F.max(F.when(~on_shelf, F.col("picks"))).alias("all_picks"),
-        )
-        .withColumn(
-            "score",
-            (F.col("own_taste") + prior_weight * F.col("popularity"))
-            / (F.max("all_picks").over(customer) + prior_weight),
-        )
-    )
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_number")], count)
-    return best.select("customer_id", "position", *product, "score")
+    places = charts.select("chart", "rank", "product_id", "chart_share", "popularity")
+    offers = lookup(_first_unowned(owned, tastes, count), places, ["chart", "rank"], "inner")
+    scored = _scored(offers, _prior_weight(tastes))
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
+    names = charts.where(F.col("chart") == _WHOLE_RANGE).select("product_id", "product_number", "product_name")
+    return lookup(materialize(best), names, "product_id").select("customer_id", "position", *names.columns, "score")
 
 
 def _charts(purchases: DataFrame, catalogue: DataFrame, shelved_by: str) -> DataFrame:
     """Each sold product twice, ranked by its buyers: on its shelf, and in the whole range."""
     shelf = F.concat_ws(":", F.lit("shelf"), shelved_by)
-    sold = materialize(
-        purchases.groupBy("product_number")
-        .agg(F.count("*").alias("buyers"))
-        .join(catalogue.select("product_id", "product_number", "product_name", shelf.alias("shelf")), "product_number")
-    )
+    products = catalogue.select("product_id", "product_number", "product_name", shelf.alias("shelf"))
+    buyers = purchases.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    sold = materialize(buyers.join(products, "product_number"))
     all_picks = sold.agg(F.sum("buyers")).first()[0]
-    listed = sold.withColumn("chart", F.explode(F.array("shelf", F.lit(_WHOLE_RANGE))))
     ranked = with_running(
-        listed,
+        sold.withColumn("chart", F.explode(F.array("shelf", F.lit(_WHOLE_RANGE)))),
         ["chart"],
-        [F.desc("buyers"), F.asc("product_number")],
+        [F.desc("buyers"), F.asc("product_id")],
         ahead=rows_before(),
         chart_buyers=group_sum("buyers"),
     )
@@ -90,6 +74,22 @@ def _charts(purchases: DataFrame, catalogue: DataFrame, shelved_by: str) -> Data
     )
 
 
+def _scored(offers: DataFrame, prior_weight: float) -> DataFrame:
+    """One `score` per customer and offered product. A customer has only a few offers per shelf."""
+    on_shelf = F.col("chart") != _WHOLE_RANGE
+    evidence = (
+        offers.repartition("customer_id")
+        .groupBy("customer_id", "product_id", "popularity")
+        .agg(
+            F.max(F.when(on_shelf, F.col("picks") * F.col("chart_share")).otherwise(0)).alias("own_taste"),
+            F.max(F.when(~on_shelf, F.col("picks"))).alias("all_picks"),
+        )
+    )
+    all_picks = F.max("all_picks").over(Window.partitionBy("customer_id"))
+    score = (F.col("own_taste") + prior_weight * F.col("popularity")) / (all_picks + prior_weight)
+    return evidence.select("customer_id", "product_id", score.alias("score"))
+
+
 def _prior_weight(tastes: DataFrame) -> float:
     """The concentration of a Dirichlet prior over shelves, by the method of moments.
 
@@ -110,10 +110,14 @@ def _prior_weight(tastes: DataFrame) -> float:
 
 def _first_unowned(owned: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
     """The `count` best ranks that each customer lacks on each chart: the first gaps between those owned."""
-    chart_ends = tastes.select("customer_id", "chart", F.lit(_BEYOND_ALL_RANKS).alias("rank"))
+    key = ["customer_id", "chart"]
+    # Those gaps lie within the first picks + count ranks, so most purchases need not be walked.
+    depths = tastes.select(*key, (F.col("picks") + count).alias("depth")).where(F.col("depth") > _USUAL_DEPTH)
+    near_top = lookup(owned, depths, key).where(F.col("rank") <= F.coalesce("depth", F.lit(_USUAL_DEPTH)))
+    chart_ends = tastes.select(*key, F.lit(_BEYOND_ALL_RANKS).alias("rank"))
     walked = with_running(
-        owned.unionByName(chart_ends),
-        ["customer_id", "chart"],
+        near_top.drop("depth").unionByName(chart_ends),
+        key,
         ["rank"],
         previous=max_before("rank"),
         passed=rows_before(),

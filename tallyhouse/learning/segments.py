@@ -18,7 +18,7 @@ from tallyhouse.sources.scratch import materialize
 SEGMENTS = 5
 MAX_STEPS = 100
 # The search ends once a step would move no more than this share of the buyers.
-SETTLED_SHARE = 0.01
+SETTLED_SHARE = 0.02
 
 _MEASURES = ("idle_days", "orders", "revenue")
 _AXES = tuple(f"scaled_{measure}" for measure in _MEASURES)

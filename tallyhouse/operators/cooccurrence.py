@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.blocks import BLOCK_SIZE, in_blocks, unfold_tiles
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.joins import enrich, lookup, stack
+from tallyhouse.operators.joins import enrich, lookup
 from tallyhouse.sources.scratch import materialize
 
 
@@ -23,35 +23,38 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     `contents` has the columns `basket` and `item`; rows with a null and repeats do not count. Besides
     `baskets`, a pair has `baskets_a` and `baskets_b` for its items alone, and `all_baskets`.
     """
-    contents = materialize(contents.select("basket", "item").dropna().distinct())
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large_or_null = [F.when(F.col("size") > block_size, F.col(name)).alias(name) for name in sizes.columns]
-    census = materialize(sizes.groupBy(*large_or_null).count())
-    all_baskets, large_baskets = census.agg(F.sum("count"), F.count("basket")).first()
-    common = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-
+    contents = contents.select("basket", "item").dropna()
+    large = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {block_size}"))
+    small = materialize(
+        lookup(contents, large, "basket", "anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items")
+    )
+    items, counted = small.select(F.explode("items").alias("item")), _count(_pairs_of_small(small))
+    large_baskets = large.count()
+    if large_baskets:
+        in_large = materialize(lookup(contents, large, "basket", "inner").distinct())
+        items = items.union(in_large.select("item"))
+    common = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
     if large_baskets:
-        large = census.select("basket", "size")
-        counted = _count_with_large(contents, common, large, min_baskets, block_size)
-    else:
-        counted = _count(_pairs_of_small(contents))
+        counted = _add_large(counted, lookup(in_large, common, "item", "semi"), min_baskets, block_size)
+
     pairs = enrich(
         materialize(counted.where(F.col("baskets") >= min_baskets)),
         (common.toDF("a", "baskets_a"), "a"),
         (common.toDF("b", "baskets_b"), "b"),
     )
-    total = F.lit(all_baskets).cast("bigint").alias("all_baskets")
-    return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b", total)
+    all_baskets = F.lit(small.count() + large_baskets).cast("bigint").alias("all_baskets")
+    return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b", all_baskets)
 
 
-def _count_with_large(
-    contents: DataFrame, common: DataFrame, large: DataFrame, min_baskets: int, block_size: int
-) -> DataFrame:
-    in_small = lookup(contents, large, "basket", "anti")
-    in_large = materialize(lookup(lookup(contents, large, "basket", "inner"), common, "item", "semi"))
+def _add_large(counted: DataFrame, in_large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """Add the large baskets to the counts of every pair that can still reach `min_baskets`."""
+    in_large = materialize(in_large)
     set_aside = top_per_key(in_large, ["item"], [F.desc("size"), F.asc("basket")], min_baskets - 1)
     proposing = in_large.join(set_aside, ["basket", "item"], "anti")
-    proposed = materialize(_count(stack([_pairs_of_small(in_small), _pairs_of_large(proposing, block_size)])))
+    proposed = materialize(_plus(counted, _pairs_of_large(proposing, block_size)))
 
     aside = set_aside.groupBy("item").agg(F.collect_list("basket"))
     probes = (
@@ -62,11 +65,10 @@ def _count_with_large(
     for side in ("a", "b"):
         members = in_large.select("basket", F.col("item").alias(side))
         probes = lookup(probes, members, ["basket", side], "semi")
-    return stack([proposed, _count(probes)]).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+    return _plus(proposed, probes)
 
 
-def _pairs_of_small(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _pairs_of_small(baskets: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("index") + 2, F.array_size("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("index", "a"))
     return firsts.select("a", F.explode(later_items).alias("b"))
@@ -92,3 +94,8 @@ def _pairs_of_large(contents: DataFrame, block_size: int) -> DataFrame:
 
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
+
+
+def _plus(counted: DataFrame, pairs: DataFrame) -> DataFrame:
+    more = pairs.select("a", "b", F.lit(1).alias("baskets"))
+    return counted.unionByName(more).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))

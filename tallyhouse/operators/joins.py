@@ -49,17 +49,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def _join(facts: DataFrame, dimension: DataFrame, key: Key, how: str, key_source: DataFrame) -> DataFrame:
     columns = [key] if isinstance(key, str) else list(key)
     dimension = dimension.dropna(subset=columns)
-    if not _fits_broadcast(dimension):
+    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = _planned_bytes(dimension)
+    if 0 <= limit < size:
         # The planner overestimates joins and aggregates by far; written out, the size is a fact.
         dimension = materialize(dimension)
-        if not _fits_broadcast(dimension):
-            return _salted_join(facts, dimension, columns, how, _hot_keys(key_source, columns))
-    return facts.join(F.broadcast(dimension), columns, how)
+        size = _planned_bytes(dimension)
+    if size <= limit:
+        return facts.join(F.broadcast(dimension), columns, how)
+    return _salted_join(facts, dimension, columns, how, _hot_keys(key_source, columns))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_keys(facts: DataFrame, columns: list[str]) -> DataFrame:

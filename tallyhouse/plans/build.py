@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -80,9 +80,12 @@ def build_model(
     return target.read()
 
 
-def build_models(warehouse: Warehouse, models: Sequence[Model], as_of: date, **options: bool) -> None:
+def build_models(
+    warehouse: Warehouse, models: Sequence[Model], as_of: date = DEFAULT_AS_OF, *, resume: bool = False
+) -> None:
     """Build models that do not depend on each other, side by side."""
-    concurrently(warehouse.spark, [partial(build_model, warehouse, model, as_of, **options) for model in models])
+    builds = [partial(build_model, warehouse, model, as_of, resume=resume) for model in models]
+    concurrently(warehouse.spark, builds)
 
 
 def check_models(tables: Tables, models: Sequence[Model]) -> DataFrame:
@@ -98,34 +101,25 @@ def record_checks(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     return history.read_batches([batch]).drop("checked_at")
 
 
-def build_silver(
-    warehouse: Warehouse, as_of: date = DEFAULT_AS_OF, *, only: str | None = None, resume: bool = False
-) -> DataFrame:
+def build_silver(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF, only: str | None = None) -> DataFrame:
     """Rebuild the six cleaned tables, or `only` the named model, and return their check results."""
     models = _chosen(SILVER, only)
-    build_models(warehouse, models, as_of, resume=resume)
+    build_models(warehouse, models, as_of)
     return record_checks(warehouse, models)
 
 
-def build_gold(
-    warehouse: Warehouse,
-    *,
-    only: str | None = None,
-    resume: bool = False,
-    progress: Callable[[str], None] = log.info,
-) -> DataFrame:
+def build_gold(warehouse: Warehouse, only: str | None = None) -> DataFrame:
     """Rebuild the star schema from stored silver, or `only` the named model; return the check results.
 
-    The fact has to follow a rebuilt product dimension, whose keys can shift.
+    After the product dimension alone, rebuild the fact too, because the product keys can shift.
     """
     models = _chosen(GOLD, only)
-    for step, stage in (("built dimensions", DIMENSIONS), ("built fact", [FACT_SALES])):
+    for stage in (DIMENSIONS, [FACT_SALES]):
         due = [model for model in stage if model in models]
         missing = [table.folder for model in due for table in input_tables(warehouse, model) if not table.exists()]
         if missing:
             raise FileNotFoundError(f"build these tables first: {', '.join(missing)}")
-        build_models(warehouse, due, DEFAULT_AS_OF, resume=resume)
-        progress(step)
+        build_models(warehouse, due)
     return record_checks(warehouse, models)
 
 

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.ingest.load import Progress, load_extracts, load_full_extracts, waiting_lines
-from tallyhouse.plans.build import build_gold, build_model, build_silver, record_checks
-from tallyhouse.plans.models import GOLD, SILVER, Model
+from tallyhouse.plans.build import build_gold, build_model, build_models, record_checks
+from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, SILVER, Model
 from tallyhouse.plans.summaries import check_tally, row_counts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.literal import literal_table
@@ -86,9 +86,13 @@ def run_strict_build(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def _rebuild(warehouse: Warehouse, as_of: date, progress: Progress) -> DataFrame:
-    silver_checks = build_silver(warehouse, as_of, resume=True)
+    build_models(warehouse, SILVER, as_of, resume=True)
     progress("built silver")
-    return silver_checks.unionByName(build_gold(warehouse, resume=True, progress=progress))
+    build_models(warehouse, DIMENSIONS, as_of, resume=True)
+    progress("built dimensions")
+    build_model(warehouse, FACT_SALES, as_of, resume=True)
+    progress("built fact")
+    return record_checks(warehouse, (*SILVER, *GOLD))
 
 
 def _statuses(warehouse: Warehouse, models: Sequence[Model], check_results: DataFrame) -> list[Status]:

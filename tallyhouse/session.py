@@ -16,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Sketches per country and month would otherwise be built by sorting the lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A run has several hundred small stages, and many of them recur.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

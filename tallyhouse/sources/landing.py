@@ -41,8 +41,8 @@ def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
 def number_lines(text: DataFrame) -> DataFrame:
     """Turn each line's place within its split into its place within its file, without sorting.
 
-    The text is written out once, so validation and loading see the same content even if a sender
-    replaces a file meanwhile.
+    `text` has to come straight from the scan, with no shuffle in between. It is written out once, so
+    validation and loading see the same content even if a sender replaces a file meanwhile.
     """
     split = ["location", "split_start"]
     stamped = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
