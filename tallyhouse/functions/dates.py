@@ -7,6 +7,10 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# English calendar names. `date_format` would go through a timestamp, which some zones lack for some days.
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+
 
 def day_literal(day: date) -> Column:
     """A date constant that reaches the JVM as text, out of reach of any time zone."""
@@ -46,6 +50,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def day_name(day: Column) -> Column:
+    """The full English name of the weekday."""
+    return F.get(F.lit(_DAY_NAMES), F.weekday(day))
+
+
+def month_name(day: Column) -> Column:
+    """The full English name of the month."""
+    return F.element_at(F.lit(_MONTH_NAMES), F.month(day))
+
+
 def date_key(day: Column) -> Column:
     """The key of a day in the star schema: the MD5 digest of its yyyy-MM-dd text."""
     return F.md5(day.cast("string"))

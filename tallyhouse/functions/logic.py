@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,3 +18,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
+
+
+def is_one_of(value: Column, choices: Collection[object]) -> Column:
+    """Like `isin`, except that `None` among the choices matches null."""
+    is_listed = value.isin([choice for choice in choices if choice is not None])
+    return is_listed | value.isNull() if None in choices else is_listed

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_literal, month_start
+from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.logic import is_one_of
 from tallyhouse.functions.measures import line_count, revenue
 from tallyhouse.incremental.masters import recleaned_customers
 from tallyhouse.operators.joins import lookup
@@ -14,40 +15,51 @@ from tallyhouse.plans.silver import clean_sales
 from tallyhouse.plans.tables import Tables
 from tallyhouse.sources import raw
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-LINES_BY_MONTH = "silver.sales_by_month"
 MONTHLY_TOTALS = "reporting.monthly_sales"
 KEYED_LINES = "gold.keyed_sales"
 
+_BY_MONTH = {"order_month": "trunc(order_date, 'month')"}
+
+
+def append_sales(warehouse: Warehouse) -> Table:
+    """Append the outstanding loads to the cleaned sales table, and return that table.
+
+    The first call builds it from all of bronze, partitioned by order month; rebuilds keep that layout.
+    """
+    bronze, lines = warehouse.bronze(raw.SALES), warehouse.table(models.SALES.table)
+    if lines.version().partition_by != _BY_MONTH:
+        lines.replace(clean_sales(bronze.read()), partition_by=_BY_MONTH, batches=bronze.batches())
+    for load in sorted(bronze.batches() - lines.batches()):
+        lines.append(clean_sales(bronze.read_batches([load])), load)
+    return lines
+
 
 def refresh_months(warehouse: Warehouse) -> DataFrame:
-    """Append outstanding loads to the cleaned lines, recount the months they touch, and return all totals.
+    """Append outstanding sales, recount the months that they touch, and return the totals of all months.
 
-    The lines are partitioned by month, so other months are neither read nor written. `lines_added`
-    counts what this call has added to a month. The first call builds both tables from all of bronze.
+    Other months are neither read nor written. `lines_added` counts the lines that this call has added to
+    a month's totals.
     """
-    bronze = warehouse.bronze(raw.SALES)
-    lines, totals = warehouse.table(LINES_BY_MONTH), warehouse.table(MONTHLY_TOTALS)
-    if not lines.exists():
-        lines.replace(_by_month(bronze.read()), partition_by=["order_month"], batches=bronze.batches())
+    lines, totals = append_sales(warehouse), warehouse.table(MONTHLY_TOTALS)
     if not totals.exists():
         totals.replace(_monthly_totals(lines.read()), batches=lines.batches())
-    for load in sorted(bronze.batches() - lines.batches()):
-        lines.append(_by_month(bronze.read_batches([load])), load)
 
     loads = lines.batches() - totals.batches()
-    added = _by_month(bronze.read_batches(loads)).groupBy("order_month").agg(F.count("*").alias("lines_added"))
+    new_lines = clean_sales(warehouse.bronze(raw.SALES).read_batches(loads))
+    added = new_lines.groupBy(month_start("order_date").alias("touched_month")).count()
     if loads:
-        months = [month for (month,) in added.select("order_month").collect()]
-        is_touched = F.col("order_month").isin([day_literal(month) for month in months if month])
-        if None in months:
-            is_touched |= F.isnull("order_month")
-        totals.upsert(materialize(_monthly_totals(lines.read().where(is_touched))), ["order_month"], loads)
-
-    stored = totals.read()
-    return stored.join(added, stored.order_month.eqNullSafe(added.order_month), "left").select(
-        stored.order_month, "lines", F.coalesce("lines_added", F.lit(0)).alias("lines_added"), "revenue", "customers"
+        months = [month for (month,) in added.select(F.col("touched_month").cast("string")).collect()]
+        touched_lines = lines.read(partitions=is_one_of(F.col("order_month"), months)) if months else new_lines
+        totals.upsert(materialize(_monthly_totals(touched_lines)), ["order_month"], loads)
+
+    lines_added = F.coalesce("count", F.lit(0)).alias("lines_added")
+    return (
+        totals.read()
+        .join(added, F.col("order_month").eqNullSafe(F.col("touched_month")), "left")
+        .select("order_month", "lines", lines_added, "revenue", "customers")
     )
 
 
@@ -83,12 +95,10 @@ def backfill_customer_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _by_month(raw_lines: DataFrame) -> DataFrame:
-    return clean_sales(raw_lines).withColumn("order_month", month_start("order_date"))
-
-
 def _monthly_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_month").agg(line_count(), revenue(), F.count_distinct("customer_id").alias("customers"))
+    return lines.groupBy(month_start("order_date").alias("order_month")).agg(
+        line_count(), revenue(), F.count_distinct("customer_id").alias("customers")
+    )
 
 
 def _customer_keys(customers: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import parse_as
-from tallyhouse.functions.logic import any_of
+from tallyhouse.functions.logic import any_of, is_one_of
 from tallyhouse.ingest import extracts
 from tallyhouse.ingest.validation import header_fault, judge_records
 from tallyhouse.operators.joins import stack
@@ -39,15 +39,15 @@ AUDIT_SCHEMA = "file_path string, file_name string, target_table string, status
 AUDIT_COLUMNS = ["file_path", "file_name", "target_table", "status", "rows_loaded"]
 
 
-def waiting_lines(warehouse: Warehouse, landing_folder: str) -> DataFrame:
+def waiting_lines(ledger: DataFrame, landing_folder: str) -> DataFrame:
     """The lines of a landing folder, without opening files that are known or are no extracts.
 
     Such files, and empty ones, appear as one blank line, which is enough for the audit to list them.
     """
-    warehouse.create_bronze()
-    listing = list_landing(warehouse.spark, landing_folder).withColumn("file_name", extracts.file_name())
+    spark = ledger.sparkSession
+    listing = list_landing(spark, landing_folder).withColumn("file_name", extracts.file_name())
     is_extract = extracts.target_table(F.col("file_name")).isNotNull()
-    wanted = extracts.mark_processed(listing, warehouse.ledger.read()).where(~F.col("in_ledger") & is_extract)
+    wanted = extracts.mark_processed(listing, ledger).where(~F.col("in_ledger") & is_extract)
     locations = [location for (location,) in wanted.select("location").collect()]
     placeholders = listing.select(
         "file_path",
@@ -55,7 +55,7 @@ def waiting_lines(warehouse: Warehouse, landing_folder: str) -> DataFrame:
         F.lit("").alias("line_text"),
         F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
     ).distinct()
-    return placeholders.unionByName(read_landed(warehouse.spark, locations)) if locations else placeholders
+    return placeholders.unionByName(read_landed(spark, locations)) if locations else placeholders
 
 
 def plan_load(lines: DataFrame, ledger: DataFrame, tables: Sequence[RawTable] | None = None) -> DataFrame:
@@ -106,16 +106,18 @@ def loaded_records(lines: DataFrame, plan: DataFrame, table: RawTable) -> DataFr
 
 def load_extracts(
     warehouse: Warehouse,
-    lines: DataFrame,
+    landing: DataFrame | str,
     tables: Sequence[RawTable] | None = None,
     progress: Progress = log.info,
 ) -> DataFrame:
     """Append every new, sound file to its bronze table and return the audit, one row per file.
 
-    `tables` narrows the load to their files. `progress` is told of each step once it is durable.
+    `landing` is a folder or its lines. `tables` narrows the load to their files. `progress` is told of
+    each step once it is durable.
     """
     targets = tables or RAW_TABLES
     _prepare(warehouse, targets)
+    lines = waiting_lines(warehouse.ledger.read(), landing) if isinstance(landing, str) else landing
     plan = plan_load(lines, warehouse.ledger.read(), tables)
     audit = plan.select(*AUDIT_COLUMNS)
     new_rows = dict(audit.groupBy("target_table").sum("rows_loaded").collect())
@@ -133,8 +135,7 @@ def load_extracts(
         # Files without a target go into the audit of the first system.
         names = unrecorded & {None, *[table.name for table in own]}
         if names:
-            is_own = F.coalesce(F.col("target_table").isin(names - {None}), F.lit(None in names))
-            _record(warehouse, batch, audit.where(is_own))
+            _record(warehouse, batch, audit.where(is_one_of(F.col("target_table"), names)))
         unrecorded -= names
         progress(f"loaded {system} files")
     return audit

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import group_sum, max_before, rows_before, with_running
 from tallyhouse.sources.scratch import materialize
 
-# Bounds on how many purchases of an average customer are mixed into each customer's own.
 MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 1.0, 1e6
 
 _WHOLE_RANGE = "*"
@@ -27,11 +26,14 @@ _BEYOND_ALL_RANKS = 2**62
 _USUAL_DEPTH = 32
 
 
-def recommend(sales: DataFrame, catalogue: DataFrame, count: int, shelved_by: str = "category") -> DataFrame:
+def recommend(
+    sales: DataFrame, catalogue: DataFrame, count: int, shelved_by: str = "category", prior_weight: float | None = None
+) -> DataFrame:
     """Up to `count` products for each buyer that others have bought and they have not.
 
     Returns `customer_id`, `position`, `product_id`, `product_number`, `product_name` and `score`, the
-    model's probability that the product is the next one the customer picks.
+    model's probability that the product is the next one the customer picks. `prior_weight` is how many
+    purchases of an average customer are mixed into each customer's own; by default it is learned.
     """
     bought = sales.select("customer_id", F.col("product_key").alias("product_number"))
     purchases = materialize(bought.where(F.isnotnull("customer_id")).distinct())
@@ -43,7 +45,7 @@ def recommend(sales: DataFrame, catalogue: DataFrame, count: int, shelved_by: st
 
     places = charts.select("chart", "rank", "product_id", "chart_share", "popularity")
     offers = lookup(_first_unowned(owned, tastes, count), places, ["chart", "rank"], "inner")
-    scored = _scored(offers, _prior_weight(tastes))
+    scored = _scored(offers, prior_weight or _prior_weight(tastes))
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
     names = charts.where(F.col("chart") == _WHOLE_RANGE).select("product_id", "product_number", "product_name")
     return lookup(materialize(best), names, "product_id").select("customer_id", "position", *names.columns, "score")
@@ -114,20 +116,20 @@ def _first_unowned(owned: DataFrame, tastes: DataFrame, count: int) -> DataFrame
     # Those gaps lie within the first picks + count ranks, so most purchases need not be walked.
     depths = tastes.select(*key, (F.col("picks") + count).alias("depth")).where(F.col("depth") > _USUAL_DEPTH)
     near_top = lookup(owned, depths, key).where(F.col("rank") <= F.coalesce("depth", F.lit(_USUAL_DEPTH)))
-    chart_ends = tastes.select(*key, F.lit(_BEYOND_ALL_RANKS).alias("rank"))
+    chart_ends = tastes.select(*key, F.lit(_BEYOND_ALL_RANKS).alias("rank"), "picks")
     walked = with_running(
-        near_top.drop("depth").unionByName(chart_ends),
+        stack([near_top.drop("depth"), chart_ends]),
         key,
         ["rank"],
         previous=max_before("rank"),
         passed=rows_before(),
-        stops=group_sum(F.lit(1)),
+        chart_picks=group_sum("picks"),
     )
     previous = F.coalesce("previous", F.lit(0))
     last_wanted = F.least(F.col("rank") - 1, F.col("passed") + count)
     return walked.where(previous < last_wanted).select(
         "customer_id",
         "chart",
-        (F.col("stops") - 1).alias("picks"),
+        F.col("chart_picks").alias("picks"),
         F.explode(F.sequence(previous + 1, last_wanted)).alias("rank"),
     )

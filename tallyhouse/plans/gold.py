@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_key
+from tallyhouse.functions.dates import date_key, day_name, month_name
 from tallyhouse.functions.text import prefer
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import enrich, lookup
@@ -76,8 +76,8 @@ def dim_dates(sales: DataFrame) -> DataFrame:
         F.month(day).alias("month"),
         F.dayofmonth(day).alias("day"),
         F.quarter(day).alias("quarter"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        F.date_format(day, "MMMM").alias("month_name"),
+        day_name(day).alias("day_name"),
+        month_name(day).alias("month_name"),
     )
 
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.ingest.load import Progress, load_extracts, load_full_extracts, waiting_lines
+from tallyhouse.ingest.load import Progress, load_extracts, load_full_extracts
 from tallyhouse.plans.build import build_gold, build_model, build_models, record_checks
 from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, SILVER, Model
 from tallyhouse.plans.summaries import check_tally, row_counts
@@ -43,15 +43,14 @@ def run_warehouse(
     Failed files, quarantined rows and failed checks are recorded and stop nothing. To recover from a
     crash, call this again: it skips the files that are loaded and the tables that are up to date.
     """
-    lines = waiting_lines(warehouse, landing) if isinstance(landing, str) else landing
-    audit = load_extracts(warehouse, lines, progress=progress)
-    return RunResult(audit, _rebuild(warehouse, as_of, progress))
+    audit = load_extracts(warehouse, landing, progress=progress)
+    return RunResult(audit, rebuild(warehouse, SILVER, as_of, progress))
 
 
 def run_first_load(warehouse: Warehouse, folder: str, as_of: date, multi_line: bool = True) -> RunResult:
     """Fill a warehouse from the six full extracts under `folder`, then build and check all of it."""
     audit = load_full_extracts(warehouse, folder, multi_line)
-    return RunResult(audit, _rebuild(warehouse, as_of, log.info))
+    return RunResult(audit, rebuild(warehouse, SILVER, as_of))
 
 
 def run_strict_build(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -85,8 +84,9 @@ def run_strict_build(warehouse: Warehouse, as_of: date) -> DataFrame:
     return report.read()
 
 
-def _rebuild(warehouse: Warehouse, as_of: date, progress: Progress) -> DataFrame:
-    build_models(warehouse, SILVER, as_of, resume=True)
+def rebuild(warehouse: Warehouse, silver: Sequence[Model], as_of: date, progress: Progress = log.info) -> DataFrame:
+    """Replace whatever is out of date among the `silver` models and all of gold; then check both layers."""
+    build_models(warehouse, silver, as_of, resume=True)
     progress("built silver")
     build_models(warehouse, DIMENSIONS, as_of, resume=True)
     progress("built dimensions")

@@ -14,6 +14,7 @@ from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans.silver import PRODUCT_LINES
 from tallyhouse.reports.products import with_product
 from tallyhouse.sources.literal import literal_table
+from tallyhouse.sources.scratch import materialize
 
 # The years that the dashboard covers.
 FIRST_YEAR, LAST_YEAR = 2010, 2014
@@ -84,6 +85,8 @@ def filter_cube(star: DataFrame) -> DataFrame:
         values = [F.when(F.lit(on), F.col(name)).alias(name) for name, on in zip(FILTERS, applied)]
         return F.struct(*flags, *values)
 
+    # Three aggregations follow, and none of them should repeat the joins.
+    star = materialize(star.select(*FILTERS, "order_number", "customer_id", "sales_amount"))
     groups = F.array(*map(group, product((True, False), repeat=len(FILTERS))))
     parts = [
         star.groupBy(*FILTERS).agg(line_count(), revenue()).select(F.inline(groups), "lines", "revenue"),

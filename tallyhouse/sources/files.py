@@ -33,6 +33,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The locations below this folder that match a pattern."""
+        matches = self._system.globStatus((self / pattern)._path) or []
+        return sorted(match.getPath().toString() for match in matches)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import same_key
@@ -51,13 +51,14 @@ class Refused(Exception):
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
-    `batches` names the loads or micro-batches that the table reflects, each with the folder that it
-    wrote. `built_from` identifies the inputs of a full build.
+    `partition_by` names the SQL expressions by which rows are sorted into subfolders. `batches` names the
+    loads or micro-batches that the table reflects, each with the folder that it wrote. `built_from`
+    identifies the inputs of a full build.
     """
 
     number: int = 0
     schema: str = ""
-    partition_by: list[str] = field(default_factory=list)
+    partition_by: dict[str, str] = field(default_factory=dict)
     paths: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
     built_from: str | None = None
@@ -88,12 +89,12 @@ class Table:
         """The loads or micro-batches that the table already reflects."""
         return set(self.version().batches)
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows that the table holds now, or only those in the `partitions` that meet a condition."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been published at {self.folder}")
-        return self._scan(version, version.paths)
+        return self._scan(version, version.paths, partitions)
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         """Only the rows that the named batches appended."""
@@ -110,13 +111,17 @@ class Table:
         rows: DataFrame,
         *,
         validate: Validator | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: Mapping[str, str] | None = None,
         batches: Iterable[str] = (),
         built_from: str | None = None,
     ) -> None:
-        """Make `rows` the whole table. `validate` sees them as written and may raise to prevent that."""
-        blank = Version(self.version().number, partition_by=list(partition_by), built_from=built_from)
-        self._add(blank, rows, batches, validate)
+        """Make `rows` the whole table. `validate` sees them as written and may raise to prevent that.
+
+        The table stays partitioned as it was, unless `partition_by` says otherwise.
+        """
+        current = self.version()
+        layout = current.partition_by if partition_by is None else dict(partition_by)
+        self._add(Version(current.number, partition_by=layout, built_from=built_from), rows, batches, validate)
 
     def append(self, rows: DataFrame, batch: str, *, validate: Validator | None = None) -> None:
         """Add `rows`, unless the table already has the batch of that name."""
@@ -155,13 +160,21 @@ class Table:
             batches,
         )
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the table no longer needs, or that are still being written, for clean-up."""
+        needed = {path.partition("/")[0] for path in self.version().paths}
+        folders = SharedPath(self.spark, self._data).glob(f"{_WRITE_PREFIX}*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
+
     def _add(
         self, base: Version, rows: DataFrame, batches: Iterable[str], validate: Validator | None = None
     ) -> None:
         base = dataclasses.replace(base, schema=base.schema or schema_of(rows))
         path = _WRITE_PREFIX + uuid.uuid4().hex
         if base.partition_by:
-            rows = rows.hint("rebalance", *base.partition_by)
+            # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
+            folders = {name: F.expr(sql) for name, sql in base.partition_by.items()}
+            rows = rows.withColumns(folders).hint("rebalance", *folders)
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data}/{path}")
         if validate:
             validate(self._scan(base, [path]))
@@ -171,14 +184,15 @@ class Table:
         version = dataclasses.replace(base, number=base.number + 1, **changes)
         self._version_file(version.number).publish_text(json.dumps(dataclasses.asdict(version)))
 
-    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, version: Version, paths: Sequence[str], partitions: Column | None = None) -> DataFrame:
         if not paths:
             return empty_table(self.spark, version.schema)
         reader = self.spark.read.schema(version.schema)
         locations = [f"{self._data}/{path}" if path.startswith(_WRITE_PREFIX) else path for path in paths]
-        if version.partition_by:
-            return reader.option("basePath", self._data).parquet(*locations).drop("write")
-        return reader.parquet(*locations)
+        if not version.partition_by:
+            return reader.parquet(*locations)
+        rows = reader.option("basePath", self._data).parquet(*locations)
+        return (rows if partitions is None else rows.where(partitions)).drop("write", *version.partition_by)
 
     def _relative(self, uri: str) -> str:
         """How versions name a data file: from the table's folder, so that a warehouse can be moved."""

@@ -26,6 +26,11 @@ class Warehouse:
         layer, table = name.split(".")
         return Table(self.spark, f"{self.root}/{layer}/{table}")
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written to."""
+        folders = SharedPath(self.spark, self.root).glob("*/*/data")
+        return [Table(self.spark, folder.removesuffix("/data")) for folder in folders]
+
     def bronze(self, raw: RawTable) -> Table:
         """A raw table; besides its own columns, each row names the file that it came from."""
         return self.table(f"bronze.{raw.name}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 
@@ -22,6 +24,13 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as Spark prints it, last step first."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import raw
+from tallyhouse.sources.warehouse import LINEAGE_SCHEMA, Warehouse
 
 NAN, INF = float("nan"), float("inf")
 BOM, NBSP = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{NO-BREAK SPACE}"
@@ -51,6 +53,23 @@ def write_data_folder(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def land(parent: Path, files: Mapping[str, str]) -> str:
+    """Put text files into the landing folder below `parent`, and return that folder."""
+    folder = parent / "landing"
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def add_to_bronze(warehouse: Warehouse, table: raw.RawTable, rows: Rows) -> None:
+    """Append raw rows as a load would."""
+    traced = [(*row, "test.csv", "test.csv") for row in rows]
+    batch = frame(warehouse.spark, traced, f"{table.schema}, {LINEAGE_SCHEMA}")
+    warehouse.bronze(table).append(batch, f"load-{uuid.uuid4().hex}")
+
+
 def lines_of(files: Mapping[str, Sequence[str]]) -> list[tuple]:
     """Rows of `extract_lines` for files given as lists of lines."""
     first_arrival = datetime(2015, 1, 31, 23, 30)
@@ -97,7 +116,7 @@ def awkward_tables(seed: int = 7) -> dict[str, Rows]:
     product_keys += [f"C{n % 5}-XX-{number}" for n, number in enumerate(numbers[9:])]
     starts = [None, *[datetime(year, 7, 1, hour) for year in (2010, 2011, 2012, 2013) for hour in (0, 0, 23)]]
     dates = [None, 0, -20130101, 5489, 201301011, 20130230, 20131301, 20130100, 19000229, 20000229, 10000101]
-    dates += [99991231, 15821010, 2**31 - 1, -(2**31), 20091231, 20100101, 20141231, 20150101, 20110701, 20120630]
+    dates += [99991231, 15821010, 2**31 - 1, -(2**31), 20091231, 20100101, 20141231, 20150101, 20110701, 20111230]
     dates += [int(f"{date(2012, 1, 2) + timedelta(days=n):%Y%m%d}") for n in (0, 6, 7, 27, 28, 29, 30, 364, 365, 800)] * 4
     money = [None, NAN, INF, -INF, 0.0, -0.0, -10.0, 0.1, 0.3, 1e-3, 100.0, 2.5, 5.0, 10.0, 10.0, 10.0, 20.0, 20.0]
     orders = [None, "", "o1", "O1 ", *["BULK"] * 60, *[f"O{n}" for n in range(150)]]
