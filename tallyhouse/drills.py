@@ -11,15 +11,15 @@ class _Interruption(Exception):
 
 
 @contextmanager
-def stop_after(step: str) -> Iterator[Callable[[str], None]]:
-    """Yield a `progress` callback that aborts the enclosed job as soon as it reports `step`."""
+def stop_after(*steps: str) -> Iterator[Callable[[str], None]]:
+    """Yield a `progress` callback that aborts the enclosed job as soon as it reports one of `steps`."""
 
     def progress(finished: str) -> None:
-        if finished == step:
-            raise _Interruption(step)
+        if finished in steps:
+            raise _Interruption(finished)
 
     try:
         yield progress
     except _Interruption:
         return
-    raise RuntimeError(f"the job never reported the step {step!r}")
+    raise RuntimeError(f"the job reported none of the steps {steps}")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.masters import label_changes, merge_customers, merge_products, remap_product_keys
+from tallyhouse.incremental.run import catch_up, run_incrementally
 from tallyhouse.incremental.sales import backfill_customer_keys, refresh_months, store_keyed_lines
 from tallyhouse.ingest.load import load_extracts
 from tallyhouse.plans import models
 from tallyhouse.plans.build import build_model
+from tallyhouse.plans.tables import DEFAULT_AS_OF
 from tallyhouse.sources import raw
 from tallyhouse.sources.raw import read_extract_lines
 from tallyhouse.sources.warehouse import scratch_warehouse
@@ -55,3 +59,11 @@ def product_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     before = build_model(warehouse, models.DIM_PRODUCTS)
     load_extracts(warehouse, read_extract_lines(spark, data_dir), sources)
     return remap_product_keys(before, build_model(warehouse, models.DIM_PRODUCTS))
+
+
+def warehouse_incremental_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Load into a warehouse that has its CRM tables already, merge instead of rebuilding, and return the fact."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    catch_up(warehouse)
+    run_incrementally(warehouse, read_extract_lines(spark, data_dir), as_of)
+    return warehouse.table(models.FACT_SALES.table).read()

@@ -54,7 +54,8 @@ def label_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     row = F.struct(*after.columns)
     old = F.col("old_row")
     change = F.when(old.isNull(), "inserted").when(old == row, "unchanged").otherwise("updated")
-    return after.join(before.select(key, row.alias("old_row")), key, "left").select(*after.columns, change.alias("change"))
+    paired = after.join(before.select(key, row.alias("old_row")), key, "left")
+    return paired.select(*after.columns, change.alias("change"))
 
 
 def remap_product_keys(old_dimension: DataFrame, new_dimension: DataFrame) -> DataFrame:

@@ -16,12 +16,18 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring the three cleaned CRM tables and the monthly totals level with bronze."""
+    steps = merge_customers, merge_products, refresh_months
+    concurrently(warehouse.spark, [partial(step, warehouse) for step in steps])
+
+
 def run_incrementally(warehouse: Warehouse, landing: DataFrame | str, as_of: date) -> RunResult:
     """Leave the same tables as `run_warehouse`, and current monthly totals, without recleaning old sales.
 
     The fact is still rebuilt, because new products shift the keys of old lines.
     """
     audit = load_extracts(warehouse, landing)
-    concurrently(warehouse.spark, [partial(job, warehouse) for job in (merge_customers, merge_products, refresh_months)])
+    catch_up(warehouse)
     erp_models = models.DEMOGRAPHICS, models.LOCATIONS, models.CATEGORIES
     return RunResult(audit, rebuild(warehouse, erp_models, as_of))

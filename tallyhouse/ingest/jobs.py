@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.drills import stop_after
 from tallyhouse.ingest import extracts, inspection, validation
 from tallyhouse.ingest.lateness import arrival_lags
-from tallyhouse.ingest.load import load_extracts, loaded_records, plan_load, stored_files
+from tallyhouse.ingest.ledger import stored_files
+from tallyhouse.ingest.load import load_extracts, loaded_records, plan_load
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.sources import raw
@@ -73,7 +74,8 @@ def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = scratch_warehouse(spark, data_dir, [])
     lines = read_extract_lines(spark, data_dir)
-    with stop_after("stored crm rows") as progress:
+    # The last step is only reached if no file has any rows to store.
+    with stop_after("stored crm rows", "stored erp rows", "loaded erp files") as progress:
         load_extracts(warehouse, lines, progress=progress)
     load_extracts(warehouse, lines)
     load_extracts(warehouse, lines)

@@ -1,42 +1,64 @@
-"""Loading extracts into bronze so that each file name counts exactly once, even across crashes.
-
-A load is one batch per source system. Its rows are published first; its audit and its ledger entries
-follow under the same batch name. A batch that bronze has and the ledger lacks was therefore cut off
-in between, and the next load completes it from the stored rows.
-"""
+"""Loading the extracts that keep arriving: each file whole or not at all, and each name at most once."""
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import parse_as
-from tallyhouse.functions.logic import any_of, is_one_of
+from tallyhouse.functions.logic import is_one_of
 from tallyhouse.ingest import extracts
+from tallyhouse.ingest.ledger import AUDIT_COLUMNS, begin_load, new_batch, record_batch, store_rows
 from tallyhouse.ingest.validation import header_fault, judge_records
-from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
-from tallyhouse.sources.csv_extract import SURPLUS, read_extract
-from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.landing import list_landing, read_landed
-from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import RAW_TABLES, RawTable
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.table import Refused
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 Progress = Callable[[str], None]
 
-AUDIT_TABLE = "audit.file_loads"
-AUDIT_SCHEMA = "file_path string, file_name string, target_table string, status string, rows_loaded bigint"
-AUDIT_COLUMNS = ["file_path", "file_name", "target_table", "status", "rows_loaded"]
+
+def load_extracts(
+    warehouse: Warehouse,
+    landing: DataFrame | str,
+    tables: Sequence[RawTable] | None = None,
+    progress: Progress = log.info,
+) -> DataFrame:
+    """Append every new, sound file to its bronze table and return the audit, one row per file.
+
+    `landing` is a folder or its lines. `tables` narrows the load to their files. Each source system is
+    one batch, and `progress` is told of each step once it is durable.
+    """
+    targets = tables or RAW_TABLES
+    begin_load(warehouse, targets)
+    ledger = warehouse.ledger.read()
+    lines = waiting_lines(ledger, landing) if isinstance(landing, str) else landing
+    plan = plan_load(lines, ledger, tables)
+    audit = plan.select(*AUDIT_COLUMNS)
+    new_rows = dict(audit.groupBy("target_table").sum("rows_loaded").collect())
+
+    def store(batch: str, table: RawTable) -> None:
+        store_rows(warehouse, batch, table, loaded_records(lines, plan, table))
+
+    systems = list(dict.fromkeys(table.system for table in targets))
+    for system in systems:
+        batch, own_tables = new_batch(), [table for table in targets if table.system == system]
+        writes = [partial(store, batch, table) for table in own_tables if new_rows.get(table.name)]
+        if writes:
+            concurrently(warehouse.spark, writes)
+            progress(f"stored {system} rows")
+        # Files without a target are audited along with the last system.
+        audited = {table.name for table in own_tables} | ({None} if system == systems[-1] else set())
+        if audited & new_rows.keys():
+            record_batch(warehouse, batch, audit.where(is_one_of(F.col("target_table"), audited)))
+        progress(f"loaded {system} files")
+    return audit
 
 
 def waiting_lines(ledger: DataFrame, landing_folder: str) -> DataFrame:
@@ -102,156 +124,3 @@ def plan_load(lines: DataFrame, ledger: DataFrame, tables: Sequence[RawTable] |
 def loaded_records(lines: DataFrame, plan: DataFrame, table: RawTable) -> DataFrame:
     """The rows that a plan adds to `table`, with `file_path` and `arrived_at`."""
     return extracts.typed_records(lines, plan.where("status = 'loaded'"), table)
-
-
-def load_extracts(
-    warehouse: Warehouse,
-    landing: DataFrame | str,
-    tables: Sequence[RawTable] | None = None,
-    progress: Progress = log.info,
-) -> DataFrame:
-    """Append every new, sound file to its bronze table and return the audit, one row per file.
-
-    `landing` is a folder or its lines. `tables` narrows the load to their files. `progress` is told of
-    each step once it is durable.
-    """
-    targets = tables or RAW_TABLES
-    _prepare(warehouse, targets)
-    lines = waiting_lines(warehouse.ledger.read(), landing) if isinstance(landing, str) else landing
-    plan = plan_load(lines, warehouse.ledger.read(), tables)
-    audit = plan.select(*AUDIT_COLUMNS)
-    new_rows = dict(audit.groupBy("target_table").sum("rows_loaded").collect())
-
-    def store(table: RawTable, batch: str) -> None:
-        rows = loaded_records(lines, plan, table)
-        warehouse.bronze(table).append(_with_lineage(rows, table), batch)
-
-    unrecorded = set(new_rows)
-    for system in dict.fromkeys(table.system for table in targets):
-        batch = _new_batch()
-        own = [table for table in targets if table.system == system]
-        concurrently(warehouse.spark, [partial(store, table, batch) for table in own if new_rows.get(table.name)])
-        progress(f"stored {system} rows")
-        # Files without a target go into the audit of the first system.
-        names = unrecorded & {None, *[table.name for table in own]}
-        if names:
-            _record(warehouse, batch, audit.where(is_one_of(F.col("target_table"), names)))
-        unrecorded -= names
-        progress(f"loaded {system} files")
-    return audit
-
-
-def load_full_extracts(warehouse: Warehouse, folder: str, multi_line: bool = True) -> DataFrame:
-    """Load the six full extracts under `folder`, such as `source_crm/cust_info.csv`; return the audit.
-
-    Each is read once: it is validated while it is written, and published only if no record was at
-    fault. History is taken as the source systems hold it, so a value only has to convert to its
-    column's type; its spelling and length are not checked.
-    """
-    _prepare(warehouse, RAW_TABLES)
-    names = [_full_extract_name(table) for table in RAW_TABLES]
-    in_ledger = warehouse.ledger.read().where(F.col("file_name").isin(names)).distinct()
-    known = {name for (name,) in in_ledger.collect()}
-    batch = _new_batch()
-
-    def load(table: RawTable) -> dict[str, object]:
-        name = _full_extract_name(table)
-        path = f"{folder}/source_{table.system}/{name}"
-        entry = {"file_path": path, "file_name": name, "target_table": table.name, "rows_loaded": 0}
-        if name in known:
-            return entry | {"status": "skipped"}
-        try:
-            rows_loaded = _store_full_extract(warehouse, table, path, batch, multi_line)
-        except Refused as refusal:
-            log.error("%s: %s", path, refusal)
-            return entry | {"status": "failed"}
-        return entry | {"status": "loaded", "rows_loaded": rows_loaded}
-
-    entries = concurrently(warehouse.spark, [partial(load, table) for table in RAW_TABLES])
-    audit = literal_table(warehouse.spark, entries, AUDIT_SCHEMA)
-    _record(warehouse, batch, audit)
-    return audit
-
-
-def stored_files(warehouse: Warehouse) -> DataFrame:
-    """What bronze holds of each loaded file: its `stored_rows`, and the `null_fields` among them."""
-
-    def summary(table: RawTable) -> DataFrame:
-        nulls = sum(F.isnull(column).cast("int") for column in table.columns)
-        return (
-            warehouse.bronze(table)
-            .read()
-            .where(F.isnotnull("source_path"))
-            .groupBy(F.col("source_path").alias("file_path"), F.lit(table.name).alias("target_table"))
-            .agg(F.count("*").alias("stored_rows"), F.sum(nulls).alias("null_fields"))
-        )
-
-    return stack(summary(table) for table in RAW_TABLES)
-
-
-def _store_full_extract(warehouse: Warehouse, table: RawTable, path: str, batch: str, multi_line: bool) -> int:
-    if not SharedPath(warehouse.spark, path).exists():
-        raise Refused(1, "missing file")
-    fields = read_extract(warehouse.spark, path, multi_line)
-    header = [column for column in fields.columns if column != SURPLUS]
-    if not header or len(set(header) & set(table.columns)) < len(header):
-        raise Refused(1, "unusable header")
-    values = {name: F.col(name) if name in header else F.lit(None).cast("string") for name in table.columns}
-    typed = {name: parse_as(value, table.types[name]) for name, value in values.items()}
-    is_faulty = F.col(SURPLUS) | any_of(values[name].isNotNull() & typed[name].isNull() for name in header)
-    seen = Observation()
-    rows = fields.withColumns({**typed, "is_faulty": is_faulty, "file_path": F.lit(path)}).observe(
-        seen, F.count("*").alias("records"), F.count_if("is_faulty").alias("faults")
-    )
-
-    def refuse_faults(_: DataFrame) -> None:
-        if seen.get["faults"]:
-            raise Refused(seen.get["faults"], "faulty records")
-
-    warehouse.bronze(table).append(_with_lineage(rows, table), batch, validate=refuse_faults)
-    return seen.get["records"]
-
-
-def _prepare(warehouse: Warehouse, tables: Sequence[RawTable]) -> None:
-    """Create what is missing, and complete any batch that stopped after its rows were stored."""
-    warehouse.create_bronze(tables)
-    recorded = warehouse.ledger.batches() & warehouse.table(AUDIT_TABLE).batches()
-    unfinished: dict[str, list[DataFrame]] = {}
-    for table in RAW_TABLES:
-        for batch in warehouse.bronze(table).batches() - recorded:
-            unfinished.setdefault(batch, []).append(_audit_of_stored(warehouse, table, batch))
-    for batch, audits in unfinished.items():
-        log.warning("completing interrupted load %s", batch)
-        _record(warehouse, batch, stack(audits))
-
-
-def _audit_of_stored(warehouse: Warehouse, table: RawTable, batch: str) -> DataFrame:
-    counts = warehouse.bronze(table).read_batches([batch]).groupBy("source_path", "source_file").count()
-    entries = counts.select("source_path", "source_file", F.lit(table.name), F.lit("loaded"), "count")
-    return entries.toDF(*AUDIT_COLUMNS)
-
-
-def _record(warehouse: Warehouse, batch: str, audit: DataFrame) -> None:
-    names = audit.where("status = 'loaded'").select("file_name")
-    stamped = audit.withColumns({"batch": F.lit(batch), "recorded_at": F.current_timestamp()})
-    concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.table(AUDIT_TABLE).append(stamped, batch),
-            lambda: warehouse.ledger.append(names, batch),
-        ],
-    )
-
-
-def _with_lineage(records: DataFrame, table: RawTable) -> DataFrame:
-    return records.select(
-        *table.columns, extracts.file_name().alias("source_file"), F.col("file_path").alias("source_path")
-    )
-
-
-def _full_extract_name(table: RawTable) -> str:
-    return f"{table.file_prefix}.csv"
-
-
-def _new_batch() -> str:
-    return f"load-{uuid.uuid4().hex}"

@@ -27,7 +27,9 @@ UNION ALL
 SELECT
     file_path, line_no,
     CASE
-        WHEN len(fields) > width THEN 'extra_fields' WHEN has_bad_value THEN 'bad_value' WHEN is_too_long THEN 'too_long'
+        WHEN len(fields) > width THEN 'extra_fields'
+        WHEN has_bad_value THEN 'bad_value'
+        WHEN is_too_long THEN 'too_long'
     END AS reason
 FROM judged JOIN {split_lines} USING (file_path, line_no)
 WHERE reason IS NOT NULL

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `position`.
@@ -38,9 +40,9 @@ def merge_agreeing(rows: DataFrame, key: str) -> DataFrame:
     return agreed.unionByName(rows.where(F.isnull(key)))
 
 
-def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that `merge_agreeing` leaves out."""
-    return _variants(rows, key).where("NOT agree").select(key)
+def conflicting_rows(rows: DataFrame, key: str) -> DataFrame:
+    """All rows of the keys that `merge_agreeing` leaves out."""
+    return lookup(rows, _variants(rows, key).where("NOT agree").select(key), key, "semi")
 
 
 def _variants(rows: DataFrame, key: str) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import repeated_values, run_checks
-from tallyhouse.operators.dedup import conflicting_keys, merge_agreeing
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.dedup import conflicting_rows, merge_agreeing
 from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, MODELS, SILVER, Model
 from tallyhouse.plans.tables import DEFAULT_AS_OF, Tables
 from tallyhouse.session import concurrently
@@ -68,8 +67,7 @@ def build_model(
     if strict and model.quarantines:
         unique_key(model.key)(rows)
     if model.quarantines:
-        conflicts = lookup(rows, conflicting_keys(rows, model.key), model.key, "semi")
-        quarantine_of(warehouse, model).replace(conflicts)
+        quarantine_of(warehouse, model).replace(conflicting_rows(rows, model.key))
         rows = merge_agreeing(rows, model.key)
     target.replace(
         rows,

@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.ingest.load import Progress, load_extracts, load_full_extracts
+from tallyhouse.ingest.first_load import load_full_extracts
+from tallyhouse.ingest.load import Progress, load_extracts
 from tallyhouse.plans.build import build_gold, build_model, build_models, record_checks
 from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, SILVER, Model
 from tallyhouse.plans.summaries import check_tally, row_counts

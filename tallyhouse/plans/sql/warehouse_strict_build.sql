@@ -6,11 +6,14 @@ WITH objections(model, objections) AS (
         OR (sls_ship_dt BETWEEN 10000000 AND 99999999 AND ship_date IS NULL)
         OR (sls_due_dt BETWEEN 10000000 AND 99999999 AND due_date IS NULL)
     UNION ALL
-    SELECT 'silver_demographics', count(*) FROM (SELECT cid FROM {conformed_demographics} GROUP BY cid HAVING count(cid) > 1)
+    SELECT 'silver_demographics', count(*)
+    FROM (SELECT cid FROM {conformed_demographics} GROUP BY cid HAVING count(cid) > 1)
     UNION ALL
-    SELECT 'silver_locations', count(*) FROM (SELECT cid FROM {conformed_locations} GROUP BY cid HAVING count(cid) > 1)
+    SELECT 'silver_locations', count(*)
+    FROM (SELECT cid FROM {conformed_locations} GROUP BY cid HAVING count(cid) > 1)
     UNION ALL
-    SELECT 'silver_categories', count(*) FROM (SELECT id FROM erp_px_cat_g1v2 GROUP BY id HAVING count(id) > 1)
+    SELECT 'silver_categories', count(*)
+    FROM (SELECT id FROM erp_px_cat_g1v2 GROUP BY id HAVING count(id) > 1)
 ),
 silver AS (
     SELECT

@@ -33,6 +33,11 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     return keys.repeated_keys(Tables(spark, location))
 
 
+def quarantined_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The ERP rows that are kept out of silver because they contradict each other, for the source to settle."""
+    return keys.conflicting_erp_rows(Tables(spark, location))
+
+
 def unaccepted_values(spark: SparkSession, location: str) -> DataFrame:
     """The raw codes that cleaning would turn into N/A without a word."""
     return keys.unknown_codes(Tables(spark, location))
@@ -40,7 +45,7 @@ def unaccepted_values(spark: SparkSession, location: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     """The customers, products and categories that are referred to but do not exist."""
-    return keys.broken_references(Tables(spark, location))
+    return keys.orphaned_keys(Tables(spark, location))
 
 
 def bronze_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import normalize_code
 from tallyhouse.operators.checks import orphan_values, repeated_values, values_outside
+from tallyhouse.operators.dedup import conflicting_rows
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans import models, silver
 from tallyhouse.plans.tables import Tables
@@ -45,7 +46,7 @@ def unknown_codes(tables: Tables) -> DataFrame:
     return stack(found).toDF("column_name", "raw_value", "occurrences")
 
 
-def broken_references(tables: Tables) -> DataFrame:
+def orphaned_keys(tables: Tables) -> DataFrame:
     """`relation`, `key_value` and `orphan_rows` of each foreign key that points to nothing."""
     customers, products = tables[models.CUSTOMERS.name], tables.products
     relations = {
@@ -59,6 +60,17 @@ def broken_references(tables: Tables) -> DataFrame:
     return stack(found).toDF("relation", "key_value", "orphan_rows")
 
 
+def conflicting_erp_rows(tables: Tables) -> DataFrame:
+    """The contradicting versions of each quarantined key, stacked under `model`, with their `occurrences`."""
+    found = []
+    for model in (models.DEMOGRAPHICS, models.LOCATIONS, models.CATEGORIES):
+        rows = model.apply(tables.inputs_of(model), tables.as_of)
+        versions = conflicting_rows(rows, model.key).groupBy(F.lit(model.name).alias("model"), *rows.columns)
+        found.append(versions.agg(F.count("*").alias("occurrences")))
+    stacked = stack(found)
+    return stacked.select(*stacked.drop("occurrences").columns, "occurrences")
+
+
 def _labelled(label: str, value_counts: DataFrame) -> DataFrame:
     value = F.col(value_counts.columns[0]).cast("string")
     return value_counts.select(F.lit(label).alias("label"), value.alias("value"), "occurrences")

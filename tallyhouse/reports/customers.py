@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import age_on, month_start
 from tallyhouse.functions.measures import in_cents, revenue, summed
 from tallyhouse.operators.intervals import accumulate_by_day
-from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import (
     max_before,
     order_statistics,
@@ -44,22 +43,20 @@ def age_bands(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def buyer_totals(sales: DataFrame) -> DataFrame:
-    """`orders`, `revenue`, `first_order` and `last_order` per `customer_id`."""
+def buyer_totals(sales: DataFrame, *more: Column) -> DataFrame:
+    """`orders`, `revenue`, `first_order`, `last_order` and any `more` aggregates per `customer_id`."""
     return sales.groupBy("customer_id").agg(
         F.count_distinct("order_number").alias("orders"),
         revenue(),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
+        *more,
     )
 
 
 def buyer_profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each buyer's orders, products, spend and first and last purchase, with their demographics."""
-    # Two narrow scans, because two distinct counts in one aggregate would triple every line.
-    products = sales.groupBy("customer_id").agg(F.count_distinct("product_key").alias("products"))
-    parts = stack([buyer_totals(sales), products])
-    buyers = parts.groupBy("customer_id").agg(*[F.max(name).alias(name) for name in parts.columns[1:]])
+    buyers = buyer_totals(sales, F.count_distinct("product_key").alias("products"))
     return buyers.join(customers, "customer_id", "left").select(
         "customer_id",
         "gender",

@@ -51,15 +51,13 @@ def headline_figures(sales: DataFrame, first_year: int, last_year: int) -> DataF
 
 def trend(sales: DataFrame) -> DataFrame:
     """Revenue, orders and units per year, quarter and month, and the growth on the period just before."""
+
+    def period(grain: str) -> Column:
+        start = F.trunc("month", grain).alias("period_start")
+        return F.struct(F.lit(grain).alias("grain"), F.lit(GRAIN_MONTHS[grain]).alias("months"), start)
+
     lines = sales.withColumn("month", month_start("order_date"))
-    periods = F.array(
-        *[
-            F.struct(
-                F.lit(grain).alias("grain"), F.lit(months).alias("months"), F.trunc("month", grain).alias("period_start")
-            )
-            for grain, months in GRAIN_MONTHS.items()
-        ]
-    )
+    periods = F.array(*map(period, GRAIN_MONTHS))
     parts = [
         lines.groupBy("month").agg(revenue(), units()).select(F.inline(periods), "revenue", "units"),
         count_distinct_per_group(lines, "order_number", ["month"], periods, "orders"),

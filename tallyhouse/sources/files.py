@@ -63,9 +63,16 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
 
-    def new_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a fresh folder inside this one. Only that new folder goes when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A folder with a fresh name that this object makes, and that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
+# By default a stream would silently ignore a file whose timestamp is a week behind the newest one.
+ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -35,7 +38,7 @@ def read_landed(spark: SparkSession, locations: list[str]) -> DataFrame:
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The text of files as they land. Pass each micro-batch through `number_lines`."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d").text(folder))
+    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS | ARRIVAL_OPTIONS).text(folder))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

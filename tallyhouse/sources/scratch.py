@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property, because threads that run Spark actions side by side inherit those.
+_SCOPE_PROPERTY = "tallyhouse.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -25,7 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return str(SharedPath(spark, shared_folder(spark)).new_temporary_folder(f"tallyhouse-{purpose}"))
+    return str(TemporaryFolder(spark, shared_folder(spark), f"tallyhouse-{purpose}"))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard at the end of the block what was materialized in it, so that long streams leave no litter."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder = TemporaryFolder(spark, shared_folder(spark), "tallyhouse-scope")
+    context.setLocalProperty(_SCOPE_PROPERTY, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or scratch_folder(spark, "step")
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.landing import ARRIVAL_OPTIONS
 from tallyhouse.sources.raw import RawTable
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -15,7 +17,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 def stream_raw(spark: SparkSession, folder: str, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a raw table from Parquet files as they appear anywhere below `folder`."""
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(table.schema).options(**ARRIVAL_OPTIONS)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -27,8 +29,11 @@ def start_feed(
     Progress is kept in the warehouse, beside the tables that it belongs to. With an interval such as
     "1 minute" in `every`, the stream keeps running; without, it ends once it has caught up.
     """
-    writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    )
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(rows, f"{name}-{number}")
+
+    checkpoint = f"{warehouse.root}/checkpoints/{name}"
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

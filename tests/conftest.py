@@ -14,6 +14,12 @@ from tests.samples import awkward_tables, clean_tables, write_data_folder
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Under these settings a few rows take the paths of many: nothing fits a broadcast, and no partitions merge.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -43,9 +49,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make a few rows take the paths of many: nothing fits a broadcast, and no partitions are merged."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

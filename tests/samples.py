@@ -88,13 +88,13 @@ def clean_tables() -> dict[str, Rows]:
             (2, "K2", "Bo", "Sud", "M", None, date(2010, 1, 2)),
         ],
         "crm_prd_info": [
-            (10, "AA-BB-P1", "Tent", 5.0, "M ", datetime(2010, 1, 1), None),
-            (11, "AA-BB-P1", "Tent", 6.0, "M ", datetime(2012, 1, 1), None),
-            (12, "AA-BB-P2", "Mug", 1.0, "S ", datetime(2011, 1, 1), None),
+            (10, "AA-BB-PN1", "Tent", 5.0, "M ", datetime(2010, 1, 1), None),
+            (11, "AA-BB-PN1", "Tent", 6.0, "M ", datetime(2012, 1, 1), None),
+            (12, "AA-BB-PN2", "Mug", 1.0, "S ", datetime(2011, 1, 1), None),
         ],
         "crm_sales_details": [
-            ("O1", "P1", 1, 20130701, 20130703, 20130710, 20.0, 2, 10.0),
-            ("O2", "P2", 2, 20130801, 20130803, 20130810, 3.0, 1, 3.0),
+            ("O1", "PN1", 1, 20130701, 20130703, 20130710, 20.0, 2, 10.0),
+            ("O2", "PN2", 2, 20130801, 20130803, 20130810, 3.0, 1, 3.0),
         ],
         "erp_cust_az12": [("NASK1", date(1980, 5, 5), "Female"), ("K2", date(1990, 1, 1), "M")],
         "erp_loc_a101": [("K-1", "DE"), ("K-2", "Chile")],
@@ -107,17 +107,19 @@ def awkward_tables(seed: int = 7) -> dict[str, Rows]:
     rng = random.Random(seed)
     ids = [None, -3, 0, 2**40, 2**63 - 1, *range(1, 60)]
     keys = [None, "", " ", "k1", " K1", "NASK1", *[f"K{n}" for n in range(70)]]
-    names = [None, "", " ", "Ana", " ana ", "Anna", "Ána", "Naa", "A", "B", "\tAna", f"Ana{NBSP}", "A😀", 'A,"n"', "NA"]
+    names = [None, "", " ", "Ana", " ana ", "Anna", "Ána", "Naa", "A", "B"]
+    names += ["\tAna", f"Ana{NBSP}", "A😀", 'A,"n"', "NA"]
     codes = [None, "", " ", "S", "m ", " f", "F", "M", "R", "t", "Male", "female ", "\tM", "x"]
     days = [None, date(2011, 1, 1), date(2011, 1, 1), date(2012, 2, 29), date(1000, 1, 1), date(9999, 12, 31)]
     births = [None, date(1924, 12, 30), date(1924, 12, 31), date(2025, 1, 1), date(2025, 1, 2), date(1995, 1, 2)]
-    numbers = ["", "p1", "P1 ", "Pé", "P😀", "Pｚ", *[f"P{n}" for n in range(14)]]
+    numbers = ["", "pn1", "PN1 ", "Pé", "P😀", "Pｚ", *[f"PN{n}" for n in range(14)]]
     product_keys = [None, "AB", "AA-BB", *[f"{code}-{n}" for code in ("AA-BB", "AA-CC", "ZZ-ZZ") for n in numbers[:9]]]
     product_keys += [f"C{n % 5}-XX-{number}" for n, number in enumerate(numbers[9:])]
     starts = [None, *[datetime(year, 7, 1, hour) for year in (2010, 2011, 2012, 2013) for hour in (0, 0, 23)]]
     dates = [None, 0, -20130101, 5489, 201301011, 20130230, 20131301, 20130100, 19000229, 20000229, 10000101]
     dates += [99991231, 15821010, 2**31 - 1, -(2**31), 20091231, 20100101, 20141231, 20150101, 20110701, 20111230]
-    dates += [int(f"{date(2012, 1, 2) + timedelta(days=n):%Y%m%d}") for n in (0, 6, 7, 27, 28, 29, 30, 364, 365, 800)] * 4
+    window_edges = 0, 6, 7, 27, 28, 29, 30, 364, 365, 800
+    dates += [int(f"{date(2012, 1, 2) + timedelta(days=n):%Y%m%d}") for n in window_edges] * 4
     money = [None, NAN, INF, -INF, 0.0, -0.0, -10.0, 0.1, 0.3, 1e-3, 100.0, 2.5, 5.0, 10.0, 10.0, 10.0, 20.0, 20.0]
     orders = [None, "", "o1", "O1 ", *["BULK"] * 60, *[f"O{n}" for n in range(150)]]
     countries = [None, "", "  ", "DE", " DE", "de", "US", "USA ", "Germany", "Norway ", "Norway", "n/a", "NA", "Öst"]

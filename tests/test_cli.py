@@ -11,7 +11,7 @@ from tests.samples import land
 
 FULL_EXTRACTS = {
     "source_crm/cust_info.csv": "cst_id,cst_key\n1,K1\n",
-    "source_crm/prd_info.csv": "prd_id,prd_key\n1,AA-BB-P1\n",
+    "source_crm/prd_info.csv": "prd_id,prd_key\n1,AA-BB-PN1\n",
     "source_crm/sales_details.csv": "sls_cust_id,sls_sales\n1,10\n",
     "source_erp/CUST_AZ12.csv": "CID,BDATE\nNASK1,1980-01-01\n",
     "source_erp/LOC_A101.csv": "CID,CNTRY\nK-1,DE\n",

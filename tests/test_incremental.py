@@ -35,7 +35,7 @@ def test_a_series_of_merges_equals_a_rebuild(warehouse, awkward_dir):
 def test_a_version_that_moves_to_another_key_reopens_its_predecessor(warehouse, clean_dir):
     warehouse.adopt(clean_dir)
     merge_products(warehouse)
-    add_to_bronze(warehouse, raw.PRODUCTS, [(11, "AA-BB-P2", "Mug", 2.0, "S", datetime(2013, 1, 1), None)])
+    add_to_bronze(warehouse, raw.PRODUCTS, [(11, "AA-BB-PN2", "Mug", 2.0, "S", datetime(2013, 1, 1), None)])
     merge_products(warehouse)
     ends = warehouse.table(models.PRODUCTS.table).read().select("product_id", "end_date")
     assert bag(ends) == Counter([(10, None), (11, None), (12, date(2012, 12, 31))])
@@ -48,8 +48,8 @@ def test_a_refresh_neither_reads_nor_writes_other_months(warehouse, clean_dir, t
     (august,) = tmp_path.glob("*/silver/*/data/*/order_month=2013-08-01/*.parquet")
     august.write_bytes(b"not Parquet")
 
-    late_line = ("O3", "P1", 2, 20130715, 0, 0, 5.0, 1, 5.0)
-    add_to_bronze(warehouse, raw.SALES, [late_line, ("O4", "P1", None, 0, 0, 0, 1.0, 1, 1.0)])
+    late_line = ("O3", "PN1", 2, 20130715, 0, 0, 5.0, 1, 5.0)
+    add_to_bronze(warehouse, raw.SALES, [late_line, ("O4", "PN1", None, 0, 0, 0, 1.0, 1, 1.0)])
     for added in (1, 0):
         assert bag(refresh_months(warehouse)) == Counter(
             [(date(2013, 7, 1), 2, added, 25.0, 2), (date(2013, 8, 1), 1, 0, 3.0, 1), (None, 1, added, 1.0, 0)]
@@ -58,10 +58,11 @@ def test_a_refresh_neither_reads_nor_writes_other_months(warehouse, clean_dir, t
 
 def test_a_backfill_changes_only_the_keys(warehouse, clean_dir):
     warehouse.adopt(clean_dir)
-    add_to_bronze(warehouse, raw.SALES, [("O3", "P1", 3, 0, 0, 0, 5.0, 1, 5.0)] * 2)
+    add_to_bronze(warehouse, raw.SALES, [("O3", "PN1", 3, 0, 0, 0, 5.0, 1, 5.0)] * 2)
     store_keyed_lines(warehouse)
     before = warehouse.table(KEYED_LINES).read()
-    add_to_bronze(warehouse, raw.CUSTOMERS, [(3, "K3", "Cy", "Ost", "S", "M", None), (1, None, "A", "N", "S", "F", None)])
+    records = [(3, "K3", "Cy", "Ost", "S", "M", None), (1, None, "Ada", "Nor", "S", "F", None)]
+    add_to_bronze(warehouse, raw.CUSTOMERS, records)
 
     changes = backfill_customer_keys(warehouse).select("order_number", "old_customer_key", "new_customer_key")
     assert bag(changes) == Counter([("O1", "K1", None), ("O3", None, "K3"), ("O3", None, "K3")])

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from tallyhouse.drills import stop_after
-from tallyhouse.ingest.load import AUDIT_TABLE, load_extracts, load_full_extracts, waiting_lines
+from tallyhouse.ingest.first_load import load_full_extracts
+from tallyhouse.ingest.ledger import AUDIT_TABLE
+from tallyhouse.ingest.load import load_extracts, waiting_lines
 from tallyhouse.sources import raw
 from tallyhouse.sources.landing import read_landed
 from tests.compare import bag

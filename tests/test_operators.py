@@ -54,7 +54,8 @@ def test_lookup_broadcasts_by_measured_size(spark, configure, skewed_facts, thre
 
 def test_latest_row_treats_undated_as_newest_and_breaks_ties_by_value(spark):
     old, new = date(2020, 1, 1), date(2021, 1, 1)
-    rows = [(1, "a", new), (1, "z", None), (2, "a", old), (2, None, new), (2, "c", new), (2, "b", new), (None, "a", new)]
+    rows = [(1, "a", new), (1, "z", None), (None, "a", new)]
+    rows += [(2, "a", old), (2, None, new), (2, "c", new), (2, "b", new)]
     latest = dedup.latest_per_key(frame(spark, rows, "id int, name string, made date"), "id", "made")
     assert bag(latest) == Counter([(1, "z", None), (2, "b", new)])
 
@@ -67,7 +68,7 @@ def test_a_hot_key_is_cut_to_its_winner_before_the_shuffle(spark, skewed_facts):
 def test_agreeing_rows_merge_and_conflicting_keys_drop_out(spark):
     rows = frame(spark, [(1, None), (1, None), (2, "a"), (2, None), (None, "x"), (None, "x")], "id int, name string")
     assert bag(dedup.merge_agreeing(rows, "id")) == Counter([(1, None), (None, "x"), (None, "x")])
-    assert bag(dedup.conflicting_keys(rows, "id")) == Counter([(2,)])
+    assert bag(dedup.conflicting_rows(rows, "id")) == Counter([(2, "a"), (2, None)])
 
 
 @pytest.mark.parametrize("group_by", [["key"], []])

@@ -68,7 +68,7 @@ def test_gates_pass_clean_data_and_then_protect_it(warehouse, clean_dir):
     warehouse.adopt(clean_dir)
     assert bag(run_strict_build(warehouse, DEFAULT_AS_OF).select("status")) == Counter([("passed",)] * 10)
 
-    add_to_bronze(warehouse, raw.SALES, [("O3", "P1", 1, 20130230, 0, 0, 1.0, 1, 1.0)])
+    add_to_bronze(warehouse, raw.SALES, [("O3", "PN1", 1, 20130230, 0, 0, 1.0, 1, 1.0)])
     add_to_bronze(warehouse, raw.LOCATIONS, [("K1", "DE")])
     add_to_bronze(warehouse, raw.CUSTOMERS, [(3, None, None, "Vest", "S", "F", None)])
     report = {model: tuple(rest) for model, *rest in run_strict_build(warehouse, DEFAULT_AS_OF).collect()}

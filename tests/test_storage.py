@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.build import unique_key
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.session import concurrently
+from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.sources.table import Refused, Table
 from tests.compare import bag
 from tests.samples import frame
@@ -41,7 +43,7 @@ def test_a_refused_or_crashed_write_leaves_the_old_table(spark, table):
     with pytest.raises(Refused) as refusal:
         table.replace(frame(spark, [(2, "a"), (2, "a")], SCHEMA), validate=unique_key("id"))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("lost"))).otherwise(1).alias("id")))
+        table.replace(spark.range(100).selectExpr("if(id = 99, raise_error('made-up failure'), id) AS id"))
     assert refusal.value.problems == 1
     assert bag(table.read()) == Counter(kept)
 
@@ -94,6 +96,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_only_what_was_materialized_in_it(spark):
+    def written_file():
+        return SharedPath(spark, materialize(spark.range(1)).inputFiles()[0])
+
+    before = written_file()
+    with scratch_scope(spark):
+        inside, (in_thread,) = written_file(), concurrently(spark, [written_file])
+    assert [file.exists() for file in (before, inside, in_thread, written_file())] == [True, False, False, True]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

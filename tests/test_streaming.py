@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse import sqlspec
-from tallyhouse.ingest.load import stored_files
+from tallyhouse.ingest.ledger import stored_files
 from tallyhouse.plans import models
 from tallyhouse.plans.build import build_models
 from tallyhouse.sources import raw
@@ -115,5 +115,7 @@ def test_landing_files_load_once(spark, warehouse, tmp_path, crash_once):
     deliver({})
     deliver({})
     stored = stored_files(warehouse).withColumn("file_path", F.substring_index("file_path", "/", -2))
-    assert bag(stored) == Counter([("1/cust_info_a.csv", "crm_cust_info", 1, 6), ("2/LOC_A101_b.csv", "erp_loc_a101", 2, 1)])
+    assert bag(stored) == Counter(
+        [("1/cust_info_a.csv", "crm_cust_info", 1, 6), ("2/LOC_A101_b.csv", "erp_loc_a101", 2, 1)]
+    )
     assert warehouse.ledger.read().count() == 2
