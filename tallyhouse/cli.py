@@ -81,7 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name", help="see the command jobs")
     job.add_argument("location", help="a data folder or, for reports, audits and models, also a warehouse")
     job.add_argument("options", nargs="*", metavar="PARAMETER=VALUE")
-    job.add_argument("--output", help="a new folder for the whole result as Parquet; without it, show the start")
+    sql = add("sql", _sql)
+    sql.add_argument("query", help="Spark SQL over views such as gold_fact_sales")
+    for command in (job, sql):
+        command.add_argument("--output", help="a new folder for the whole result as Parquet; else show its start")
     return parser
 
 
@@ -141,7 +144,7 @@ def _stream(arguments: argparse.Namespace) -> int:
 
 def _superseded(arguments: argparse.Namespace) -> int:
     """List the data folders that no table needs any more. Use it while nothing writes."""
-    for table in _warehouse(arguments).tables():
+    for table in _warehouse(arguments).tables().values():
         for folder in table.superseded_folders():
             print(folder)
     return 0
@@ -165,9 +168,19 @@ def _job(arguments: argparse.Namespace) -> int:
             options[name] = _OPTION_PARSERS.get(kind, kind)(text)
         except (KeyError, ValueError):
             raise SystemExit(f"{arguments.name} cannot use {option!r}; its defaults are {_defaults(job)}") from None
-    rows = job(build_session(), arguments.location, **options)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    return _deliver(job(build_session(), arguments.location, **options), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> int:
+    """Query the stored tables."""
+    warehouse = _warehouse(arguments)
+    warehouse.create_views()
+    return _deliver(warehouse.spark.sql(arguments.query), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> int:
+    if output:
+        rows.write.parquet(output)
     else:
         _show(rows)
     return 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def grand_total(column: str) -> Column:
+    """A column's sum beside every row. It takes one task, so it is for results of a bounded size."""
+    return F.sum(column).over(Window.partitionBy())
+
+
+def share_of_total(column: str) -> Column:
+    """A row's part of the `grand_total`, null if that is 0."""
+    return F.try_divide(column, grand_total(column))
+
+
 def line_count() -> Column:
     """The aggregate `lines`: how many sales lines there are, repeats included."""
     return F.count("*").alias("lines")

@@ -67,7 +67,9 @@ def store_keyed_lines(warehouse: Warehouse) -> None:
     """Store the cleaned lines with their `customer_key`. Unlike the fact they keep the id, for repairs."""
     tables = Tables(warehouse.spark, warehouse.root)
     keyed = lookup(tables.sales, _customer_keys(tables[models.CUSTOMERS.name]), "customer_id")
-    warehouse.table(KEYED_LINES).replace(keyed, batches=warehouse.bronze(raw.CUSTOMERS).batches())
+    cleaned = warehouse.table(models.CUSTOMERS.table)
+    keys_from = cleaned if cleaned.exists() else warehouse.bronze(raw.CUSTOMERS)
+    warehouse.table(KEYED_LINES).replace(keyed, batches=keys_from.batches())
 
 
 def backfill_customer_keys(warehouse: Warehouse) -> DataFrame:

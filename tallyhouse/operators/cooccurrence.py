@@ -31,15 +31,13 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .select("items")
     )
-    items, counted = small.select(F.explode("items").alias("item")), _count(_pairs_of_small(small))
     large_baskets = large.count()
-    if large_baskets:
-        in_large = materialize(lookup(contents, large, "basket", "inner").distinct())
-        items = items.union(in_large.select("item"))
-    common = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
-    if large_baskets:
-        counted = _add_large(counted, lookup(in_large, common, "item", "semi"), min_baskets, block_size)
+    in_large = materialize(lookup(contents, large, "basket", "inner").distinct()) if large_baskets else None
+    common = materialize(_item_counts(small, in_large).where(F.col("count") >= min_baskets))
 
+    counted = _pairs_of_small(small).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    if in_large is not None:
+        counted = _add_large(counted, materialize(lookup(in_large, common, "item", "semi")), min_baskets, block_size)
     pairs = enrich(
         materialize(counted.where(F.col("baskets") >= min_baskets)),
         (common.toDF("a", "baskets_a"), "a"),
@@ -49,13 +47,18 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b", all_baskets)
 
 
+def _item_counts(small: DataFrame, in_large: DataFrame | None) -> DataFrame:
+    items = small.select(F.explode("items").alias("item"))
+    return (items if in_large is None else items.union(in_large.select("item"))).groupBy("item").count()
+
+
 def _add_large(counted: DataFrame, in_large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
     """Add the large baskets to the counts of every pair that can still reach `min_baskets`."""
-    in_large = materialize(in_large)
     set_aside = top_per_key(in_large, ["item"], [F.desc("size"), F.asc("basket")], min_baskets - 1)
     proposing = in_large.join(set_aside, ["basket", "item"], "anti")
     proposed = materialize(_plus(counted, _pairs_of_large(proposing, block_size)))
 
+    # The shared baskets still uncounted are the pair's largest, so one of the two items has set them all aside.
     aside = set_aside.groupBy("item").agg(F.collect_list("basket"))
     probes = (
         enrich(proposed, (aside.toDF("a", "aside_a"), "a"), (aside.toDF("b", "aside_b"), "b"))
@@ -75,6 +78,7 @@ def _pairs_of_small(baskets: DataFrame) -> DataFrame:
 
 
 def _pairs_of_large(contents: DataFrame, block_size: int) -> DataFrame:
+    """The pairs within each basket, from the upper triangle of its blocks, one tile per pair of blocks."""
     blocks = materialize(in_blocks(contents, ["basket"], "item", block_size))
     rows = blocks.select(
         "basket",
@@ -88,14 +92,11 @@ def _pairs_of_large(contents: DataFrame, block_size: int) -> DataFrame:
         F.col("block").alias("column"),
         F.explode(F.sequence(F.lit(0), "block")).alias("row"),
     )
-    tiles = rows.join(columns, ["basket", "row", "column"])
+    # The planner does not see how exploding multiplies a side, and must not broadcast one.
+    tiles = rows.join(columns.hint("merge"), ["basket", "row", "column"])
     return unfold_tiles(tiles.select("left", "right", (F.col("row") == F.col("column")).alias("diagonal")))
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
-
-
 def _plus(counted: DataFrame, pairs: DataFrame) -> DataFrame:
     more = pairs.select("a", "b", F.lit(1).alias("baskets"))
     return counted.unionByName(more).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
-from tallyhouse.operators.frequency import frequent_values
+from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 

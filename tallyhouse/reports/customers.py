@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import age_on, month_start
-from tallyhouse.functions.measures import in_cents, revenue, summed
+from tallyhouse.functions.measures import in_cents, revenue, share_of_total, summed
 from tallyhouse.operators.intervals import accumulate_by_day
 from tallyhouse.operators.ordering import (
     max_before,
@@ -18,7 +18,7 @@ from tallyhouse.operators.ordering import (
     sum_before,
     with_running,
 )
-from tallyhouse.reports.markets import revenue_by_buyers, share_of_total
+from tallyhouse.reports.markets import revenue_by_buyers
 from tallyhouse.sources.scratch import materialize
 
 AGE_BAND_YEARS = 5

@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import line_count, summed
-from tallyhouse.operators.frequency import frequent_values
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sketches import frequent_values, shard
+from tallyhouse.reports.customers import attributable
 from tallyhouse.reports.markets import with_country
 from tallyhouse.reports.products import with_product
 
 # 2^14 registers give a standard error of 0.8% in 16 KiB at most.
 SKETCH_BITS = 14
-# A quantile misses its position by at most 1 in this many rows of its group.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size finds a position to within 0.04% of its rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def buyer_sketches(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per country and month: the `lines`, and a HyperLogLog `sketch` of the buyers."""
     return (
-        with_country(sales.dropna(subset=["customer_id", "order_date"]), customers)
-        .groupBy("country", month_start("order_date").alias("month"))
+        with_country(attributable(sales), customers)
+        .groupBy("country", month_start("order_date").alias("month"), shard())
         .agg(line_count(), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        .groupBy("country", "month")
+        .agg(*summed("lines"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -41,13 +44,15 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The estimated `QUANTILES` of line amounts per category and year; each is an amount that occurs."""
-    estimates = F.percentile_approx("sales_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    size = QUANTILE_SKETCH_SIZE
+    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(at)).alias(name) for name, at in QUANTILES.items()]
     return (
         with_product(sales.where(F.isnotnull("sales_amount")), catalogue, "category")
-        .groupBy("category", F.year("order_date").alias("year"))
-        .agg(line_count(), estimates.alias("estimates"))
-        .select("category", "year", "lines", *named)
+        .groupBy("category", F.year("order_date").alias("year"), shard())
+        .agg(line_count(), F.kll_sketch_agg_double("sales_amount", size).alias("sketch"))
+        .groupBy("category", "year")
+        .agg(*summed("lines"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .select("category", "year", "lines", *estimates)
     )
 
 

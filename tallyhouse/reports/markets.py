@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.measures import in_cents, line_count, revenue, summed, units
+from tallyhouse.functions.measures import in_cents, line_count, revenue, share_of_total, summed, units
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import order_statistics, percentile_position
@@ -26,11 +26,6 @@ def revenue_by_buyers(sales: DataFrame, customers: DataFrame, attribute: Column
     return buyers.groupBy(attribute).agg(*summed("revenue"), F.count("customer_id").alias("customers"))
 
 
-def share_of_total(column: str) -> Column:
-    """A row's part of a column's total, for results with one row per country or age band."""
-    return F.try_divide(column, F.sum(column).over(Window.partitionBy()))
-
-
 def leading_markets(sales: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     """The `count` countries with the most revenue, and their share of all revenue."""
     ranking = Window.orderBy(in_cents("revenue").desc(), F.asc_nulls_last("country"))

@@ -26,10 +26,16 @@ class Warehouse:
         layer, table = name.split(".")
         return Table(self.spark, f"{self.root}/{layer}/{table}")
 
-    def tables(self) -> list[Table]:
-        """Every table that has been written to."""
-        folders = SharedPath(self.spark, self.root).glob("*/*/data")
-        return [Table(self.spark, folder.removesuffix("/data")) for folder in folders]
+    def tables(self) -> dict[str, Table]:
+        """Every table that has been created or written to, by name."""
+        folders = SharedPath(self.spark, self.root).glob("*/*/{data,versions}")
+        return {name: self.table(name) for name in (".".join(folder.split("/")[-3:-1]) for folder in folders)}
+
+    def create_views(self) -> None:
+        """Let `spark.sql` see the tables as they are now, `gold.fact_sales` as `gold_fact_sales`."""
+        for name, table in self.tables().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name.replace(".", "_"))
 
     def bronze(self, raw: RawTable) -> Table:
         """A raw table; besides its own columns, each row names the file that it came from."""

@@ -29,6 +29,9 @@ def test_from_first_load_to_report(spark, warehouse, tmp_path, capsys):
     assert main(["job", "top_markets", warehouse.root, "count=1", "--output", output]) == 0
     assert bag(spark.read.parquet(output)) == Counter([(1, "Germany", 15.0, 15 / 16)])
 
+    main(["sql", warehouse.root, "SELECT country FROM gold_fact_sales JOIN gold_dim_customers USING (customer_key)"])
+    assert capsys.readouterr().out.count("Germany") == 2
+
     main(["superseded", warehouse.root])
     superseded = [folder.split("/")[-3] for folder in capsys.readouterr().out.splitlines()]
     assert superseded == ["dim_dates", "fact_sales", "crm_sales_details"]

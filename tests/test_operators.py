@@ -15,6 +15,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.similarity import one_edit_pairs
+from tallyhouse.operators.sketches import frequent_values
 from tests.compare import bag, plan_of
 from tests.samples import frame
 
@@ -52,6 +53,13 @@ def test_lookup_broadcasts_by_measured_size(spark, configure, skewed_facts, thre
     assert ("SortMergeJoin" in plan_of(lookup(skewed_facts, overestimated, "key"))) == is_shuffled
 
 
+def test_frequent_values_stay_within_their_error_when_sketches_overflow(spark):
+    key = F.when(F.col("id") % 10 == 0, -1).when(F.col("id") < 20_000, -2).otherwise(F.col("id"))
+    found = frequent_values(spark.range(0, 200_000, numPartitions=16), key, min_share=0.05, max_error=0.02)
+    shares = {row.value: row.share for row in found.collect()}
+    assert shares == pytest.approx({-1: 0.1, -2: 0.09}, abs=0.02)
+
+
 def test_latest_row_treats_undated_as_newest_and_breaks_ties_by_value(spark):
     old, new = date(2020, 1, 1), date(2021, 1, 1)
     rows = [(1, "a", new), (1, "z", None), (None, "a", new)]
