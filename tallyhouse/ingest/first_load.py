@@ -5,18 +5,18 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import parse_as
 from tallyhouse.functions.logic import any_of
-from tallyhouse.ingest.ledger import AUDIT_SCHEMA, begin_load, new_batch, record_batch, store_rows
+from tallyhouse.ingest.ledger import AUDIT_SCHEMA, begin_load, bronze_rows, new_batch, record_batch
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_extract import SURPLUS, read_extract
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import RAW_TABLES, RawTable
-from tallyhouse.sources.table import Refused
+from tallyhouse.sources.table import Refused, refuse_any
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,17 +64,14 @@ def _store_full_extract(warehouse: Warehouse, table: RawTable, path: str, batch:
     values = {name: F.col(name) if name in header else F.lit(None).cast("string") for name in table.columns}
     typed = {name: parse_as(value, table.types[name]) for name, value in values.items()}
     is_faulty = F.col(SURPLUS) | any_of(values[name].isNotNull() & typed[name].isNull() for name in header)
-    seen = Observation()
-    rows = fields.withColumns({**typed, "is_faulty": is_faulty, "file_path": F.lit(path)}).observe(
-        seen, F.count("*").alias("records"), F.count_if("is_faulty").alias("faults")
+    records = fields.withColumns({**typed, "is_faulty": is_faulty, "file_path": F.lit(path)})
+    bronze = warehouse.bronze(table)
+    bronze.append(
+        bronze_rows(records, table, "is_faulty"),
+        batch,
+        validate=lambda written: refuse_any(written.where("is_faulty"), "faulty records"),
     )
-
-    def refuse_faults(_: DataFrame) -> None:
-        if seen.get["faults"]:
-            raise Refused(seen.get["faults"], "faulty records")
-
-    store_rows(warehouse, batch, table, rows, refuse_faults)
-    return seen.get["records"]
+    return bronze.read_batches([batch]).count()
 
 
 def _full_extract_name(table: RawTable) -> str:

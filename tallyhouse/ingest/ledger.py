@@ -19,7 +19,6 @@ from tallyhouse.ingest.extracts import file_name
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import RAW_TABLES, RawTable
-from tallyhouse.sources.table import Validator
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,12 +45,10 @@ def new_batch() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
-def store_rows(
-    warehouse: Warehouse, batch: str, table: RawTable, records: DataFrame, validate: Validator | None = None
-) -> None:
-    """Append records to bronze, each with the name and the `file_path` of the file that it came from."""
+def bronze_rows(records: DataFrame, table: RawTable, *kept: str) -> DataFrame:
+    """Records as bronze stores them, with the name and the `file_path` of the file that each came from."""
     origin = file_name().alias("source_file"), F.col("file_path").alias("source_path")
-    warehouse.bronze(table).append(records.select(*table.columns, *origin), batch, validate=validate)
+    return records.select(*table.columns, *origin, *kept)
 
 
 def record_batch(warehouse: Warehouse, batch: str, audit: DataFrame) -> None:

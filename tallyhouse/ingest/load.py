@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import is_one_of
 from tallyhouse.ingest import extracts
-from tallyhouse.ingest.ledger import AUDIT_COLUMNS, begin_load, new_batch, record_batch, store_rows
+from tallyhouse.ingest.ledger import AUDIT_COLUMNS, begin_load, bronze_rows, new_batch, record_batch
 from tallyhouse.ingest.validation import header_fault, judge_records
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import list_landing, read_landed
@@ -44,7 +44,7 @@ def load_extracts(
     new_rows = dict(audit.groupBy("target_table").sum("rows_loaded").collect())
 
     def store(batch: str, table: RawTable) -> None:
-        store_rows(warehouse, batch, table, loaded_records(lines, plan, table))
+        warehouse.bronze(table).append(bronze_rows(loaded_records(lines, plan, table), table), batch)
 
     systems = list(dict.fromkeys(table.system for table in targets))
     for system in systems:

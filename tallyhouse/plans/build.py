@@ -16,7 +16,7 @@ from tallyhouse.operators.dedup import conflicting_rows, merge_agreeing
 from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, MODELS, SILVER, Model
 from tallyhouse.plans.tables import DEFAULT_AS_OF, Tables
 from tallyhouse.session import concurrently
-from tallyhouse.sources.table import Refused, Table, Validator
+from tallyhouse.sources.table import Table, Validator, refuse_any
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ CHECK_RESULTS = "audit.check_results"
 
 def unique_key(column: str) -> Validator:
     """A validator that refuses rows in which a non-null value of `column` repeats."""
-    return lambda rows: _refuse_any(repeated_values(rows, column), f"repeated values of {column}")
+    return lambda rows: refuse_any(repeated_values(rows, column), f"repeated values of {column}")
 
 
 def quarantine_of(warehouse: Warehouse, model: Model) -> Table:
@@ -63,7 +63,7 @@ def build_model(
     inputs = Tables(warehouse.spark, warehouse.root, as_of).inputs_of(model)
     rows = model.apply(inputs, as_of)
     if strict and model.objections:
-        _refuse_any(model.objections(*inputs), f"unacceptable rows for {model.table}")
+        refuse_any(model.objections(*inputs), f"unacceptable rows for {model.table}")
     if strict and model.quarantines:
         unique_key(model.key)(rows)
     if model.quarantines:
@@ -126,9 +126,3 @@ def _chosen(layer: Sequence[Model], only: str | None) -> list[Model]:
     if not models:
         raise ValueError(f"{only!r} is none of {[model.name for model in layer]}")
     return models
-
-
-def _refuse_any(findings: DataFrame, what: str) -> None:
-    problems = findings.count()
-    if problems:
-        raise Refused(problems, what)

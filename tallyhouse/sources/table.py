@@ -47,6 +47,13 @@ class Refused(Exception):
         self.problems = problems
 
 
+def refuse_any(findings: DataFrame, what: str) -> None:
+    """Raise `Refused` unless `findings` is empty."""
+    problems = findings.count()
+    if problems:
+        raise Refused(problems, what)
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
@@ -99,7 +106,7 @@ class Table:
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         """Only the rows that the named batches appended."""
         version = self.version()
-        return self._scan(version, [version.batches[batch] for batch in batches])
+        return self._scan(version, sorted({version.batches[batch] for batch in batches}))
 
     def create(self, schema: str, existing_data: str | None = None) -> None:
         """Create the table if it is missing: empty, or over Parquet data that stays where it is."""
@@ -124,7 +131,10 @@ class Table:
         self._add(Version(current.number, partition_by=layout, built_from=built_from), rows, batches, validate)
 
     def append(self, rows: DataFrame, batch: str, *, validate: Validator | None = None) -> None:
-        """Add `rows`, unless the table already has the batch of that name."""
+        """Add `rows`, unless the table already has the batch of that name.
+
+        Columns that the table does not declare are seen by `validate` only.
+        """
         version = self.version()
         if batch not in version.batches:
             self._add(version, rows, [batch], validate)
@@ -177,7 +187,7 @@ class Table:
             rows = rows.withColumns(folders).hint("rebalance", *folders)
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data}/{path}")
         if validate:
-            validate(self._scan(base, [path]))
+            validate(self._scan(dataclasses.replace(base, schema=schema_of(rows)), [path]))
         self._publish(base, paths=[*base.paths, path], batches=base.batches | dict.fromkeys(batches, path))
 
     def _publish(self, base: Version, **changes) -> None:
