@@ -25,7 +25,7 @@ def revenue_forecast(
 ) -> DataFrame:
     """Each country's monthly revenue in the year after `last_year`, from its trend and its seasons."""
     tables = Tables(spark, location)
-    return forecast_markets(tables.sales, tables.customers, first_year, last_year)
+    return forecast_markets(tables.sales, tables.countries, first_year, last_year)
 
 
 def repeat_purchase_model(spark: SparkSession, location: str, test_year: int = LAST_YEAR) -> DataFrame:

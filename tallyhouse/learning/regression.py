@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import line_count, revenue, summed, total
-from tallyhouse.reports.markets import with_country
+from tallyhouse.functions.measures import line_count, summed, total
 
 _NOISE = 1e-6
 
@@ -23,17 +22,23 @@ def forecast_markets(sales: DataFrame, customers: DataFrame, first_year: int, la
     middle = (first_year + last_year) / 2
     spread = 12 * sum((year - middle) ** 2 for year in years)
 
-    history = sales.withColumn("year", F.year("order_date")).where(F.col("year").between(first_year, last_year))
-    monthly = (
-        with_country(history, customers)
-        .groupBy("country", "year", F.month("order_date").alias("month"))
-        .agg(revenue())
+    # The fit is linear in revenue, so each buyer's lines come down to thirteen sums before the join.
+    amount = F.col("sales_amount")
+    months = {f"month_{month}": F.when(F.col("month") == month, amount) for month in range(1, 13)}
+    buyers = (
+        sales.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+        .where(F.col("year").between(first_year, last_year))
+        .groupBy("customer_id")
+        .agg(
+            F.sum((F.col("year") - middle) * amount).alias("moment"),
+            *[F.sum(part).alias(name) for name, part in months.items()],
+        )
     )
-    levels = [total(F.when(F.col("month") == month, F.col("revenue"))) / len(years) for month in range(1, 13)]
-    slope = F.sum((F.col("year") - middle) * F.col("revenue")) / spread
+    levels = F.array(*[total(name) / len(years) for name in months])
     return (
-        monthly.groupBy("country")
-        .agg(F.array(*levels).alias("levels"), slope.alias("slope"))
+        buyers.join(customers, "customer_id", "left")
+        .groupBy("country")
+        .agg(levels.alias("levels"), (total("moment") / spread).alias("slope"))
         .select("country", "slope", F.posexplode("levels").alias("index", "level"))
         .select(
             "country",

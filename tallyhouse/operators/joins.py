@@ -19,20 +19,34 @@ Key = str | Sequence[str]
 _RAREST_HOT_SHARE = 0.001
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left", key_source: DataFrame | None = None
+) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is left, inner, semi or anti.
 
     The dimension is broadcast only if its size is within the session's broadcast threshold. Beyond
     that both sides are shuffled, with each hot key spread over as many tasks as its share calls for.
+    Finding those keys takes a pass over `facts`, or over a cheaper `key_source` with much the same keys.
     """
-    return _join(facts, dimension, key, how, key_source=facts)
+    columns = [key] if isinstance(key, str) else list(key)
+    dimension = dimension.dropna(subset=columns)
+    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = _planned_bytes(dimension)
+    if 0 <= limit < size:
+        # The planner overestimates joins and aggregates by far; written out, the size is a fact.
+        dimension = materialize(dimension)
+        size = _planned_bytes(dimension)
+    if size <= limit:
+        return facts.join(F.broadcast(dimension), columns, how)
+    hot_keys = _hot_keys(facts if key_source is None else key_source, columns)
+    return _salted_join(facts, dimension, columns, how, hot_keys)
 
 
 def enrich(facts: DataFrame, *dimensions: tuple[DataFrame, Key]) -> DataFrame:
     """Left `lookup` in several (dimension, key) pairs. Hot keys are sought in `facts`, before any join."""
     enriched = facts
     for dimension, key in dimensions:
-        enriched = _join(enriched, dimension, key, "left", key_source=facts)
+        enriched = lookup(enriched, dimension, key, key_source=facts)
     return enriched
 
 
@@ -46,20 +60,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _join(facts: DataFrame, dimension: DataFrame, key: Key, how: str, key_source: DataFrame) -> DataFrame:
-    columns = [key] if isinstance(key, str) else list(key)
-    dimension = dimension.dropna(subset=columns)
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = _planned_bytes(dimension)
-    if 0 <= limit < size:
-        # The planner overestimates joins and aggregates by far; written out, the size is a fact.
-        dimension = materialize(dimension)
-        size = _planned_bytes(dimension)
-    if size <= limit:
-        return facts.join(F.broadcast(dimension), columns, how)
-    return _salted_join(facts, dimension, columns, how, _hot_keys(key_source, columns))
-
-
 def _planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

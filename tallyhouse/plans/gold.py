@@ -41,6 +41,12 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
+def customer_countries(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """`customer_id` and `country` as in the customer dimension, without the join to demographics."""
+    located = lookup(customers, locations.withColumnRenamed("cid", "customer_key"), "customer_key")
+    return located.select(F.col("id").alias("customer_id"), F.col("cntry").alias("country"))
+
+
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The open-ended product versions with their category: the product dimension short of its key."""
     current = products.where(F.isnull("end_date"))
@@ -90,8 +96,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     """
     keyed = enrich(
         sales.withColumnRenamed("product_key", "product_number"),
-        (customers.select("customer_id", "customer_key"), "customer_id"),
         (products.select("product_number", "product_key"), "product_number"),
+        (customers.select("customer_id", "customer_key"), "customer_id"),
     )
     date_keys = [date_key(F.col(role)).alias(f"key_{role}") for role in SALES_DATES]
     return keyed.select("order_number", "product_key", "customer_key", *date_keys, *MEASURES)

@@ -45,6 +45,13 @@ class Tables:
         """The customer dimension."""
         return self[models.DIM_CUSTOMERS.name]
 
+    @property
+    def countries(self) -> DataFrame:
+        """The `customer_id` and `country` of the customer dimension, which are cheaper to derive than all of it."""
+        if self.warehouse.table(models.DIM_CUSTOMERS.table).exists():
+            return self.customers.select("customer_id", "country")
+        return gold.customer_countries(self[models.CUSTOMERS.name], self[models.LOCATIONS.name])
+
     @property
     def products(self) -> DataFrame:
         """The product dimension without its surrogate key, which would cost a sort to derive."""

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import has_eight_digits, month_start
-from tallyhouse.functions.measures import amount_mismatch, finite, line_count, total
+from tallyhouse.functions.measures import amount_mismatch, finite, line_count, summed, total
 from tallyhouse.operators.intervals import count_overlaps
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.silver import SALES_DATES, clean_sales, sales_columns
 from tallyhouse.sources.scratch import materialize
 
@@ -62,16 +61,26 @@ def reconcile_fact(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
     figures follow from the number of matches, and the fact itself is not needed.
     """
     matches = products.groupBy(F.col("product_number").alias("product_key")).agg(F.count("*").alias("matches"))
-    lines = lookup(clean_sales(raw_sales, "sls_sales"), matches, "product_key")
-    fact_rows, amount = F.coalesce("matches", F.lit(1)), finite(F.col("sales_amount"))
-    return lines.groupBy(month_start("order_date").alias("order_month")).agg(
-        line_count(),
-        total(finite(F.col("sls_sales"))).alias("raw_amount"),
-        total(amount).alias("silver_amount"),
-        total(fact_rows).alias("fact_rows"),
-        total(amount * fact_rows).alias("fact_amount"),
-        F.count_if(fact_rows > 1).alias("multiplied_lines"),
-        F.count_if(F.isnull("matches")).alias("unmatched_lines"),
+    product_months = (
+        clean_sales(raw_sales, "sls_sales")
+        .groupBy("product_key", month_start("order_date").alias("order_month"))
+        .agg(
+            line_count(),
+            F.sum(finite(F.col("sls_sales"))).alias("raw_amount"),
+            F.sum(finite(F.col("sales_amount"))).alias("silver_amount"),
+        )
+    )
+    lines, rows_per_line = F.col("lines"), F.coalesce("matches", F.lit(1))
+    return (
+        product_months.join(matches, "product_key", "left")
+        .groupBy("order_month")
+        .agg(
+            *summed("lines", "raw_amount", "silver_amount"),
+            total(lines * rows_per_line).alias("fact_rows"),
+            total(F.col("silver_amount") * rows_per_line).alias("fact_amount"),
+            total(F.when(rows_per_line > 1, lines)).alias("multiplied_lines"),
+            total(F.when(F.isnull("matches"), lines)).alias("unmatched_lines"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.measures import line_count, summed
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.sketches import frequent_values, shard
 from tallyhouse.reports.customers import attributable
-from tallyhouse.reports.markets import with_country
+from tallyhouse.reports.markets import buyer_periods
 from tallyhouse.reports.products import with_product
 
 # 2^14 registers give a standard error of 0.8% in 16 KiB at most.
@@ -23,9 +23,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def buyer_sketches(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per country and month: the `lines`, and a HyperLogLog `sketch` of the buyers."""
     return (
-        with_country(attributable(sales), customers)
-        .groupBy("country", month_start("order_date").alias("month"), shard())
-        .agg(line_count(), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        buyer_periods(attributable(sales), customers, month_start("order_date").alias("month"), line_count())
+        .groupBy("country", "month", shard())
+        .agg(*summed("lines"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
         .groupBy("country", "month")
         .agg(*summed("lines"), F.hll_union_agg("sketch").alias("sketch"))
     )

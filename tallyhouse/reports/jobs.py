@@ -48,37 +48,37 @@ def demographic_line_mix(spark: SparkSession, location: str) -> DataFrame:
 def top_markets(spark: SparkSession, location: str, count: int = 5) -> DataFrame:
     """The countries that bring the most revenue."""
     tables = Tables(spark, location)
-    return markets.leading_markets(tables.sales, tables.customers, count)
+    return markets.leading_markets(tables.sales, tables.countries, count)
 
 
 def spend_per_customer(spark: SparkSession, location: str) -> DataFrame:
     """What the average buyer spends in each country, as a measure of purchasing power."""
     tables = Tables(spark, location)
-    return markets.purchasing_power(tables.sales, tables.customers)
+    return markets.purchasing_power(tables.sales, tables.countries)
 
 
 def top_products_per_market(spark: SparkSession, location: str, count: int = 3) -> DataFrame:
     """Each country's best-selling products of each year."""
     tables = Tables(spark, location)
-    return markets.best_sellers(tables.sales, tables.customers, count)
+    return markets.best_sellers(tables.sales, tables.countries, count)
 
 
 def daily_sales_trailing(spark: SparkSession, location: str) -> DataFrame:
     """Daily revenue per country with the trailing and year-earlier figures that trend charts need."""
     tables = Tables(spark, location)
-    return markets.trailing_revenue(tables.sales, tables.customers)
+    return markets.trailing_revenue(tables.sales, tables.countries)
 
 
 def shipping_performance(spark: SparkSession, location: str) -> DataFrame:
     """How long shipping takes and how often it is late, by country and order month."""
     tables = Tables(spark, location)
-    return markets.shipping_times(tables.sales, tables.customers)
+    return markets.shipping_times(tables.sales, tables.countries)
 
 
 def order_value_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Exact percentiles of order values per country, which show the large orders that a mean hides."""
     tables = Tables(spark, location)
-    return markets.order_value_distribution(tables.sales, tables.customers)
+    return markets.order_value_distribution(tables.sales, tables.countries)
 
 
 def age_segments(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -173,7 +173,7 @@ def frequent_subcategory_sets(
 def approx_buyers(spark: SparkSession, location: str, warehouse_dir: str = "") -> DataFrame:
     """Store a small sketch of each country's monthly buyers, and estimate longer periods from those."""
     tables = Tables(spark, location)
-    sketches = estimates.buyer_sketches(tables.sales, tables.customers)
+    sketches = estimates.buyer_sketches(tables.sales, tables.countries)
     return estimates.estimate_buyers(_publish(sketches, "buyer_sketches", warehouse_dir))
 
 

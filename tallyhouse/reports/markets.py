@@ -12,9 +12,19 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import order_statistics, percentile_position
 
 
-def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the `country` of each row's `customer_id`, null for unknown customers."""
-    return lookup(rows, customers.select("customer_id", "country"), "customer_id")
+def buyer_periods(sales: DataFrame, customers: DataFrame, period: Column | str, *aggregates: Column) -> DataFrame:
+    """`aggregates` per buyer and day, month or year, with the buyer's `country`.
+
+    Aggregating first shrinks the join, and the calendar bounds what the largest buyer brings to it.
+    """
+    totals = sales.groupBy("customer_id", period).agg(*aggregates)
+    return totals.join(_countries(customers), "customer_id", "left")
+
+
+def daily_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """`lines`, `units` and `revenue` per `order_date` and `country`."""
+    buyer_days = buyer_periods(sales, customers, "order_date", line_count(), units(), revenue())
+    return buyer_days.groupBy("order_date", "country").agg(*summed("lines", "units", "revenue"))
 
 
 def revenue_by_buyers(sales: DataFrame, customers: DataFrame, attribute: Column | str) -> DataFrame:
@@ -47,7 +57,7 @@ def purchasing_power(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def best_sellers(sales: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     """The `count` products with the most revenue in each country and year."""
     totals = (
-        with_country(sales.dropna(subset=["order_date", "product_key"]), customers)
+        lookup(sales.dropna(subset=["order_date", "product_key"]), _countries(customers), "customer_id")
         .groupBy("country", F.year("order_date").alias("year"), F.col("product_key").alias("product_number"))
         .agg(revenue(), units())
     )
@@ -57,7 +67,7 @@ def best_sellers(sales: DataFrame, customers: DataFrame, count: int) -> DataFram
 
 def trailing_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each country's daily revenue beside its last 7 and 28 days, its year so far and 52 weeks ago."""
-    daily = with_country(sales, customers).groupBy("country", "order_date").agg(revenue())
+    daily = daily_totals(sales, customers).select("country", "order_date", "revenue")
 
     def revenue_between(first: int, last: int, *within: Column) -> Column:
         days = Window.partitionBy("country", *within).orderBy("day_number").rangeBetween(first, last)
@@ -83,17 +93,22 @@ def shipping_times(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """
     is_measurable = (F.col("ship_date") >= F.col("order_date")) & F.isnotnull("due_date")
     days = F.when(is_measurable, F.datediff("ship_date", "order_date"))
-    return (
-        with_country(sales.where(F.isnotnull("order_date")), customers)
-        .groupBy("country", month_start("order_date").alias("order_month"))
-        .agg(
-            line_count(),
-            F.count(days).alias("measured_lines"),
-            F.avg(days).alias("mean_days_to_ship"),
-            F.max(days).alias("max_days_to_ship"),
-            F.count_if(is_measurable & (F.col("ship_date") > F.col("due_date"))).alias("late_lines"),
-        )
-        .withColumn("late_share", F.try_divide("late_lines", "measured_lines"))
+    buyer_months = buyer_periods(
+        sales.where(F.isnotnull("order_date")),
+        customers,
+        month_start("order_date").alias("order_month"),
+        line_count(),
+        F.count(days).alias("measured_lines"),
+        F.sum(days).alias("total_days"),
+        F.max(days).alias("most_days"),
+        F.count_if(is_measurable & (F.col("ship_date") > F.col("due_date"))).alias("late_lines"),
+    )
+    return buyer_months.groupBy("country", "order_month").agg(
+        *summed("lines", "measured_lines"),
+        F.try_divide(F.sum("total_days"), F.sum("measured_lines")).alias("mean_days_to_ship"),
+        F.max("most_days").alias("max_days_to_ship"),
+        *summed("late_lines"),
+        F.try_divide(F.sum("late_lines"), F.sum("measured_lines")).alias("late_share"),
     )
 
 
@@ -104,5 +119,10 @@ def order_value_distribution(sales: DataFrame, customers: DataFrame) -> DataFram
     """
     orders = sales.where(F.isnotnull("order_number")).groupBy("order_number", "customer_id").agg(revenue())
     percentiles = {f"p{percent}": percentile_position(percent) for percent in (25, 50, 75, 99)}
-    distribution = order_statistics(with_country(orders, customers), ["country"], "revenue", **percentiles)
+    located = lookup(orders, _countries(customers), "customer_id", key_source=sales)
+    distribution = order_statistics(located, ["country"], "revenue", **percentiles)
     return distribution.withColumnsRenamed({"size": "orders", "mean": "mean_value"})
+
+
+def _countries(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", "country")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.measures import line_count, revenue, summed, units
+from tallyhouse.functions.measures import summed
 from tallyhouse.operators.checks import incomplete_rows
 from tallyhouse.operators.joins import same_key
 from tallyhouse.plans import models
 from tallyhouse.plans.silver import clean_sales
-from tallyhouse.reports.markets import with_country
+from tallyhouse.reports.markets import daily_totals
 from tallyhouse.session import concurrently
 from tallyhouse.sources.literal import empty_table
 from tallyhouse.sources.scratch import materialize
@@ -31,8 +31,7 @@ def feed_daily_revenue(raw_sales: DataFrame, warehouse: Warehouse, every: str |
     totals.create("order_date date, country string, lines bigint, units bigint, revenue double")
 
     def add(lines: DataFrame, batch: str) -> None:
-        located = with_country(lines, warehouse.table(models.DIM_CUSTOMERS.table).read())
-        arrived = materialize(located.groupBy(*key).agg(line_count(), units(), revenue()))
+        arrived = materialize(daily_totals(lines, warehouse.table(models.DIM_CUSTOMERS.table).read()))
         so_far = totals.read().alias("old").join(arrived.alias("new"), same_key("old", "new", key), "semi")
         restated = so_far.unionByName(arrived).groupBy(*key).agg(*summed("lines", "units", "revenue"))
         totals.upsert(restated, key, [batch])

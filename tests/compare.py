@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from collections import Counter
 
@@ -26,9 +24,7 @@ def query(data_dir: str, sql: str) -> pa.Table:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as Spark prints it, last step first."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def tuples(table: pa.Table) -> list[tuple]:
