@@ -59,8 +59,9 @@ class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
     `partition_by` names the SQL expressions by which rows are sorted into subfolders. `batches` names the
-    loads or micro-batches that the table reflects, each with the folder that it wrote. `built_from`
-    identifies the inputs of a full build.
+    loads or micro-batches that the table reflects, each with the folder that it wrote. Of a stream's
+    batches, which are called `stream#number`, only the last is kept, since only that can be replayed.
+    `built_from` identifies the inputs of a full build.
     """
 
     number: int = 0
@@ -188,7 +189,9 @@ class Table:
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data}/{path}")
         if validate:
             validate(self._scan(dataclasses.replace(base, schema=schema_of(rows)), [path]))
-        self._publish(base, paths=[*base.paths, path], batches=base.batches | dict.fromkeys(batches, path))
+        recorded = base.batches | dict.fromkeys(batches, path)
+        latest = {batch.partition("#")[0]: batch for batch in recorded}.values()
+        self._publish(base, paths=[*base.paths, path], batches={batch: recorded[batch] for batch in latest})
 
     def _publish(self, base: Version, **changes) -> None:
         version = dataclasses.replace(base, number=base.number + 1, **changes)

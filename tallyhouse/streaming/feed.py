@@ -32,7 +32,7 @@ def start_feed(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            handle(rows, f"{name}-{number}")
+            handle(rows, f"{name}#{number}")
 
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)

@@ -27,9 +27,12 @@ def feed_fact_sales(raw_sales: DataFrame, warehouse: Warehouse, every: str | Non
         dimensions = [warehouse.table(model.table).read() for model in (models.DIM_CUSTOMERS, models.DIM_PRODUCTS)]
         return gold.fact_sales(clean_sales(lines), *dimensions)
 
+    def append(lines: DataFrame, batch: str) -> None:
+        fact.append(keyed(lines), batch)
+
     if not fact.exists():
         fact.create(schema_of(keyed(empty_table(warehouse.spark, raw.SALES.schema))))
-    return start_feed(raw_sales, warehouse, "fact_sales", lambda lines, batch: fact.append(keyed(lines), batch), every)
+    return start_feed(raw_sales, warehouse, "fact_sales", append, every)
 
 
 def feed_dim_dates(raw_sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -38,7 +41,9 @@ def feed_dim_dates(raw_sales: DataFrame, warehouse: Warehouse, every: str | None
     dates.create(schema_of(gold.dim_dates(clean_sales(raw_sales))))
 
     def extend(lines: DataFrame, batch: str) -> None:
-        dates.append(gold.dim_dates(lines).join(dates.read(), "date_value", "anti"), batch)
+        unseen = materialize(gold.dim_dates(lines).join(dates.read(), "date_value", "anti"))
+        if not unseen.isEmpty():
+            dates.append(unseen, batch)
 
     return start_feed(clean_sales(raw_sales), warehouse, "dim_dates", extend, every)
 

@@ -56,6 +56,13 @@ def test_a_batch_is_appended_once(spark, table):
     assert table.version().number == 7
 
 
+def test_only_the_last_batch_of_each_stream_is_remembered(spark, table):
+    for batch in ("load", "one#0", "two#0", "one#1", "one#1"):
+        table.append(frame(spark, [(1, batch)], SCHEMA), batch)
+    assert table.batches() == {"load", "two#0", "one#1"}
+    assert table.read().count() == 4
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, table):
     def overtake(_):
         table.append(frame(spark, [(1, "first")], SCHEMA), "first")

@@ -28,7 +28,7 @@ def crash_once(monkeypatch):
     def start_feed(stream, warehouse, name, handle, every):
         def handle_then_crash(rows, batch):
             handle(rows, batch)
-            if batch.endswith("-1") and not crashed:
+            if batch.endswith("#1") and not crashed:
                 crashed.append(batch)
                 raise RuntimeError("made-up crash")
 
