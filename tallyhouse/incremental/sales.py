@@ -80,14 +80,14 @@ def backfill_customer_keys(warehouse: Warehouse) -> DataFrame:
     bronze, keyed = warehouse.bronze(raw.CUSTOMERS), warehouse.table(KEYED_LINES)
     loads = bronze.batches() - keyed.batches()
     keys = _customer_keys(recleaned_customers(bronze, loads)).toDF("customer_id", "new_customer_key")
-    keys = materialize(keys.withColumn("is_news", F.lit(True)))
+    keys = materialize(keys.withColumn("was_mentioned", F.lit(True)))
 
     def outdated(lines: DataFrame) -> DataFrame:
         matched = lookup(lines, keys, "customer_id", "inner")
         return matched.where(~F.col("customer_key").eqNullSafe(F.col("new_customer_key")))
 
     def repaired(lines: DataFrame) -> DataFrame:
-        key = F.when(F.col("is_news"), F.col("new_customer_key")).otherwise(F.col("customer_key"))
+        key = F.when(F.col("was_mentioned"), F.col("new_customer_key")).otherwise(F.col("customer_key"))
         return lookup(lines, keys, "customer_id").withColumn("customer_key", key).select(*lines.columns)
 
     changed = outdated(keyed.read()).withColumnRenamed("customer_key", "old_customer_key")

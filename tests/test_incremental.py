@@ -56,6 +56,17 @@ def test_a_refresh_neither_reads_nor_writes_other_months(warehouse, clean_dir, t
         )
 
 
+def test_a_refresh_can_start_from_nothing_and_from_undated_lines(warehouse):
+    warehouse.create_bronze()
+    assert refresh_months(warehouse).isEmpty()
+    add_to_bronze(warehouse, raw.SALES, [])
+    assert refresh_months(warehouse).isEmpty()
+    add_to_bronze(warehouse, raw.SALES, [("O1", "PN1", 1, 0, 0, 0, 1.0, 1, 1.0)])
+    assert bag(refresh_months(warehouse)) == Counter([(None, 1, 1, 1.0, 1)])
+    add_to_bronze(warehouse, raw.SALES, [("O2", "PN1", 1, 10000105, 0, 0, 1.0, 1, 1.0)])
+    assert bag(refresh_months(warehouse)) == Counter([(None, 1, 0, 1.0, 1), (date(1000, 1, 1), 1, 1, 1.0, 1)])
+
+
 def test_a_backfill_changes_only_the_keys(warehouse, clean_dir):
     warehouse.adopt(clean_dir)
     add_to_bronze(warehouse, raw.SALES, [("O3", "PN1", 3, 0, 0, 0, 5.0, 1, 5.0)] * 2)

@@ -7,12 +7,13 @@ import pytest
 
 from tallyhouse.drills import stop_after
 from tallyhouse.ingest.first_load import load_full_extracts
+from tallyhouse.ingest.jobs import bronze_ingest_resume
 from tallyhouse.ingest.ledger import AUDIT_TABLE
 from tallyhouse.ingest.load import load_extracts, waiting_lines
 from tallyhouse.sources import raw
 from tallyhouse.sources.landing import read_landed
 from tests.compare import bag
-from tests.samples import BOM, frame, land
+from tests.samples import BOM, frame, land, lines_of, write_data_folder
 
 SOUND_FILES = {
     "day1/cust_info_1.csv": "cst_id,cst_key\n1,K1\n1,K1\n",
@@ -101,6 +102,13 @@ def test_rows_are_stored_before_their_name_and_recovered_without_the_file(wareho
     assert bag(warehouse.ledger.read()) == Counter([("cust_info_1.csv",)])
 
 
+def test_the_crash_rehearsal_also_stops_if_only_the_erp_has_rows(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tallyhouse")
+    data_dir = write_data_folder(tmp_path, {"extract_lines": lines_of({"LOC_A101_1.csv": ["cid", "K-1"]})})
+    assert bag(bronze_ingest_resume(spark, data_dir)) == Counter([("LOC_A101_1.csv", True, 1)])
+    assert "completing the interrupted" in caplog.text
+
+
 def test_full_extracts_load_whole_or_not_at_all(warehouse, tmp_path):
     long_name = "x" * 80
     folder = land(
