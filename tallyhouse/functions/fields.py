@@ -28,6 +28,16 @@ _SPELLINGS = {
 }
 PARSED_TYPES = tuple(_SPELLINGS)
 
+# The commonest of those spellings, narrowed so that they cannot be out of range either.
+_SAFE_DAY = r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+_SAFE_SPELLINGS = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]++\.?[0-9]*+",
+    "date": _SAFE_DAY,
+    "timestamp_ntz": _SAFE_DAY,
+}
+
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -72,3 +82,9 @@ def fits(value: Column, type_name: str) -> Column:
     if type_name == "double":
         return is_well_written
     return is_well_written & (value.isNull() | parse_as(value, type_name).isNotNull())
+
+
+def safe_field_pattern(type_name: str, text_limit: int) -> str:
+    """A regular expression for fields, as they stand in a line, that certainly fit. Others may fit too."""
+    value = _SAFE_SPELLINGS.get(type_name, f'[^,"]{{1,{text_limit}}}+')
+    return f'(?:{value}|"{value}"|)'

@@ -67,12 +67,12 @@ def route_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def split_records(lines: DataFrame, files: DataFrame, *carried: Column | str) -> DataFrame:
-    """The lines below the headers of `files`, each with its `fields` and what is `carried` from its file."""
+    """The lines below the headers of `files`, with their `content`, its `fields` and what is `carried` along."""
     content = line_content(F.col("line_text"))
     return (
         lookup(lines, files.select("file_path", "header_line", *carried), "file_path", "inner")
         .where((F.col("line_no") > F.col("header_line")) & _has_text(content))
-        .withColumn("fields", split_fields(content))
+        .withColumns({"content": content, "fields": split_fields(content)})
     )
 
 

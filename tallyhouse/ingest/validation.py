@@ -7,15 +7,18 @@ of all tables, in whatever order their columns come.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import PARSED_TYPES, fits, is_null_token
+from tallyhouse.functions.fields import PARSED_TYPES, fits, is_null_token, safe_field_pattern
 from tallyhouse.ingest.extracts import describe_files, split_records
 from tallyhouse.sources.raw import RAW_TABLES
 from tallyhouse.sources.scratch import materialize
 
+RECORD_FAULTS = ["extra_fields", "bad_value", "too_long"]
+
 
 def find_faults(lines: DataFrame) -> DataFrame:
     """Everything that keeps a routed file from loading: `file_path`, `line_no` and `reason`."""
@@ -38,28 +41,37 @@ def header_fault() -> Column:
 def judge_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """`file_path`, `line_no` and the `reason` why it cannot load, or null, for each record of `files`.
 
-    The files must have no `header_fault`. Of several reasons, a record gets `extra_fields` before
-    `bad_value` before `too_long`.
+    The files must have no `header_fault`. Of several reasons, a record gets the first in `RECORD_FAULTS`.
     """
-    field_faults = F.array_min(F.zip_with("fields", "rules", _field_fault))
-    reason = F.when(F.array_size("fields") > F.array_size("rules"), "extra_fields").otherwise(field_faults)
-    records = split_records(lines, files, _rules().alias("rules"))
+    patterns = _per_header_name(safe_field_pattern, "string")
+    safe_line = F.concat(F.lit(r"\A"), F.array_join(patterns, ","), F.lit(r"\z"))
+    records = split_records(lines, files, _rules().alias("rules"), safe_line.alias("safe_line"))
+    # One match of the whole line clears nearly all records, at a fraction of the cost of judging each field.
+    is_doubtful = F.regexp_instr("content", "safe_line") == 0
+    first_fault = F.array_min(F.zip_with("fields", "rules", _field_fault))
+    reason = F.when(is_doubtful, F.get(F.lit(RECORD_FAULTS), first_fault))
     return records.select("file_path", "line_no", reason.alias("reason"))
 
 
 def _rules() -> Column:
-    """The `type` and text `limit` that the target table declares for each name in the header, or null."""
-    declared = {
-        table.name: {name: {"type": kind, "limit": table.text_limit(name)} for name, kind in table.types.items()}
+    return _per_header_name(lambda kind, limit: {"type": kind, "limit": limit}, "struct<type: string, limit: int>")
+
+
+def _per_header_name(describe: Callable[[str, int], object], result_type: str) -> Column:
+    """For each name in a file's header, `describe` of that column's type and text limit; null if unknown."""
+    described = {
+        table.name: {name: describe(kind, table.text_limit(name)) for name, kind in table.types.items()}
         for table in RAW_TABLES
     }
-    rules = F.from_json(F.lit(json.dumps(declared)), "map<string, map<string, struct<type: string, limit: int>>>")
-    own_rules = F.try_element_at(rules, F.col("target_table"))
-    return F.transform("header", lambda name: F.try_element_at(own_rules, name))
+    tables = F.from_json(F.lit(json.dumps(described)), f"map<string, map<string, {result_type}>>")
+    columns = F.try_element_at(tables, F.col("target_table"))
+    return F.transform("header", lambda name: F.try_element_at(columns, name))
 
 
 def _field_fault(field: Column, rule: Column) -> Column:
-    fault = F.when(is_null_token(field), None)
+    """What is wrong with a field, as an index into `RECORD_FAULTS`."""
+    code = RECORD_FAULTS.index
+    fault = F.when(rule.isNull(), code("extra_fields")).when(is_null_token(field), None)
     for type_name in PARSED_TYPES:
-        fault = fault.when(rule["type"] == type_name, F.when(~fits(field, type_name), "bad_value"))
-    return fault.when(F.length(field) > rule["limit"], "too_long")
+        fault = fault.when(rule["type"] == type_name, F.when(~fits(field, type_name), code("bad_value")))
+    return fault.when(F.length(field) > rule["limit"], code("too_long"))

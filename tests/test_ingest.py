@@ -1,18 +1,20 @@
 """Loading real files from a landing folder. The extracts, sound and broken, are made up for the tests."""
 
+import random
 from collections import Counter
 from datetime import date
 
 import pytest
 
+from tallyhouse import sqlspec
 from tallyhouse.drills import stop_after
 from tallyhouse.ingest.first_load import load_full_extracts
-from tallyhouse.ingest.jobs import bronze_ingest_resume
+from tallyhouse.ingest.jobs import bronze_ingest_resume, extract_faults
 from tallyhouse.ingest.ledger import AUDIT_TABLE
 from tallyhouse.ingest.load import load_extracts, waiting_lines
 from tallyhouse.sources import raw
 from tallyhouse.sources.landing import read_landed
-from tests.compare import bag
+from tests.compare import assert_matches_sql, bag
 from tests.samples import BOM, frame, land, lines_of, write_data_folder
 
 SOUND_FILES = {
@@ -109,6 +111,19 @@ def test_the_crash_rehearsal_also_stops_if_only_the_erp_has_rows(spark, tmp_path
     assert "completing the interrupted" in caplog.text
 
 
+def test_faults_of_random_records_match_their_sql(spark, tmp_path):
+    rng = random.Random(8)
+    texts = ["", "NA", "7", "-12", "1.5", "1..5", "-", "9" * 9, "9" * 10, "9" * 18, "9" * 19, "x" * 10, "x" * 11]
+    texts += ["x" * 13, "😀" * 50, "x" * 51, "2013-02-28", "2013-02-29", "2013-00-10", "2013-13-01", "2013-01-00"]
+    fields = [*texts, *[f'"{text}"' for text in texts], '"1,2"']
+    files = {}
+    for number, table in enumerate(raw.RAW_TABLES * 8):
+        records = [",".join(rng.choices(fields, k=rng.choice([1, 2, 2, 2, 3]))) for _ in range(200)]
+        files[f"{table.file_prefix}_{number}.csv"] = [",".join(rng.sample(table.columns, 2)), *records]
+    data_dir = write_data_folder(tmp_path, {"extract_lines": lines_of(files)})
+    assert_matches_sql(extract_faults(spark, data_dir), data_dir, sqlspec.statement("extract_faults"))
+
+
 def test_full_extracts_load_whole_or_not_at_all(warehouse, tmp_path):
     long_name = "x" * 80
     folder = land(
