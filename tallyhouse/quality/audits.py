@@ -16,28 +16,26 @@ def repair_outcomes(raw_sales: DataFrame) -> DataFrame:
     """Per `field` and `outcome` of its cleaning rule: the `lines`, and those `left_null` afterwards."""
     cleaned = sales_columns()
     amount, price = finite(F.col("sls_sales")), finite(F.col("sls_price"))
-    outcomes = {
-        field: _unusable(F.col(source))
-        .when(~has_eight_digits(F.col(source)), "wrong_length")
-        .when(cleaned[field].isNull(), "impossible")
+    flaws = {
+        field: _unusable(F.col(source)).when(~has_eight_digits(F.col(source)), "wrong_length")
         for field, source in SALES_DATES.items()
     }
     mismatch = amount_mismatch(amount, F.col("sls_quantity"), price)
-    outcomes |= {"sales_amount": _unusable(amount).when(mismatch, "mismatch"), "unit_price": _unusable(price)}
+    flaws |= {"sales_amount": _unusable(amount).when(mismatch, "mismatch"), "unit_price": _unusable(price)}
+
+    def verdict(field: str) -> Column:
+        is_null = F.col(f"{field}_is_null")
+        # Only a date that is no real day becomes null without any other flaw.
+        outcome = F.coalesce(f"{field}_flaw", F.when(is_null, "impossible").otherwise("kept"))
+        return F.struct(F.lit(field).alias("field"), outcome.alias("outcome"), is_null.alias("is_null"))
 
     # There are few combinations of outcomes, so lines are counted first and unpivoted afterwards.
     combinations = raw_sales.groupBy(
-        *[outcome.otherwise("kept").alias(field) for field, outcome in outcomes.items()],
-        *[cleaned[field].isNull().alias(f"{field}_is_null") for field in outcomes],
+        *[flaw.alias(f"{field}_flaw") for field, flaw in flaws.items()],
+        *[cleaned[field].isNull().alias(f"{field}_is_null") for field in flaws],
     ).count()
-    verdicts = [
-        F.struct(
-            F.lit(field).alias("field"), F.col(field).alias("outcome"), F.col(f"{field}_is_null").alias("is_null")
-        )
-        for field in outcomes
-    ]
     return (
-        combinations.select(F.inline(F.array(*verdicts)), "count")
+        combinations.select(F.inline(F.array(*map(verdict, flaws))), "count")
         .groupBy("field", "outcome")
         .agg(total("count").alias("lines"), total(F.when(F.col("is_null"), F.col("count"))).alias("left_null"))
     )
