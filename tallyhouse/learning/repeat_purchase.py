@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal
@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import materialize
 
 # With fewer examples than this of either outcome there is nothing to learn from.
 MIN_EXAMPLES = 10
+# A day with this many times the buyers of the median day says nothing about anybody's habits.
+EXCEPTIONAL_FACTOR = 20
 
 
 def score_repeat_purchases(sales: DataFrame, test_year: int) -> DataFrame:
@@ -23,27 +25,40 @@ def score_repeat_purchases(sales: DataFrame, test_year: int) -> DataFrame:
     A logistic regression learns the same question one year earlier, so neither its features nor its
     labels see a line of the test year.
     """
-    visits = attributable(sales).select("customer_id", "order_date").distinct()
+    visits = materialize(attributable(sales).select("customer_id", "order_date").distinct())
+    is_habit = ~_is_exceptional_day(visits.where(F.year("order_date") < test_year))
+    years = {"train": test_year - 1, "test": test_year}
     customers = materialize(
-        visits.groupBy("customer_id").agg(_history(test_year - 1).alias("train"), _history(test_year).alias("test"))
+        visits.groupBy("customer_id").agg(*[_history(year, is_habit).alias(part) for part, year in years.items()])
     )
-    train, test = (customers.select(f"{part}.*", "customer_id").where("visits > 0") for part in ("train", "test"))
+    train, test = (customers.select(f"{part}.*", "customer_id").dropna(subset=["last_order"]) for part in years)
     return test.select("customer_id", "last_order", "bought_again", _fit(train).alias("probability"))
 
 
-def _history(year: int) -> Column:
-    """What was known of a customer when `year` began, and whether they went on to buy in it."""
+def _is_exceptional_day(visits: DataFrame) -> Column:
+    """Whether an order date has so many buyers that it must be a placeholder or a one-off event."""
+    daily = visits.groupBy("order_date").count().withColumn("usual", F.median("count").over(Window.partitionBy()))
+    crowded = daily.where(F.col("count") > EXCEPTIONAL_FACTOR * F.col("usual"))
+    return F.col("order_date").isin([day_literal(row.order_date) for row in crowded.collect()])
+
+
+def _history(year: int, is_habit: Column) -> Column:
+    """What was known of a customer when `year` began, and whether they went on to buy in it.
+
+    Features and label go by the visits for which `is_habit` holds, where the customer has any.
+    """
     day = F.col("order_date")
     days_ago = F.datediff(day_literal(date(year, 1, 1)), day)
-    known = F.when(days_ago > 0, days_ago)
+    known, habitual = F.when(days_ago > 0, days_ago), F.when((days_ago > 0) & is_habit, days_ago)
     return F.struct(
         F.max(F.when(days_ago > 0, day)).alias("last_order"),
-        F.min(known).alias("idle_days"),
-        F.max(known).alias("tenure_days"),
-        F.count(known).alias("visits"),
-        F.count_if(known <= 365).alias("visits_last_year"),
-        F.count_if(known <= 90).alias("visits_last_quarter"),
         F.bool_or(F.year(day) == year).alias("bought_again"),
+        F.coalesce(F.min(habitual), F.min(known)).alias("idle_days"),
+        F.coalesce(F.max(habitual), F.max(known)).alias("tenure_days"),
+        F.greatest(F.count(habitual), F.lit(1)).alias("visits"),
+        F.count_if(habitual <= 365).alias("visits_last_year"),
+        F.count_if(habitual <= 90).alias("visits_last_quarter"),
+        F.bool_or((F.year(day) == year) & is_habit).alias("returned"),
     )
 
 
@@ -57,13 +72,13 @@ def _features() -> list[Column]:
 
 def _fit(train: DataFrame) -> Column:
     """The learned probability as an expression. Without enough history, one that fades with idleness."""
-    returned, lapsed = train.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
+    returned, lapsed = train.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
     if min(returned, lapsed) < MIN_EXAMPLES:
         prior_log_odds = F.log(F.lit((returned + 1) / (lapsed + 1)))
         return _logistic(prior_log_odds - F.log((F.col("idle_days") + 365) / (1.5 * 365)))
     features = _features()
     examples = train.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"), F.col("returned").cast("double").alias("label")
     )
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(examples)
     terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]

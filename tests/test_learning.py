@@ -73,6 +73,17 @@ def test_repeat_purchases_are_calibrated_and_beat_recency_on_the_held_out_year(s
     )
 
 
+def test_a_placeholder_date_on_a_third_of_the_lines_does_not_mislead_the_model(spark, medium_dir):
+    is_overwritten = F.pmod(F.xxhash64("*"), F.lit(3)) == 0
+    order_date = F.when(is_overwritten, F.lit(date(2013, 7, 4))).otherwise(F.col("order_date"))
+    sales = Tables(spark, medium_dir).sales.withColumn("order_date", order_date)
+    scored = score_repeat_purchases(sales, 2014).toPandas()
+    assert scored.probability.mean() == pytest.approx(scored.bought_again.mean(), abs=0.1)
+    assert area_under_curve(scored.probability, scored.bought_again) > area_under_curve(
+        scored.last_order, scored.bought_again
+    )
+
+
 def test_the_test_year_does_not_leak_into_probabilities(spark, medium_dir):
     sales = Tables(spark, medium_dir).sales
     with_future, without = (
