@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import enrich, stack
 from tallyhouse.sources.scratch import materialize
 
+# Stands in for a missing end: later than any real date, and still one to which a day can be added.
+_DAYS_TO_NEVER = 2**30
+
 
 def close_intervals(versions: DataFrame, key: str, started_at: str, version_id: str) -> DataFrame:
     """Add `start_date` and `end_date`: a version ends on the day before its successor starts.
@@ -58,7 +61,7 @@ def count_overlaps(intervals: DataFrame, key: str) -> DataFrame:
     That is the number which start by its end less the number which end before its start, so no pair
     is ever formed. Every interval needs a key and a `start_date` that is not after its `end_date`.
     """
-    bounded = intervals.withColumn("_last_day", F.coalesce("end_date", F.date_from_unix_date(F.lit(2**30))))
+    bounded = intervals.withColumn("_last_day", F.coalesce("end_date", F.date_from_unix_date(F.lit(_DAYS_TO_NEVER))))
     edges = F.array(
         F.struct(F.col("start_date").alias("day"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
         F.struct(F.col("_last_day").alias("day"), F.lit(0).alias("started"), F.lit(0).alias("ended")),

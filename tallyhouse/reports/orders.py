@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,11 @@ def order_rollup(sales: DataFrame) -> DataFrame:
 
 
 def daily_backlog(sales: DataFrame) -> DataFrame:
-    """The lines and units that are ordered but not yet shipped on each day that any line names."""
+    """The lines and units that are ordered but not yet shipped on each day that any line names.
+
+    A line adds to the backlog on its order date, to the overdue part on the day after it was due, and
+    leaves both on its ship date. Summing those changes over the calendar avoids a range join.
+    """
     ordered, shipped, due = F.col("order_date"), F.col("ship_date"), F.col("due_date")
     overdue_from = F.when(due.isNotNull(), F.greatest(ordered, F.date_add(due, 1)))
     open_lines = F.when(ordered < shipped, F.col("lines"))
@@ -88,7 +94,7 @@ def subcategory_sets(sales: DataFrame, catalogue: DataFrame, one_in: int, min_ba
         .select("items")
     )
     all_baskets = baskets.count()
-    needed = max(-(-all_baskets // one_in), min_baskets)
+    needed = max(math.ceil(all_baskets / one_in), min_baskets)
     # Half a basket less keeps the rounding of the fraction from raising the bar.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(all_baskets, needed))
     return miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed).select(

@@ -9,6 +9,7 @@ from tallyhouse.cli import main
 from tests.compare import bag
 from tests.samples import land
 
+AS_OF = "--as-of=2025-01-01"
 FULL_EXTRACTS = {
     "source_crm/cust_info.csv": "cst_id,cst_key\n1,K1\n",
     "source_crm/prd_info.csv": "prd_id,prd_key\n1,AA-BB-PN1\n",
@@ -20,9 +21,9 @@ FULL_EXTRACTS = {
 
 
 def test_from_first_load_to_report(spark, warehouse, tmp_path, capsys):
-    assert main(["first-load", warehouse.root, land(tmp_path / "full", FULL_EXTRACTS)]) == 0
+    assert main(["first-load", warehouse.root, land(tmp_path / "full", FULL_EXTRACTS), AS_OF]) == 0
     landing = land(tmp_path, {"sales_details_2.csv": "sls_cust_id,sls_sales\n1,5\n2,1\n", "cust_info_2.csv": "x\n"})
-    assert main(["run", warehouse.root, landing]) == 1
+    assert main(["run", warehouse.root, landing, AS_OF]) == 1
     assert "cust_info_2.csv" in capsys.readouterr().out
 
     output = str(tmp_path / "report")
@@ -35,7 +36,18 @@ def test_from_first_load_to_report(spark, warehouse, tmp_path, capsys):
     main(["superseded", warehouse.root])
     superseded = [folder.split("/")[-3] for folder in capsys.readouterr().out.splitlines()]
     assert superseded == ["dim_dates", "fact_sales", "crm_sales_details"]
-    assert main(["strict", warehouse.root]) == 1
+    assert main(["strict", warehouse.root, AS_OF]) == 1
+
+
+def test_stage_by_stage(warehouse, clean_dir, tmp_path):
+    landing = land(tmp_path, {"sales_details_1.csv": "sls_ord_num,sls_order_dt\nO3,20140101\n"})
+    assert main(["adopt", warehouse.root, clean_dir]) == 0
+    assert main(["stream", warehouse.root, "bronze", landing]) == 0
+    assert main(["load", warehouse.root, landing]) == 0
+    assert main(["silver", warehouse.root, "--only", "silver_sales"]) == 0
+    assert main(["gold", warehouse.root, "--only", "gold_dim_dates"]) == 0
+    assert warehouse.table("silver.crm_sales_details").read().count() == 3
+    assert warehouse.table("gold.dim_dates").read().count() == 7
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
