@@ -9,45 +9,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
-from tallyhouse.operators.sketches import frequent_values
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 Key = str | Sequence[str]
 
-# Keys rarer than this are left to adaptive execution, which splits the partitions they overfill.
-_RAREST_HOT_SHARE = 0.001
 
-
-def lookup(
-    facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left", key_source: DataFrame | None = None
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is left, inner, semi or anti.
 
     The dimension is broadcast only if its size is within the session's broadcast threshold. Beyond
-    that both sides are shuffled, with each hot key spread over as many tasks as its share calls for.
-    Finding those keys takes a pass over `facts`, or over a cheaper `key_source` with much the same keys.
+    that both sides are shuffled, and adaptive execution splits the partitions that a hot key overfills.
+    It can do so only if no aggregate sits between a shuffle and the join, which writing the dimension
+    out ensures. Filters on `facts` reach its scan either way.
     """
     columns = [key] if isinstance(key, str) else list(key)
     dimension = dimension.dropna(subset=columns)
     limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = _planned_bytes(dimension)
-    if 0 <= limit < size:
+    if planned_bytes(dimension) > limit:
         # The planner overestimates joins and aggregates by far; written out, the size is a fact.
         dimension = materialize(dimension)
-        size = _planned_bytes(dimension)
-    if size <= limit:
-        return facts.join(F.broadcast(dimension), columns, how)
-    hot_keys = _hot_keys(facts if key_source is None else key_source, columns)
-    return _salted_join(facts, dimension, columns, how, hot_keys)
+    return facts.join(F.broadcast(dimension) if planned_bytes(dimension) <= limit else dimension, columns, how)
 
 
 def enrich(facts: DataFrame, *dimensions: tuple[DataFrame, Key]) -> DataFrame:
-    """Left `lookup` in several (dimension, key) pairs. Hot keys are sought in `facts`, before any join."""
-    enriched = facts
+    """Left `lookup` in several (dimension, key) pairs."""
     for dimension, key in dimensions:
-        enriched = lookup(enriched, dimension, key, key_source=facts)
-    return enriched
+        facts = lookup(facts, dimension, key)
+    return facts
 
 
 def same_key(left: str, right: str, columns: Iterable[str]) -> Column:
@@ -60,32 +48,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size of `rows`; for a stored table, the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _hot_keys(facts: DataFrame, columns: list[str]) -> DataFrame:
-    """The hashes of the keys that fill a quarter of a task or more, and how many ways to split each."""
-    ways = 4 * shuffle_partitions(facts.sparkSession)
-    share = max(1 / ways, _RAREST_HOT_SHARE)
-    hot = frequent_values(facts, F.xxhash64(*columns), share, max_error=share / 2)
-    return materialize(hot.select(F.col("value").alias("_hash"), F.ceil(hot["share"] * ways).alias("_ways")))
-
-
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, columns: list[str], how: str, hot_keys: DataFrame
-) -> DataFrame:
-    """Join on key and salt, with a copy of a hot key's dimension rows for each of its salts.
-
-    The salt comes from the input partition. So it also separates identical rows, and a retried task
-    assigns it the same way whatever the order in which its rows arrive.
-    """
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), F.xxhash64(*columns) == F.col("_hash"), "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
-
-    spread = salted(facts, F.spark_partition_id() % ways)
-    copied = salted(dimension, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied, [*columns, "_salt"], how).drop("_salt")

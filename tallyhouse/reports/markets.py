@@ -119,7 +119,7 @@ def order_value_distribution(sales: DataFrame, customers: DataFrame) -> DataFram
     """
     orders = sales.where(F.isnotnull("order_number")).groupBy("order_number", "customer_id").agg(revenue())
     percentiles = {f"p{percent}": percentile_position(percent) for percent in (25, 50, 75, 99)}
-    located = lookup(orders, _countries(customers), "customer_id", key_source=sales)
+    located = lookup(orders, _countries(customers), "customer_id")
     distribution = order_statistics(located, ["country"], "revenue", **percentiles)
     return distribution.withColumnsRenamed({"size": "orders", "mean": "mean_value"})
 

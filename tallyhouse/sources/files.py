@@ -49,11 +49,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +35,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard at the end of the block what was materialized in it, so that long streams leave no litter."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard at the end of the block what was materialized in it, so that long jobs leave no litter.
+
+    Yields a function that materializes a result for use after the block.
+    """
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
     folder = TemporaryFolder(spark, shared_folder(spark), "tallyhouse-scope")
     context.setLocalProperty(_SCOPE_PROPERTY, str(folder))
     try:
-        yield
+        yield lambda rows: _write_out(rows, outer)
     finally:
         context.setLocalProperty(_SCOPE_PROPERTY, outer)
         folder.discard()
@@ -54,8 +57,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike a checkpoint, lets later steps prune columns and tells the planner its
     true size.
     """
+    return _write_out(rows, rows.sparkSession.sparkContext.getLocalProperty(_SCOPE_PROPERTY))
+
+
+def _write_out(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
-    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or scratch_folder(spark, "step")
-    path = f"{folder}/{uuid.uuid4().hex}"
+    path = f"{folder or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

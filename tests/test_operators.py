@@ -21,7 +21,7 @@ from tests.samples import frame
 
 
 def largest_partition_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -33,14 +33,18 @@ def skewed_facts(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed_facts, how):
+def test_shuffled_lookup_equals_a_plain_join(spark, as_if_large, skewed_facts, how):
     dimension = frame(spark, [(7, "a"), (7, "b"), (None, "c"), (8, "d"), (-1, "e")], "key bigint, name string")
     assert bag(lookup(skewed_facts, dimension, "key", how)) == bag(skewed_facts.join(dimension, "key", how))
 
 
-def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure, skewed_facts):
+def test_shuffled_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure, skewed_facts):
     configure("spark.sql.shuffle.partitions", "32")
-    dimension = spark.range(1000).toDF("key")
+    # What counts as a full task is scaled down with the rows.
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    skewed_facts = skewed_facts.withColumn("amount", F.rand(1))
+    dimension = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
     assert largest_partition_share(skewed_facts.join(dimension, "key", "left")) > 0.33
     assert largest_partition_share(lookup(skewed_facts, dimension, "key")) < 0.1
 

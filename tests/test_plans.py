@@ -52,3 +52,7 @@ def test_lines_are_aggregated_before_their_first_shuffle(spark, small_dir, as_if
 
 def test_each_line_of_an_extract_is_split_once(spark, small_dir):
     assert plan_of(JOBS["extract_faults"](spark, small_dir)).count("regexp_extract_all") == 1
+
+
+def test_the_facts_check_reaches_the_scan_through_shuffled_lookups(spark, small_dir, as_if_large):
+    assert "PushedFilters: [IsNull(sls_ord_num)]" in plan_of(JOBS["gold_checks"](spark, small_dir))
