@@ -29,7 +29,7 @@ from tallyhouse.llm.words import scramble
 from tallyhouse.session import shuffle_partitions
 
 # Python needs about twenty times a chunk's size. Larger chunks make for fewer and longer shuffle rows.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 
 _LARGEST_COUNT = np.iinfo(np.uint32).max
 

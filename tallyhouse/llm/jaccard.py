@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import shingles
 from tallyhouse.llm.countmin import CHUNK_BYTES, Chunks, CountMin
+from tallyhouse.llm.tasks import workspace
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def find_near_duplicates(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     bar = Fraction(threshold).limit_denominator(10_000)
-    with scratch_scope(documents.sparkSession) as keep:
+    with workspace(documents.sparkSession) as keep:
         chunks = Chunks.deal(documents.select(F.col("doc_id").cast("bigint"), "text"), chunk_bytes)
         profiled = CountMin().estimate(
             chunks,

@@ -7,7 +7,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
@@ -16,14 +16,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied = weakref.WeakSet()
 _supplying = threading.Lock()
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+if TaskContext.get():
+    # Arrow's own allocator keeps what it frees, also while a worker idles. This way NumPy can reuse it.
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -41,6 +47,18 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` in which each step's shuffle files also go as soon as its result is written."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark) as keep:
+            yield keep
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most `max_bytes` in `column`, not counting each batch's last row."""
     for batch in batches:
