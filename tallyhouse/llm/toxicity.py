@@ -42,16 +42,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
     and the score of a clean text. All other columns pass through.
     """
     ship_package(documents.sparkSession)
-    scanned = documents.withColumn("clauses", _scan(model.slurs))
-    terms = _terms(F.col("clauses"))
-    logit = sum(coefficient * term for coefficient, term in zip(model.coefficients, terms))
-    return scanned.withColumns({"score": 1 / (1 + F.exp(-logit)), "clauses": F.col("clauses")["clauses"]})
+    scan = _scan(model.slurs)
+    return documents.withColumns({"score": _score(scan, model), "clauses": scan["clauses"]})
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose score is below `threshold`."""
-    rows = documents.select("text", F.struct("*").alias("row"))
-    return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
+    ship_package(documents.sparkSession)
+    return documents.where(_score(_scan(model.slurs), model) < threshold)
 
 
 def fit_toxicity(
@@ -98,6 +96,11 @@ def _terms(scan: Column) -> list[Column]:
     return [F.lit(1.0), F.log1p(weight), F.log1p(scan["tokens"])]
 
 
+def _score(scan: Column, model: ToxicityModel) -> Column:
+    logit = sum(coefficient * term for coefficient, term in zip(model.coefficients, _terms(scan)))
+    return 1 / (1 + F.exp(-logit))
+
+
 def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
     """The words and stems whose documents are most clearly more toxic than the others."""
 
@@ -120,7 +123,7 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
 
 
 def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float]:
-    """Cover the toxic examples greedily with few candidates, and weigh each by its precision.
+    """Pick candidates greedily until the toxic examples have two slurs each; weigh each by its precision.
 
     The ordinary words of a toxic text that was copied often look telling too. They are passed over, because
     the real slurs explain those copies and other examples besides.
@@ -149,14 +152,14 @@ def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float
     evidence = np.sqrt(forms)
     hits, misses = tally(evidence * is_toxic[example]), tally(evidence * ~is_toxic[example])
     precision = hits / (hits + misses + 1)
-    unexplained, slurs = is_toxic.astype(float), {}
+    lacking, slurs = 2 * is_toxic.astype(int), {}
     while candidates:
-        gains = tally(evidence * unexplained[example]) * precision - misses / 4
+        gains = tally(np.clip(lacking[example], 0, forms)) * precision - misses / 4
         best = int(gains.round(9).argmax())
         if gains[best] < 2:
             break
         slurs[candidates[best]] = round(float(precision[best]), 6)
-        unexplained[example[entry == best]] /= 3
+        lacking[example[entry == best]] -= forms[entry == best]
         precision[best] = 0
     return slurs
 
