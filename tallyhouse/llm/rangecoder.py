@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LANE_IDS = 256
+LANE_IDS = 250
 MAX_VOCABULARY = 1 << 19
 
 _FREQUENCY_BITS = 20
@@ -39,28 +39,30 @@ class _Model:
     """
 
     def __init__(self, vocabulary: int, lanes: int):
+        self.id_type = np.min_scalar_type(vocabulary - 1)
         self._counts = np.zeros(vocabulary, np.int64)
         self._unseen: list[np.ndarray] = []
         self._steps = 0
         self._predictions = np.zeros(vocabulary + (1 << _PAIR_BITS), np.int32)
         self._contexts = np.zeros((2, lanes), np.intp)
         self._contexts[1] = vocabulary
-        self._outcomes = np.tile([8, 1, 1, 0], (_STATES, 1))
+        self._outcomes = np.tile([[8], [1], [1], [0]], _STATES)
         self._rescale()
 
     def predict(self) -> None:
-        self._entries = self._predictions.take(self._contexts)
-        self.guess, confidence = self._entries >> 2, self._entries & 3
-        self._state = ((confidence[0] * 4 + confidence[1]) * 2 + (self.guess[0] == self.guess[1])).astype(np.intp)
-        neither, first, second, both = self._outcomes.T
-        shares = np.stack([first, second + both]) * ((1 << _WEIGHT_BITS) - 1) // (neither + first + second + both)
+        entries = self._predictions.take(self._contexts)
+        self.guess, self._confidence = entries >> 2, entries & 3
+        agree = (self.guess[0] == self.guess[1]).astype(np.int32)
+        self._state = (self._confidence[0] << 3 | self._confidence[1] << 1 | agree).astype(np.intp)
+        neither, first, second, both = self._outcomes
+        shares = np.array([first, second + both]) * ((1 << _WEIGHT_BITS) - 1) // (neither + first + second + both)
         shares = shares.astype(np.int32).take(self._state, axis=1)
         self.weight = (1 << _WEIGHT_BITS) - shares[0] - shares[1]
         self.bonus = shares << _FREQUENCY_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of each lane's id begins, and its width."""
-        below, own = (self.guess < ids) * self.bonus, (self.guess == ids) * self.bonus
+        below, own = _if_negative(self.guess - ids, self.bonus), _if_negative((self.guess ^ ids) - 1, self.bonus)
         places = ids.astype(np.intp)
         start = self._cumulative.take(places) * self.weight + below[0] + below[1]
         width = self._frequency.take(places) * self.weight + own[0] + own[1]
@@ -69,7 +71,7 @@ class _Model:
     def find(self, points: np.ndarray) -> np.ndarray:
         """The id whose share holds each lane's point."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._counts), dtype=self._id_type), self._frequency)
+            self._owners = np.repeat(np.arange(len(self._counts), dtype=self.id_type), self._frequency)
         # Think of a bonus as the first part of its id's share. Without the bonuses, only order 0 is left.
         starts = self._cumulative.take(self.guess) * self.weight
         is_second_lower = self.guess[1] < self.guess[0]
@@ -79,15 +81,14 @@ class _Model:
         return self._owners.take((points - passed[0] - passed[1]) // self.weight).astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
-        hits = self.guess == ids
-        outcomes = self._state * 4 + (hits[0] + hits[1] * np.int8(2))
-        self._outcomes += np.bincount(outcomes, minlength=4 * _STATES).reshape(_STATES, 4)
+        hits = (self.guess == ids).astype(np.int32)
+        outcomes = self._state + (hits[0] + 2 * hits[1]) * _STATES
+        self._outcomes += np.bincount(outcomes, minlength=4 * _STATES).reshape(4, _STATES)
 
         # A hit raises a prediction's confidence and a miss lowers it. With none left, it is replaced.
-        confidence = self._entries & 3
-        is_replaced = ~hits & (confidence == 0)
-        change = (hits & (confidence < 3)).view(np.int8) - (~hits ^ is_replaced).view(np.int8)
-        self._predictions.put(self._contexts, self._entries + change + is_replaced * ((ids << 2) - self._entries))
+        confidence = self._confidence + 2 * hits - 1
+        guess = self.guess ^ _if_negative(confidence, self.guess ^ ids)
+        self._predictions.put(self._contexts, guess << 2 | confidence.clip(0, 3))
 
         previous = self._contexts[0].astype(np.uint32)
         pairs = (previous * np.uint32(0x2545F491) + ids.view(np.uint32)) * np.uint32(0x9E3779B1)
@@ -101,10 +102,6 @@ class _Model:
             self._unseen.clear()
             self._rescale()
 
-    @property
-    def _id_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self._counts) - 1)
-
     def _rescale(self) -> None:
         """Turn the counts into frequencies, at least 1 for every id. This happens whenever they have doubled."""
         weights = 8 * self._counts + 1
@@ -120,7 +117,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     if vocabulary > MAX_VOCABULARY:
         raise ValueError(f"a vocabulary has at most {MAX_VOCABULARY} ids")
     lanes, steps = _shape(len(ids))
-    padded = np.zeros(lanes * steps, np.int32)
+    padded = np.zeros(lanes * steps, ids.dtype)
     padded[: len(ids)] = ids
     model = _Model(vocabulary, lanes)
     low, extent = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
@@ -136,7 +133,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         ends[ready], low[ready], carry[ready] = places + lanes, settled << 32, False
         extent[ready] <<= 32
 
-    for column in np.ascontiguousarray(padded.reshape(lanes, steps).T):
+    for column in padded.reshape(lanes, steps).T.astype(np.int32, order="C"):
         model.predict()
         start, width = model.interval(column)
         extent >>= _TOTAL_BITS
@@ -171,11 +168,11 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     model = _Model(vocabulary, lanes)
     value, extent = words[0].astype(np.uint64) << 32 | words[1], np.full(lanes, (1 << 64) - 1, np.uint64)
     ends = np.arange(lanes) + 2 * lanes
-    ids = np.empty((steps, lanes), np.int32)
-    for column in ids:
+    ids = np.empty((steps, lanes), model.id_type)
+    for step in range(steps):
         model.predict()
         extent >>= _TOTAL_BITS
-        column[:] = model.find((value // extent).astype(np.int32))
+        ids[step] = column = model.find((value // extent).astype(np.int32))
         start, width = model.interval(column)
         value -= start * extent
         extent *= width
@@ -188,5 +185,10 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     return ids.T.reshape(-1)[:count]
 
 
+def _if_negative(tests: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`where(tests < 0, values, 0)` for 32-bit integers, without its unpredictable branches."""
+    return tests >> 31 & values
+
+
 def _shape(count: int) -> tuple[int, int]:
     return -(-count // LANE_IDS), min(count, LANE_IDS)

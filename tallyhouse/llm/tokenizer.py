@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 
 import numpy as np
@@ -12,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.tasks import bounds_of, from_blobs, ship_package, to_blobs, whole
+from tallyhouse.llm.tasks import bounds_of, ship_package, to_blobs, whole
 
 # How much text to give `Encoder.encode` at a time.
 BATCH_BYTES = 8 << 20
@@ -44,8 +46,9 @@ _WORDWISE = {
         ],
     },
 }
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&*,.:;?]*)$"
-_WORDS_PER_CALL = 2000
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = f"^(?P<letters>{_LETTERS})(?P<marks>[!#$%&*,.:;?]*)$"
+_WORDS_PER_CALL = 1000
 
 
 def vocabulary_path(name: str) -> str:
@@ -64,12 +67,16 @@ class Encoder:
         with open(vocabulary_path(vocabulary), encoding="utf-8") as file:
             self._definition = file.read()
         settings = json.loads(self._definition)
-        self._is_wordwise = _WORDWISE.items() <= settings.items() and all(
-            token["content"].startswith("<|") and len(token["content"].split()) == 1
-            for token in settings["added_tokens"]
+        self._is_wordwise = (
+            _WORDWISE.items() <= settings.items()
+            and settings["model"].get("end_of_word_suffix") == "</w>"
+            and all(re.fullmatch(r"<\|\S+", token["content"]) for token in settings["added_tokens"])
         )
         self.end_id = end_id
-        self.vocabulary_size = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()) + 1
+        tokens = Tokenizer.from_str(self._definition).get_vocab()
+        self.vocabulary_size = max(end_id, *tokens.values()) + 1
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        self._ends_word[[number for token, number in tokens.items() if token.endswith("</w>")]] = True
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._cache_words = cache_words
         self._known = pa.array([], pa.string())
@@ -86,8 +93,10 @@ class Encoder:
         if self._is_wordwise:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.values.dictionary_encode()
-            ids, word_bounds = from_blobs(self._word_ids(distinct.dictionary).take(distinct.indices), self.dtype)
-            bounds = word_bounds[words.offsets.to_numpy()]
+            by_word = self._word_ids(distinct.dictionary).take(distinct.indices)
+            _, edges, content = by_word.buffers()
+            bounds = np.frombuffer(edges, np.int32)[words.offsets.to_numpy()] // np.int64(self.dtype.itemsize)
+            ids = np.frombuffer(content, self.dtype, bounds[-1])
         else:
             encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
             parts = [np.array(encoding.ids, self.dtype) for encoding in encodings]
@@ -101,6 +110,12 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _bare_model(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer(self._tokenizer.model)
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of each word. `Word`, `word` and `word,` share one entry of the cache."""
         parts = pc.extract_regex(words, _PLAIN_WORD)
@@ -115,16 +130,29 @@ class Encoder:
         wanted = pc.index_in(self._known, distinct.dictionary).fill_null(-1).to_numpy()
         entries = np.full(len(distinct.dictionary), -1)
         entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, calls)])
-        self._known = pa.concat_arrays([self._known, new])[: self._cache_words]
+        missing = np.flatnonzero(entries < 0)
+        new = distinct.dictionary.take(missing)
+        is_plain = pc.match_substring_regex(new, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        known, ids = [self._known], [self._known_ids]
+        for chosen, encode in ((is_plain, self._encode_letters), (~is_plain, self._encode_words)):
+            words = new.filter(chosen)
+            entries[missing[chosen]] = sum(map(len, known)) + np.arange(len(words))
+            listed = words.to_numpy(zero_copy_only=False).tolist()
+            ids += [encode(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL)]
+            known.append(words)
+        ids = pa.concat_arrays(ids)
+        self._known = pa.concat_arrays(known)[: self._cache_words]
         self._known_ids = ids[: self._cache_words]
         return ids.take(entries[distinct.indices.to_numpy()])
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        pieces = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        """Words of small letters need no normalizing or splitting, and their last token says where they end."""
+        ((spelt, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(",".join(words))
+        (encoding,) = self._bare_model.encode_batch_fast([spelt.split(",")], is_pretokenized=True)
+        ids = np.array(encoding.ids, self.dtype)
+        return to_blobs(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         bounds = bounds_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
         return to_blobs(np.array(encoding.ids, self.dtype), bounds)
