@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import group_key, numbered_up_to, quotient, with_once
-from tallyhouse.llm.words import SPACE, WORD, text_or_empty
+from tallyhouse.llm.words import SPACE, WORD, words_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import group_sum, rows_before, sum_before, with_running
 from tallyhouse.sources.scratch import materialize
@@ -112,7 +112,7 @@ def mix_sources(
     give the same mix however they are partitioned. Null is a source. Documents without words, and sources
     without a positive weight, are never taken. Repeated rows count as separate documents.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
+    size = F.size(words_of()).cast("bigint")
     measures = [group_key("source").alias("key"), _identity().alias("identity"), size.alias("size")]
     sized = materialize(documents.select("doc_id", "source", *measures))
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), "identity"]

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import math
+import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import group_key, with_once
 from tallyhouse.llm.words import WORD, text_or_empty, words_of
+from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.sources.scratch import materialize
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
@@ -56,24 +58,24 @@ def learn_references(documents: DataFrame, common_words: int = 24, max_languages
     Documents without a language shape a reference only if no document has one. Words are counted within each
     task first, and only the most common ones of each language leave the cluster.
     """
-    texts = documents.select(group_key("lang").alias("key"), "lang", text_or_empty().alias("text"))
-    word_chars = F.length(F.concat_ws("", "words"))
-    measured = _with_characters(with_once(with_once(texts, words=words_of()), word_chars=word_chars))
-    classes = F.array(*[F.sum(F.col("characters")[number]) for number in range(len(CHARACTER_CLASSES))])
-    totals = measured.groupBy("key", "lang").agg(classes.alias("characters"), F.sum(F.size("words")).alias("n_words"))
-
-    counts = texts.select("key", F.explode(words_of()).alias("word")).groupBy("key", "word").count()
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "word"))
-    top = materialize(counts.withColumn("rank", rank).where(F.col("rank") <= common_words))
-    common = top.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-    languages = totals.join(common, "key").orderBy(F.desc("n_words"), "key").limit(max_languages).collect()
+    texts = documents.select(group_key("lang").alias("key"), "lang", "text")
+    counts = materialize(texts.select("key", F.explode(words_of()).alias("text")).groupBy("key", "text").count())
+    # The characters within words follow from the distinct words, which are far fewer.
+    spelt = _with_characters(counts.withColumn("word_chars", F.length("text")))
+    classes = [F.sum(F.col("characters")[number] * F.col("count")) for number in range(1, len(CHARACTER_CLASSES))]
+    totals = spelt.groupBy("key").agg(F.array(*classes).alias("in_words"), F.sum("count").alias("n_words"))
+    lengths = texts.groupBy("key", "lang").agg(F.sum(F.length("text")).alias("n_characters"))
+    top = top_per_key(counts, ["key"], [F.desc("count"), F.asc("text")], common_words)
+    common = top.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("position", "text", "count"))).alias("common"))
+    described = totals.join(lengths, "key").join(common, "key")
+    languages = described.orderBy(F.desc("n_words"), "key").limit(max_languages).collect()
 
     def reference(row) -> Reference:
         counted = [entry["count"] for entry in row.common]
         return Reference(
             row.lang,
-            tuple(count / sum(row.characters) for count in row.characters),
-            tuple(entry.word for entry in row.common),
+            tuple(count / row.n_characters for count in [row.n_characters - sum(row.in_words), *row.in_words]),
+            tuple(entry.text for entry in row.common),
             tuple(count / row.n_words for count in [*counted, row.n_words - sum(counted)]),
         )
 
@@ -135,7 +137,8 @@ def jensen_shannon(counts: Column, shares: Column, total: Column) -> Column:
 
 def _with_characters(rows: DataFrame) -> DataFrame:
     """Add the counts of `CHARACTER_CLASSES`. Only the few `unusual` characters are scanned more than once."""
-    rows = with_once(rows, unusual=F.regexp_replace("text", r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""))
+    rest = F.regexp_replace("text", f"[ {string.ascii_lowercase}]+", "")
+    rows = with_once(rows, unusual=F.regexp_replace(rest, r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""))
 
     def count(pattern: str) -> Column:
         return F.length(F.regexp_replace("unusual", pattern, ""))
@@ -168,7 +171,8 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
     starts = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - 2, F.lit(0)))
     tagged = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
-    rows = with_once(rows, hashed=F.sort_array(tagged))
+    # In a step of its own, the sort is compiled and works on plain numbers.
+    rows = with_once(with_once(rows, tagged=tagged), hashed=F.sort_array("tagged"))
 
     def spelled(tag: Column) -> Column:
         start = tag.bitwiseAND(_POSITION_MASK).cast("int")
@@ -190,7 +194,7 @@ def _with_nearest(rows: DataFrame, references: list[Reference]) -> DataFrame:
         rows,
         own=F.filter(known, lambda reference: reference["lang"].eqNullSafe(F.col("lang"))),
         # With a space on either side of each, words can be counted by what replacing them removes.
-        found=F.concat(F.lit(" "), F.array_join(F.filter("words", lambda word: word.isin(vocabulary)), "  "), F.lit(" ")),
+        found=F.concat_ws("  ", F.lit(""), F.filter("words", lambda word: word.isin(vocabulary)), F.lit("")),
         n_characters=F.length("text"),
     )
     n_words, found = F.size("words"), F.col("found")

@@ -24,7 +24,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 def words_of(text: Column | str = "text") -> Column:
     """The words of a text, in order; none for null."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
+    # Splitting at one plain character is several times faster than matching a pattern.
+    spaced = text_or_empty(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
