@@ -81,18 +81,20 @@ class Mixture:
             .groupBy("identity", "size")
             .agg(F.collect_list("run").alias("runs"))
         )
-        rows = documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
-        first = F.row_number().over(Window.partitionBy("identity").orderBy(F.to_json("row")))
-        matched = rows.join(runs, "identity").withColumn("copy", first).where("copy = 1")
+        slots = ["text" if name == "text" else f"column_{at}" for at, name in enumerate(documents.columns)]
+        rows = documents.select("*", _identity()).toDF(*slots, "identity")
+        # The runs of repeated rows have been gathered, so one of those rows stands for all.
+        copy = F.row_number().over(Window.partitionBy("identity").orderBy("size"))
+        matched = rows.join(runs, "identity").withColumn("copy", copy).where("copy = 1")
         is_cut = F.exists("runs", lambda run: run["length"] < F.col("size"))
-        spaced = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
+        spaced = F.when(is_cut, F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
 
         def text(run: Column) -> Column:
             part = F.slice("spaced", (run["start"] + 1).cast("int"), run["length"].cast("int"))
-            return F.when(run["length"] < F.col("size"), F.array_join(part, "")).otherwise(F.col("row.text"))
+            return F.when(run["length"] < F.col("size"), F.array_join(part, "")).otherwise(F.col("text"))
 
-        cut = with_once(matched, spaced=spaced).select("row", F.explode(F.transform("runs", text)).alias("text"))
-        return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        cut = with_once(matched, spaced=spaced).withColumn("text", F.explode(F.transform("runs", text)))
+        return cut.select(*slots).toDF(*documents.columns)
 
 
 def mix_sources(

@@ -38,7 +38,8 @@ def test_all_layouts_give_canonical_turns(spark):
 
 def test_fingerprints_follow_paths_and_odd_records_are_kept(spark):
     turn = {"role": "user", "content": "a"}
-    records = [{"messages": [turn]}, {"messages": [{"content": None, "role": None}, turn]}, {"wrap": {"messages": [turn]}}]
+    records = [{"messages": [turn]}, {"messages": [{"content": None, "role": None}, turn]}]
+    records += [{"wrap": {"messages": [turn]}}]
     records += [{"system": "S", "instruction": "Add", "input": 1.50, "output": "\ud800"}, None, "{cut", "[" * 50_000]
     chats = formatted(spark, records)
     one, two, nested, task, *broken = chats.orderBy("id").collect()

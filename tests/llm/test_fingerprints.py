@@ -45,7 +45,11 @@ def test_order_does_not_count_and_edits_need_only_the_edited_paragraphs(spark):
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
-    pairs = [(shift, paragraphs(range(n, n + 12)), paragraphs(range(n + shift, n + shift + 12))) for n in range(0, 1500, 30) for shift in (0, 4, 12)]
+    pairs = [
+        (shift, paragraphs(range(n, n + 12)), paragraphs(range(n + shift, n + shift + 12)))
+        for n in range(0, 1500, 30)
+        for shift in (0, 4, 12)
+    ]
     rows = frame(spark, [*pairs, (-1, None, ""), (-2, "", "text")], "shift int, one string, other string")
     means = rows.groupBy("shift").agg(F.avg(fingerprints.likeness(fingerprint("one"), fingerprint("other"))))
     assert dict(means.collect()) == {

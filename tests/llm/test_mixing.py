@@ -56,7 +56,8 @@ def test_sources_come_within_a_block_of_their_capped_targets(rows, mixture):
     assert Counter((row.doc_id, row.size) for row in usage) == Counter((n, len(words(text))) for n, text, _ in rows)
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert row.size * (row.target >= row.source_size) <= row.taken <= row.size * (1 + (row.target > row.source_size))
+        assert row.size * (row.target >= row.source_size) <= row.taken
+        assert row.taken <= row.size * (1 + (row.target > row.source_size))
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=BLOCK / 2)
 
@@ -66,11 +67,13 @@ def test_excerpts_hold_exactly_the_taken_words(spark, rows, mixture):
     source = documents(spark, rows, "source")
     excerpts = mixture.excerpts(source)
     assert excerpts.columns == source.columns
-    planned = Counter(word for span in mixture.spans().collect() for word in words(texts[span.doc_id])[span.start : span.end])
+    spans = mixture.spans().collect()
+    planned = Counter(word for span in spans for word in words(texts[span.doc_id])[span.start : span.end])
     found = excerpts.collect()
     assert Counter(word for row in found for word in words(row.text)) == planned
     for row in found:
-        assert row.text == texts[row.doc_id] if words(row.text) == words(texts[row.doc_id]) else row.text in texts[row.doc_id]
+        whole = texts[row.doc_id]
+        assert row.text == whole if words(row.text) == words(whole) else row.text in whole
 
 
 def test_the_seed_decides_and_not_the_partitioning(spark, as_if_large, rows, mixture):

@@ -40,7 +40,8 @@ def stream_of(pieces, rows, ids_of):
     """The source of every token in the windows, after checking that those hold each id exactly once."""
     stream, covered = [], Counter()
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert divmod(len(stream), WINDOW) == (piece.sequence_id, piece.offset) and piece.offset + piece.length <= WINDOW
+        assert divmod(len(stream), WINDOW) == (piece.sequence_id, piece.offset)
+        assert piece.offset + piece.length <= WINDOW
         own = ids_of[piece.doc_id]
         assert np.frombuffer(piece.ids, "<u4").tolist() == own[piece.start : piece.start + piece.length] != []
         assert piece.doc_tokens == len(own)

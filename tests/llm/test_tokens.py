@@ -35,7 +35,8 @@ def test_ids_are_those_of_the_plain_tokenizer(vocabulary, cache_words):
 @pytest.mark.parametrize("count", [0, 1, rangecoder.LANE_IDS, rangecoder.LANE_IDS + 1, 300_001])
 def test_the_range_coder_gives_back_any_ids(vocabulary, count):
     rng = np.random.default_rng(count)
-    for ids in (rng.integers(vocabulary, size=count), -rng.zipf(1.3, count) % vocabulary, np.full(count, vocabulary - 1)):
+    even, skewed = rng.integers(vocabulary, size=count), -rng.zipf(1.3, count) % vocabulary
+    for ids in (even, skewed, np.full(count, vocabulary - 1)):
         assert np.array_equal(rangecoder.decode(rangecoder.encode(ids, vocabulary), count, vocabulary), ids)
 
 

@@ -26,7 +26,7 @@ HARMLESS = [
 
 
 def test_a_composition_equals_running_one_transducer_after_the_other():
-    first = Transducer(0, lambda seen, symbol: (1 - seen, "ab"[seen ^ (symbol == "b")], 2.0 + seen), lambda seen: seen + 1)
+    first = Transducer(0, lambda odd, symbol: (1 - odd, "ab"[odd ^ (symbol == "b")], 2.0 + odd), lambda odd: odd + 1)
     second = Transducer("a", lambda last, symbol: (symbol, last + symbol, 0.5 if last == symbol else 1.0))
     composed = (first @ second).tabulate("ab")
     for symbols in product("ab", repeat=5):
@@ -76,7 +76,7 @@ def test_slurs_are_learned_and_the_other_words_of_a_copied_text_are_not(spark):
     model = fit_toxicity(rows, labels)
     assert all(entry.startswith("gorb") for entry in model.slurs)
     unseen = documents(spark, [(1, "such gorblys and gorblets"), (2, " ".join(copied)), (3, None)])
-    assert [row.score >= 0.5 for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [True, False, False]
+    assert [row.doc_id for row in score_toxicity(unseen, model).collect() if row.score >= 0.5] == [1]
     assert fit_toxicity(rows, labels.where("toxic = 0")) == ToxicityModel()
 
 

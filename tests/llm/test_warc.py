@@ -48,7 +48,8 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, as_if_large, tmp
         is_revisit = len(payload) >= min_revisit_bytes and latest[payload] != page_id
         digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
         stored[page_id, b"" if is_revisit else payload, None] += 1
-        listed[page_id, len(payload), digest, *(("revisit", latest[payload]) if is_revisit else ("response", None))] += 1
+        kind = ("revisit", latest[payload]) if is_revisit else ("response", None)
+        listed[(page_id, len(payload), digest, *kind)] += 1
     records = read_archives(spark, folder)
     assert bag(records.select("page_id", "payload", "error")) == stored
     catalogue = resolve_revisits(records)
