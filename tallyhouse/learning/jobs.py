@@ -15,9 +15,11 @@ from tallyhouse.reports.customers import rfm_scores
 from tallyhouse.reports.dashboard import FIRST_YEAR, LAST_YEAR
 
 
-def customer_segments(spark: SparkSession, location: str, as_of: date = date(LAST_YEAR + 1, 1, 1)) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, location: str, as_of: date = date(LAST_YEAR + 1, 1, 1), settled_share: float = 0.02
+) -> DataFrame:
     """Five groups of buyers who are alike in recency, frequency and spend, to address each in its own way."""
-    return segment_buyers(rfm_scores(Tables(spark, location).sales), as_of)
+    return segment_buyers(rfm_scores(Tables(spark, location).sales), as_of, settled_share)
 
 
 def revenue_forecast(

@@ -11,6 +11,8 @@ alone, without scoring every product for every customer.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import group_sum, max_before, rows_before, with_running
 from tallyhouse.sources.scratch import materialize
 
-MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 1.0, 1e6
-
 _WHOLE_RANGE = "*"
 _BEYOND_ALL_RANKS = 2**62
 _USUAL_DEPTH = 32
@@ -45,8 +45,8 @@ def recommend(
 
     places = charts.select("chart", "rank", "product_id", "chart_share", "popularity")
     offers = lookup(_first_unowned(owned, tastes, count), places, ["chart", "rank"], "inner")
-    scored = _scored(offers, prior_weight or _prior_weight(tastes))
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
+    scored = _scored(offers, _prior_weight(tastes) if prior_weight is None else prior_weight)
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.desc("popularity"), F.asc("product_id")], count)
     names = charts.where(F.col("chart") == _WHOLE_RANGE).select("product_id", "product_number", "product_name")
     return lookup(materialize(best), names, "product_id").select("customer_id", "position", *names.columns, "score")
 
@@ -88,14 +88,16 @@ def _scored(offers: DataFrame, prior_weight: float) -> DataFrame:
         )
     )
     all_picks = F.max("all_picks").over(Window.partitionBy("customer_id"))
-    score = (F.col("own_taste") + prior_weight * F.col("popularity")) / (all_picks + prior_weight)
-    return evidence.select("customer_id", "product_id", score.alias("score"))
+    own_share = F.try_divide(all_picks, all_picks + prior_weight)
+    mixed = own_share * F.try_divide("own_taste", all_picks) + (1 - own_share) * F.col("popularity")
+    return evidence.select("customer_id", "product_id", "popularity", F.coalesce(mixed, "popularity").alias("score"))
 
 
 def _prior_weight(tastes: DataFrame) -> float:
     """The concentration of a Dirichlet prior over shelves, by the method of moments.
 
-    The more often two picks of one customer share a shelf, beyond chance, the weaker the prior.
+    The more often two picks of one customer share a shelf, beyond chance, the weaker the prior. It is 0 if
+    nobody ever changes shelves, and infinite, leaving only popularity, if there is no sign of taste at all.
     """
     picks = F.col("picks").cast("double")
     shelves = tastes.where(F.col("chart") != _WHOLE_RANGE)
@@ -106,8 +108,8 @@ def _prior_weight(tastes: DataFrame) -> float:
     overall = shelves.groupBy("chart").agg(F.sum("picks").alias("picks"))
     by_chance = overall.agg(F.try_divide(F.sum(picks * picks), F.sum(picks) * F.sum(picks))).first()[0]
     if observed is None or observed <= by_chance:
-        return MAX_PRIOR_WEIGHT
-    return min(max(round((1 - observed) / (observed - by_chance), 3), MIN_PRIOR_WEIGHT), MAX_PRIOR_WEIGHT)
+        return math.inf
+    return round((1 - observed) / (observed - by_chance), 6)
 
 
 def _first_unowned(owned: DataFrame, tastes: DataFrame, count: int) -> DataFrame:

@@ -1,8 +1,15 @@
-"""How likely each customer is to buy again within a year."""
+"""How likely each customer is to buy again within a year.
+
+A logistic regression learns the same question at several earlier cut-offs, which are spread over whatever
+history there is. Each cut-off has an intercept of its own, and the prediction takes their median. So a one-off
+event, or a placeholder date, that brought everybody back in some year is not expected again.
+"""
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -10,80 +17,96 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.customers import attributable
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.scratch import materialize
 
-# With fewer examples than this of either outcome there is nothing to learn from.
-MIN_EXAMPLES = 10
-# A day with this many times the buyers of the median day says nothing about anybody's habits.
-EXCEPTIONAL_FACTOR = 20
+# The cut-offs are the days by which these shares of all earlier visits had been made.
+CUT_OFF_SHARES = (0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+
+_YEAR = 365
 
 
 def score_repeat_purchases(sales: DataFrame, test_year: int) -> DataFrame:
     """For everybody who bought before `test_year`: the `probability` of buying in it, and whether they did.
 
-    A logistic regression learns the same question one year earlier, so neither its features nor its
-    labels see a line of the test year.
+    Every earlier line counts in features and labels, and no later one does.
     """
-    visits = materialize(attributable(sales).select("customer_id", "order_date").distinct())
-    is_habit = ~_is_exceptional_day(visits.where(F.year("order_date") < test_year))
-    years = {"train": test_year - 1, "test": test_year}
-    customers = materialize(
-        visits.groupBy("customer_id").agg(*[_history(year, is_habit).alias(part) for part, year in years.items()])
+    day = F.datediff("order_date", day_literal(date(test_year, 1, 1)))
+    visits = materialize(attributable(sales).select("customer_id", "order_date", day.alias("day")).distinct())
+    earlier = visits.where("day < 0")
+    days = materialize(_day_weights(earlier))
+    quantiles = F.percentile("day", CUT_OFF_SHARES, F.ceil(F.col("buyers") * F.col("weight")))
+    cut_offs = sorted({math.ceil(quantile) for quantile in days.agg(quantiles).first()[0] or [-1]})
+
+    states = F.array(*map(_state_at, [*cut_offs, 0]))
+    customers = lookup(earlier, days, "day").groupBy("customer_id").agg(states.alias("states"))
+    known = materialize(customers.select("customer_id", F.inline("states")).dropna(subset=["idle_days"]))
+    probability = _fit(known.where("cut_off < 0"), cut_offs)
+    outcomes = visits.groupBy("customer_id").agg(
+        F.max(F.when(F.col("day") < 0, F.col("order_date"))).alias("last_order"),
+        F.bool_or(F.year("order_date") == test_year).alias("bought_again"),
     )
-    train, test = (customers.select(f"{part}.*", "customer_id").dropna(subset=["last_order"]) for part in years)
-    return test.select("customer_id", "last_order", "bought_again", _fit(train).alias("probability"))
+    return outcomes.join(known.where("cut_off = 0").select("customer_id", probability), "customer_id")
 
 
-def _is_exceptional_day(visits: DataFrame) -> Column:
-    """Whether an order date has so many buyers that it must be a placeholder or a one-off event."""
-    daily = visits.groupBy("order_date").count().withColumn("usual", F.median("count").over(Window.partitionBy()))
-    crowded = daily.where(F.col("count") > EXCEPTIONAL_FACTOR * F.col("usual"))
-    return F.col("order_date").isin([day_literal(row.order_date) for row in crowded.collect()])
+def _day_weights(visits: DataFrame) -> DataFrame:
+    """How much a visit on each day says about habits: less where a day has over twice its neighbours' buyers."""
+    neighbours = F.sort_array(F.collect_list("buyers").over(Window.orderBy("day").rowsBetween(-7, 7)))
+    usual = F.get(neighbours, F.shiftright(F.size(neighbours) - 1, 1))
+    daily = visits.groupBy("day").agg(F.count("*").alias("buyers"))
+    return daily.withColumn("weight", F.least(2 * usual / F.col("buyers"), F.lit(1.0)))
 
 
-def _history(year: int, is_habit: Column) -> Column:
-    """What was known of a customer when `year` began, and whether they went on to buy in it.
+def _state_at(cut_off: int) -> Column:
+    """What was known of a customer on a day, and whether they bought within a year of it.
 
-    Features and label go by the visits for which `is_habit` holds, where the customer has any.
+    A customer's visits are weighed against each other, so one who has only crowded days is judged by those.
     """
-    day = F.col("order_date")
-    days_ago = F.datediff(day_literal(date(year, 1, 1)), day)
-    known, habitual = F.when(days_ago > 0, days_ago), F.when((days_ago > 0) & is_habit, days_ago)
+    days_ago = cut_off - F.col("day")
+    weight = F.when(days_ago > 0, F.col("weight"))
+
+    def visits(within: float) -> Column:
+        return F.sum(weight * (days_ago <= within).cast("int")) / F.max(weight)
+
     return F.struct(
-        F.max(F.when(days_ago > 0, day)).alias("last_order"),
-        F.bool_or(F.year(day) == year).alias("bought_again"),
-        F.coalesce(F.min(habitual), F.min(known)).alias("idle_days"),
-        F.coalesce(F.max(habitual), F.max(known)).alias("tenure_days"),
-        F.greatest(F.count(habitual), F.lit(1)).alias("visits"),
-        F.count_if(habitual <= 365).alias("visits_last_year"),
-        F.count_if(habitual <= 90).alias("visits_last_quarter"),
-        F.bool_or((F.year(day) == year) & is_habit).alias("returned"),
+        F.lit(cut_off).alias("cut_off"),
+        (F.min(days_ago / weight) * F.max(weight)).alias("idle_days"),
+        (F.max(days_ago * weight) / F.max(weight)).alias("tenure_days"),
+        visits(math.inf).alias("visits"),
+        visits(_YEAR).alias("visits_last_year"),
+        visits(90).alias("visits_last_quarter"),
+        F.bool_or(days_ago.between(1 - _YEAR, 0)).alias("returned"),
     )
 
 
 def _features() -> list[Column]:
-    idle = F.col("idle_days")
+    idle, tenure = F.col("idle_days"), F.greatest("tenure_days", "idle_days")
     # A long silence says more about a frequent buyer than about an occasional one.
-    missed_visits = idle * F.col("visits") / (F.col("tenure_days") - idle + 365)
-    counts = [idle, "tenure_days", "visits", "visits_last_year", "visits_last_quarter", missed_visits]
-    return [idle / 365, *map(F.log1p, counts)]
-
-
-def _fit(train: DataFrame) -> Column:
-    """The learned probability as an expression. Without enough history, one that fades with idleness."""
-    returned, lapsed = train.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
-    if min(returned, lapsed) < MIN_EXAMPLES:
-        prior_log_odds = F.log(F.lit((returned + 1) / (lapsed + 1)))
-        return _logistic(prior_log_odds - F.log((F.col("idle_days") + 365) / (1.5 * 365)))
-    features = _features()
-    examples = train.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("returned").cast("double").alias("label")
+    missed_visits = idle * F.col("visits") / (tenure - idle + _YEAR)
+    counts = [idle, "visits", "visits_last_year", "visits_last_quarter", missed_visits]
+    # These two level off, which keeps far-off dates from bending the fit.
+    spans = [4 * span / (span + _YEAR) for span in (idle, tenure)]
+    return [*spans, *map(F.log1p, counts)]
+
+
+def _fit(train: DataFrame, cut_offs: list[int]) -> Column:
+    """The learned `probability` as an expression."""
+    features, cut_off = _features(), F.col("cut_off")
+    markers = [(cut_off == each).cast("double") for each in cut_offs]
+    # Where less than a year follows a cut-off, the odds are taken to grow with the root of the time, as
+    # those who return mostly do so early.
+    shortfall = F.log(F.least(-cut_off / _YEAR, F.lit(1.0))) / 2
+    seen = train.select(F.array(*features, *markers).alias("terms"), "returned", shortfall.alias("shortfall"))
+    # One example of each outcome for every cut-off is the prior, with which any history has a fit.
+    even_odds = [{"cut_off": each, "returned": outcome} for each in cut_offs for outcome in (True, False)]
+    prior = literal_table(train.sparkSession, even_odds, "cut_off int, returned boolean").select(
+        F.array(*[F.lit(0.0) for _ in features], *markers), "returned", F.lit(0.0)
     )
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(examples)
-    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
-    return _logistic(sum(terms, F.lit(model.intercept)))
-
-
-def _logistic(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    examples = seen.union(prior).withColumns({"features": array_to_vector("terms"), "label": seen.returned.cast("int")})
+    model = GeneralizedLinearRegression(family="binomial", offsetCol="shortfall", regParam=1e-3, tol=1e-3).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    intercept = model.intercept + median(weights[len(features) :])
+    log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
+    return (1 / (1 + F.exp(-log_odds))).alias("probability")

@@ -16,9 +16,6 @@ from tallyhouse.functions.dates import day_literal
 from tallyhouse.sources.scratch import materialize
 
 SEGMENTS = 5
-MAX_STEPS = 100
-# The search ends once a step would move no more than this share of the buyers.
-SETTLED_SHARE = 0.02
 
 _MEASURES = ("idle_days", "orders", "revenue")
 _AXES = tuple(f"scaled_{measure}" for measure in _MEASURES)
@@ -28,19 +25,27 @@ _DIGITS = 9
 Centres = dict[int, list[float]]
 
 
-def segment_buyers(scores: DataFrame, as_of: date) -> DataFrame:
-    """Give each buyer of `rfm_scores` a `segment` from 0 to 4, beside the measures that decided it."""
+def segment_buyers(scores: DataFrame, as_of: date, settled_share: float = 0.02) -> DataFrame:
+    """Give each buyer of `rfm_scores` a `segment` from 0 to 4, beside the measures that decided it.
+
+    The search goes on until at most `settled_share` of the buyers are nearer to another segment's mean than to
+    their own. Every step tightens the segments, so it ends; should rounding make it circle, it raises.
+    """
     idle_days = F.greatest(F.datediff(day_literal(as_of), "last_order"), F.lit(0))
     buyers = scores.select("customer_id", idle_days.alias("idle_days"), "orders", "revenue", "monetary_score")
     points = materialize(_standardized(buyers))
 
     label = F.col("monetary_score") - 1
     centres, _ = _step(points, label, label)
-    for _ in range(MAX_STEPS if centres else 0):
+    visited = []
+    while centres:
+        if centres in visited:
+            raise RuntimeError(f"the segments do not settle within a share of {settled_share}")
+        visited.append(centres)
         filled = _fill_empty(points, centres)
         next_label = _nearest(filled)
         next_centres, moved_share = _step(points, next_label, label)
-        if moved_share <= SETTLED_SHARE and len(filled) == len(centres):
+        if moved_share <= settled_share and len(filled) == len(centres):
             break
         label, centres = next_label, next_centres
     return points.select("customer_id", *_MEASURES, label.alias("segment"))

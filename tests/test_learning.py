@@ -1,7 +1,7 @@
 """Learned models against brute force and held-out data."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from tallyhouse.learning.recommendations import recommend
 from tallyhouse.learning.regression import forecast_markets
 from tallyhouse.learning.repeat_purchase import score_repeat_purchases
 from tallyhouse.learning.segments import segment_buyers
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans.tables import Tables
 from tests.compare import bag, query
 from tests.samples import frame
@@ -51,6 +52,15 @@ def test_segments_appear_even_if_everybody_spends_the_same(spark, distinct_point
     assert segment_buyers(scores, date(2015, 1, 1)).select("segment").distinct().count() == segments
 
 
+def test_segments_can_be_made_to_settle_fully(spark):
+    rows = [(n, date(2014, 1, 1), n, 10.0, 1 + n % 5) for n in range(60)]
+    scores = frame(spark, rows, "customer_id int, last_order date, orders int, revenue double, monetary_score int")
+    buyers = segment_buyers(scores, date(2015, 1, 1), settled_share=0).toPandas()
+    points = np.log1p(buyers.orders)
+    means = points.groupby(buyers.segment).mean().to_numpy()
+    assert (np.abs(points.to_numpy()[:, None] - means).argmin(axis=1) == buyers.segment).all()
+
+
 def test_forecast_equals_a_general_least_squares_fit(spark):
     months = np.arange(72)
     revenues = np.random.default_rng(1).integers(0, 3, 60) * (50.0 + months[:60])
@@ -73,11 +83,19 @@ def test_repeat_purchases_are_calibrated_and_beat_recency_on_the_held_out_year(s
     )
 
 
-def test_a_placeholder_date_on_a_third_of_the_lines_does_not_mislead_the_model(spark, medium_dir):
+@pytest.mark.parametrize("history", ["crowded day", "stray dates", "one year"])
+def test_odd_histories_do_not_mislead_the_model(spark, medium_dir, history):
+    sales = Tables(spark, medium_dir).sales
     is_overwritten = F.pmod(F.xxhash64("*"), F.lit(3)) == 0
     order_date = F.when(is_overwritten, F.lit(date(2013, 7, 4))).otherwise(F.col("order_date"))
-    sales = Tables(spark, medium_dir).sales.withColumn("order_date", order_date)
-    scored = score_repeat_purchases(sales, 2014).toPandas()
+    buyers = sales.orderBy(F.xxhash64(*sales.columns)).limit(1700).collect()
+    strays = [(line.customer_id, date(1900, 1, 1) + timedelta(days=n)) for n, line in enumerate(buyers)]
+    histories = {
+        "crowded day": sales.withColumn("order_date", order_date),
+        "stray dates": stack([sales, frame(spark, strays, "customer_id bigint, order_date date")]),
+        "one year": sales.where("order_date >= '2013-01-01'"),
+    }
+    scored = score_repeat_purchases(histories[history], 2014).toPandas()
     assert scored.probability.mean() == pytest.approx(scored.bought_again.mean(), abs=0.1)
     assert area_under_curve(scored.probability, scored.bought_again) > area_under_curve(
         scored.last_order, scored.bought_again
@@ -93,12 +111,23 @@ def test_the_test_year_does_not_leak_into_probabilities(spark, medium_dir):
     assert with_future == pytest.approx(without)
 
 
-def test_without_history_the_probability_fades_with_idleness(spark):
+def test_the_least_history_is_scored_by_the_same_model(spark):
     lines = [(1, date(2013, 2, 1)), (2, date(2013, 12, 31)), (2, date(2014, 1, 1)), (3, date(2014, 5, 5))]
     scored = score_repeat_purchases(frame(spark, lines, "customer_id int, order_date date"), 2014)
     idle, recent = scored.orderBy("customer_id").collect()
     assert (idle.bought_again, recent.bought_again, recent.last_order) == (False, True, date(2013, 12, 31))
-    assert 0 < idle.probability < recent.probability < 1
+    # The only buyer to learn from never came back.
+    assert 0 < idle.probability < 0.5 and 0 < recent.probability < 0.5
+
+
+def test_wholly_loyal_customers_are_offered_only_their_own_shelf(spark):
+    products = [(n, f"P{n}", "Tent", "AB"[n // 3]) for n in range(6)]
+    catalogue = frame(spark, products, "product_id int, product_number string, product_name string, category string")
+    bought = {1: "01", 2: "12", 3: "34", 4: "45"}
+    lines = [(customer, f"P{n}") for customer, numbers in bought.items() for n in numbers]
+    offers = recommend(frame(spark, lines, "customer_id int, product_key string"), catalogue, 2)
+    own = offers.where("customer_id = 1").orderBy("position")
+    assert own.select("product_number", "score").collect() == [("P2", 0.25), ("P4", 0.0)]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
