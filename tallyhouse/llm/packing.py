@@ -61,7 +61,7 @@ def pack_documents(
         encoded.join(materialize(by_document).hint("shuffle_hash"), "row")
         .select("doc_id", "source", "doc_tokens", "cuts", "ids")
         .mapInArrow(
-            lambda batches: (_pieces(batch, dtype) for batch in slices(batches, "ids", BATCH_BYTES)),
+            lambda batches: (_pieces(batch, dtype) for batch in slices(batches, "ids", BATCH_BYTES // 8)),
             f"doc_id bigint, source string, doc_tokens bigint, {' bigint, '.join(_CUT)} bigint, ids binary",
         )
     )

@@ -8,7 +8,7 @@ Three predictions are mixed into the distribution that drives the coder:
 
 Their weights are learned on the way, separately for each state of confidence of the two higher orders. Every
 block starts from nothing, and the decoder learns what the encoder did, so no model is stored. All arithmetic
-is in integers and the same on every machine.
+is exact and the same on every machine.
 
 For NumPy's sake a block is cut into lanes of `LANE_IDS` consecutive ids. Each lane has a coder of its own, and
 all advance together, one id a step, teaching one shared model.
@@ -16,6 +16,8 @@ all advance together, one id a step, teaching one shared model.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 
 LANE_IDS = 250
@@ -41,7 +43,6 @@ class _Model:
     def __init__(self, vocabulary: int, lanes: int):
         self.id_type = np.min_scalar_type(vocabulary - 1)
         self._counts = np.zeros(vocabulary, np.int64)
-        self._unseen: list[np.ndarray] = []
         self._steps = 0
         self._predictions = np.zeros(vocabulary + (1 << _PAIR_BITS), np.int32)
         self._contexts = np.zeros((2, lanes), np.intp)
@@ -78,28 +79,30 @@ class _Model:
         starts[0] += is_second_lower * self.bonus[1]
         starts[1] += ~is_second_lower * self.bonus[0]
         passed = np.minimum(np.maximum(points - starts, 0), self.bonus)
-        return self._owners.take((points - passed[0] - passed[1]) // self.weight).astype(np.int32)
+        # Doubles divide numbers of this size exactly, and faster.
+        slots = ((points - passed[0] - passed[1]) / self.weight).astype(np.intp)
+        return self._owners.take(slots).astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         hits = (self.guess == ids).astype(np.int32)
         outcomes = self._state + (hits[0] + 2 * hits[1]) * _STATES
         self._outcomes += np.bincount(outcomes, minlength=4 * _STATES).reshape(4, _STATES)
 
-        # A hit raises a prediction's confidence and a miss lowers it. With none left, it is replaced.
+        # A hit raises a prediction's confidence, up to 3, and a miss lowers it. Below 0, it is replaced.
         confidence = self._confidence + 2 * hits - 1
         guess = self.guess ^ _if_negative(confidence, self.guess ^ ids)
-        self._predictions.put(self._contexts, guess << 2 | confidence.clip(0, 3))
+        confidence -= confidence >> 2
+        # Where several lanes share a context, the last one's update stands.
+        self._predictions[self._contexts.ravel()] = (guess << 2 | confidence).ravel()
 
         previous = self._contexts[0].astype(np.uint32)
         pairs = (previous * np.uint32(0x2545F491) + ids.view(np.uint32)) * np.uint32(0x9E3779B1)
         self._contexts[0] = ids
         self._contexts[1] = (pairs >> (32 - _PAIR_BITS)) + np.uint32(len(self._counts))
 
-        self._unseen.append(ids)
+        np.add.at(self._counts, self._contexts[0], 1)
         self._steps += 1
         if self._steps & (self._steps - 1) == 0:
-            self._counts += np.bincount(np.concatenate(self._unseen), minlength=len(self._counts))
-            self._unseen.clear()
             self._rescale()
 
     def _rescale(self) -> None:
@@ -133,7 +136,8 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         ends[ready], low[ready], carry[ready] = places + lanes, settled << 32, False
         extent[ready] <<= 32
 
-    for column in padded.reshape(lanes, steps).T.astype(np.int32, order="C"):
+    for step in _transposed(padded.reshape(lanes, steps)):
+        column = step.astype(np.int32)
         model.predict()
         start, width = model.interval(column)
         extent >>= _TOTAL_BITS
@@ -163,7 +167,7 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     lanes, steps = _shape(count)
     lengths = np.frombuffer(code, "<u2", lanes)
     used = np.arange(lengths.max(initial=0)) < lengths[:, None]
-    words = np.zeros((_LANE_WORDS + 1, lanes), np.uint32)
+    words = np.zeros((used.shape[1] + 2, lanes), np.uint32)
     words[: used.shape[1]].T[used] = np.frombuffer(code, "<u4", offset=2 * lanes)
     model = _Model(vocabulary, lanes)
     value, extent = words[0].astype(np.uint64) << 32 | words[1], np.full(lanes, (1 << 64) - 1, np.uint64)
@@ -182,7 +186,7 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
         ends[ready] = places + lanes
         extent[ready] <<= 32
         model.learn(column)
-    return ids.T.reshape(-1)[:count]
+    return _transposed(ids).ravel()[:count]
 
 
 def _if_negative(tests: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -190,5 +194,13 @@ def _if_negative(tests: np.ndarray, values: np.ndarray) -> np.ndarray:
     return tests >> 31 & values
 
 
+def _transposed(matrix: np.ndarray, tile: int = 256) -> np.ndarray:
+    """A transposed copy, made in tiles that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for row, column in product(*[range(0, size, tile) for size in matrix.shape]):
+        result[column : column + tile, row : row + tile] = matrix[row : row + tile, column : column + tile].T
+    return result
+
+
 def _shape(count: int) -> tuple[int, int]:
     return -(-count // LANE_IDS), min(count, LANE_IDS)

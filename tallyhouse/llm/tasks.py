@@ -1,21 +1,18 @@
-"""What Python tasks have in common: the package on the executors, bounded batches, and binary files."""
+"""What Python tasks have in common: the package on the executors, bounded batches, and ragged arrays."""
 
 from __future__ import annotations
 
 import io
 import threading
-import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,7 +67,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
 
 def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of `values[bounds[i]:bounds[i + 1]]` for each i. Spark moves those faster than arrays."""
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    if values.nbytes >= 1 << 31:
+        raise OverflowError("a batch of binary values has to be under 2 GB")
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
@@ -97,36 +96,3 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of `arange(start, start + length)` for each start and length."""
     bounds = bounds_of(lengths)
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
-def new_folder(spark: SparkSession, location: str) -> str:
-    """Make a folder for tasks to write to, which must not exist yet, and return its full location."""
-    folder = SharedPath(spark, location)
-    if folder.exists():
-        raise FileExistsError(location)
-    folder.make_folder()
-    return folder.qualified()
-
-
-def open_file(location: str) -> pa.NativeFile:
-    """Open a file by its full location, from within a task."""
-    system, path = _resolve(location)
-    return system.open_input_file(path)
-
-
-@contextmanager
-def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file from within a task so that it appears whole or not at all.
-
-    Another attempt at the task replaces it. An attempt that dies leaves only a draft, which readers don't see.
-    """
-    system, path = _resolve(folder)
-    draft = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, f"{path}/{name}")
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

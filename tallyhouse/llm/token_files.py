@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import rangecoder
-from tallyhouse.llm.tasks import bounds_of, create_file, new_folder, open_file, ship_package, slices, to_blobs
+from tallyhouse.llm.files import create_file, new_folder, open_file
+from tallyhouse.llm.tasks import bounds_of, from_blobs, ship_package, slices, to_blobs
 from tallyhouse.llm.tokenizer import BATCH_BYTES, Encoder
 from tallyhouse.operators.ordering import sum_before, with_running
 from tallyhouse.session import shuffle_partitions
@@ -45,8 +46,8 @@ class CorruptBlock(ValueError):
     """A block is not what was written."""
 
 
-def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, block_bytes: int = BATCH_BYTES) -> None:
-    """Encode all documents into a `folder` that does not exist yet, in blocks of about `block_bytes` of text.
+def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, block_ids: int = 1_500_000) -> None:
+    """Encode all documents into a `folder` that does not exist yet, in blocks of about `block_ids` ids.
 
     A null or empty text is just the end id, and a long text makes its block as large as it needs. Null ids
     come first, rows that share an id are ordered by a hash of their text, and repeated rows are all written.
@@ -54,15 +55,19 @@ def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, block
     spark = documents.sparkSession
     shared, location = encoder.broadcast(spark), new_folder(spark, folder)
 
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": to_blobs(*shared.value.encode(batch["text"]))})
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = slices(batches, "text", block_bytes)
+        dtype = shared.value.dtype
+        blocks = slices(map(encode, slices(batches, "text", BATCH_BYTES)), "ids", block_ids * dtype.itemsize)
         first = next(blocks, None)
         if first is None:
             return
         name, entries = f"part-{TaskContext.get().partitionId():08d}.tok", []
         with create_file(location, name) as file:
             for batch in chain([first], blocks):
-                ids, bounds = shared.value.encode(batch["text"])
+                ids, bounds = from_blobs(batch["ids"], dtype)
                 block = pack_block(batch["doc_id"], np.diff(bounds), ids, shared.value.vocabulary_size)
                 entries.append((file.tell(), len(block), batch["doc_id"][0], batch["doc_id"][-1], len(ids)))
                 file.write(block)

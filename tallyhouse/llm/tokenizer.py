@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -13,12 +14,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from tallyhouse.llm.tasks import bounds_of, ship_package, to_blobs, whole
 
 # How much text to give `Encoder.encode` at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 20 << 20
 
 # The settings of a lower-casing word tokenizer. With them no token spans white space or joins a letter to
 # punctuation, so words can be encoded apart from each other.
@@ -114,7 +115,16 @@ class Encoder:
     def _bare_model(self) -> Tokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer(self._tokenizer.model)
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = CharDelimiterSplit(",")
+        return bare
+
+    @cached_property
+    def _byte_symbols(self) -> str:
+        """The characters by which the model knows the bytes of Latin-1 text in UTF-8."""
+        sample = "".join(map(chr, range(256)))
+        ((spelt, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)
+        return sample.translate(dict(zip(sample.encode(), spelt)))
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of each word. `Word`, `word` and `word,` share one entry of the cache."""
@@ -147,9 +157,8 @@ class Encoder:
 
     def _encode_letters(self, words: list[str]) -> pa.Array:
         """Words of small letters need no normalizing or splitting, and their last token says where they end."""
-        ((spelt, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(",".join(words))
-        (encoding,) = self._bare_model.encode_batch_fast([spelt.split(",")], is_pretokenized=True)
-        ids = np.array(encoding.ids, self.dtype)
+        spelt, _ = codecs.charmap_decode(",".join(words).encode(), "strict", self._byte_symbols)
+        ids = np.fromiter(self._bare_model.encode_batch_fast([spelt])[0].ids, self.dtype)
         return to_blobs(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
 
     def _encode_words(self, words: list[str]) -> pa.Array:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.tasks import create_file, new_folder, open_file, ship_package, slices
+from tallyhouse.llm.files import create_file, new_folder, open_file
+from tallyhouse.llm.tasks import ship_package, slices
 from tallyhouse.llm.words import text_or_empty
 from tallyhouse.llm.zstd_frames import DICTIONARY_MAGIC, Frame, read_frames
 from tallyhouse.operators.joins import lookup

@@ -71,7 +71,7 @@ def test_files_give_back_all_documents_in_order(spark, as_if_large, tmp_path):
     rows = list(zip(rng.sample(range(-(2**62), 2**62, 2**50), len(texts)), texts))
     rows += [rows[20], (None, "no id")]
     folder = str(tmp_path / "my tokens%20")
-    write_token_files(documents(spark, rows), folder, Encoder(VOCABULARY, 1), block_bytes=2000)
+    write_token_files(documents(spark, rows), folder, Encoder(VOCABULARY, 1), block_ids=1000)
 
     tokenizer = Tokenizer.from_file(vocabulary_path(VOCABULARY))
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
