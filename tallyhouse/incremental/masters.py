@@ -1,7 +1,7 @@
 """Merging newly loaded customer and product records into their cleaned tables.
 
-Cleaning discards the raw values that break ties, so the ids that a load touches are decided again from
-their records in bronze. Only those records are deduplicated, and only files that hold them rewritten.
+Each cleaned row keeps the raw record that it came from, so new records compete with that, and old loads are
+never read again. The tables are stored in key order, and only files with a row that changes are rewritten.
 """
 
 from __future__ import annotations
@@ -13,40 +13,40 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import models, silver
 from tallyhouse.plans.build import build_model
 from tallyhouse.sources import raw
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def merge_customers(warehouse: Warehouse) -> None:
     """Upsert the customers that outstanding loads mention."""
-    bronze, cleaned = warehouse.bronze(raw.CUSTOMERS), _built(warehouse, models.CUSTOMERS)
-    loads = bronze.batches() - cleaned.batches()
+    cleaned = _built(warehouse, models.CUSTOMERS)
+    loads = warehouse.bronze(raw.CUSTOMERS).batches() - cleaned.batches()
     if loads:
-        cleaned.upsert(materialize(recleaned_customers(bronze, loads)), ["id"], loads)
-
-
-def recleaned_customers(bronze: Table, loads: set[str]) -> DataFrame:
-    """The cleaned row, given all of bronze, of each customer that one of `loads` mentions."""
-    return silver.clean_customers(_sharing(bronze.read(), bronze.read_batches(loads), "cst_id"))
+        records = contenders(cleaned, warehouse.outstanding(raw.CUSTOMERS, cleaned), "cst_id")
+        cleaned.upsert(silver.clean_customers(records, silver.winning_record(raw.CUSTOMERS)), ["id"], loads)
 
 
 def merge_products(warehouse: Warehouse) -> None:
     """Upsert the versions that outstanding loads mention, and those whose validity they can affect.
 
-    A corrected version may move to another key, so every key that its id has ever had is closed anew.
+    A corrected version may move to another key, so both its old and its new key are closed anew.
     """
-    bronze, cleaned = warehouse.bronze(raw.PRODUCTS), _built(warehouse, models.PRODUCTS)
-    loads = bronze.batches() - cleaned.batches()
+    cleaned = _built(warehouse, models.PRODUCTS)
+    loads = warehouse.bronze(raw.PRODUCTS).batches() - cleaned.batches()
     if not loads:
         return
+    arrivals = warehouse.outstanding(raw.PRODUCTS, cleaned)
     # The hash makes the null key one like any other; a collision only adds versions that stay the same.
-    history = bronze.read().withColumn("key_hash", F.xxhash64("prd_key"))
-    keys = materialize(_sharing(history, bronze.read_batches(loads), "prd_id").select("key_hash").distinct())
-    records = _sharing(history, _sharing(history, keys, "key_hash"), "prd_id")
-    latest = silver.latest_product_records(records).withColumn("key_hash", F.xxhash64("prd_key"))
-    versions = materialize(_sharing(latest, keys, "key_hash"))
-    cleaned.upsert(silver.conform_products(versions), ["product_id"], loads)
+    key_hash = F.xxhash64("prd_key").alias("key_hash")
+    keys = contenders(cleaned, arrivals, "prd_id").select(key_hash)
+    neighbours = _sharing(_records_of(cleaned).select("*", key_hash), keys, "key_hash").drop("key_hash")
+    versions = silver.clean_products(neighbours.unionByName(arrivals), silver.winning_record(raw.PRODUCTS))
+    cleaned.upsert(versions, ["product_id"], loads)
+
+
+def contenders(table: Table, arrivals: DataFrame, key: str) -> DataFrame:
+    """Arriving raw records, and those that have so far won their keys in `table`."""
+    return _sharing(_records_of(table), arrivals, key).unionByName(arrivals)
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -87,6 +87,10 @@ def _built(warehouse: Warehouse, model: models.Model) -> Table:
     return table
 
 
+def _records_of(table: Table) -> DataFrame:
+    return table.read_located().select("_record.*")
+
+
 def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The rows whose value of `column` occurs in `others`."""
     return lookup(rows, others.select(column).distinct(), column, "semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.logic import is_one_of
 from tallyhouse.functions.measures import line_count, revenue
-from tallyhouse.incremental.masters import recleaned_customers
+from tallyhouse.incremental.masters import merge_customers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import models
 from tallyhouse.plans.silver import clean_sales
@@ -21,6 +21,7 @@ from tallyhouse.sources.warehouse import Warehouse
 MONTHLY_TOTALS = "reporting.monthly_sales"
 KEYED_LINES = "gold.keyed_sales"
 
+_REPAIR_COLUMNS = ("order_number", "customer_id", "order_date", "sales_amount", "old_customer_key", "new_customer_key")
 _BY_MONTH = {"order_month": "trunc(order_date, 'month')"}
 
 
@@ -32,8 +33,8 @@ def append_sales(warehouse: Warehouse) -> Table:
     bronze, lines = warehouse.bronze(raw.SALES), warehouse.table(models.SALES.table)
     if lines.version().partition_by != _BY_MONTH:
         lines.replace(clean_sales(bronze.read()), partition_by=_BY_MONTH, batches=bronze.batches())
-    for load in sorted(bronze.batches() - lines.batches()):
-        lines.append(clean_sales(bronze.read_batches([load])), load)
+    for load in bronze.batches() - lines.batches():
+        lines.append(clean_sales(warehouse.outstanding(raw.SALES, lines)), load)
     return lines
 
 
@@ -48,7 +49,7 @@ def refresh_months(warehouse: Warehouse) -> DataFrame:
         totals.replace(_monthly_totals(lines.read()), batches=lines.batches())
 
     loads = lines.batches() - totals.batches()
-    new_lines = clean_sales(warehouse.bronze(raw.SALES).read_batches(loads))
+    new_lines = clean_sales(warehouse.outstanding(raw.SALES, totals))
     added = new_lines.groupBy(month_start("order_date").alias("touched_month")).count()
     if loads:
         months = [month for (month,) in added.select(F.col("touched_month").cast("string")).collect()]
@@ -64,37 +65,38 @@ def refresh_months(warehouse: Warehouse) -> DataFrame:
 
 
 def store_keyed_lines(warehouse: Warehouse) -> None:
-    """Store the cleaned lines with their `customer_key`. Unlike the fact they keep the id, for repairs."""
-    tables = Tables(warehouse.spark, warehouse.root)
-    keyed = lookup(tables.sales, _customer_keys(tables[models.CUSTOMERS.name]), "customer_id")
+    """Store the cleaned lines with their `customer_key`, in order of the id that they keep for repairs."""
+    merge_customers(warehouse)
     cleaned = warehouse.table(models.CUSTOMERS.table)
-    keys_from = cleaned if cleaned.exists() else warehouse.bronze(raw.CUSTOMERS)
-    warehouse.table(KEYED_LINES).replace(keyed, batches=keys_from.batches())
+    keyed = lookup(Tables(warehouse.spark, warehouse.root).sales, _customer_keys(cleaned.read()), "customer_id")
+    warehouse.table(KEYED_LINES).replace(keyed, sorted_by=["customer_id"], batches=cleaned.batches())
 
 
 def backfill_customer_keys(warehouse: Warehouse) -> DataFrame:
     """Give the stored lines the keys of customers that have since arrived or changed their key.
 
-    Returns the lines that were changed, with `old_customer_key` and `new_customer_key`.
+    Returns the lines that were changed, with `old_customer_key` and `new_customer_key`. Only files that hold
+    such a line are rewritten.
     """
-    bronze, keyed = warehouse.bronze(raw.CUSTOMERS), warehouse.table(KEYED_LINES)
-    loads = bronze.batches() - keyed.batches()
-    keys = _customer_keys(recleaned_customers(bronze, loads)).toDF("customer_id", "new_customer_key")
-    keys = materialize(keys.withColumn("was_mentioned", F.lit(True)))
-
-    def outdated(lines: DataFrame) -> DataFrame:
-        matched = lookup(lines, keys, "customer_id", "inner")
-        return matched.where(~F.col("customer_key").eqNullSafe(F.col("new_customer_key")))
+    merge_customers(warehouse)
+    cleaned, keyed = warehouse.table(models.CUSTOMERS.table), warehouse.table(KEYED_LINES)
+    mentioned = warehouse.outstanding(raw.CUSTOMERS, keyed).select(F.col("cst_id").alias("id")).distinct()
+    keys = _customer_keys(lookup(cleaned.read(), mentioned, "id", "semi")).toDF("customer_id", "new_customer_key")
+    matched = lookup(keyed.read_located(), keys, "customer_id", "inner")
+    outdated = materialize(
+        matched.where(~F.col("customer_key").eqNullSafe(F.col("new_customer_key")))
+        .withColumnRenamed("customer_key", "old_customer_key")
+        .select(*_REPAIR_COLUMNS, "_file")
+    )
 
     def repaired(lines: DataFrame) -> DataFrame:
-        key = F.when(F.col("was_mentioned"), F.col("new_customer_key")).otherwise(F.col("customer_key"))
-        return lookup(lines, keys, "customer_id").withColumn("customer_key", key).select(*lines.columns)
+        changes = outdated.select("customer_id", F.struct("new_customer_key").alias("change")).distinct()
+        key = F.when(F.isnull("change"), F.col("customer_key")).otherwise(F.col("change.new_customer_key"))
+        return lookup(lines, changes, "customer_id").withColumn("customer_key", key).select(*lines.columns)
 
-    changed = outdated(keyed.read()).withColumnRenamed("customer_key", "old_customer_key")
-    keyed.update(outdated, repaired, loads)
-    return changed.select(
-        "order_number", "customer_id", "order_date", "sales_amount", "old_customer_key", "new_customer_key"
-    )
+    if cleaned.batches() - keyed.batches():
+        keyed.rewrite(outdated, repaired, cleaned.batches())
+    return outdated.drop("_file")
 
 
 def _monthly_totals(lines: DataFrame) -> DataFrame:

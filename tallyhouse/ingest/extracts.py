@@ -16,6 +16,7 @@ from tallyhouse.functions.logic import any_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources.raw import RAW_TABLES, RawTable
+from tallyhouse.sources.scratch import materialize
 
 
 def file_name() -> Column:
@@ -37,18 +38,18 @@ def may_belong_to(tables: Sequence[RawTable]) -> Column:
 def describe_files(lines: DataFrame) -> DataFrame:
     """Per `file_path`: `file_name`, `target_table`, `lines`, and the `header` at `header_line`, if any."""
     content = line_content(F.col("line_text"))
-    first = F.min(F.when(_has_text(content), F.struct("line_no", content.alias("content"))))
-    return (
-        lines.groupBy("file_path")
-        .agg(F.count("*").alias("lines"), first.alias("first"))
-        .select(
-            "file_path",
-            file_name().alias("file_name"),
-            target_table(file_name()).alias("target_table"),
-            "lines",
-            F.col("first.line_no").alias("header_line"),
-            split_fields(F.lower("first.content")).alias("header"),
-        )
+    # The least of some texts would be found by sorting all lines; the least number is not.
+    first = F.min(F.when(_has_text(content), F.col("line_no"))).alias("header_line")
+    files = materialize(lines.groupBy("file_path").agg(F.count("*").alias("lines"), first))
+    lowest = files.agg(F.max("header_line")).first()[0] or 0
+    tops = lines.where(F.col("line_no") <= lowest).withColumnRenamed("line_no", "header_line")
+    return files.join(tops, ["file_path", "header_line"], "left").select(
+        "file_path",
+        file_name().alias("file_name"),
+        target_table(file_name()).alias("target_table"),
+        "lines",
+        "header_line",
+        split_fields(F.lower(content)).alias("header"),
     )
 
 
@@ -95,4 +96,4 @@ def typed_records(lines: DataFrame, files: DataFrame, table: RawTable) -> DataFr
 
 
 def _has_text(content: Column) -> Column:
-    return F.trim(content) != ""
+    return ~F.trim(content).eqNullSafe("")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from tallyhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_full_extracts(warehouse: Warehouse, folder: str, multi_line: bool = True) -> DataFrame:
+def load_full_extracts(warehouse: Warehouse, folder: str) -> DataFrame:
     """Load the six full extracts under `folder`, such as `source_crm/cust_info.csv`; return the audit.
 
     Each is read once: it is validated while it is written, and published only if no record was at
@@ -33,7 +35,7 @@ def load_full_extracts(warehouse: Warehouse, folder: str, multi_line: bool = Tru
     names = [_full_extract_name(table) for table in RAW_TABLES]
     in_ledger = warehouse.ledger.read().where(F.col("file_name").isin(names)).distinct()
     known = {name for (name,) in in_ledger.collect()}
-    batch = new_batch()
+    batch = new_batch(warehouse)
 
     def load(table: RawTable) -> dict[str, object]:
         name = _full_extract_name(table)
@@ -42,9 +44,12 @@ def load_full_extracts(warehouse: Warehouse, folder: str, multi_line: bool = Tru
         if name in known:
             return entry | {"status": "skipped"}
         try:
-            rows_loaded = _store_full_extract(warehouse, table, path, batch, multi_line)
-        except Refused as refusal:
-            log.error("%s: %s", path, refusal)
+            rows_loaded = _store_full_extract(warehouse, table, path, batch)
+        except (Refused, PySparkException, Py4JJavaError) as problem:
+            # Trouble with the cluster, unlike trouble with the file, is not the file's failure.
+            if not isinstance(problem, Refused) and "FAILED_READ_FILE" not in str(problem):
+                raise
+            log.error("%s: %s", path, problem)
             return entry | {"status": "failed"}
         return entry | {"status": "loaded", "rows_loaded": rows_loaded}
 
@@ -54,10 +59,10 @@ def load_full_extracts(warehouse: Warehouse, folder: str, multi_line: bool = Tru
     return audit
 
 
-def _store_full_extract(warehouse: Warehouse, table: RawTable, path: str, batch: str, multi_line: bool) -> int:
+def _store_full_extract(warehouse: Warehouse, table: RawTable, path: str, batch: str) -> int:
     if not SharedPath(warehouse.spark, path).exists():
         raise Refused(1, "missing file")
-    fields = read_extract(warehouse.spark, path, multi_line)
+    fields = read_extract(warehouse.spark, path)
     header = [column for column in fields.columns if column != SURPLUS]
     if not header or len(set(header) & set(table.columns)) < len(header):
         raise Refused(1, "unusable header")

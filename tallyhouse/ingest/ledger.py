@@ -1,6 +1,6 @@
 """The bookkeeping that makes each file name count exactly once, even across crashes.
 
-A load proceeds in batches. A batch's rows are published in bronze first; its audit and its ledger
+A load proceeds in numbered batches. A batch's rows are published in bronze first; its audit and its ledger
 entries follow under the same batch name. A batch that bronze has and the ledger lacks was therefore cut
 off in between, and the next load completes it from the stored rows.
 """
@@ -8,8 +8,6 @@ off in between, and the next load completes it from the stored rows.
 from __future__ import annotations
 
 import logging
-import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +17,8 @@ from tallyhouse.ingest.extracts import file_name
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import RAW_TABLES, RawTable
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.table import last_number
+from tallyhouse.sources.warehouse import LOADS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +30,20 @@ AUDIT_COLUMNS = [column.split()[0] for column in AUDIT_SCHEMA.split(",")]
 def begin_load(warehouse: Warehouse, tables: Sequence[RawTable]) -> None:
     """Create what is missing, and complete any batch that stopped after its rows were stored."""
     warehouse.create_bronze(tables)
-    recorded = warehouse.ledger.batches() & warehouse.table(AUDIT_TABLE).batches()
-    unfinished = defaultdict(list)
-    for table in RAW_TABLES:
-        for batch in warehouse.bronze(table).batches() - recorded:
-            unfinished[batch].append(_audit_of_stored(warehouse, table, batch))
-    for batch, audits in unfinished.items():
+    books = warehouse.ledger, warehouse.table(AUDIT_TABLE)
+    recorded = min(last_number(book.batches(), LOADS) for book in books)
+    stored = [last_number(warehouse.bronze(table).batches(), LOADS) for table in RAW_TABLES]
+    if max(stored) > recorded:
+        batch = f"{LOADS}#{max(stored)}"
         log.info("completing the interrupted %s", batch)
-        record_batch(warehouse, batch, stack(audits))
+        unfinished = [table for table, number in zip(RAW_TABLES, stored) if number > recorded]
+        record_batch(warehouse, batch, stack(_audit_of_stored(warehouse, table, recorded) for table in unfinished))
 
 
-def new_batch() -> str:
-    return f"load-{uuid.uuid4().hex}"
+def new_batch(warehouse: Warehouse) -> str:
+    """The name of the batch that follows all recorded ones."""
+    recorded = warehouse.ledger.batches() | warehouse.table(AUDIT_TABLE).batches()
+    return f"{LOADS}#{last_number(recorded, LOADS) + 1}"
 
 
 def bronze_rows(records: DataFrame, table: RawTable, *kept: str) -> DataFrame:
@@ -80,7 +81,8 @@ def stored_files(warehouse: Warehouse) -> DataFrame:
     return stack(summary(table) for table in RAW_TABLES)
 
 
-def _audit_of_stored(warehouse: Warehouse, table: RawTable, batch: str) -> DataFrame:
-    counts = warehouse.bronze(table).read_batches([batch]).groupBy("source_path", "source_file").count()
+def _audit_of_stored(warehouse: Warehouse, table: RawTable, recorded: int) -> DataFrame:
+    rows = warehouse.bronze(table).read_after(LOADS, [f"{LOADS}#{recorded}"])
+    counts = rows.groupBy("source_path", "source_file").count()
     entries = counts.select("source_path", "source_file", F.lit(table.name), F.lit("loaded"), "count")
     return entries.toDF(*AUDIT_COLUMNS)

@@ -48,7 +48,7 @@ def load_extracts(
 
     systems = list(dict.fromkeys(table.system for table in targets))
     for system in systems:
-        batch, own_tables = new_batch(), [table for table in targets if table.system == system]
+        batch, own_tables = new_batch(warehouse), [table for table in targets if table.system == system]
         writes = [partial(store, batch, table) for table in own_tables if new_rows.get(table.name)]
         if writes:
             concurrently(warehouse.spark, writes)

@@ -42,6 +42,7 @@ def judge_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """`file_path`, `line_no` and the `reason` why it cannot load, or null, for each record of `files`.
 
     The files must have no `header_fault`. Of several reasons, a record gets the first in `RECORD_FAULTS`.
+    A null line stands for a piece whose header is not its file's.
     """
     patterns = _per_header_name(safe_field_pattern, "string")
     safe_line = F.concat(F.lit(r"\A"), F.array_join(patterns, ","), F.lit(r"\z"))
@@ -49,7 +50,7 @@ def judge_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     # One match of the whole line clears nearly all records, at a fraction of the cost of judging each field.
     is_doubtful = F.regexp_instr("content", "safe_line") == 0
     first_fault = F.array_min(F.zip_with("fields", "rules", _field_fault))
-    reason = F.when(is_doubtful, F.get(F.lit(RECORD_FAULTS), first_fault))
+    reason = F.when(F.isnull("content"), "bad_header").when(is_doubtful, F.get(F.lit(RECORD_FAULTS), first_fault))
     return records.select("file_path", "line_no", reason.alias("reason"))
 
 

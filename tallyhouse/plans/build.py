@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import repeated_values, run_checks
-from tallyhouse.operators.dedup import conflicting_rows, merge_agreeing
+from tallyhouse.operators.dedup import merge_agreeing
 from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, MODELS, SILVER, Model
+from tallyhouse.plans.silver import winning_record
 from tallyhouse.plans.tables import DEFAULT_AS_OF, Tables
 from tallyhouse.session import concurrently
 from tallyhouse.sources.table import Table, Validator, refuse_any
@@ -30,13 +29,13 @@ def unique_key(column: str) -> Validator:
 
 
 def quarantine_of(warehouse: Warehouse, model: Model) -> Table:
-    """The rows that were left out of a model because others with the same key contradict them."""
+    """The raw rows that were left out of a model because others with the same key contradict them."""
     return warehouse.table(f"quarantine.{model.table.split('.')[1]}")
 
 
 def input_tables(warehouse: Warehouse, model: Model) -> list[Table]:
     """Where the inputs of a model are stored."""
-    return [warehouse.table(MODELS[name].table if name in MODELS else f"bronze.{name}") for name in model.inputs]
+    return [warehouse.table(name) for name in _input_names(model)]
 
 
 def build_model(
@@ -54,24 +53,26 @@ def build_model(
     """
     target = warehouse.table(model.table)
     sources = [table.version() for table in input_tables(warehouse, model)]
-    options = f"as_of={as_of if model.takes_as_of else None}, strict={strict}"
-    built_from = f"versions={[source.number for source in sources]}, {options}"
+    built_from = {name: source.number for name, source in zip(_input_names(model), sources)}
+    built_from |= {"as_of": as_of.isoformat() if model.takes_as_of else None, "strict": strict}
     if resume and all(source.number for source in sources) and target.version().built_from == built_from:
         log.info("%s is up to date", model.table)
         return target.read()
 
-    inputs = Tables(warehouse.spark, warehouse.root, as_of).inputs_of(model)
-    rows = model.apply(inputs, as_of)
+    tables = Tables(warehouse.spark, warehouse.root, as_of)
+    inputs = tables.inputs_of(model)
+    rows = model.define(*inputs, winning_record(model.merges)) if model.merges else model.apply(inputs, as_of)
     if strict and model.objections:
         refuse_any(model.objections(*inputs), f"unacceptable rows for {model.table}")
     if strict and model.quarantines:
         unique_key(model.key)(rows)
     if model.quarantines:
-        quarantine_of(warehouse, model).replace(conflicting_rows(rows, model.key))
+        quarantine_of(warehouse, model).replace(tables.conflicts_of(model))
         rows = merge_agreeing(rows, model.key)
     target.replace(
         rows,
         validate=unique_key(model.key) if model.key else None,
+        sorted_by=[model.key] if model.merges else [],
         batches=[batch for source in sources for batch in source.batches],
         built_from=built_from,
     )
@@ -94,9 +95,7 @@ def check_models(tables: Tables, models: Sequence[Model]) -> DataFrame:
 def record_checks(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     """Check the stored tables, add the outcomes to the history in `CHECK_RESULTS` and return them."""
     results = check_models(Tables(warehouse.spark, warehouse.root), models)
-    history, batch = warehouse.table(CHECK_RESULTS), f"checks-{uuid.uuid4().hex}"
-    history.append(results.withColumn("checked_at", F.current_timestamp()), batch)
-    return history.read_batches([batch]).drop("checked_at")
+    return warehouse.table(CHECK_RESULTS).log(results, "checked_at")
 
 
 def build_silver(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF, only: str | None = None) -> DataFrame:
@@ -121,6 +120,10 @@ def build_gold(warehouse: Warehouse, only: str | None = None) -> DataFrame:
     return record_checks(warehouse, models)
 
 
+def _input_names(model: Model) -> list[str]:
+    return [MODELS[name].table if name in MODELS else f"bronze.{name}" for name in model.inputs]
+
+
 def _chosen(layer: Sequence[Model], only: str | None) -> list[Model]:
     models = [model for model in layer if only in (None, model.name)]
     if not models:

@@ -18,7 +18,7 @@ CUSTOMER_ATTRIBUTES = ("country", "gender", "marital_status", "birth_date")
 PRODUCT_ATTRIBUTES = ("product_id", "product_name", "category", "subcategory", "product_line", "cost")
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame, *kept: str) -> DataFrame:
     """Each CRM customer with the birth date and country that the ERP has for their key.
 
     The CRM is the master for gender; the ERP only fills its gaps.
@@ -38,6 +38,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         "marital_status",
         F.col("bdate").alias("birth_date"),
         F.col("cntry").alias("country"),
+        *kept,
     )
 
 

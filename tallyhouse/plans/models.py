@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators.checks import Check, accepted_values, not_null, unique
@@ -18,10 +19,11 @@ from tallyhouse.sources import raw
 class Model:
     """A table that is computed by `define` from the raw tables or models named in `inputs`.
 
-    `key` is verified to be unique before the table is published. With `quarantines`, the definition
-    may repeat a key: rows that agree are merged and rows that conflict are set aside. `objections`
-    picks the input rows for which a strict build refuses the table. A row is incomplete if it has a
-    null in one of `expected`.
+    `key` is verified to be unique before the table is published. With `quarantines`, which gives the key
+    of a raw row, the definition may repeat a key: rows that agree are merged and rows that conflict are set
+    aside. A table that new records of `merges` are merged into is stored in key order, with each row's raw
+    record. `objections` picks the input rows for which a strict build refuses the table. A row is
+    incomplete if it has a null in one of `expected`.
     """
 
     name: str
@@ -30,7 +32,8 @@ class Model:
     define: Callable[..., DataFrame]
     checks: tuple[Check, ...]
     key: str | None = None
-    quarantines: bool = False
+    quarantines: Callable[[], Column] | None = None
+    merges: raw.RawTable | None = None
     takes_as_of: bool = False
     objections: Callable[..., DataFrame] | None = None
     expected: tuple[str, ...] = ()
@@ -55,6 +58,7 @@ CUSTOMERS = Model(
     inputs=(raw.CUSTOMERS.name,),
     define=silver.clean_customers,
     key="id",
+    merges=raw.CUSTOMERS,
     checks=(
         *not_null("id", "customer_key", "firstname", "lastname", "marital_status", "gender"),
         *unique("id"),
@@ -68,6 +72,7 @@ PRODUCTS = Model(
     inputs=(raw.PRODUCTS.name,),
     define=silver.clean_products,
     key="product_id",
+    merges=raw.PRODUCTS,
     checks=(
         *not_null("product_id", "category_id", "product_name", "product_cost", "product_line", "start_date"),
         *unique("product_id"),
@@ -89,7 +94,7 @@ DEMOGRAPHICS = Model(
     define=silver.conform_demographics,
     takes_as_of=True,
     key="cid",
-    quarantines=True,
+    quarantines=silver.demographics_key,
     checks=(*not_null("cid", "gender"), *unique("cid"), *_decoded("gender", silver.ERP_GENDERS)),
 )
 LOCATIONS = Model(
@@ -98,7 +103,7 @@ LOCATIONS = Model(
     inputs=(raw.LOCATIONS.name,),
     define=silver.conform_locations,
     key="cid",
-    quarantines=True,
+    quarantines=silver.location_key,
     checks=(*not_null("cid", "cntry"), *unique("cid")),
 )
 CATEGORIES = Model(
@@ -107,7 +112,7 @@ CATEGORIES = Model(
     inputs=(raw.CATEGORIES.name,),
     define=lambda categories: categories,
     key="id",
-    quarantines=True,
+    quarantines=lambda: F.col("id"),
     checks=not_null("id"),
 )
 

@@ -48,9 +48,9 @@ def run_warehouse(
     return RunResult(audit, rebuild(warehouse, SILVER, as_of, progress))
 
 
-def run_first_load(warehouse: Warehouse, folder: str, as_of: date, multi_line: bool = True) -> RunResult:
+def run_first_load(warehouse: Warehouse, folder: str, as_of: date) -> RunResult:
     """Fill a warehouse from the six full extracts under `folder`, then build and check all of it."""
-    audit = load_full_extracts(warehouse, folder, multi_line)
+    audit = load_full_extracts(warehouse, folder)
     return RunResult(audit, rebuild(warehouse, SILVER, as_of))
 
 

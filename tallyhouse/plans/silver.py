@@ -30,13 +30,18 @@ EARLIEST_BIRTH_DATE = date(1924, 12, 31)
 SALES_DATES = {"order_date": "sls_order_dt", "ship_date": "sls_ship_dt", "due_date": "sls_due_dt"}
 
 
+def winning_record(table: raw.RawTable) -> Column:
+    """The hidden column in which a cleaned row keeps the raw record that later ones have to beat."""
+    return F.struct(*table.columns).alias("_record")
+
+
 def latest_customer_records(records: DataFrame) -> DataFrame:
     """The raw record that stands for each customer id."""
     return latest_per_key(records.select(*raw.CUSTOMERS.columns), "cst_id", "cst_create_date")
 
 
-def conform_customers(records: DataFrame) -> DataFrame:
-    """Raw customer records with trimmed names and spelt-out codes."""
+def conform_customers(records: DataFrame, *kept: Column | str) -> DataFrame:
+    """Raw customer records with trimmed names and spelt-out codes, followed by any `kept` columns."""
     return records.select(
         F.col("cst_id").alias("id"),
         F.col("cst_key").alias("customer_key"),
@@ -45,12 +50,13 @@ def conform_customers(records: DataFrame) -> DataFrame:
         decode(F.col("cst_marital_status"), MARITAL_STATUSES).alias("marital_status"),
         decode(F.col("cst_gndr"), CRM_GENDERS).alias("gender"),
         "cst_create_date",
+        *kept,
     )
 
 
-def clean_customers(records: DataFrame) -> DataFrame:
+def clean_customers(records: DataFrame, *kept: Column | str) -> DataFrame:
     """One conformed row per customer id, from its latest record."""
-    return conform_customers(latest_customer_records(records))
+    return conform_customers(latest_customer_records(records), *kept)
 
 
 def latest_product_records(records: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def latest_product_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records.select(*raw.PRODUCTS.columns), "prd_id", "prd_start_dt")
 
 
-def conform_products(versions: DataFrame) -> DataFrame:
+def conform_products(versions: DataFrame, *kept: Column | str) -> DataFrame:
     """Raw versions, one row each, with their key split in two and their validity rebuilt.
 
     The source's own end dates often precede the start, so they are not used.
@@ -72,12 +78,13 @@ def conform_products(versions: DataFrame) -> DataFrame:
         decode(F.col("prd_line"), PRODUCT_LINES).alias("product_line"),
         "start_date",
         "end_date",
+        *kept,
     )
 
 
-def clean_products(records: DataFrame) -> DataFrame:
+def clean_products(records: DataFrame, *kept: Column | str) -> DataFrame:
     """One conformed row per product version, from its latest record."""
-    return conform_products(latest_product_records(records))
+    return conform_products(latest_product_records(records), *kept)
 
 
 def sales_columns() -> dict[str, Column]:
@@ -107,10 +114,18 @@ def lines_with_impossible_dates(lines: DataFrame) -> DataFrame:
     return lines.where(any_of(is_impossible_date(F.col(source)) for source in SALES_DATES.values()))
 
 
+def demographics_key() -> Column:
+    return strip_prefix(F.col("cid"), ERP_KEY_PREFIX)
+
+
+def location_key() -> Column:
+    return strip_separator(F.col("cid"), "-")
+
+
 def conform_demographics(rows: DataFrame, as_of: date) -> DataFrame:
     """ERP demographics under CRM keys, without birth dates that are placeholders or after `as_of`."""
     return rows.select(
-        strip_prefix(F.col("cid"), ERP_KEY_PREFIX).alias("cid"),
+        demographics_key().alias("cid"),
         null_outside(F.col("bdate"), EARLIEST_BIRTH_DATE, as_of).alias("bdate"),
         decode(F.col("gen"), ERP_GENDERS).alias("gender"),
     )
@@ -119,6 +134,6 @@ def conform_demographics(rows: DataFrame, as_of: date) -> DataFrame:
 def conform_locations(rows: DataFrame) -> DataFrame:
     """ERP locations under CRM keys, with country codes spelt out."""
     return rows.select(
-        strip_separator(F.col("cid"), "-").alias("cid"),
+        location_key().alias("cid"),
         standardize(F.col("cntry"), COUNTRY_ALIASES, BLANK_COUNTRY).alias("cntry"),
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import merge_agreeing
+from tallyhouse.operators.dedup import conflicting_keys, merge_agreeing
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, models
 from tallyhouse.plans.models import MODELS, Model
 from tallyhouse.sources.raw import RAW_TABLES, read_raw
@@ -40,6 +42,12 @@ class Tables:
         """The cleaned sales lines."""
         return self[models.SALES.name]
 
+    def sales_in(self, first_year: int | None, last_year: int | None) -> DataFrame:
+        """The cleaned lines ordered in these years. Without either bound that is all, even undated ones."""
+        lines, year = self.sales, F.year("order_date")
+        lines = lines if first_year is None else lines.where(year >= first_year)
+        return lines if last_year is None else lines.where(year <= last_year)
+
     @property
     def customers(self) -> DataFrame:
         """The customer dimension."""
@@ -72,12 +80,25 @@ class Tables:
     def inputs_of(self, model: Model) -> list[DataFrame]:
         return [self[name] for name in model.inputs]
 
+    def conflicts_of(self, model: Model) -> DataFrame:
+        """The raw rows that a model leaves out because their key's cleaned rows differ.
+
+        They are as the source sent them, with the `cleaned_key` that they share and their `source_file`.
+        """
+        keys = conflicting_keys(model.apply(self.inputs_of(model), self.as_of), model.key).toDF("cleaned_key")
+        rows = self._traced(model.inputs[0]).select(model.quarantines().alias("cleaned_key"), "*")
+        return lookup(rows, keys, "cleaned_key", "semi")
+
     def _raw(self, name: str) -> DataFrame:
+        return self._traced(name).drop("source_file")
+
+    def _traced(self, name: str) -> DataFrame:
         table = _RAW_BY_NAME[name]
         bronze = self.warehouse.bronze(table)
         if bronze.exists():
-            return bronze.read().select(*table.columns)
-        return read_raw(self.warehouse.spark, self.warehouse.root, table)
+            return bronze.read().select(*table.columns, "source_file")
+        rows = read_raw(self.warehouse.spark, self.warehouse.root, table)
+        return rows.withColumn("source_file", F.lit(None).cast("string"))
 
     def _model(self, model: Model) -> DataFrame:
         stored = self.warehouse.table(model.table)

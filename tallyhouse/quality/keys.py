@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import normalize_code
 from tallyhouse.operators.checks import orphan_values, repeated_values, values_outside
-from tallyhouse.operators.dedup import conflicting_rows
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans import models, silver
+from tallyhouse.plans.build import quarantine_of
 from tallyhouse.plans.tables import Tables
 from tallyhouse.sources import raw
 
@@ -61,14 +61,18 @@ def orphaned_keys(tables: Tables) -> DataFrame:
 
 
 def conflicting_erp_rows(tables: Tables) -> DataFrame:
-    """The contradicting versions of each quarantined key, stacked under `model`, with their `occurrences`."""
+    """The raw versions of each quarantined `cleaned_key` by `source_file`, stacked under their `source` table.
+
+    They are what the last build set aside or, where there was none, what a build would.
+    """
     found = []
     for model in (models.DEMOGRAPHICS, models.LOCATIONS, models.CATEGORIES):
-        rows = model.apply(tables.inputs_of(model), tables.as_of)
-        versions = conflicting_rows(rows, model.key).groupBy(F.lit(model.name).alias("model"), *rows.columns)
+        stored = quarantine_of(tables.warehouse, model)
+        rows = stored.read() if stored.exists() else tables.conflicts_of(model)
+        versions = rows.groupBy(F.lit(model.inputs[0]).alias("source"), *rows.columns)
         found.append(versions.agg(F.count("*").alias("occurrences")))
     stacked = stack(found)
-    return stacked.select(*stacked.drop("occurrences").columns, "occurrences")
+    return stacked.select(*stacked.drop("source_file", "occurrences").columns, "source_file", "occurrences")
 
 
 def _labelled(label: str, value_counts: DataFrame) -> DataFrame:

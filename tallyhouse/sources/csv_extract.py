@@ -11,15 +11,20 @@ from tallyhouse.functions.fields import null_if_token, split_fields
 SURPLUS = "_has_surplus_fields"
 
 _RAGGED_RECORD = "_ragged_record"
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_WITHIN_QUOTES = rf'\A\uFEFF?+(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
 
 
-def read_extract(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The fields as text under lower-cased names, with their padding and with null tokens as nulls.
 
     One more column, `SURPLUS`, marks records that are wider than the header. A piece whose header
-    differs from the others fails the read rather than fill the wrong columns. `multi_line` allows
-    line breaks within quotes; turn it off to let several tasks share one large file.
+    differs from the others fails the read rather than fill the wrong columns. Many tasks share a large
+    file. That is only impossible if a quoted value has a line break; a first, split pass looks for one, and
+    then each piece is read by one task.
     """
+    line = F.col("value")
+    multi_line = not spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES)).isEmpty()
     options = {
         "header": True,
         "enforceSchema": False,

@@ -1,9 +1,9 @@
 """Reading a landing folder as numbered lines of text, in one go or as a stream.
 
 Large files are read in splits by many tasks. A sender may also cut a file up: a folder whose name
-ends in `.csv` is one file, made of its pieces in name order. Files and such folders have to be moved
-into the landing folder whole. Names that begin with `_` or `.` are invisible to Spark, which makes
-them the place for uploads in progress.
+ends in `.csv` is one file, made of its pieces in name order, each with the same header. Files and such
+folders have to be moved into the landing folder whole. Names that begin with `_` or `.` are invisible to
+Spark, which makes them the place for uploads in progress.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fields import line_content
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -59,10 +60,24 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select(*split, (lines_before + 1 - F.col("first_row_id")).alias("offset"))
     )
     line_no = F.col("row_id") + F.col("offset")
-    numbered = lookup(stamped, offsets, split, "inner")
+    numbered = lookup(_under_one_header(stamped), offsets, split, "inner")
     return numbered.select("file_path", line_no.alias("line_no"), "line_text", "arrived_at")
 
 
+def _under_one_header(stamped: DataFrame) -> DataFrame:
+    """Blank the header of every piece but a file's first. One that differs becomes null, which is a fault."""
+    content = line_content(F.col("line_text"))
+    in_pieces = stamped.where(F.col("location").rlike(r"\.csv/[^/]*\z") & (F.trim(content) != ""))
+    if in_pieces.isEmpty():
+        return stamped
+    firsts = in_pieces.groupBy("location").agg(F.min("row_id").alias("row_id"))
+    headers = lookup(in_pieces, firsts.select("row_id"), "row_id", "semi").withColumn("header", F.lower(content))
+    in_order = Window.partitionBy("file_path").orderBy("location")
+    repeats = headers.select("row_id", (F.col("header") == F.lag("header").over(in_order)).alias("is_repeat"))
+    text = F.when(F.isnull("is_repeat"), F.col("line_text")).when(F.col("is_repeat"), "")
+    return lookup(stamped, materialize(repeats), "row_id").withColumn("line_text", text)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     location = _decoded(F.col("_metadata.file_path"))
     return text.select(

@@ -8,7 +8,8 @@ one small numbered file that lists the table's current data:
     <table>/versions/<n>.json
 
 Published data is never changed or removed, so a DataFrame keeps the rows it had when it was read.
-A table takes one writer at a time.
+A table takes one writer at a time. Columns whose names begin with `_` are its writers' own notes, and
+are hidden from readers.
 """
 
 from __future__ import annotations
@@ -24,13 +25,17 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import same_key
+from tallyhouse.operators.joins import planned_bytes, same_key
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.literal import empty_table
+from tallyhouse.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 Validator = Callable[[DataFrame], None]
 
+# A table that appends have spread over this many folders has the smaller half of them merged.
+MAX_FOLDERS = 32
+
 _WRITE_PREFIX = "write="
 
 
@@ -39,6 +44,11 @@ def schema_of(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
 
+def last_number(batches: Iterable[str], series: str) -> int:
+    """The highest number among the batches called `series#number`, or -1."""
+    return max((int(batch.partition("#")[2]) for batch in batches if batch.startswith(f"{series}#")), default=-1)
+
+
 class Refused(Exception):
     """Data was kept from being published; `problems` counts what was wrong with it."""
 
@@ -58,10 +68,11 @@ def refuse_any(findings: DataFrame, what: str) -> None:
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
-    `partition_by` names the SQL expressions by which rows are sorted into subfolders. `batches` names the
-    loads or micro-batches that the table reflects, each with the folder that it wrote. Of a stream's
-    batches, which are called `stream#number`, only the last is kept, since only that can be replayed.
-    `built_from` identifies the inputs of a full build.
+    `partition_by` names the SQL expressions by which rows are sorted into subfolders, and `sorted_by` the
+    columns of which each file holds one range. `batches` names the loads or micro-batches that the table
+    reflects, each with the folder that it wrote. Of a series of batches, which are called `series#number`,
+    only the last is kept, and stands for all before it. `built_from` has the version of each table that a full
+    build read, and its options.
     """
 
     number: int = 0
@@ -69,7 +80,8 @@ class Version:
     partition_by: dict[str, str] = field(default_factory=dict)
     paths: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
-    built_from: str | None = None
+    built_from: dict[str, object] = field(default_factory=dict)
+    sorted_by: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -80,9 +92,9 @@ class Table:
         self.folder = folder
         self._data = f"{folder}/data"
 
-    def version(self) -> Version:
-        """The newest version. Numbers have no gaps, so it is found by doubling steps, not by listing."""
-        number, step = 0, 1
+    def version(self, number: int | None = None) -> Version:
+        """A version, by default the newest. Numbers have no gaps, so that is found by doubling steps."""
+        number, step = (0, 1) if number is None else (number, 0)
         while step:
             if self._version_file(number + step).exists():
                 number, step = number + step, step * 2
@@ -97,17 +109,34 @@ class Table:
         """The loads or micro-batches that the table already reflects."""
         return set(self.version().batches)
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows that the table holds now, or only those in the `partitions` that meet a condition."""
-        version = self.version()
-        if not version.number:
+    def next_batch(self, series: str) -> str:
+        return f"{series}#{last_number(self.batches(), series) + 1}"
+
+    def read(self, partitions: Column | None = None, version: int | None = None) -> DataFrame:
+        """The rows that the table holds now or held in a `version`, or only those in some `partitions`."""
+        state = self.version(version)
+        if not state.number:
             raise FileNotFoundError(f"no table has been published at {self.folder}")
-        return self._scan(version, version.paths, partitions)
+        return _visible(self._scan(state, state.paths, partitions))
+
+    def read_located(self) -> DataFrame:
+        """All rows with their hidden columns and the `_file` that holds each."""
+        version = self.version()
+        file = F.col("_metadata.file_path") if version.paths else F.lit(None).cast("string")
+        return self._scan(version, version.paths).withColumn("_file", file)
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         """Only the rows that the named batches appended."""
         version = self.version()
-        return self._scan(version, sorted({version.batches[batch] for batch in batches}))
+        return _visible(self._scan(version, sorted({version.batches[batch] for batch in batches})))
+
+    def read_after(self, series: str, batches: Iterable[str]) -> DataFrame:
+        """The rows that a series has appended after the last of its `batches`. Older files are skipped."""
+        version = self.version()
+        if "_batch" not in version.schema:
+            return _visible(empty_table(self.spark, version.schema))
+        written = self._scan(version, [path for path in version.paths if path.startswith(_WRITE_PREFIX)])
+        return _visible(written.where(F.col("_batch") > last_number(batches, series)))
 
     def create(self, schema: str, existing_data: str | None = None) -> None:
         """Create the table if it is missing: empty, or over Parquet data that stays where it is."""
@@ -120,16 +149,19 @@ class Table:
         *,
         validate: Validator | None = None,
         partition_by: Mapping[str, str] | None = None,
+        sorted_by: Sequence[str] = (),
         batches: Iterable[str] = (),
-        built_from: str | None = None,
+        built_from: Mapping[str, object] | None = None,
     ) -> None:
         """Make `rows` the whole table. `validate` sees them as written and may raise to prevent that.
 
-        The table stays partitioned as it was, unless `partition_by` says otherwise.
+        The table stays partitioned as it was, unless `partition_by` says otherwise. If it is `sorted_by` its
+        key, later changes to neighbouring keys touch few files.
         """
         current = self.version()
         layout = current.partition_by if partition_by is None else dict(partition_by)
-        self._add(Version(current.number, partition_by=layout, built_from=built_from), rows, batches, validate)
+        base = Version(current.number, "", layout, built_from=dict(built_from or {}), sorted_by=list(sorted_by))
+        self._add(base, rows, batches, validate)
 
     def append(self, rows: DataFrame, batch: str, *, validate: Validator | None = None) -> None:
         """Add `rows`, unless the table already has the batch of that name.
@@ -137,43 +169,73 @@ class Table:
         Columns that the table does not declare are seen by `validate` only.
         """
         version = self.version()
-        if batch not in version.batches:
-            self._add(version, rows, [batch], validate)
-
-    def update(self, affected: Transform, change: Transform, batches: Iterable[str]) -> None:
-        """Pass the files that hold `affected` rows through `change`, and leave all others alone.
-
-        Nothing happens if the table already reflects all of `batches`.
+        if batch in version.batches:
+            return
+        if len(version.paths) >= MAX_FOLDERS:
+            version = self.compact(len(version.paths) // 2)
+        schema = version.schema or schema_of(rows)
+        if "#" in batch:
+            rows = rows.withColumn("_batch", F.lit(int(batch.partition("#")[2])).cast("bigint"))
+            schema += "" if "_batch" in schema else ", _batch bigint"
+        self._add(dataclasses.replace(version, schema=schema), rows, [batch], validate)
+
+    def log(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """Add `rows` and the current time to a history, and return them as stored."""
+        batch = self.next_batch("entry")
+        self.append(rows.withColumn(time_column, F.current_timestamp()), batch)
+        return self.read_batches([batch]).drop(time_column)
+
+    def compact(self, folders: int | None = None) -> Version:
+        """Merge the smallest `folders`, or all, into one. Neither rows nor their batches change."""
+        version = self.version()
+        by_size = sorted(version.paths, key=lambda path: planned_bytes(self._scan(version, [path])))
+        merged = by_size[:folders]
+        if not merged:
+            return version
+        rest = dataclasses.replace(version, paths=by_size[len(merged) :])
+        self._add(rest, self._scan(version, merged).hint("rebalance"), [])
+        return self.version()
+
+    def rewrite(self, hits: DataFrame, change: Transform, batches: Iterable[str]) -> None:
+        """Pass the rows of each `_file` that occurs in `hits` through `change`, and leave all others alone.
+
+        Without hits nothing is written, and the table only notes that it reflects the `batches`.
         """
-        version, batches = self.version(), set(batches)
-        if batches <= set(version.batches):
+        version = self.version()
+        uris = [uri for (uri,) in hits.select("_file").distinct().collect()]
+        touched = {self._relative(uri) for uri in uris if uri}
+        if not uris:
+            self._publish(version, batches=_latest(version.batches | dict.fromkeys(batches, "")))
             return
-        stored = self._scan(version, version.paths)
-        files = {self._relative(uri) for uri in stored.inputFiles()}
-        touched = files
-        if len(files) > 1:
-            hits = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
-            touched = {self._relative(uri) for (uri,) in hits.select("_file").distinct().collect()}
-        untouched = dataclasses.replace(version, paths=sorted(files - touched))
+        # Only folders that lose a file have to be spelt out file by file.
+        opened = [path for path in version.paths if _may_hold(path, touched)]
+        files = {self._relative(uri) for uri in self._scan(version, opened).inputFiles()}
+        untouched = dataclasses.replace(version, paths=sorted(set(version.paths) - set(opened) | files - touched))
         self._add(untouched, change(self._scan(version, sorted(touched))), batches)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batches: Iterable[str]) -> None:
         """Insert `rows`, one per key, in place of stored rows with the same key. Null is a key too.
 
-        `rows` is read more than once, so pass something that is cheap to compute.
+        Rows that are stored already cost no write. Nothing happens if the table reflects all of `batches`.
         """
         self.create(schema_of(rows))
-        keys = rows.select(*key).alias("incoming")
+        if set(batches) <= self.batches():
+            return
         matches = same_key("stored", "incoming", key)
-        self.update(
-            lambda stored: stored.alias("stored").join(keys, matches, "left_semi"),
-            lambda stored: stored.alias("stored").join(keys, matches, "left_anti").unionByName(rows),
-            batches,
-        )
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer needs, or that are still being written, for clean-up."""
-        needed = {path.partition("/")[0] for path in self.version().paths}
+        paired = rows.alias("incoming").join(self.read_located().alias("stored"), matches, "left")
+        is_stored = F.isnotnull("_file") & same_key("stored", "incoming", rows.columns)
+        changes = materialize(paired.where(~is_stored).select("incoming.*", "_file"))
+        incoming = changes.drop("_file").alias("incoming")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.alias("stored").join(incoming, matches, "anti").unionByName(incoming)
+
+        self.rewrite(changes, merged, batches)
+
+    def superseded_folders(self, kept_version: int | None = None) -> list[str]:
+        """Data folders that neither the table nor its `kept_version` needs, or that are still being written."""
+        versions = [self.version(number) for number in {None, kept_version}]
+        needed = {path.partition("/")[0] for version in versions for path in version.paths}
         folders = SharedPath(self.spark, self._data).glob(f"{_WRITE_PREFIX}*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
 
@@ -186,12 +248,14 @@ class Table:
             # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
             folders = {name: F.expr(sql) for name, sql in base.partition_by.items()}
             rows = rows.withColumns(folders).hint("rebalance", *folders)
+        elif base.sorted_by:
+            # The hash of the whole row lets a hot key span several files.
+            rows = rows.repartitionByRange(*base.sorted_by, F.xxhash64(*rows.columns))
+            rows = rows.sortWithinPartitions(*base.sorted_by)
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data}/{path}")
         if validate:
             validate(self._scan(dataclasses.replace(base, schema=schema_of(rows)), [path]))
-        recorded = base.batches | dict.fromkeys(batches, path)
-        latest = {batch.partition("#")[0]: batch for batch in recorded}.values()
-        self._publish(base, paths=[*base.paths, path], batches={batch: recorded[batch] for batch in latest})
+        self._publish(base, paths=[*base.paths, path], batches=_latest(base.batches | dict.fromkeys(batches, path)))
 
     def _publish(self, base: Version, **changes) -> None:
         version = dataclasses.replace(base, number=base.number + 1, **changes)
@@ -218,3 +282,15 @@ class Table:
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/versions/{number}.json")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.drop(*[column for column in rows.columns if column.startswith("_")])
+
+
+def _latest(batches: dict[str, str]) -> dict[str, str]:
+    return {batch: batches[batch] for batch in {batch.partition("#")[0]: batch for batch in batches}.values()}
+
+
+def _may_hold(path: str, files: set[str]) -> bool:
+    return any(file.startswith(path) or not path.startswith(_WRITE_PREFIX) for file in files)

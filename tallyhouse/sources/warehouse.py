@@ -12,6 +12,8 @@ from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Table
 
 LINEAGE_SCHEMA = "source_file string, source_path string"
+# The series in which the batches of bronze and the ledger are numbered.
+LOADS = "load"
 
 
 class Warehouse:
@@ -41,6 +43,19 @@ class Warehouse:
         """A raw table; besides its own columns, each row names the file that it came from."""
         return self.table(f"bronze.{raw.name}")
 
+    def outstanding(self, raw: RawTable, target: Table) -> DataFrame:
+        """The rows that have been loaded into a raw table since `target` was last brought up to date."""
+        return self.bronze(raw).read_after(LOADS, target.batches()).select(*raw.columns)
+
+    def superseded_folders(self) -> list[str]:
+        """Data folders that no table needs. The dimensions that the fact was built from stay, for its audit."""
+        pinned = self.table("gold.fact_sales").version().built_from
+        return [
+            folder
+            for name, table in self.tables().items()
+            for folder in table.superseded_folders(pinned.get(name) if name.startswith("gold.") else None)
+        ]
+
     @property
     def ledger(self) -> Table:
         """The names of all files loaded so far."""

@@ -7,15 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ingest.load import load_extracts
 from tallyhouse.sources.landing import number_lines
+from tallyhouse.sources.table import Transform
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feed import start_feed
 
 
-def feed_bronze(text: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Validate and load the files of `stream_landing`. The ledger makes a replayed batch harmless."""
+def feed_bronze(
+    text: DataFrame, warehouse: Warehouse, every: str | None = None, prepare: Transform | None = None
+) -> StreamingQuery:
+    """Validate and load the files of `stream_landing`. The ledger makes a replayed batch harmless.
+
+    `prepare` may change each batch's numbered lines first, for example to give files their proper names.
+    """
     warehouse.create_bronze()
 
     def load(landed: DataFrame, _: str) -> None:
-        load_extracts(warehouse, number_lines(landed))
+        lines = number_lines(landed)
+        load_extracts(warehouse, prepare(lines) if prepare else lines)
 
     return start_feed(text, warehouse, "bronze", load, every)

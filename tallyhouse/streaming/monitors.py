@@ -52,16 +52,12 @@ def feed_sales_checks(raw_sales: DataFrame, warehouse: Warehouse, every: str | N
         counts.replace(_summed_counts(_null_counts(empty_table(warehouse.spark, schema_of(lines)), required)))
 
     def check(arrived: DataFrame, batch: str) -> None:
-        def add_counts(so_far: DataFrame) -> DataFrame:
-            return _summed_counts(so_far.drop("passed").unionByName(_null_counts(arrived, required)))
-
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: failures.append(_failing(arrived, required), batch),
-                lambda: counts.update(lambda stored: stored, add_counts, [batch]),
-            ],
-        )
+        def add_counts() -> None:
+            if batch not in counts.batches():
+                both = counts.read().drop("passed").unionByName(_null_counts(arrived, required))
+                counts.replace(_summed_counts(both), batches=[batch])
+
+        concurrently(warehouse.spark, [lambda: failures.append(_failing(arrived, required), batch), add_counts])
 
     return start_feed(lines, warehouse, "sales_checks", check, every)
 

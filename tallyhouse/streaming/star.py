@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.incremental.masters import contenders
 from tallyhouse.plans import gold, models
-from tallyhouse.plans.silver import clean_sales, conform_customers, latest_customer_records
-from tallyhouse.session import concurrently
+from tallyhouse.plans.silver import clean_customers, clean_sales, winning_record
 from tallyhouse.sources import raw
 from tallyhouse.sources.literal import empty_table
 from tallyhouse.sources.scratch import materialize
@@ -16,8 +15,6 @@ from tallyhouse.sources.table import schema_of
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feed import start_feed
 
-LATEST_RECORDS = "silver.latest_customer_records"
-
 
 def feed_fact_sales(raw_sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Clean arriving lines, key them against the stored dimensions and append them to the fact."""
@@ -51,30 +48,20 @@ def feed_dim_dates(raw_sales: DataFrame, warehouse: Warehouse, every: str | None
 def feed_dim_customers(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert arriving CRM records into the customer dimension, against the stored ERP tables.
 
-    Each customer's winning raw record is kept beside the dimension, starting from bronze if there is
-    one. A newcomer has to beat that record, so the order of arrival does not matter.
+    Each row keeps the raw record that it came from, starting from bronze if there is one. A newcomer has to
+    beat that record, so the order of arrival does not matter, and one that loses costs no write.
     """
     spark, bronze = warehouse.spark, warehouse.bronze(raw.CUSTOMERS)
-    latest, dimension = warehouse.table(LATEST_RECORDS), warehouse.table(models.DIM_CUSTOMERS.table)
+    dimension = warehouse.table(models.DIM_CUSTOMERS.table)
 
-    def integrated(winners: DataFrame) -> DataFrame:
+    def integrated(candidates: DataFrame) -> DataFrame:
         erp = [warehouse.table(model.table).read() for model in (models.DEMOGRAPHICS, models.LOCATIONS)]
-        return gold.dim_customers(conform_customers(winners), *erp)
+        return gold.dim_customers(clean_customers(candidates, winning_record(raw.CUSTOMERS)), *erp, "_record")
 
     def upsert(arrivals: DataFrame, batch: str) -> None:
-        holders = lookup(latest.read(), arrivals.select("cst_id").distinct(), "cst_id", "semi")
-        winners = materialize(latest_customer_records(holders.unionByName(arrivals)))
-        concurrently(
-            spark,
-            [
-                lambda: latest.upsert(winners, ["cst_id"], [batch]),
-                lambda: dimension.upsert(integrated(winners), ["customer_id"], [batch]),
-            ],
-        )
-
-    latest.create(raw.CUSTOMERS.schema)
-    if not dimension.exists():
-        dimension.create(schema_of(integrated(latest.read())))
-    if bronze.exists() and "bronze" not in latest.batches() & dimension.batches():
-        upsert(bronze.read().select(*raw.CUSTOMERS.columns), "bronze")
+        dimension.upsert(integrated(contenders(dimension, arrivals, "cst_id")), ["customer_id"], [batch])
+
+    if not dimension.exists() or "_record" not in dimension.read_located().columns:
+        known = bronze.read() if bronze.exists() else empty_table(spark, raw.CUSTOMERS.schema)
+        dimension.replace(integrated(known), sorted_by=["customer_id"])
     return start_feed(records, warehouse, "dim_customers", upsert, every)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import raw
-from tallyhouse.sources.warehouse import LINEAGE_SCHEMA, Warehouse
+from tallyhouse.sources.warehouse import LINEAGE_SCHEMA, LOADS, Warehouse
 
 NAN, INF = float("nan"), float("inf")
 BOM, NBSP = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{NO-BREAK SPACE}"
@@ -67,7 +66,8 @@ def add_to_bronze(warehouse: Warehouse, table: raw.RawTable, rows: Rows) -> None
     """Append raw rows as a load would."""
     traced = [(*row, "test.csv", "test.csv") for row in rows]
     batch = frame(warehouse.spark, traced, f"{table.schema}, {LINEAGE_SCHEMA}")
-    warehouse.bronze(table).append(batch, f"load-{uuid.uuid4().hex}")
+    bronze = warehouse.bronze(table)
+    bronze.append(batch, bronze.next_batch(LOADS))
 
 
 def lines_of(files: Mapping[str, Sequence[str]]) -> list[tuple]:

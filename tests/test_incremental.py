@@ -7,12 +7,13 @@ from tallyhouse.incremental.masters import merge_customers, merge_products
 from tallyhouse.incremental.run import run_incrementally
 from tallyhouse.incremental.sales import KEYED_LINES, backfill_customer_keys, refresh_months, store_keyed_lines
 from tallyhouse.plans import models, silver
+from tallyhouse.plans.build import build_model
 from tallyhouse.plans.runs import rebuild, run_warehouse
 from tallyhouse.plans.tables import DEFAULT_AS_OF
 from tallyhouse.sources import raw
 from tallyhouse.sources.warehouse import scratch_warehouse
 from tests.compare import bag
-from tests.samples import add_to_bronze, awkward_tables
+from tests.samples import add_to_bronze, awkward_tables, write_data_folder
 
 
 def test_a_series_of_merges_equals_a_rebuild(warehouse, awkward_dir):
@@ -32,6 +33,59 @@ def test_a_series_of_merges_equals_a_rebuild(warehouse, awkward_dir):
         assert stored.version() == merged
 
 
+def test_merges_and_backfills_cost_what_has_changed(warehouse, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def customer(number, key, year):
+        return number, f"{key}{number}", "Ada", "Nor", "S", "F", date(year, 1, 1)
+
+    def product(number, cost, year):
+        return number, f"AA-BB-PN{number // 2}", "Tent", cost, "M", datetime(year, 1 + number % 2, 1), None
+
+    history = {
+        raw.CUSTOMERS.name: [customer(number, "K", 2010) for number in range(3200)],
+        raw.PRODUCTS.name: [product(number, 1.0, 2010) for number in range(3200)],
+        raw.SALES.name: [(f"O{n}", "PN1", n * 7919 % 3210, 0, 0, 0, 1.0, 1, 1.0) for n in range(6420)],
+    }
+    warehouse.adopt(write_data_folder(tmp_path / "history", history))
+    build_model(warehouse, models.PRODUCTS)
+    store_keyed_lines(warehouse)
+    # Made-up damage: reading the old records again would now fail.
+    for name in history:
+        old = tmp_path / "history" / f"{name}.parquet"
+        old.write_bytes(b"PAR1" + bytes(2000) + old.read_bytes()[2004:])
+
+    def files():
+        names = models.CUSTOMERS.table, models.PRODUCTS.table, KEYED_LINES
+        return [set(warehouse.table(name).read().inputFiles()) for name in names]
+
+    def merge(customers, products):
+        add_to_bronze(warehouse, raw.CUSTOMERS, customers)
+        add_to_bronze(warehouse, raw.PRODUCTS, products)
+        merge_products(warehouse)
+        return backfill_customer_keys(warehouse).count()
+
+    built = files()
+    assert merge([*history[raw.CUSTOMERS.name], customer(5, "old", 2000)], history[raw.PRODUCTS.name]) == 0
+    assert files() == built
+    neighbours = range(3180, 3210)
+    assert merge([customer(n, "new", 2011) for n in neighbours], [product(n, 2.0, 2011) for n in neighbours]) == 60
+    for before, after in zip(built, files()):
+        assert len(before) == 32 and len(before - after) == 1
+    assert warehouse.table(models.CUSTOMERS.table).read().where("customer_key LIKE 'new%'").count() == 30
+
+
+def test_compacting_bronze_loses_no_outstanding_load(warehouse, clean_dir):
+    warehouse.adopt(clean_dir)
+    for order in ("O3", "O4"):
+        refresh_months(warehouse)
+        add_to_bronze(warehouse, raw.SALES, [(order, "PN1", 1, 0, 0, 0, 1.0, 1, 1.0)])
+        add_to_bronze(warehouse, raw.SALES, [(order, "PN2", 1, 0, 0, 0, 1.0, 1, 1.0)])
+    warehouse.bronze(raw.SALES).compact()
+    assert bag(refresh_months(warehouse).where("order_month IS NULL")) == Counter([(None, 4, 2, 4.0, 1)])
+
+
 def test_a_version_that_moves_to_another_key_reopens_its_predecessor(warehouse, clean_dir):
     warehouse.adopt(clean_dir)
     merge_products(warehouse)

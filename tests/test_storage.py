@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.build import unique_key
 from tallyhouse.session import concurrently
+from tallyhouse.sources import table as tables
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.sources.table import Refused, Table
@@ -63,6 +64,16 @@ def test_only_the_last_batch_of_each_stream_is_remembered(spark, table):
     assert table.read().count() == 4
 
 
+def test_many_appends_keep_the_version_small_and_their_rows_apart(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    for number in range(14):
+        table.append(frame(spark, [(number, "x")], SCHEMA), table.next_batch("load"))
+        assert len(table.version().paths) <= 4
+    assert table.batches() == {"load#13"} and len(table.compact().paths) == 1
+    assert bag(table.read()) == Counter((number, "x") for number in range(14))
+    assert bag(table.read_after("load", ["load#2", "other#9"])) == Counter((number, "x") for number in range(3, 14))
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, table):
     def overtake(_):
         table.append(frame(spark, [(1, "first")], SCHEMA), "first")
@@ -108,8 +119,10 @@ def test_a_scope_discards_only_what_was_materialized_in_it(spark):
         return SharedPath(spark, materialize(spark.range(1)).inputFiles()[0])
 
     before = written_file()
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
         inside, (in_thread,) = written_file(), concurrently(spark, [written_file])
+        kept = keep(materialize(spark.range(3)))
+    assert kept.count() == 3
     assert [file.exists() for file in (before, inside, in_thread, written_file())] == [True, False, False, True]
 
 
