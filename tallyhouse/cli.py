@@ -17,6 +17,7 @@ from tallyhouse.incremental.run import run_incrementally
 from tallyhouse.ingest.load import load_extracts
 from tallyhouse.plans.build import build_gold, build_silver
 from tallyhouse.plans.runs import RunResult, run_first_load, run_strict_build, run_warehouse
+from tallyhouse.quality.star_keys import audit_star_keys
 from tallyhouse.session import build_session
 from tallyhouse.sources import raw
 from tallyhouse.sources.landing import stream_landing
@@ -34,13 +35,18 @@ _PARQUET_FEEDS = {
     "daily_revenue": (raw.SALES, monitors.feed_daily_revenue),
     "sales_checks": (raw.SALES, monitors.feed_sales_checks),
 }
-_OPTION_PARSERS = {date: date.fromisoformat, bool: lambda text: {"true": True, "false": False}[text.lower()]}
+_OPTION_PARSERS = {
+    date: date.fromisoformat,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    # The options without a default are all years.
+    type(None): int,
+}
 
 Command = Callable[[argparse.Namespace], int]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file failed to load or a quality gate stayed shut."""
+    """Run one command. The exit status is 1 if a file failed to load, a gate stayed shut or an audit failed."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
@@ -62,7 +68,6 @@ def _parser() -> argparse.ArgumentParser:
 
     first_load = add("first-load", _first_load, as_of=True)
     first_load.add_argument("extracts", help="the folder that holds source_crm and source_erp")
-    first_load.add_argument("--single-line", action="store_true", help="no value has a line break: split large files")
     add("adopt", _adopt).add_argument("data", help="a folder of raw Parquet tables")
     run = add("run", _run, as_of=True)
     run.add_argument("landing", help="the folder in which extracts arrive")
@@ -75,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("feed", choices=["bronze", *_PARQUET_FEEDS])
     stream.add_argument("source", help="where files arrive: CSV for bronze, otherwise raw rows as Parquet")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, for example every "1 minute"')
+    add("audit", _audit)
+    add("compact", _compact).add_argument("table", help="such as bronze.crm_sales_details")
     add("superseded", _superseded)
     add("jobs", _jobs, warehouse=False)
     job = add("job", _job, warehouse=False)
@@ -90,8 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _first_load(arguments: argparse.Namespace) -> int:
     """Fill a warehouse from six full CSV extracts and build it."""
-    multi_line = not arguments.single_line
-    return _report_run(run_first_load(_warehouse(arguments), arguments.extracts, arguments.as_of, multi_line))
+    return _report_run(run_first_load(_warehouse(arguments), arguments.extracts, arguments.as_of))
 
 
 def _adopt(arguments: argparse.Namespace) -> int:
@@ -142,11 +148,23 @@ def _stream(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _audit(arguments: argparse.Namespace) -> int:
+    """Check that the stored fact's keys still point to what they were built for."""
+    outcome = audit_star_keys(_warehouse(arguments))
+    _show(outcome)
+    return 0 if outcome.where("NOT passed").isEmpty() else 1
+
+
+def _compact(arguments: argparse.Namespace) -> int:
+    """Rewrite a table into one folder of evenly sized files."""
+    _warehouse(arguments).table(arguments.table).compact()
+    return 0
+
+
 def _superseded(arguments: argparse.Namespace) -> int:
     """List the data folders that no table needs any more. Use it while nothing writes."""
-    for table in _warehouse(arguments).tables().values():
-        for folder in table.superseded_folders():
-            print(folder)
+    for folder in _warehouse(arguments).superseded_folders():
+        print(folder)
     return 0
 
 

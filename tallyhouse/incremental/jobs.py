@@ -5,17 +5,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.incremental.masters import label_changes, merge_customers, merge_products, remap_product_keys
+from tallyhouse.incremental.restatement import Attribution, restate_revenue
 from tallyhouse.incremental.run import catch_up, run_incrementally
 from tallyhouse.incremental.sales import backfill_customer_keys, refresh_months, store_keyed_lines
 from tallyhouse.ingest.load import load_extracts
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans import models
-from tallyhouse.plans.build import build_model
-from tallyhouse.plans.tables import DEFAULT_AS_OF
+from tallyhouse.plans.build import build_model, build_models
+from tallyhouse.plans.tables import DEFAULT_AS_OF, Tables
+from tallyhouse.quality.star_keys import audit_star_keys
 from tallyhouse.sources import raw
 from tallyhouse.sources.raw import read_extract_lines
-from tallyhouse.sources.warehouse import scratch_warehouse
+from tallyhouse.sources.warehouse import LOADS, scratch_warehouse
 
 
 def silver_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +71,28 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str, as_of: date =
     catch_up(warehouse)
     run_incrementally(warehouse, read_extract_lines(spark, data_dir), as_of)
     return warehouse.table(models.FACT_SALES.table).read()
+
+
+def load_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load does to revenue by year, country and category: new sales, and old ones that change places."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    published = Tables(spark, warehouse.root)
+    old_lines, before = published.sales, Attribution.of(published)
+    load_extracts(warehouse, read_extract_lines(spark, data_dir))
+    new_lines = models.SALES.define(warehouse.bronze(raw.SALES).read_after(LOADS, []))
+    return restate_revenue(old_lines, new_lines, before, Attribution.of(Tables(spark, warehouse.root)))
+
+
+def star_key_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Audit the fact's keys when built, after a load has renewed only the dimensions, and when built again."""
+    warehouse = scratch_warehouse(spark, data_dir)
+
+    def audit(stage: str, *layers: tuple[models.Model, ...]) -> DataFrame:
+        for layer in layers:
+            build_models(warehouse, layer, as_of)
+        return audit_star_keys(warehouse).select(F.lit(stage).alias("stage"), "*")
+
+    fact = (models.FACT_SALES,)
+    built = audit("built", models.DIMENSIONS, fact)
+    load_extracts(warehouse, read_extract_lines(spark, data_dir))
+    return stack([built, audit("dimensions_rebuilt", models.SILVER, models.DIMENSIONS), audit("fact_rebuilt", fact)])

@@ -10,6 +10,7 @@ from tallyhouse.ingest import extracts, inspection, validation
 from tallyhouse.ingest.lateness import arrival_lags
 from tallyhouse.ingest.ledger import stored_files
 from tallyhouse.ingest.load import load_extracts, loaded_records, plan_load
+from tallyhouse.ingest.resent import compare_resent
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.sources import raw
@@ -96,6 +97,11 @@ def late_sales_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lags(clean_sales(loaded_records(lines, plan, raw.SALES), "arrived_at"))
 
 
+def resent_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each file that the ledger would skip differs from the one it lets in, so that no correction is lost."""
+    return compare_resent(read_extract_lines(spark, data_dir), read_ledger(spark, data_dir))
+
+
 def _after_load(spark: SparkSession, data_dir: str, *tables: RawTable) -> list[DataFrame]:
     warehouse = scratch_warehouse(spark, data_dir, tables)
     load_extracts(warehouse, read_extract_lines(spark, data_dir), tables)

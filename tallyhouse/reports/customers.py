@@ -30,11 +30,15 @@ def attributable(sales: DataFrame) -> DataFrame:
     return sales.dropna(subset=["customer_id", "order_date"])
 
 
+def age_band(as_of: date) -> Column:
+    """The band, such as 30-34, of the age on `as_of` that follows from `birth_date`."""
+    youngest = F.floor(age_on(F.col("birth_date"), as_of) / AGE_BAND_YEARS) * AGE_BAND_YEARS
+    return F.concat(youngest.cast("string"), F.lit("-"), (youngest + AGE_BAND_YEARS - 1).cast("string"))
+
+
 def age_bands(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Buyers and revenue, and the share of each, per band of age on `as_of`."""
-    youngest = F.floor(age_on(F.col("birth_date"), as_of) / AGE_BAND_YEARS) * AGE_BAND_YEARS
-    band = F.concat(youngest.cast("string"), F.lit("-"), (youngest + AGE_BAND_YEARS - 1).cast("string"))
-    return revenue_by_buyers(sales, customers, band.alias("age_band")).select(
+    return revenue_by_buyers(sales, customers, age_band(as_of).alias("age_band")).select(
         "age_band",
         "customers",
         "revenue",

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.measures import line_count, revenue, summed, total, units
+from tallyhouse.functions.measures import grand_total, line_count, revenue, summed, total, units
 from tallyhouse.operators.joins import enrich, stack
 from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans.silver import PRODUCT_LINES
+from tallyhouse.reports.customers import age_band
 from tallyhouse.reports.products import with_product
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.scratch import materialize
@@ -120,3 +122,22 @@ def line_mix(sales: DataFrame, customers: DataFrame, catalogue: DataFrame) -> Da
         .groupBy("country", "gender", "marital_status")
         .agg(F.count("customer_id").alias("customers"), *summed(*cells))
     )
+
+
+def category_affinity(sales: DataFrame, customers: DataFrame, catalogue: DataFrame, as_of: date) -> DataFrame:
+    """Buyers and revenue per age band, country and category, and how the category fares in that group.
+
+    `category_share` is its part of the group's revenue. `category_index` divides that by its part of all
+    revenue, so below 1 the category lags there.
+    """
+    cells = (
+        with_product(sales, catalogue, "category")
+        .groupBy("customer_id", "category")
+        .agg(revenue())
+        .join(customers, "customer_id", "left")
+        .groupBy(age_band(as_of).alias("age_band"), "country", "category")
+        .agg(F.count("customer_id").alias("customers"), *summed("revenue"))
+    )
+    here = F.try_divide("revenue", F.sum("revenue").over(Window.partitionBy("age_band", "country")))
+    everywhere = F.try_divide(F.sum("revenue").over(Window.partitionBy("category")), grand_total("revenue"))
+    return cells.withColumns({"category_share": here, "category_index": F.try_divide(here, everywhere)})

@@ -1,7 +1,7 @@
 """Report jobs. `location` is a built warehouse or a data folder of raw tables.
 
 Jobs that store a table put it into the `reporting` layer of `warehouse_dir`, or else of a scratch
-warehouse.
+warehouse. Where `first_year` and `last_year` are optional, leaving both out counts all lines, undated ones too.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import models
+from tallyhouse.plans.runs import rebuild
 from tallyhouse.plans.tables import DEFAULT_AS_OF, Tables
-from tallyhouse.reports import customers, dashboard, estimates, markets, orders, products
+from tallyhouse.reports import customers, dashboard, estimates, markets, orders, panels, products
 from tallyhouse.reports.dashboard import FIRST_YEAR, LAST_YEAR
 from tallyhouse.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -34,6 +35,34 @@ def sales_summary(
     return dashboard.headline_figures(Tables(spark, location).sales, first_year, last_year)
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    location: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Publish all panels of the dashboard in a warehouse, or in one that is first built from a data folder."""
+    warehouse = Warehouse(spark, location)
+    if not warehouse.tables():
+        warehouse = scratch_warehouse(spark, location)
+        rebuild(warehouse, models.SILVER, as_of)
+    return panels.publish_dashboard(warehouse, first_year, last_year, as_of)
+
+
+def age_country_category_sales(
+    spark: SparkSession,
+    location: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Which categories lead and which lag among the buyers of each age band and country, to aim marketing."""
+    tables = Tables(spark, location, as_of)
+    lines = tables.sales_in(first_year, last_year)
+    return dashboard.category_affinity(lines, tables.customers, tables.catalogue, as_of)
+
+
 def sales_trend(spark: SparkSession, location: str) -> DataFrame:
     """Sales by year, quarter and month, each compared with the period before."""
     return dashboard.trend(Tables(spark, location).sales)
@@ -45,16 +74,20 @@ def demographic_line_mix(spark: SparkSession, location: str) -> DataFrame:
     return dashboard.line_mix(tables.sales, tables.customers, tables.catalogue)
 
 
-def top_markets(spark: SparkSession, location: str, count: int = 5) -> DataFrame:
+def top_markets(
+    spark: SparkSession, location: str, count: int = 5, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """The countries that bring the most revenue."""
     tables = Tables(spark, location)
-    return markets.leading_markets(tables.sales, tables.countries, count)
+    return markets.leading_markets(tables.sales_in(first_year, last_year), tables.countries, count)
 
 
-def spend_per_customer(spark: SparkSession, location: str) -> DataFrame:
+def spend_per_customer(
+    spark: SparkSession, location: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """What the average buyer spends in each country, as a measure of purchasing power."""
     tables = Tables(spark, location)
-    return markets.purchasing_power(tables.sales, tables.countries)
+    return markets.purchasing_power(tables.sales_in(first_year, last_year), tables.countries)
 
 
 def top_products_per_market(spark: SparkSession, location: str, count: int = 3) -> DataFrame:
@@ -81,10 +114,16 @@ def order_value_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return markets.order_value_distribution(tables.sales, tables.countries)
 
 
-def age_segments(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def age_segments(
+    spark: SparkSession,
+    location: str,
+    as_of: date = DEFAULT_AS_OF,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
     """How buyers and revenue divide among five-year age bands."""
     tables = Tables(spark, location, as_of)
-    return customers.age_bands(tables.sales, tables.customers, as_of)
+    return customers.age_bands(tables.sales_in(first_year, last_year), tables.customers, as_of)
 
 
 def customer_behavior(spark: SparkSession, location: str) -> DataFrame:
@@ -113,10 +152,12 @@ def rolling_active_customers(spark: SparkSession, location: str) -> DataFrame:
     return customers.active_customers(Tables(spark, location).sales)
 
 
-def category_sales(spark: SparkSession, location: str) -> DataFrame:
+def category_sales(
+    spark: SparkSession, location: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Which categories and subcategories lead and which lag, with subtotals and a grand total."""
     tables = Tables(spark, location)
-    return products.category_ranking(tables.sales, tables.catalogue)
+    return products.category_ranking(tables.sales_in(first_year, last_year), tables.catalogue)
 
 
 def product_performance(spark: SparkSession, location: str) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 from tallyhouse import sqlspec
 from tallyhouse.drills import stop_after
 from tallyhouse.ingest.first_load import load_full_extracts
-from tallyhouse.ingest.jobs import bronze_ingest_resume, extract_faults
+from tallyhouse.ingest.jobs import bronze_ingest_resume, extract_faults, resent_extract_audit
 from tallyhouse.ingest.ledger import AUDIT_TABLE
 from tallyhouse.ingest.load import load_extracts, waiting_lines
 from tallyhouse.sources import raw
+from tallyhouse.sources.csv_extract import read_extract
 from tallyhouse.sources.landing import read_landed
 from tests.compare import assert_matches_sql, bag
 from tests.samples import BOM, frame, land, lines_of, write_data_folder
@@ -36,12 +37,28 @@ def test_lines_are_numbered_across_splits_and_pieces(spark, configure, tmp_path)
         {
             "whole +%20[1].csv": "\n".join(texts),
             "cut.csv/part-1": "\n".join(texts[:700]) + "\n",
-            "cut.csv/part-2": "\n".join(texts[700:]) + "\n",
+            "cut.csv/part-2": "\n".join([texts[0], *texts[700:]]) + "\n",
         },
     )
     lines = read_landed(spark, [f"{folder}/whole +%20[1].csv", f"{folder}/cut.csv"]).drop("arrived_at")
-    names = ("whole +%20[1].csv", "cut.csv")
-    assert bag(lines) == Counter((f"{folder}/{name}", n, text) for name in names for n, text in enumerate(texts, 1))
+    files = {"whole +%20[1].csv": texts, "cut.csv": [*texts[:700], "", *texts[700:]]}
+    assert bag(lines) == Counter(
+        (f"{folder}/{name}", number, text) for name, own in files.items() for number, text in enumerate(own, 1)
+    )
+
+
+def test_the_headers_of_pieces_are_no_records_and_have_to_agree(warehouse, tmp_path):
+    pieces = {
+        "day1/LOC_A101_1.csv/part-0": "",
+        "day1/LOC_A101_1.csv/part-1": "CID,CNTRY\nK-1,Peru\n",
+        "day1/LOC_A101_1.csv/part-2": f"{BOM}cid,cntry\r\nK-2,Chile\r\n",
+        "day1/LOC_A101_2.csv/part-1": "CID,CNTRY\nK-3,Peru\n",
+        "day1/LOC_A101_2.csv/part-2": "CNTRY,CID\nChile,K-4\n",
+    }
+    outcomes = statuses(load_extracts(warehouse, land(tmp_path, pieces)))
+    assert outcomes == {"day1/LOC_A101_1.csv": ("loaded", 2), "day1/LOC_A101_2.csv": ("failed", 0)}
+    stored = warehouse.bronze(raw.LOCATIONS).read().select("cid", "cntry")
+    assert bag(stored) == Counter([("K-1", "Peru"), ("K-2", "Chile")])
 
 
 def test_each_name_loads_once_and_a_bad_file_stops_no_other(warehouse, tmp_path):
@@ -145,3 +162,44 @@ def test_full_extracts_load_whole_or_not_at_all(warehouse, tmp_path):
     customers = warehouse.bronze(raw.CUSTOMERS).read().select("cst_id", "cst_lastname")
     assert bag(customers) == Counter([(1, "two\nlines "), (None, long_name), (3, None)])
     assert warehouse.bronze(raw.PRODUCTS).read().isEmpty()
+
+
+def test_a_piece_with_another_header_fails_its_extract_and_no_other(warehouse, tmp_path):
+    files = {
+        "source_erp/LOC_A101.csv/part-1": "CID,CNTRY\nK-1,Peru\n",
+        "source_erp/LOC_A101.csv/part-2": "CNTRY,CID\nChile,K-2\n",
+        "source_crm/cust_info.csv": "cst_id\n1\n",
+    }
+    load_full_extracts(warehouse, land(tmp_path, files))
+    outcomes = statuses(warehouse.table(AUDIT_TABLE).read())
+    assert (outcomes["source_erp/LOC_A101.csv"], outcomes["source_crm/cust_info.csv"]) == (("failed", 0), ("loaded", 1))
+
+
+@pytest.mark.parametrize(("value", "is_split"), [('a,"b"', True), ('"\n,b', False)])
+def test_a_large_extract_is_split_unless_a_value_has_a_line_break(spark, configure, tmp_path, value, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    quoted = value.replace('"', '""')
+    folder = land(tmp_path, {"big.csv": "n,size,text\n" + "".join(f'{n},5" nail,"{quoted}"\n' for n in range(2000))})
+    fields = read_extract(spark, f"{folder}/big.csv")
+    assert (fields.rdd.getNumPartitions() > 20) == is_split
+    assert bag(fields) == Counter((str(n), '5" nail', value, False) for n in range(2000))
+
+
+def test_resent_files_are_compared_as_typed_records(spark, tmp_path):
+    files = {
+        "0/prd_info_1.csv": ["prd_id,prd_cost,prd_nm", "1,0,Tent", "1,0,Tent", "2,,"],
+        "1/prd_info_1.csv": ["PRD_NM,prd_cost,prd_id", "NA,NULL,+2", '"Tent",-0.0,1', "Tent,0e0, 1"],
+        "2/prd_info_1.csv": ["prd_id", "2"],
+        "3/prd_info_1.csv": ["prd_id,prd_cost,prd_nm", "1,0,Tent", "1,0,Tent ", "2", "2"],
+        "4/prd_info_1.csv": ["prd_id", "two"],
+        "5/prd_info_old.csv": ["prd_id", "2"],
+    }
+    tables = {"extract_lines": lines_of(files), "processed_files": [("prd_info_old.csv",)]}
+    found = resent_extract_audit(spark, write_data_folder(tmp_path, tables)).orderBy("file_path").collect()
+    assert [row[2:] for row in found] == [
+        ("same", 0, 0),
+        ("partial", 0, 2),
+        ("changed", 2, 1),
+        ("faulty", None, None),
+        ("unknown", None, None),
+    ]

@@ -1,7 +1,7 @@
 """Whole runs against a warehouse that outlives them."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -12,6 +12,7 @@ from tallyhouse.plans import models
 from tallyhouse.plans.build import CHECK_RESULTS, build_gold, build_model, build_silver, quarantine_of
 from tallyhouse.plans.runs import rebuild, run_strict_build, run_warehouse
 from tallyhouse.plans.tables import DEFAULT_AS_OF
+from tallyhouse.quality.star_keys import KEY_AUDITS, audit_star_keys
 from tallyhouse.sources import raw
 from tallyhouse.sources.table import Refused
 from tallyhouse.sources.warehouse import Warehouse
@@ -50,6 +51,31 @@ def test_reports_on_a_built_warehouse_equal_those_on_raw_tables(spark, warehouse
         assert all("/silver/" in file or "/gold/" in file for file in rows.inputFiles())
         assert_matches_sql(rows, small_dir, sqlspec.statement(name))
 
+    def values(model, column):
+        return set(warehouse.table(model.table).read().toArrow()[column].to_pylist()) - {None}
+
+    assert values(models.FACT_SALES, "product_key") <= values(models.DIM_PRODUCTS, "product_key")
+    assert values(models.FACT_SALES, "customer_key") <= values(models.DIM_CUSTOMERS, "customer_key")
+    for role in ("key_order_date", "key_ship_date", "key_due_date"):
+        assert set() < values(models.FACT_SALES, role) <= values(models.DIM_DATES, "date_key")
+
+
+def test_the_audit_exposes_a_fact_that_is_older_than_its_product_dimension(warehouse, clean_dir):
+    def faults():
+        return bag(audit_star_keys(warehouse).where("NOT passed").select("column_name", "orphan_rows", "moved_rows"))
+
+    warehouse.adopt(clean_dir)
+    rebuild(warehouse, models.SILVER, DEFAULT_AS_OF)
+    assert not faults()
+    add_to_bronze(warehouse, raw.PRODUCTS, [(13, "AA-BB-PN3", "Pan", 1.0, "S", datetime(2011, 6, 1), None)])
+    build_model(warehouse, models.PRODUCTS)
+    build_gold(warehouse, only="gold_dim_products")
+    assert faults() == Counter([("product_key", 0, 1)])
+    assert warehouse.table(KEY_AUDITS).read().count() == 10
+    assert not any("dim_products" in folder for folder in warehouse.superseded_folders())
+    build_model(warehouse, models.FACT_SALES)
+    assert any("dim_products" in folder for folder in warehouse.superseded_folders())
+
 
 def test_conflicting_rows_are_quarantined_as_of_a_date(warehouse, clean_dir):
     warehouse.adopt(clean_dir)
@@ -57,7 +83,12 @@ def test_conflicting_rows_are_quarantined_as_of_a_date(warehouse, clean_dir):
     kept = build_model(warehouse, models.DEMOGRAPHICS, date(1985, 1, 1))
     assert bag(kept) == Counter([("K2", None, "Male")])
     assert bag(quarantine_of(warehouse, models.DEMOGRAPHICS).read()) == Counter(
-        [("K1", date(1980, 5, 5), "Female"), ("K1", date(1980, 5, 5), "Male")]
+        [("K1", "NASK1", date(1980, 5, 5), "Female", None), ("K1", "K1", date(1980, 5, 5), "M", "test.csv")]
+    )
+    # As of today K2 would conflict too, so this is what the build has stored.
+    listed = JOBS["quarantined_rows"](warehouse.spark, warehouse.root)
+    assert bag(listed.select("source", "cleaned_key", "cid", "gen", "source_file", "occurrences")) == Counter(
+        [("erp_cust_az12", "K1", "NASK1", "Female", None, 1), ("erp_cust_az12", "K1", "K1", "M", "test.csv", 1)]
     )
     with pytest.raises(Refused) as refusal:
         build_model(warehouse, models.DEMOGRAPHICS, strict=True)
