@@ -31,7 +31,8 @@ from tallyhouse.session import shuffle_partitions
 # Python needs about twenty times a chunk's size. Larger chunks make for fewer and longer shuffle rows.
 CHUNK_BYTES = 3 << 20
 
-_LARGEST_COUNT = np.iinfo(np.uint32).max
+# From all the items of a chunk, in any order, to their estimated counts.
+Estimator = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -73,22 +74,27 @@ def by_shard(chunk: pa.Table, shards: np.ndarray, **values: np.ndarray) -> pa.Ta
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of the sketch. By default, about 1% of the items that occur once are estimated higher."""
+    """The shape of the sketch. By default, about 1% of the items that occur once are estimated higher.
+
+    Counts stop at `ceiling`. A low one, where it is enough, lets them travel as single bytes.
+    """
 
     depth: int = 3
     cells_per_item: float = 4.0
+    ceiling: int = (1 << 32) - 1
+
+    @property
+    def _count_type(self) -> np.dtype:
+        return np.min_scalar_type(self.ceiling)
 
     def estimate(
         self,
         chunks: Chunks,
         items: Callable[[pa.Table], np.ndarray],
-        use: Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table],
+        use: Callable[[pa.Table, Estimator], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Count the 64-bit hashes that `items` finds in the chunks, and return what `use` makes of that.
-
-        `use` gets a chunk, and a function from all its items, in any order, to their estimated counts.
-        """
+        """Count the 64-bit hashes that `items` finds in the chunks, and return what `use` makes of each chunk."""
         shards = chunks.count
 
         def keys(hashes: np.ndarray) -> np.ndarray:
@@ -96,10 +102,11 @@ class CountMin:
 
         def sketch(chunk: pa.Table) -> pa.Table:
             distinct, counts = np.unique(keys(items(chunk)), return_counts=True)
-            return by_shard(chunk, distinct >> 32, keys=distinct.astype("<u4"), counts=counts.astype("<u4"))
+            counts = np.minimum(counts, self.ceiling).astype(self._count_type)
+            return by_shard(chunk, distinct >> 32, keys=distinct.astype("<u4"), counts=counts)
 
         def consult(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-            estimates, _ = from_blobs(replies.sort_by("shard")["estimates"], "<u4")
+            estimates, _ = from_blobs(replies.sort_by("shard")["estimates"], self._count_type)
             return use(chunk, lambda hashes: estimates[np.unique(keys(hashes), return_inverse=True)[1]])
 
         sketches = chunks.apply(sketch, "chunk bigint, shard bigint, keys binary, counts binary")
@@ -110,12 +117,13 @@ class CountMin:
 
     def _merge(self, parts: pa.Table) -> pa.Table:
         keys, bounds = from_blobs(parts["keys"], "<u4")
-        counts, _ = from_blobs(parts["counts"], "<u4")
+        counts, _ = from_blobs(parts["counts"], self._count_type)
         width = math.ceil(self.cells_per_item * len(keys))
-        estimates = np.full(len(keys), _LARGEST_COUNT, np.float64)
+        estimates = np.full(len(keys), self.ceiling, np.float64)
         hashes = keys.astype(np.uint64)
         for _ in range(self.depth):
             hashes = scramble(hashes)
             cells = ((hashes >> 32) * width >> 32).astype(np.int64)
             np.minimum(estimates, np.bincount(cells, counts)[cells], out=estimates)
-        return parts.select(["chunk", "shard"]).append_column("estimates", to_blobs(estimates.astype("<u4"), bounds))
+        replies = to_blobs(estimates.astype(self._count_type), bounds)
+        return parts.select(["chunk", "shard"]).append_column("estimates", replies)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from tallyhouse.llm.countmin import Estimator
 from tallyhouse.llm.tasks import bounds_of, from_blobs, ranges, whole
 from tallyhouse.llm.words import Words, window_hashes
 
@@ -48,7 +48,7 @@ def sets_of(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(sets), bounds_of([len(each) for each in sets])
 
 
-def profile(chunk: pa.Table, estimate: Callable[[np.ndarray], np.ndarray], width: int, bar: Fraction) -> pa.Table:
+def profile(chunk: pa.Table, estimate: Estimator, width: int, bar: Fraction) -> pa.Table:
     """The `size` of each document's set and, if it can match any other, the rest of `PROFILE_SCHEMA`.
 
     A shingle with an estimate of 1 is certain to be `private` to its document. Those come first in a prefix and

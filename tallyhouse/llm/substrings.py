@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.countmin import CHUNK_BYTES, Chunks, CountMin, by_shard
+from tallyhouse.llm.countmin import CHUNK_BYTES, Chunks, CountMin, Estimator, by_shard
 from tallyhouse.llm.tasks import bounds_of, from_blobs, to_blobs
 from tallyhouse.llm.words import Words, window_hashes
 
@@ -24,7 +24,7 @@ _RESULT = ("text", "n_words", "n_removed")
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 20, sketch: CountMin = CountMin(), chunk_bytes: int = CHUNK_BYTES
+    documents: DataFrame, window: int = 20, sketch: CountMin = CountMin(ceiling=2), chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Cut from `text` every word covered by `window` consecutive words that also begin earlier.
 
@@ -34,8 +34,8 @@ def remove_repeated_passages(
     along; all else stays as it is, so null, empty and short texts are unchanged. Null ids come last. Rows that
     share an id are ordered by text, and of repeated rows one keeps its words. A text has to fit in memory.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
+    if window < 1 or sketch.ceiling < 2:
+        raise ValueError("a window has at least one word, and the sketch has to count to two")
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name.lower() not in _RESULT]
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.struct(*others).alias("others"))
     chunks = Chunks.deal(rows, chunk_bytes)
@@ -62,7 +62,7 @@ def _hashes(words: Words, window: int) -> np.ndarray:
     return window_hashes(words.hashes(), window)[words.window_starts(window)]
 
 
-def _suspects(chunk: pa.Table, estimate, window: int, shards: int) -> pa.Table:
+def _suspects(chunk: pa.Table, estimate: Estimator, window: int, shards: int) -> pa.Table:
     """The chunk's first occurrence of each window that may repeat, addressed to the shard of its digest.
 
     Its other occurrences are known `repeats` already, so a hot window leaves a chunk only once.
