@@ -58,9 +58,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mixture(read_table(spark, data_dir)).usage()
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what the archives hold. A bad record is an error."""
-    folder = f"{scratch_folder(spark, 'archives')}/pages"
+    folder = folder or f"{scratch_folder(spark, 'archives')}/pages"
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
     return warc.resolve_revisits(warc.read_archives(spark, folder)).select(
         F.when(F.isnull("error"), F.col("page_id")).otherwise(F.raise_error(F.col("error"))).alias("page_id"),
@@ -95,9 +95,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_packing(read_table(spark, data_dir)).drop("ids")
 
 
-def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents as compressed token files, and list what those give back."""
-    folder = f"{scratch_folder(spark, 'tokens')}/documents"
+    folder = folder or f"{scratch_folder(spark, 'tokens')}/documents"
     token_files.write_token_files(read_table(spark, data_dir), folder, Encoder(VOCABULARY, end_id=1))
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
