@@ -102,14 +102,14 @@ def _score(scan: Column, model: ToxicityModel) -> Column:
 
 
 def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The words and stems whose documents are most clearly more toxic than the others."""
+    """The words and stems whose documents are most clearly more toxic than others, narrowest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = lru_cache(maxsize=1 << 16)(entries_for)
         for batch in slices(batches, "text", _BATCH_BYTES):
             counts = {False: Counter(), True: Counter()}
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                counts[toxic].update(set(chain.from_iterable(map(entries, set(tokens_of(text or ""))))))
+                counts[toxic].update(chain.from_iterable(map(entries, set(tokens_of(text or "")))))
             for toxic, found in counts.items():
                 seen = np.fromiter(found.values(), np.int64)
                 yield pa.record_batch({"entry": pa.array(list(found), pa.string()), "seen": seen, "hits": seen * toxic})
@@ -119,7 +119,7 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
     precision = F.col("hits") / (F.col("seen") + 1)
     telling = totals.where((F.col("hits") > 1) & (precision > (1 + base_rate) / 2))
     best = telling.orderBy(F.desc(F.col("hits") * F.log(precision / base_rate)), "entry").limit(limit)
-    return [row.entry for row in best.collect()]
+    return sorted((row.entry for row in best.collect()), key=lambda entry: (entry.endswith("*"), -len(entry)))
 
 
 def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float]:
@@ -151,7 +151,8 @@ def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float
     # A stem says more about an example that has several words with it.
     evidence = np.sqrt(forms)
     hits, misses = tally(evidence * is_toxic[example]), tally(evidence * ~is_toxic[example])
-    precision = hits / (hits + misses + 1)
+    precision = hits / (hits + misses + 1) * (hits > misses + 1)
+    roots = [candidate.rstrip("*") for candidate in candidates]
     lacking, slurs = 2 * is_toxic.astype(int), {}
     while candidates:
         gains = tally(np.clip(lacking[example], 0, forms)) * precision - misses / 4
@@ -160,7 +161,7 @@ def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float
             break
         slurs[candidates[best]] = round(float(precision[best]), 6)
         lacking[example[entry == best]] -= forms[entry == best]
-        precision[best] = 0
+        precision[[root.startswith(roots[best]) or roots[best].startswith(root) for root in roots]] = 0
     return slurs
 
 
