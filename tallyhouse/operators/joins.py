@@ -25,7 +25,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left")
     columns = [key] if isinstance(key, str) else list(key)
     dimension = dimension.dropna(subset=columns)
     limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if planned_bytes(dimension) > limit:
+    if planned_bytes(dimension) > limit and not _is_stored(dimension):
         # The planner overestimates joins and aggregates by far; written out, the size is a fact.
         dimension = materialize(dimension)
     return facts.join(F.broadcast(dimension) if planned_bytes(dimension) <= limit else dimension, columns, how)
@@ -51,3 +51,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's idea of the size of `rows`; for a stored table, the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` only selects from files, so that writing it out would be a mere copy."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import same_key
+from tallyhouse.session import merges_small_partitions
 from tallyhouse.sources.scratch import materialize
 
 Position = Callable[[Column], Column]
@@ -72,7 +73,7 @@ def with_running(
         for name, running in columns.items()
     }
     windowed = sliced.withColumns(local)
-    if len(sliced.inputFiles()) <= 1:
+    if merges_small_partitions(rows.sparkSession) and len(sliced.inputFiles()) <= 1:
         alone = [running.combine(F.col(name), F.lit(None)).alias(name) for name, running in columns.items()]
         return windowed.select(*rows.columns, *alone)
     carried = F.broadcast(_other_pieces(sliced, group_by, columns)).alias("carried")

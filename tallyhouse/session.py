@@ -45,3 +45,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants a large shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def merges_small_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution gives a small shuffle fewer tasks than `shuffle_partitions`."""
+    switches = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)

@@ -9,12 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import merges_small_partitions, shuffle_partitions
 from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A local property, because threads that run Spark actions side by side inherit those.
 _SCOPE_PROPERTY = "tallyhouse.scratch"
+_INPUT_BYTES_PER_FILE = 8 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,5 +65,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _write_out(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    _in_few_files(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a step over small input from writing a tiny file for each of many shuffle partitions.
+
+    Opening and committing those would cost several times the step. Adaptive execution sees to this if it may.
+    """
+    spark = rows.sparkSession
+    if merges_small_partitions(spark):
+        return rows
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    read = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    files = max(spark.sparkContext.defaultParallelism, read // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(files) if 4 * files <= shuffle_partitions(spark) else rows
