@@ -89,7 +89,7 @@ def find_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, unchanged, whose id is the smallest of its class or null."""
     members = find_near_duplicates(documents, width, threshold).members
-    surplus = members.where("doc_id != component_id").select("doc_id")
+    surplus = materialize(members.where("doc_id != component_id").select("doc_id"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     return lookup(rows, surplus, "doc_id", "anti").select("row.*")
 
