@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.abuse_grammar import STEM_LENGTHS, ClauseMatcher, entries_for, tokens_of
 from tallyhouse.llm.tasks import ship_package, slices
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _BATCH_BYTES = 8 << 20
@@ -70,7 +69,7 @@ def fit_toxicity(
         labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         # Copies of a text are one piece of evidence, not many.
         texts = labelled.select("text", (F.col("toxic").cast("int") > 0).alias("toxic"))
-        examples = materialize(texts.repartition(shuffle_partitions(spark), "text").distinct())
+        examples = materialize(texts.distinct().repartition(spark.sparkContext.defaultParallelism))
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel()
