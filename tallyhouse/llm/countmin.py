@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.tasks import from_blobs, ship_package, to_blobs
-from tallyhouse.llm.words import scramble
+from tallyhouse.llm.words import scramble, text_or_empty
 from tallyhouse.session import shuffle_partitions
 
 # Python needs about twenty times a chunk's size. Larger chunks make for fewer and longer shuffle rows.
 CHUNK_BYTES = 3 << 20
+# What a row counts for besides its text, so that empty texts fill chunks too.
+_ROW_BYTES = 16
 
 # From all the items of a chunk, in any order, to their estimated counts.
 Estimator = Callable[[np.ndarray], np.ndarray]
@@ -47,7 +49,7 @@ class Chunks:
         """Deal by a hash of the id, which spreads hot sources and groups of copies over all chunks."""
         spark = documents.sparkSession
         ship_package(spark)
-        total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        total = documents.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
         count = max(math.ceil(total / chunk_bytes), min(shuffle_partitions(spark), 1 + 16 * total // chunk_bytes))
         return cls(documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count)
 
