@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.files import create_file, new_folder, open_file
 from tallyhouse.llm.tasks import ship_package, slices
 from tallyhouse.llm.words import text_or_empty
-from tallyhouse.llm.zstd_frames import DICTIONARY_MAGIC, Frame, read_frames
+from tallyhouse.llm.zstd_frames import DICTIONARY_MAGIC, Frame, read_frames, split_points
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 RECORD_SCHEMA = (
@@ -47,22 +48,30 @@ _MANDATORY = {
 }
 
 
-def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, max_record_bytes: int = 1 << 30, split_bytes: int = 64 << 20
+) -> DataFrame:
     """One row of `RECORD_SCHEMA` for each frame of the `*.warc.zst` files at or below `location`.
 
-    Each file is streamed by one task, which holds a few megabytes and one record. The `payload` is the block
-    without its HTTP headers. A frame that is damaged, cut short or over `max_record_bytes`, or whose record has
-    a bad header, length or digest, gives a row with only its place and an `error`; reading goes on behind it.
+    Files are cut between frames into parts of about `split_bytes`, which tasks stream through. The `payload` is the
+    block without its HTTP headers. A frame that is damaged, cut short or over `max_record_bytes`, or whose record
+    has a bad header, length or digest, gives a row with only its place and an `error`; reading goes on behind it.
     """
     ship_package(spark)
     schema = StructType.fromDDL(RECORD_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            with open_file(path) as file:
+                points = split_points(file, split_bytes)
+            yield pa.record_batch({"path": [path] * (len(points) - 1), "start": points[:-1], "stop": points[1:]})
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for path, start, stop in (part.values() for batch in batches for part in batch.to_pylist()):
             with open_file(path) as file:
-                for frame in read_frames(file, max_record_bytes):
+                for frame in read_frames(file, max_record_bytes, start, stop):
                     rows.append({"file": path, "offset": frame.offset, "length": frame.length} | _describe(frame))
                     size += len(frame.content) + len(path)
                     if size > _BATCH_BYTES:
@@ -71,7 +80,8 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 1
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return listing.load(location).select("path").mapInArrow(read, schema)
+    parts = listing.load(location).select("path").mapInArrow(split, "path string, start bigint, stop bigint")
+    return parts.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ _SKIPPABLE_HEADER = struct.Struct("<II")
 _LONGEST_FRAME_HEADER = 18
 _RUN_LENGTH_BLOCK = 1
 _READ_AHEAD = 4 << 20
+_DAMAGE = (ValueError, zstandard.ZstdError)
 
 
 class Frame(NamedTuple):
@@ -41,10 +42,13 @@ class _Window:
             self._bytes = self._file.read_at(min(max(count, _READ_AHEAD), self.size - offset), offset)
         return self._bytes[offset - self._start : offset - self._start + count]
 
-    def exactly(self, offset: int, count: int) -> bytes:
-        if offset + count > self.size:
+    def within(self, end: int) -> int:
+        if end > self.size:
             raise ValueError("the file ends within a frame")
-        return self.peek(offset, count)
+        return end
+
+    def exactly(self, offset: int, count: int) -> bytes:
+        return self.peek(offset, self.within(offset + count) - offset)
 
     def find(self, pattern: bytes, offset: int) -> int:
         """Where the pattern next occurs, or the end of the file."""
@@ -56,54 +60,84 @@ class _Window:
         return self.size
 
 
-def read_frames(file: pa.NativeFile, max_bytes: int) -> Iterator[Frame]:
-    """The data frames of a file. What cannot be decoded is reported, up to where the next frame seems to begin."""
-    window, decompressor, offset = _Window(file), zstandard.ZstdDecompressor(), 0
-    while offset < window.size:
-        end = None
+def read_frames(file: pa.NativeFile, max_bytes: int, start: int = 0, stop: int | None = None) -> Iterator[Frame]:
+    """The data frames of a file, or those between two of its `split_points`.
+
+    What cannot be decoded is reported, up to where the next frame seems to begin.
+    """
+    window, offset = _Window(file), start
+    stop = window.size if stop is None else stop
+    try:
+        decompressor = zstandard.ZstdDecompressor(_dictionary(window, max_bytes))
+    except _DAMAGE as error:
+        decompressor = zstandard.ZstdDecompressor()
+        if start == 0:
+            yield Frame(0, 0, error=f"unusable dictionary: {error}")
+    while offset < stop:
         try:
-            magic, size = _SKIPPABLE_HEADER.unpack(window.exactly(offset, _SKIPPABLE_HEADER.size))
-            if magic not in _SKIPPABLE_MAGICS:
+            if not (end := _skippable_end(window, offset)):
                 content, end = _decode(window, offset, decompressor, max_bytes)
                 yield Frame(offset, end - offset, content)
-            elif offset + _SKIPPABLE_HEADER.size + size > window.size:
-                raise ValueError("the file ends within a frame")
-            else:
-                end = offset + _SKIPPABLE_HEADER.size + size
-                if offset == 0 and magic == DICTIONARY_MAGIC:
-                    decompressor = zstandard.ZstdDecompressor(_dictionary(window, size, max_bytes))
-        except (ValueError, zstandard.ZstdError) as error:
-            end = end or window.find(zstandard.FRAME_HEADER, offset + 1)
+        except _DAMAGE as error:
+            end = min(window.find(zstandard.FRAME_HEADER, offset + 1), stop)
             yield Frame(offset, end - offset, error=str(error))
         offset = end
 
 
-def _dictionary(window: _Window, size: int, max_bytes: int) -> zstandard.ZstdCompressionDict:
+def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
+    """The ends of the file and frame starts about `split_bytes` apart, found from headers without decoding."""
+    window, points, offset = _Window(file), [0], 0
+    while offset < window.size and points[-1] + split_bytes < window.size:
+        if offset >= points[-1] + split_bytes:
+            points.append(offset)
+        try:
+            offset = _skippable_end(window, offset) or max(_part_ends(window, offset))
+        except _DAMAGE:
+            offset = window.find(zstandard.FRAME_HEADER, offset + 1)
+    return [*points, window.size]
+
+
+def _dictionary(window: _Window, max_bytes: int) -> zstandard.ZstdCompressionDict | None:
+    if window.peek(0, 4) != DICTIONARY_MAGIC.to_bytes(4, "little"):
+        return None
+    size = _skippable_end(window, 0) - _SKIPPABLE_HEADER.size
     if size > max_bytes:
-        raise ValueError(f"the dictionary has more than {max_bytes} bytes")
+        raise ValueError(f"it has more than {max_bytes} bytes")
     content = window.exactly(_SKIPPABLE_HEADER.size, size)
     if content.startswith(zstandard.FRAME_HEADER):
         content, _ = _decode(window, _SKIPPABLE_HEADER.size, zstandard.ZstdDecompressor(), max_bytes)
     return zstandard.ZstdCompressionDict(content)
 
 
-def _decode(
-    window: _Window, offset: int, decompressor: zstandard.ZstdDecompressor, max_bytes: int
-) -> tuple[bytes, int]:
-    """A frame's content and end. It is fed block by block, since no block unpacks to more than 128 KB."""
+def _skippable_end(window: _Window, offset: int) -> int | None:
+    """Where the frame at `offset` ends, if it is a skippable one."""
+    magic, size = _SKIPPABLE_HEADER.unpack(window.exactly(offset, _SKIPPABLE_HEADER.size))
+    return window.within(offset + _SKIPPABLE_HEADER.size + size) if magic in _SKIPPABLE_MAGICS else None
+
+
+def _part_ends(window: _Window, offset: int) -> Iterator[int]:
+    """Where the header of the data frame at `offset` ends, and where each of its blocks does."""
     header = window.peek(offset, _LONGEST_FRAME_HEADER)
     if not header.startswith(zstandard.FRAME_HEADER):
         raise ValueError("not a Zstandard frame")
-    checksum_size = 4 * zstandard.get_frame_parameters(header).has_checksum
-    stream, content, is_last = decompressor.decompressobj(), bytearray(), False
-    stream.decompress(header[: zstandard.frame_header_size(header)])
+    checksum_size, is_last = 4 * zstandard.get_frame_parameters(header).has_checksum, False
     offset += zstandard.frame_header_size(header)
+    yield offset
     while not is_last:
         block = int.from_bytes(window.exactly(offset, 3), "little")
         is_last = bool(block & 1)
-        size = 3 + (1 if block >> 1 & 3 == _RUN_LENGTH_BLOCK else block >> 3) + checksum_size * is_last
-        content += stream.decompress(window.exactly(offset, size))
-        offset += size
+        offset += 3 + (1 if block >> 1 & 3 == _RUN_LENGTH_BLOCK else block >> 3) + checksum_size * is_last
+        yield window.within(offset)
+
+
+def _decode(
+    window: _Window, offset: int, decompressor: zstandard.ZstdDecompressor, max_bytes: int
+) -> tuple[bytes, int]:
+    """A frame's content and end. It is fed block by block, since no block unpacks to more than 128 KB."""
+    stream, content = decompressor.decompressobj(), bytearray()
+    for end in _part_ends(window, offset):
+        content += stream.decompress(window.exactly(offset, end - offset))
+        offset = end
         if len(content) > max_bytes:
             raise ValueError(f"the record has more than {max_bytes} bytes")
     return bytes(content), offset

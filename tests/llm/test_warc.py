@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from tallyhouse.llm.zstd_frames import read_frames
@@ -50,13 +51,14 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, as_if_large, tmp
         stored[page_id, b"" if is_revisit else payload, None] += 1
         kind = ("revisit", latest[payload]) if is_revisit else ("response", None)
         listed[(page_id, len(payload), digest, *kind)] += 1
-    records = read_archives(spark, folder)
+    records = read_archives(spark, folder, split_bytes=5000)
     assert bag(records.select("page_id", "payload", "error")) == stored
     catalogue = resolve_revisits(records)
     assert bag(catalogue.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")) == listed
 
 
-def test_each_fault_costs_one_record(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [100, 1 << 20])
+def test_each_fault_costs_one_record(spark, tmp_path, split_bytes):
     faults = {
         "not a WARC record": RECORD.replace(b"WARC/1.0", b"WARC/9"),
         "malformed header line": RECORD.replace(b"warc-type:", b"warc type"),
@@ -75,7 +77,9 @@ def test_each_fault_costs_one_record(spark, tmp_path):
     (tmp_path / "damaged.warc.zst").write_bytes(content)
     (tmp_path / "empty.warc.zst").write_bytes(b"")
 
-    records = sorted(read_archives(spark, str(tmp_path), max_record_bytes=1000).collect(), key=lambda row: row.offset)
+    found = read_archives(spark, str(tmp_path), max_record_bytes=1000, split_bytes=split_bytes)
+    records = sorted(found.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.offset)
+    assert (len({row.task for row in records}) > 1) == (split_bytes < len(content))
     for row in records[::2]:
         assert (row.url, row.payload, content[row.offset :][: row.length]) == ("http://example.org/", b"hello", sound)
     for row, reason in zip(records[1::2], [*frames, "ends within a frame"], strict=True):
