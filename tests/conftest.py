@@ -26,6 +26,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler or from a large young generation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn300m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

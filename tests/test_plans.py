@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.ingest import extracts
 from tallyhouse.plans import models
 from tallyhouse.plans.tables import Tables
+from tallyhouse.sources.raw import read_extract_lines
 from tests.compare import plan_of
 
 
@@ -56,3 +58,9 @@ def test_each_line_of_an_extract_is_split_once(spark, small_dir):
 
 def test_the_facts_check_reaches_the_scan_through_shuffled_lookups(spark, small_dir, as_if_large):
     assert "PushedFilters: [IsNull(sls_ord_num)]" in plan_of(JOBS["gold_checks"](spark, small_dir))
+
+
+def test_headers_are_found_without_sorting_text(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(extracts, "materialize", lambda rows: rows)
+    plan = plan_of(extracts.describe_files(read_extract_lines(spark, small_dir)))
+    assert "SortAggregate" not in plan and "LessThanOrEqual(line_no," in plan

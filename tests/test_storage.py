@@ -130,3 +130,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_small_result_of_many_partitions_is_written_to_few_files(spark, as_if_large, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", str(8 * cores))
+    written = materialize(spark.range(20_000).select(F.col("id") % 10_000).distinct())
+    assert len(written.inputFiles()) <= cores and written.count() == 10_000
