@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import group_key, numbered_up_to, quotient
 from tallyhouse.llm.mixing import Weighting
 from tallyhouse.llm.tasks import bounds_of, from_blobs, slices, to_blobs
-from tallyhouse.llm.tokenizer import BATCH_BYTES, Encoder
+from tallyhouse.llm.tokenizer import Encoder
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import sum_before, with_running
 from tallyhouse.sources.scratch import materialize
 
+_BATCH_BYTES = 10 << 20
 _CUT = ("start", "length", "sequence_id", "offset")
 
 
@@ -61,7 +62,7 @@ def pack_documents(
         encoded.join(materialize(by_document).hint("shuffle_hash"), "row")
         .select("doc_id", "source", "doc_tokens", "cuts", "ids")
         .mapInArrow(
-            lambda batches: (_pieces(batch, dtype) for batch in slices(batches, "ids", BATCH_BYTES // 8)),
+            lambda batches: (_pieces(batch, dtype) for batch in slices(batches, "ids", _BATCH_BYTES // 4)),
             f"doc_id bigint, source string, doc_tokens bigint, {' bigint, '.join(_CUT)} bigint, ids binary",
         )
     )
@@ -85,7 +86,7 @@ def _encode(documents: DataFrame, encoder: Encoder) -> DataFrame:
     shared = encoder.broadcast(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", BATCH_BYTES):
+        for batch in slices(batches, "text", _BATCH_BYTES):
             ids, bounds = shared.value.encode(batch["text"])
             sized = batch.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(bounds)))
             yield sized.append_column("ids", to_blobs(ids, bounds))

@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import rangecoder
 from tallyhouse.llm.files import create_file, new_folder, open_file
 from tallyhouse.llm.tasks import bounds_of, from_blobs, ship_package, slices, to_blobs
-from tallyhouse.llm.tokenizer import BATCH_BYTES, Encoder
+from tallyhouse.llm.tokenizer import Encoder
 from tallyhouse.operators.ordering import sum_before, with_running
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.scratch import materialize
 
+_BATCH_BYTES = 20 << 20
 _MAGIC = b"TOK1"
 _HEADER = struct.Struct("<4sIIII")
 _TRAILER = struct.Struct("<I")
@@ -60,7 +61,7 @@ def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, block
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = shared.value.dtype
-        blocks = slices(map(encode, slices(batches, "text", BATCH_BYTES)), "ids", block_ids * dtype.itemsize)
+        blocks = slices(map(encode, slices(batches, "text", _BATCH_BYTES)), "ids", block_ids * dtype.itemsize)
         first = next(blocks, None)
         if first is None:
             return

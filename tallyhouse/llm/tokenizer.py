@@ -18,9 +18,6 @@ from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from tallyhouse.llm.tasks import bounds_of, ship_package, to_blobs, whole
 
-# How much text to give `Encoder.encode` at a time.
-BATCH_BYTES = 20 << 20
-
 # The settings of a lower-casing word tokenizer. With them no token spans white space or joins a letter to
 # punctuation, so words can be encoded apart from each other.
 _WORDWISE = {
