@@ -33,7 +33,7 @@ from tallyhouse.sources.scratch import materialize
 Transform = Callable[[DataFrame], DataFrame]
 Validator = Callable[[DataFrame], None]
 
-# A table that appends have spread over this many folders has the smaller half of them merged.
+# A table that appends have spread over this many folders has the small ones merged.
 MAX_FOLDERS = 32
 
 _WRITE_PREFIX = "write="
@@ -172,7 +172,7 @@ class Table:
         if batch in version.batches:
             return
         if len(version.paths) >= MAX_FOLDERS:
-            version = self.compact(len(version.paths) // 2)
+            version = self.compact(self._small_folders(version))
         schema = version.schema or schema_of(rows)
         if "#" in batch:
             rows = rows.withColumn("_batch", F.lit(int(batch.partition("#")[2])).cast("bigint"))
@@ -185,15 +185,13 @@ class Table:
         self.append(rows.withColumn(time_column, F.current_timestamp()), batch)
         return self.read_batches([batch]).drop(time_column)
 
-    def compact(self, folders: int | None = None) -> Version:
-        """Merge the smallest `folders`, or all, into one. Neither rows nor their batches change."""
+    def compact(self, paths: Sequence[str] | None = None) -> Version:
+        """Merge some of the table's `paths`, or all, into one folder. Neither rows nor their batches change."""
         version = self.version()
-        by_size = sorted(version.paths, key=lambda path: planned_bytes(self._scan(version, [path])))
-        merged = by_size[:folders]
-        if not merged:
-            return version
-        rest = dataclasses.replace(version, paths=by_size[len(merged) :])
-        self._add(rest, self._scan(version, merged).hint("rebalance"), [])
+        merged = version.paths if paths is None else paths
+        if merged:
+            rest = dataclasses.replace(version, paths=sorted(set(version.paths) - set(merged)))
+            self._add(rest, self._scan(version, merged).hint("rebalance"), [])
         return self.version()
 
     def rewrite(self, hits: DataFrame, change: Transform, batches: Iterable[str]) -> None:
@@ -239,6 +237,12 @@ class Table:
         folders = SharedPath(self.spark, self._data).glob(f"{_WRITE_PREFIX}*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
 
+    def _small_folders(self, version: Version) -> list[str]:
+        """The smallest folders, up to one that outweighs all before it. So a row is rewritten only a few times."""
+        sizes, paths = zip(*sorted((planned_bytes(self._scan(version, [path])), path) for path in version.paths))
+        count = next((at for at in range(2, len(sizes)) if sizes[at] > sum(sizes[:at])), len(sizes))
+        return list(paths[:count])
+
     def _add(
         self, base: Version, rows: DataFrame, batches: Iterable[str], validate: Validator | None = None
     ) -> None:
