@@ -131,12 +131,14 @@ def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float
     opening = STEM_LENGTHS[0]
     openings = {entry[:opening] for entry in candidates}
 
+    def matches(text: str) -> list[int]:
+        words = Counter(word for word in tokens_of(text) if word[:opening] in openings)
+        entries = chain.from_iterable(entries_for(word) * min(count, 2) for word, count in words.items())
+        return [numbers[entry] for entry in entries if entry in numbers]
+
     @F.arrow_udf("array<int>")
     def found(texts: pa.Array) -> pa.Array:
-        words = ({word for word in tokens_of(text.as_py() or "") if word[:opening] in openings} for text in texts)
-        entries = (chain.from_iterable(map(entries_for, distinct)) for distinct in words)
-        listed = [[numbers[entry] for entry in each if entry in numbers] for each in entries]
-        return pa.array(listed, pa.list_(pa.int32()))
+        return pa.array([matches(text.as_py() or "") for text in texts], pa.list_(pa.int32()))
 
     table = examples.select("toxic", found("text").alias("entries")).toArrow().combine_chunks()
     is_toxic, entries = table["toxic"].to_numpy(), table["entries"].chunk(0)
