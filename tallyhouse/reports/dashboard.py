@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import grand_total, line_count, revenue, summed, total, units
-from tallyhouse.operators.joins import enrich, stack
+from tallyhouse.operators.joins import enrich, lookup, stack
 from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans.silver import PRODUCT_LINES
 from tallyhouse.reports.customers import age_band
@@ -74,6 +74,12 @@ def trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def with_filters(sales: DataFrame, countries: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the `FILTERS` to each line. Two columns of a dimension fit a broadcast long after all of it does not."""
+    located = lookup(sales, countries.select("customer_id", "country"), "customer_id")
+    return with_product(located, catalogue, "category").withColumn("year", F.year("order_date"))
+
+
 def filter_cube(star: DataFrame) -> DataFrame:
     """Lines, revenue and exact numbers of orders and buyers under every combination of `FILTERS`.
 

@@ -25,7 +25,9 @@ def sales_star(spark: SparkSession, location: str, warehouse_dir: str = "") -> D
 
 def dashboard_cube(spark: SparkSession, location: str, warehouse_dir: str = "") -> DataFrame:
     """Store the dashboard's measures for every setting of its year, country and category filters."""
-    return _publish(dashboard.filter_cube(Tables(spark, location).star), "dashboard_cube", warehouse_dir)
+    tables = Tables(spark, location)
+    lines = dashboard.with_filters(tables.sales, tables.countries, tables.catalogue)
+    return _publish(dashboard.filter_cube(lines), "dashboard_cube", warehouse_dir)
 
 
 def sales_summary(

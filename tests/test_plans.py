@@ -8,6 +8,7 @@ from tallyhouse.catalog import JOBS
 from tallyhouse.ingest import extracts
 from tallyhouse.plans import models
 from tallyhouse.plans.tables import Tables
+from tallyhouse.reports import dashboard
 from tallyhouse.sources.raw import read_extract_lines
 from tests.compare import plan_of
 
@@ -60,6 +61,13 @@ def test_the_facts_check_reaches_the_scan_through_shuffled_lookups(spark, small_
     assert "PushedFilters: [IsNull(sls_ord_num)]" in plan_of(JOBS["gold_checks"](spark, small_dir))
 
 
+def test_the_cube_reads_only_the_attributes_that_it_filters_by(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    lines = dashboard.with_filters(tables.sales, tables.countries, tables.catalogue)
+    assert set(lines.columns) == {*tables.sales.columns, *dashboard.FILTERS}
+    assert not re.search("bdate|birth_date|subcat", plan_of(lines))
+
+
 def test_headers_are_found_without_sorting_text(spark, small_dir, monkeypatch):
     monkeypatch.setattr(extracts, "materialize", lambda rows: rows)
     plan = plan_of(extracts.describe_files(read_extract_lines(spark, small_dir)))
