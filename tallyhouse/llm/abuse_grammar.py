@@ -11,6 +11,8 @@ from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
+import ahocorasick
+
 from tallyhouse.llm.transducers import Arc, Transducer
 
 # The words of each class, in English, German, French and Spanish.
@@ -121,7 +123,11 @@ class Clause(NamedTuple):
 
 
 def tokens_of(text: str) -> list[str]:
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    return _TOKEN.findall(_folded(text))
+
+
+def _folded(text: str) -> str:
+    return text.lower().replace("’", "'")
 
 
 def entries_for(word: str) -> list[str]:
@@ -136,24 +142,36 @@ class ClauseMatcher:
 
     def __init__(self, slurs: Mapping[str, float]):
         self._slurs = dict.fromkeys(WORD_CLASSES["slur"].split(), 1.0) | dict(slurs)
-        # No match begins without a word that begins like one of these.
-        self._openings = {entry[: STEM_LENGTHS[0]] for entry in [*self._slurs, *WORD_CLASSES["violence"].split()]}
+        # Every match has a word that contains one of these.
+        self._roots = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for entry in [*self._slurs, *WORD_CLASSES["violence"].split()]:
+            self._roots.add_word(entry.rstrip("*"))
+        self._roots.make_automaton()
         self._classify = lru_cache(maxsize=1 << 16)(self._class_and_weight)
 
     def scan(self, text: str) -> tuple[list[Clause], int]:
-        """The matched clauses of a text, and its number of tokens."""
-        clauses, count, opening = [], 0, STEM_LENGTHS[0]
-        for clause in _CLAUSE.finditer(text):
-            tokens = tokens_of(clause[0])
-            count += len(tokens)
-            if not self._openings.isdisjoint([token[:opening] for token in tokens]):
-                clauses.extend(self._match(tokens, *clause.span()))
-        return clauses, count
+        """The matched clauses of a text, and its number of tokens. Clauses that cannot match skip the grammar."""
+        lines = _folded("\n".join(_CLAUSE.findall(text)))
+        suspects = dict(self._lines_with_a_root(lines))
+        clauses = []
+        for number, clause in enumerate(_CLAUSE.finditer(text) if suspects else ()):
+            if number in suspects:
+                clauses.extend(self._match(_TOKEN.findall(suspects[number]), *clause.span()))
+        return clauses, len(_TOKEN.findall(lines))
+
+    def _lines_with_a_root(self, lines: str) -> Iterator[tuple[int, str]]:
+        number, end = 0, 0
+        for position, _ in self._roots.iter(lines):
+            if position >= end:
+                number += lines.count("\n", end, position)
+                line = _CLAUSE.match(lines, lines.rfind("\n", 0, position) + 1)
+                end = line.end()
+                yield number, line[0]
 
     def _match(self, tokens: list[str], start: int, end: int) -> Iterator[Clause]:
-        symbols, strengths = zip(*map(self._classify, tokens))
-        path, final = GRAMMAR.run(symbols)
-        matches = [(kind, weight * strength) for (kind, weight), strength in zip(path, strengths) if kind in MATCHES]
+        classes = list(map(self._classify, tokens))
+        path, final = GRAMMAR.run(symbol for symbol, _ in classes)
+        matches = [(kind, weight * strength) for (kind, weight), (_, strength) in zip(path, classes) if kind in MATCHES]
         if matches:
             kinds, weights = zip(*matches)
             yield Clause(start, end, max(kinds, key=MATCHES.index), final * sum(weights))

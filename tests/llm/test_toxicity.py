@@ -1,13 +1,14 @@
 """The grammar of abusive clauses, and learning from labels. All the abuse here is made up for the tests."""
 
 import random
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.abuse_grammar import ClauseMatcher
+from tallyhouse.llm.abuse_grammar import ClauseMatcher, tokens_of
 from tallyhouse.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tallyhouse.llm.transducers import Transducer
 from tests.compare import bag, plan_of
@@ -80,6 +81,17 @@ def test_slurs_are_learned_and_the_other_words_of_a_copied_text_are_not(spark):
     assert fit_toxicity(rows, labels.where("toxic = 0")) == ToxicityModel()
 
 
+def test_skipping_clauses_equals_running_the_grammar_on_all():
+    rng, matcher = random.Random(2), ClauseMatcher({"gorb*": 0.8, "ox": 0.6, "ας": 0.7, ",": 0.5})
+    words = ["You", "you’re", "IDIOT", "gorbly", "ox", "will", "hurt", "not", "said", "ΑΣ", "İ", "x" * 70]
+    gaps = [" ", " ", " ", "", ".", ",", "'", '"', "\n", "\u00a0", "\x1c", "; "]
+    for _ in range(500):
+        text = "".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randrange(12)))
+        clauses = [(tokens_of(clause[0]), *clause.span()) for clause in re.finditer(r"[^.!?;\n]+", text)]
+        matched = [match for clause in clauses for match in matcher._match(*clause)]
+        assert matcher.scan(text) == (matched, sum(len(tokens) for tokens, _, _ in clauses))
+
+
 def test_no_documents(spark):
     rows = documents(spark, [])
     assert score_toxicity(rows, fit_toxicity(rows, frame(spark, [], "doc_id bigint, toxic int"))).isEmpty()
