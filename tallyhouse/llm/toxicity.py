@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -14,10 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.abuse_grammar import STEM_LENGTHS, ClauseMatcher, entries_for, tokens_of
-from tallyhouse.llm.tasks import ship_package, slices
+from tallyhouse.llm.tasks import ship_package, slices, whole
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _BATCH_BYTES = 8 << 20
+# How many candidates are fetched at a time. The slurs that are learned do not depend on it.
+_BATCH_CANDIDATES = 512
+_MIN_GAIN = 2
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()})
 _SCAN_SCHEMA = "clauses array<struct<start bigint, end bigint, kind string, weight double>>, tokens bigint"
 
@@ -51,13 +56,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel = ToxicityModel(), thr
     return documents.where(_score(_scan(model.slurs), model) < threshold)
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_candidates: int = 5_000, seed: int = 0
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> ToxicityModel:
     """Learn slurs and the curve from `labels` (`doc_id`, and `toxic` as 0 or 1).
 
-    At most `max_examples` labelled documents are used, chosen by `seed`, and the slurs are chosen from the
-    `max_candidates` most telling words and stems. Labels that are null or lack a document are ignored, and a
+    At most `max_examples` labelled documents are used, chosen by `seed`, and the slurs are chosen from all
+    their telling words and stems. Labels that are null or lack a document are ignored, and a
     document labelled both ways is toxic. Without examples of both kinds, the result is the default model.
     """
     spark = documents.sparkSession
@@ -69,11 +72,13 @@ def fit_toxicity(
         labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         # Copies of a text are one piece of evidence, not many.
         texts = labelled.select("text", (F.col("toxic").cast("int") > 0).alias("toxic"))
-        examples = materialize(texts.distinct().repartition(spark.sparkContext.defaultParallelism))
+        distinct = texts.distinct().repartition(spark.sparkContext.defaultParallelism)
+        examples = materialize(distinct.withColumn("example", F.monotonically_increasing_id()))
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel()
-        slurs = _choose_slurs(examples, _candidates(examples, sizes[True] / sum(sizes.values()), max_candidates))
+        candidates = materialize(_candidates(examples, sizes[True] / sum(sizes.values())))
+        slurs = _choose_slurs(examples, materialize(_with_evidence(candidates, examples)))
         scanned = examples.select("toxic", _scan(slurs).alias("scan"))
         points = np.array(sorted(scanned.select(F.col("toxic").cast("double"), *_terms(F.col("scan"))).collect()))
     return ToxicityModel(slurs, _fit_curve(points[:, 1:], points[:, 0]))
@@ -100,8 +105,8 @@ def _score(scan: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The words and stems whose documents are most clearly more toxic than others, narrowest first."""
+def _candidates(examples: DataFrame, base_rate: float) -> DataFrame:
+    """Every word or stem whose documents are clearly more toxic than others, as an `entry` with that `clarity`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = lru_cache(maxsize=1 << 16)(entries_for)
@@ -117,53 +122,102 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
     totals = counted.groupBy("entry").agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits"))
     precision = F.col("hits") / (F.col("seen") + 1)
     telling = totals.where((F.col("hits") > 1) & (precision > (1 + base_rate) / 2))
-    best = telling.orderBy(F.desc(F.col("hits") * F.log(precision / base_rate)), "entry").limit(limit)
-    return sorted((row.entry for row in best.collect()), key=lambda entry: (entry.endswith("*"), -len(entry)))
+    return telling.select("entry", (F.col("hits") * F.log(precision / base_rate)).alias("clarity"))
 
 
-def _choose_slurs(examples: DataFrame, candidates: list[str]) -> dict[str, float]:
+def _with_evidence(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add each candidate's `precision` and `misses`, and the toxic examples in which it is `found`."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = lru_cache(maxsize=1 << 16)(entries_for)
+        for batch in batches:
+            for example, toxic, text in zip(batch["example"], batch["toxic"], batch["text"]):
+                words = Counter(tokens_of(text.as_py() or ""))
+                forms = Counter(chain.from_iterable(entries(word) * min(count, 2) for word, count in words.items()))
+                yield pa.record_batch(
+                    {
+                        "example": pa.repeat(example, len(forms)),
+                        "toxic": pa.repeat(toxic, len(forms)),
+                        "entry": pa.array(list(forms), pa.string()),
+                        "forms": np.fromiter(forms.values(), np.int32),
+                    }
+                )
+
+    def total(among: Column) -> Column:
+        # A stem says more about an example that has several words with it. Decimals add up alike in any order.
+        return F.sum(F.when(among, F.sqrt("forms")).otherwise(0).cast("decimal(24, 15)")).cast("double")
+
+    pairs = examples.mapInArrow(occurrences, "example bigint, toxic boolean, entry string, forms int")
+    toxic, hits, misses = F.col("toxic"), F.col("hits"), F.col("misses")
+    found = F.collect_list(F.when(toxic, F.struct("example", "forms")))
+    grouped = lookup(pairs, candidates, "entry", "inner").groupBy("entry", "clarity")
+    totals = grouped.agg(total(toxic).alias("hits"), total(~toxic).alias("misses"), found.alias("found"))
+    return totals.where(hits > misses + 1).withColumn("precision", hits / (hits + misses + 1)).drop("hits")
+
+
+def _choose_slurs(examples: DataFrame, candidates: DataFrame) -> dict[str, float]:
     """Pick candidates greedily until the toxic examples have two slurs each; weigh each by its precision.
 
     The ordinary words of a toxic text that was copied often look telling too. They are passed over, because
-    the real slurs explain those copies and other examples besides.
+    the real slurs explain those copies and other examples besides. Of equal gains, the narrowest entry wins.
+
+    Only the best candidates are fetched. Gains never rise, so picks from them are the best of all until one falls
+    behind where the last of the batch began. Then all candidates are ranked anew, by what is still unexplained.
     """
-    numbers = {entry: number for number, entry in enumerate(candidates)}
-    opening = STEM_LENGTHS[0]
-    openings = {entry[:opening] for entry in candidates}
-
-    def matches(text: str) -> list[int]:
-        words = Counter(word for word in tokens_of(text) if word[:opening] in openings)
-        entries = chain.from_iterable(entries_for(word) * min(count, 2) for word, count in words.items())
-        return [numbers[entry] for entry in entries if entry in numbers]
-
-    @F.arrow_udf("array<int>")
-    def found(texts: pa.Array) -> pa.Array:
-        return pa.array([matches(text.as_py() or "") for text in texts], pa.list_(pa.int32()))
-
-    table = examples.select("toxic", found("text").alias("entries")).toArrow().combine_chunks()
-    is_toxic, entries = table["toxic"].to_numpy(), table["entries"].chunk(0)
-    pairs = entries.value_parent_indices().to_numpy() * len(candidates) + entries.flatten().to_numpy()
-    pairs, forms = np.unique(pairs, return_counts=True)
-    example, entry = np.divmod(pairs, max(len(candidates), 1))
-
-    def tally(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(entry, weights, len(candidates))
-
-    # A stem says more about an example that has several words with it.
-    evidence = np.sqrt(forms)
-    hits, misses = tally(evidence * is_toxic[example]), tally(evidence * ~is_toxic[example])
-    precision = hits / (hits + misses + 1) * (hits > misses + 1)
-    roots = [candidate.rstrip("*") for candidate in candidates]
-    lacking, slurs = 2 * is_toxic.astype(int), {}
-    while candidates:
-        gains = tally(np.clip(lacking[example], 0, forms)) * precision - misses / 4
-        best = int(gains.round(9).argmax())
-        if gains[best] < 2:
-            break
-        slurs[candidates[best]] = round(float(precision[best]), 6)
-        lacking[example[entry == best]] -= forms[entry == best]
-        precision[[root.startswith(roots[best]) or roots[best].startswith(root) for root in roots]] = 0
-    return slurs
+    toxic = np.sort(examples.where("toxic").select("example").toArrow()["example"].to_numpy())
+    lacking, slurs = np.full(len(toxic), 2), {}
+    narrowest = [F.col("entry").endswith("*"), -F.length("entry"), -F.col("clarity"), F.col("entry")]
+    while True:
+        gaining = _with_gain(candidates, toxic, lacking, slurs).where(F.col("gain") >= _MIN_GAIN)
+        batch = gaining.orderBy(F.desc("gain"), *narrowest).limit(_BATCH_CANDIDATES).orderBy(*narrowest).toArrow()
+        if not len(batch):
+            return slurs
+        fetched = _CandidateBatch(batch, toxic)
+        last = min((gain, -number) for number, gain in enumerate(batch["gain"].to_pylist()))
+        has_all = len(batch) < _BATCH_CANDIDATES
+        while True:
+            gains = fetched.gains(lacking, slurs)
+            best = int(gains.argmax())
+            if has_all and gains[best] < _MIN_GAIN:
+                return slurs
+            if not has_all and (gains[best], -best) < last:
+                break
+            slurs[fetched.entries[best]] = round(float(fetched.precision[best]), 6)
+            own = fetched.candidate == best
+            lacking[fetched.example[own]] -= fetched.forms[own]
+
+
+def _with_gain(candidates: DataFrame, toxic: np.ndarray, lacking: np.ndarray, slurs: Iterable[str]) -> DataFrame:
+    def add_gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("gain", pa.array(_CandidateBatch(batch, toxic).gains(lacking, slurs)))
+
+    return candidates.mapInArrow(add_gain, candidates.withColumn("gain", F.lit(None).cast("double")).schema)
+
+
+class _CandidateBatch:
+    """Some candidates in memory: pair i says that `candidate[i]` has `forms[i]` words in `toxic[example[i]]`."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, toxic: np.ndarray):
+        self.entries = rows["entry"].to_pylist()
+        self.precision, self.misses = rows["precision"].to_numpy(), rows["misses"].to_numpy()
+        found = whole(rows["found"])
+        self.candidate = found.value_parent_indices().to_numpy()
+        self.example = np.searchsorted(toxic, found.flatten().field("example").to_numpy())
+        self.forms = found.flatten().field("forms").to_numpy()
+
+    def gains(self, lacking: np.ndarray, slurs: Iterable[str]) -> np.ndarray:
+        """What each supplies of the slurs that examples are `lacking`; nothing if it overlaps one of `slurs`."""
+        taken = sorted(slur.rstrip("*") for slur in slurs)
+
+        def overlaps(root: str) -> bool:
+            # No taken root begins with another, so only the two neighbours in order can overlap.
+            at = bisect_left(taken, root)
+            return any(root.startswith(other) or other.startswith(root) for other in taken[max(at - 1, 0) : at + 1])
+
+        is_new = np.array([not overlaps(entry.rstrip("*")) for entry in self.entries])
+        supplied = np.bincount(self.candidate, np.clip(lacking[self.example], 0, self.forms), len(self.entries))
+        return (supplied * self.precision * is_new - self.misses / 4).round(9)
 
 
 def _fit_curve(terms: np.ndarray, labels: np.ndarray, prior_weight: float = 0.3) -> tuple[float, float, float]:

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, toxicity
 from tallyhouse.llm.abuse_grammar import ClauseMatcher, tokens_of
 from tallyhouse.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tallyhouse.llm.transducers import Transducer
@@ -81,6 +81,33 @@ def test_slurs_are_learned_and_the_other_words_of_a_copied_text_are_not(spark):
     assert fit_toxicity(rows, labels.where("toxic = 0")) == ToxicityModel()
 
 
+def test_a_rare_slur_is_learned_beside_hundreds_of_near_copies_of_a_long_text(spark):
+    # The slurs and the copied text are made up for the test.
+    rng = random.Random(3)
+    copied = [f"long{number}" for number in range(5000)]
+    toxic = [[*copied, f"copy{number}", "gorbla", "gorblo"] for number in range(200)]
+    toxic += [[*prose(rng, 40), "gorbla", "gorblo"] for _ in range(40)]
+    toxic += [[*prose(rng, 40), "snarfa", "snarfo"] for _ in range(20)]
+    texts = [" ".join(text) for text in toxic + [prose(rng, 40) for _ in range(1000)]]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id bigint, toxic int")
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert set(model.slurs) == {"gorbl*", "snarf*"}
+    unseen = documents(spark, [(1, "such snarfs and snarfets"), (2, "such gorbls and gorblets"), (3, " ".join(copied))])
+    assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [3]
+
+
+def test_the_slurs_do_not_depend_on_how_many_candidates_are_fetched_at_a_time(spark, monkeypatch):
+    # The slurs are made up for the test, so that they share stems and often tie.
+    rng = random.Random(4)
+    slurs = [root + end for root in ("gorb", "snar", "vlek", "zump") for end in ("", "la", "lo", "lat", "ik")]
+    texts = [prose(rng, 10, 30) + rng.choices(slurs, k=3 if n < 60 else n % 20 == 0) for n in range(200)]
+    rows = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    labels = frame(spark, [(n, int(n < 60)) for n in range(200)], "doc_id bigint, toxic int")
+    at_once = fit_toxicity(rows, labels)
+    monkeypatch.setattr(toxicity, "_BATCH_CANDIDATES", 2)
+    assert len(at_once.slurs) > 2 and fit_toxicity(rows, labels) == at_once
+
+
 def test_skipping_clauses_equals_running_the_grammar_on_all():
     rng, matcher = random.Random(2), ClauseMatcher({"gorb*": 0.8, "ox": 0.6, "ας": 0.7, ",": 0.5})
     words = ["You", "you’re", "IDIOT", "gorbly", "ox", "will", "hurt", "not", "said", "ΑΣ", "İ", "x" * 70]
