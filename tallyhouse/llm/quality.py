@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import group_key, with_once
 from tallyhouse.llm.words import WORD, text_or_empty, words_of
 from tallyhouse.operators.dedup import top_per_key
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
 
 _POSITION_MASK = (1 << 32) - 1
+# Up to so many references are written into the plan, and more are joined. The results are the same.
+_INLINE_REFERENCES = 256
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,20 @@ class Reference:
     words: tuple[float, ...]
 
 
+class ReferenceTable:
+    """References that stay on the cluster, as `rows` with the fields of `Reference`. Iterating fetches them."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self._size = rows, rows.count()
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __iter__(self) -> Iterator[Reference]:
+        for row in self.rows.collect():
+            yield Reference(row.lang, tuple(row.characters), tuple(row.common), tuple(row.words))
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """A text fails outright with under `min_words` words or over `max_repeat_percent` of them in repeats.
@@ -52,11 +71,11 @@ class QualityRules:
     noise_allowance: float = 1.5
 
 
-def learn_references(documents: DataFrame, common_words: int = 24, max_languages: int = 256) -> list[Reference]:
-    """The references of the `max_languages` values of `lang` with the most text, counted over all documents.
+def learn_references(documents: DataFrame, common_words: int = 24) -> ReferenceTable:
+    """A reference for every value of `lang` that has a word, counted over all documents.
 
     Documents without a language shape a reference only if no document has one. Words are counted within each
-    task first, and only the most common ones of each language leave the cluster.
+    task first, and only the most common ones of each language are kept.
     """
     texts = documents.select(group_key("lang").alias("key"), "lang", "text")
     counts = materialize(texts.select("key", F.explode(words_of()).alias("text")).groupBy("key", "text").count())
@@ -67,23 +86,29 @@ def learn_references(documents: DataFrame, common_words: int = 24, max_languages
     lengths = texts.groupBy("key", "lang").agg(F.sum(F.length("text")).alias("n_characters"))
     top = top_per_key(counts, ["key"], [F.desc("count"), F.asc("text")], common_words)
     common = top.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("position", "text", "count"))).alias("common"))
+
+    def rest(total: str, parts: str) -> Column:
+        return F.array(F.aggregate(parts, F.col(total), lambda left, count: left - count))
+
+    def shares(total: str, *parts: Column | str) -> Column:
+        return F.transform(F.concat(*parts), lambda count: count / F.col(total))
+
     described = totals.join(lengths, "key").join(common, "key")
-    languages = described.orderBy(F.desc("n_words"), "key").limit(max_languages).collect()
-
-    def reference(row) -> Reference:
-        counted = [entry["count"] for entry in row.common]
-        return Reference(
-            row.lang,
-            tuple(count / row.n_characters for count in [row.n_characters - sum(row.in_words), *row.in_words]),
-            tuple(entry.text for entry in row.common),
-            tuple(count / row.n_words for count in [*counted, row.n_words - sum(counted)]),
+    languages = materialize(
+        described.select(
+            "lang",
+            shares("n_characters", rest("n_characters", "in_words"), "in_words").alias("characters"),
+            F.col("common.text").alias("common"),
+            shares("n_words", "common.count", rest("n_words", "common.count")).alias("words"),
         )
-
-    return [reference(row) for row in languages if row.lang is not None or len(languages) == 1]
+    )
+    return ReferenceTable(languages.where(F.isnotnull("lang"))) or ReferenceTable(languages)
 
 
-def judge_quality(documents: DataFrame, references: list[Reference], rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row, its `doc_id`, its measures, and whether it is `kept`. Nothing is shuffled.
+def judge_quality(
+    documents: DataFrame, references: ReferenceTable | list[Reference], rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """For each row, its `doc_id`, its measures, and whether it is `kept`. With few references, nothing is shuffled.
 
     The measures are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier
     one), `n_repeat_words` (words in three-word windows that occur twice), `base_failed`, and `character_distance`
@@ -91,13 +116,12 @@ def judge_quality(documents: DataFrame, references: list[Reference], rules: Qual
     nearest one. Below its guard, or without any reference, a distance is null and rejects nothing. Null and
     empty texts have zero counts and fail. Repeated rows are judged alike.
     """
-    rows = with_once(
-        documents.select("doc_id", "lang", text_or_empty().alias("text")),
-        words=words_of(),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-    )
-    rows = _with_repeats(_with_characters(with_once(rows, word_chars=F.length(F.concat_ws("", "words")))))
-    rows = _with_nearest(rows, references)
+    texts = documents.select("doc_id", "lang", text_or_empty().alias("text"))
+    if isinstance(references, ReferenceTable) and len(references) > _INLINE_REFERENCES:
+        rows = _compared_by_join(texts, references.rows)
+    else:
+        rows = _compared_inline(texts, list(references))
+    rows = _with_repeats(with_once(rows, lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))))
 
     n_words, n_characters = F.size("words").cast("bigint"), F.col("n_characters")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -135,6 +159,12 @@ def jensen_shannon(counts: Column, shares: Column, total: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)) / 2)
 
 
+def _with_make_up(texts: DataFrame) -> DataFrame:
+    """Add the `words` of each text, and its counts of characters."""
+    rows = with_once(texts, words=words_of(), n_characters=F.length("text"))
+    return _with_characters(with_once(rows, word_chars=F.length(F.concat_ws("", "words"))))
+
+
 def _with_characters(rows: DataFrame) -> DataFrame:
     """Add the counts of `CHARACTER_CLASSES`. Only the few `unusual` characters are scanned more than once."""
     rest = F.regexp_replace("text", f"[ {string.ascii_lowercase}]+", "")
@@ -185,18 +215,39 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return with_once(rows, n_repeat_words=F.size(F.array_distinct(covered)).cast("bigint"))
 
 
-def _with_nearest(rows: DataFrame, references: list[Reference]) -> DataFrame:
-    """Add the distances to the reference of a row's language or, failing that, to the one `nearest` by words."""
+def _compared_inline(texts: DataFrame, references: list[Reference]) -> DataFrame:
+    """Add a text's make-up, and its distances to its language's reference or else to the one `nearest` by words."""
     vocabulary = sorted({word for reference in references for word in reference.common})
     schema = "array<struct<lang string, characters array<double>, common array<string>, words array<double>>>"
     known = F.from_json(F.lit(json.dumps([vars(reference) for reference in references])), schema)
-    rows = with_once(
-        rows,
-        own=F.filter(known, lambda reference: reference["lang"].eqNullSafe(F.col("lang"))),
-        # With a space on either side of each, words can be counted by what replacing them removes.
-        found=F.concat_ws("  ", F.lit(""), F.filter("words", lambda word: word.isin(vocabulary)), F.lit("")),
-        n_characters=F.length("text"),
-    )
+    own = F.filter(known, lambda reference: reference["lang"].eqNullSafe(F.col("lang")))
+    rows = with_once(_with_make_up(texts), own=own, found=_spaced_words(lambda word: word.isin(vocabulary)))
+    return _with_nearest(rows, F.when(F.size("own") > 0, F.col("own")).otherwise(known))
+
+
+def _compared_by_join(texts: DataFrame, references: DataFrame) -> DataFrame:
+    """Like `_compared_inline`, for any number of references. Only a text without its own meets all of them."""
+    known = references.select("lang", F.struct("characters", "common", "words").alias("reference"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        found = _spaced_words(lambda word: F.array_contains("reference.common", word))
+        return _with_nearest(with_once(pairs, found=found), F.array("reference")).drop("reference", "found")
+
+    with_own = compared(_with_make_up(lookup(texts, known, "lang", "inner")))
+    others = lookup(texts, known.select("lang"), "lang", "anti").withColumn("digest", F.sha2("text", 256))
+    distinct = others.select("digest", "text").distinct().repartition(shuffle_partitions(texts.sparkSession), "digest")
+    distances = compared(_with_make_up(distinct).crossJoin(known.select("reference")))
+    nearest = distances.groupBy("digest").agg(F.min("nearest").alias("nearest"))
+    return with_own.unionByName(_with_make_up(lookup(others, nearest, "digest").drop("digest")))
+
+
+def _spaced_words(is_wanted: Callable[[Column], Column]) -> Column:
+    """With a space on either side of each, words can be counted by what replacing them removes."""
+    return F.concat_ws("  ", F.lit(""), F.filter("words", is_wanted), F.lit(""))
+
+
+def _with_nearest(rows: DataFrame, eligible: Column) -> DataFrame:
+    """Add the distances to the `nearest` of the `eligible` references, whose common words a row has in `found`."""
     n_words, found = F.size("words"), F.col("found")
 
     def histogram(reference: Column) -> Column:
@@ -212,5 +263,4 @@ def _with_nearest(rows: DataFrame, references: list[Reference]) -> DataFrame:
             F.size(reference["words"]).alias("bins"),
         )
 
-    eligible = F.when(F.size("own") > 0, F.col("own")).otherwise(known)
     return with_once(rows, nearest=F.array_min(F.zip_with(eligible, F.transform(eligible, histogram), distances)))

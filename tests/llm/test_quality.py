@@ -85,6 +85,28 @@ def test_distances_and_verdicts(spark):
             assert row.character_distance == pytest.approx(distance(character_counts(text), english.characters))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_of_hundreds_of_languages_has_its_own_reference(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # The languages are made up for the test: each has common words of its own, and the last has the least text.
+    rng = random.Random(3)
+    texts = [text_in(rng, "en", 200 if n < 299 else 150) for n in range(300)]
+    rows = [(n, re.sub(r"\b(the|of|and)\b", rf"\g<1>{n}", text), f"lang{n}") for n, text in enumerate(texts)]
+    references = learn_references(documents(spark, rows, "lang"), common_words=3)
+    rarest = rows[-1][1]
+    clean = [*rows, (300, rarest, "unseen"), (None, rarest, None), (None, rarest, None)]
+    corpus = documents(spark, [*clean, (301, rarest, "lang0"), (302, None, None), (303, "", "lang0")], "lang")
+    judged = judge_quality(corpus, references).collect()
+    assert Counter(row.doc_id for row in judged if row.kept) == Counter(doc_id for doc_id, _, _ in clean)
+    assert len(references) == 300
+    assert Counter(judged) == Counter(judge_quality(corpus, list(references)).collect())
+
+
+def test_documents_without_a_language_shape_the_reference_if_none_has_one(spark):
+    rows = documents(spark, [(1, text_in(random.Random(4), "en", 100), None)], "lang")
+    assert [reference.lang for reference in learn_references(rows)] == [None]
+
+
 def test_no_documents(spark):
     rows = documents(spark, [], "lang")
     assert judge_quality(rows, learn_references(rows)).isEmpty()
