@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import group_sum, max_before, rows_before, with_running
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.sources.scratch import materialize
 
 _WHOLE_RANGE = "*"
 _BEYOND_ALL_RANKS = 2**62
-_USUAL_DEPTH = 32
 
 
 def recommend(
@@ -36,15 +36,17 @@ def recommend(
     purchases of an average customer are mixed into each customer's own; by default it is learned.
     """
     bought = sales.select("customer_id", F.col("product_key").alias("product_number"))
-    purchases = materialize(bought.where(F.isnotnull("customer_id")).distinct())
+    purchases = materialize(spread(bought.where(F.isnotnull("customer_id")), bought.columns, sales.count()).distinct())
     charts = materialize(_charts(purchases, catalogue, shelved_by))
     owned = lookup(purchases, charts.select("product_number", "chart", "rank"), "product_number")
     # Buyers of nothing that is on sale still get the chart of the whole range.
     owned = owned.select("customer_id", F.coalesce("chart", F.lit(_WHOLE_RANGE)).alias("chart"), "rank")
-    tastes = materialize(owned.groupBy("customer_id", "chart").agg(F.count("rank").alias("picks")))
+    owned = materialize(_near_top(spread(owned, ["customer_id", "chart"], 2 * purchases.count()), count))
+    tastes = owned.where("is_first").select("customer_id", "chart", "picks")
 
     places = charts.select("chart", "rank", "product_id", "chart_share", "popularity")
     offers = lookup(_first_unowned(owned, tastes, count), places, ["chart", "rank"], "inner")
+    offers = spread(offers, ["customer_id"], tastes.count() * count)
     scored = _scored(offers, _prior_weight(tastes) if prior_weight is None else prior_weight)
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.desc("popularity"), F.asc("product_id")], count)
     names = charts.where(F.col("chart") == _WHOLE_RANGE).select("product_id", "product_number", "product_name")
@@ -79,13 +81,9 @@ def _charts(purchases: DataFrame, catalogue: DataFrame, shelved_by: str) -> Data
 def _scored(offers: DataFrame, prior_weight: float) -> DataFrame:
     """One `score` per customer and offered product. A customer has only a few offers per shelf."""
     on_shelf = F.col("chart") != _WHOLE_RANGE
-    evidence = (
-        offers.repartition("customer_id")
-        .groupBy("customer_id", "product_id", "popularity")
-        .agg(
-            F.max(F.when(on_shelf, F.col("picks") * F.col("chart_share")).otherwise(0)).alias("own_taste"),
-            F.max(F.when(~on_shelf, F.col("picks"))).alias("all_picks"),
-        )
+    evidence = offers.groupBy("customer_id", "product_id", "popularity").agg(
+        F.max(F.when(on_shelf, F.col("picks") * F.col("chart_share")).otherwise(0)).alias("own_taste"),
+        F.max(F.when(~on_shelf, F.col("picks"))).alias("all_picks"),
     )
     all_picks = F.max("all_picks").over(Window.partitionBy("customer_id"))
     own_share = F.try_divide(all_picks, all_picks + prior_weight)
@@ -112,15 +110,25 @@ def _prior_weight(tastes: DataFrame) -> float:
     return round((1 - observed) / (observed - by_chance), 6)
 
 
+def _near_top(owned: DataFrame, count: int) -> DataFrame:
+    """The purchases that bear on the offers, with the customer's `picks` on the chart. One of them `is_first`.
+
+    The `count` best ranks that a customer lacks lie within the first picks + count, so most purchases need not
+    be walked. No customer has more picks than there are products, however many lines they have.
+    """
+    chart = Window.partitionBy("customer_id", "chart").orderBy("rank")
+    picks = F.count("rank").over(chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = owned.withColumns({"picks": picks, "is_first": F.row_number().over(chart) == 1})
+    return counted.where(F.col("is_first") | (F.col("rank") <= F.col("picks") + count))
+
+
 def _first_unowned(owned: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
     """The `count` best ranks that each customer lacks on each chart: the first gaps between those owned."""
     key = ["customer_id", "chart"]
-    # Those gaps lie within the first picks + count ranks, so most purchases need not be walked.
-    depths = tastes.select(*key, (F.col("picks") + count).alias("depth")).where(F.col("depth") > _USUAL_DEPTH)
-    near_top = lookup(owned, depths, key).where(F.col("rank") <= F.coalesce("depth", F.lit(_USUAL_DEPTH)))
+    near_top = owned.where(F.col("rank") <= F.col("picks") + count).select(*key, "rank")
     chart_ends = tastes.select(*key, F.lit(_BEYOND_ALL_RANKS).alias("rank"), "picks")
     walked = with_running(
-        stack([near_top.drop("depth"), chart_ends]),
+        stack([near_top, chart_ends]),
         key,
         ["rank"],
         previous=max_before("rank"),

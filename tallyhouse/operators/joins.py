@@ -9,26 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 Key = str | Sequence[str]
 
+# The most of a dimension, in compressed bytes, that one task keeps in a hash table, which cannot spill.
+HASHED_BYTES_PER_TASK = 32 << 20
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is left, inner, semi or anti.
 
     The dimension is broadcast only if its size is within the session's broadcast threshold. Beyond
-    that both sides are shuffled, and adaptive execution splits the partitions that a hot key overfills.
+    that both sides are shuffled. A task holds its part of the dimension and streams the facts past it,
+    so a hot key takes no memory. Adaptive execution splits the partitions that such a key overfills.
     It can do so only if no aggregate sits between a shuffle and the join, which writing the dimension
     out ensures. Filters on `facts` reach its scan either way.
     """
     columns = [key] if isinstance(key, str) else list(key)
-    dimension = dimension.dropna(subset=columns)
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if planned_bytes(dimension) > limit and not _is_stored(dimension):
-        # The planner overestimates joins and aggregates by far; written out, the size is a fact.
-        dimension = materialize(dimension)
-    return facts.join(F.broadcast(dimension) if planned_bytes(dimension) <= limit else dimension, columns, how)
+    dimension, method = measured(dimension.dropna(subset=columns))
+    return facts.join(dimension.hint(method), columns, how)
 
 
 def enrich(facts: DataFrame, *dimensions: tuple[DataFrame, Key]) -> DataFrame:
@@ -53,6 +54,19 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def measured(dimension: DataFrame) -> tuple[DataFrame, str]:
+    """The dimension in a form whose size is known, and the join hint that suits this size."""
+    spark = dimension.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if planned_bytes(dimension) > limit and not _is_stored(dimension):
+        # The planner overestimates joins and aggregates by far; written out, the size is a fact.
+        dimension = materialize(dimension)
+    size = planned_bytes(dimension)
+    if size <= limit:
+        return dimension, "broadcast"
+    return dimension, "shuffle_hash" if size <= HASHED_BYTES_PER_TASK * shuffle_partitions(spark) else "merge"
+
+
 def _is_stored(rows: DataFrame) -> bool:
     """Whether `rows` only selects from files, so that writing it out would be a mere copy."""
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -54,7 +54,7 @@ def test_lookup_broadcasts_by_measured_size(spark, configure, skewed_facts, thre
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     keys = spark.range(50_000).toDF("key")
     overestimated = keys.join(keys.withColumn("name", F.hash("key")), "key")
-    assert ("SortMergeJoin" in plan_of(lookup(skewed_facts, overestimated, "key"))) == is_shuffled
+    assert ("ShuffledHashJoin" in plan_of(lookup(skewed_facts, overestimated, "key"))) == is_shuffled
 
 
 def test_frequent_values_stay_within_their_error_when_sketches_overflow(spark):
