@@ -112,10 +112,14 @@ def values_outside(
 
 
 def orphan_values(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    """The non-null values of `column` that `parents` lacks, with their `occurrences`."""
-    return _value_counts(rows, column).join(
-        parents.select(F.col(parent_key).alias(column)).distinct(), column, "left_anti"
-    )
+    """The non-null values of `column` that `parents` lacks, with their `occurrences`.
+
+    Both sides are counted together. Spark would move an anti join ahead of the count, and so shuffle and sort
+    every row of a hot value in one task.
+    """
+    both = stack([rows.select(column, F.lit(1).alias("_use")), parents.select(F.col(parent_key).alias(column))])
+    counts = F.count("_use").alias("occurrences"), F.bool_or(F.isnull("_use")).alias("_known")
+    return both.where(F.isnotnull(column)).groupBy(column).agg(*counts).where("NOT _known").drop("_known")
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators import partitioning
+from tallyhouse.operators.checks import orphan_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import models
 from tallyhouse.plans.silver import clean_sales
@@ -111,3 +112,11 @@ def test_offers_are_scored_by_as_many_tasks_as_they_need(raw_lines, products, sm
     recommend(clean_sales(raw_lines), products, 5, prior_weight=1.0)
     (scoring,) = [plan for plan in written.values() if "own_taste" in plan]
     assert tasks_by("customer_id", scoring) > 50
+
+
+def test_orphans_are_counted_before_any_shuffle(raw_lines, customers):
+    lines = clean_sales(raw_lines)
+    orphans = orphan_values(lines, "customer_id", customers.where("customer_id != 7"), "customer_id")
+    plan = plan_of(orphans)
+    assert plan.count("Exchange") == 1 and "partial_count" in plan[plan.index("Exchange") :]
+    assert orphans.collect() == [(7, lines.where("customer_id = 7").count())]
