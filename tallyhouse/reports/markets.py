@@ -10,6 +10,7 @@ from tallyhouse.functions.measures import in_cents, line_count, revenue, share_o
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import order_statistics, percentile_position
+from tallyhouse.operators.partitioning import spread
 
 
 def buyer_periods(sales: DataFrame, customers: DataFrame, period: Column | str, *aggregates: Column) -> DataFrame:
@@ -56,11 +57,10 @@ def purchasing_power(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def best_sellers(sales: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     """The `count` products with the most revenue in each country and year."""
-    totals = (
-        lookup(sales.dropna(subset=["order_date", "product_key"]), _countries(customers), "customer_id")
-        .groupBy("country", F.year("order_date").alias("year"), F.col("product_key").alias("product_number"))
-        .agg(revenue(), units())
-    )
+    dated = sales.dropna(subset=["order_date", "product_key"]).withColumn("year", F.year("order_date"))
+    located = lookup(dated.withColumnRenamed("product_key", "product_number"), _countries(customers), "customer_id")
+    key = ["country", "year", "product_number"]
+    totals = spread(located, key, sales.count()).groupBy(*key).agg(revenue(), units())
     best = top_per_key(totals, ["country", "year"], [in_cents("revenue").desc(), F.asc("product_number")], count)
     return best.select("country", "year", "position", "product_number", "revenue", "units")
 

@@ -12,6 +12,7 @@ from tallyhouse.operators.checks import orphan_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import models
 from tallyhouse.plans.silver import clean_sales
+from tallyhouse.reports.markets import best_sellers
 from tallyhouse.sources.scratch import materialize
 from tests.compare import plan_of
 
@@ -120,3 +121,8 @@ def test_orphans_are_counted_before_any_shuffle(raw_lines, customers):
     plan = plan_of(orphans)
     assert plan.count("Exchange") == 1 and "partial_count" in plan[plan.index("Exchange") :]
     assert orphans.collect() == [(7, lines.where("customer_id = 7").count())]
+
+
+def test_best_sellers_are_summed_by_as_many_tasks_as_the_lines_need(raw_lines, customers, small_tasks):
+    plan = plan_of(best_sellers(clean_sales(raw_lines), customers, 3))
+    assert tasks_by("country", plan) >= 100 and "SortMergeJoin" not in plan
