@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import revenue, summed, units
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans import gold
 from tallyhouse.plans.tables import Tables
 from tallyhouse.reports.customers import age_band
@@ -19,6 +21,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 DASHBOARD = "reporting.dashboard"
 
+# In a panel of up to this many members, an order or buyer is given one bit for each of them.
+FEW_MEMBERS = 256
+_WORD_BITS = 64
+
 
 def publish_dashboard(warehouse: Warehouse, first_year: int, last_year: int, as_of: date) -> DataFrame:
     """Replace the stored dashboard and return it. If a panel does not add up, `Refused` keeps the old one."""
@@ -38,20 +44,23 @@ def panel_figures(star: DataFrame, as_of: date) -> DataFrame:
         "category": F.col("category"),
         "product_number": F.col("product_number"),
     }
-    # Three aggregations follow, and none of them should repeat the joins.
-    lines = star.withColumns(members).select(*members, "order_number", "customer_id", "sales_amount", "quantity")
-    seats = F.array(*[F.struct(F.lit(panel).alias("panel"), F.col(panel).alias("member")) for panel in members])
-    seated = materialize(lines).select("*", F.inline(seats))
-
-    def distinct(entity: str, name: str) -> DataFrame:
-        return seated.groupBy("panel", "member").agg(F.count_distinct(entity).alias(name))
-
-    parts = [
-        seated.groupBy("panel", "member").agg(revenue(), units()),
-        distinct("order_number", "orders"),
-        distinct("customer_id", "customers"),
-        literal_table(star.sparkSession, [{"panel": "total"}], "panel string"),
-    ]
+    # Several aggregations follow, and none of them should repeat the joins.
+    lines = materialize(
+        star.withColumns(members).select(*members, "order_number", "customer_id", "sales_amount", "quantity")
+    )
+    by_member = {panel: [F.lit(panel).alias("panel"), F.col(panel).alias("member")] for panel in members}
+    sums = materialize(stack(lines.groupBy(*key).agg(revenue(), units()) for key in by_member.values()))
+    parts = [sums, literal_table(star.sparkSession, [{"panel": "total"}], "panel string")]
+    short_panels, size = _short_panels(sums), lines.count()
+    for entity, name in (("order_number", "orders"), ("customer_id", "customers")):
+        known = lines.where(F.isnotnull(entity))
+        if short_panels:
+            parts.append(_count_by_bits(known, size, entity, short_panels, name))
+        parts += [
+            spread(known, [panel, entity], size).groupBy(*key).agg(F.count_distinct(entity).alias(name))
+            for panel, key in by_member.items()
+            if panel not in short_panels
+        ]
     rolled_up = stack(parts).groupBy("panel", "member").agg(*summed("revenue", "units", "orders", "customers"))
     figures = materialize(rolled_up)
     headline = figures.where("panel = 'total'").first()
@@ -63,6 +72,41 @@ def panel_figures(star: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _short_panels(sums: DataFrame) -> dict[str, list[str]]:
+    """The non-null members of each panel that has no more than `FEW_MEMBERS`."""
+    short = [panel for panel, members in sums.groupBy("panel").count().collect() if members <= FEW_MEMBERS]
+    return dict(sums.where(F.col("panel").isin(short)).groupBy("panel").agg(F.collect_list("member")).collect())
+
+
+def _count_by_bits(
+    lines: DataFrame, size: int, entity: str, panels: Mapping[str, Sequence[str]], name: str
+) -> DataFrame:
+    """The distinct values of `entity` per member of the `panels`, from a single shuffle of the `size` lines.
+
+    A line sets the bit of its member in each panel, the first bit standing for null. The bits of an entity's
+    lines are merged, and the entity then counts once for each that is set.
+    """
+    places, words, seats = {}, {}, []
+    for panel, members in panels.items():
+        places[panel] = F.coalesce(F.array_position(F.lit(members).cast("array<string>"), F.col(panel)), F.lit(0))
+        for start in range(0, len(members) + 1, _WORD_BITS):
+            bit = (F.col(panel) - start).cast("int")
+            mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+            words[f"_{len(words)}"] = F.when(bit.between(0, _WORD_BITS - 1), mask).otherwise(0)
+            in_word = F.lit([None, *members][start : start + _WORD_BITS]).cast("array<string>")
+            seats.append(F.struct(F.lit(panel).alias("panel"), in_word.alias("members")))
+    marked = lines.withColumns(places).withColumns(words).select(entity, *words)
+    merged = spread(marked, [entity], size).groupBy(entity).agg(F.array(*map(F.bit_or, words)).alias("words"))
+    patterns = merged.select(F.posexplode("words").alias("word", "bits")).groupBy("word", "bits").count()
+    seat = F.get(F.array(*seats), F.col("word"))
+    return (
+        patterns.select("*", seat["panel"].alias("panel"), F.posexplode(seat["members"]).alias("bit", "member"))
+        .where(F.getbit("bits", "bit") == 1)
+        .groupBy("panel", "member")
+        .agg(F.sum("count").alias(name))
+    )
+
+
 def reconcile_panels(figures: DataFrame) -> None:
     """Raise `Refused` unless every panel's revenue is the total's, short of rounding in the sums."""
     headline = figures.where("panel = 'total'").first().revenue

@@ -1,6 +1,7 @@
 """What one task holds, and how often lines are shuffled, must not grow with the tables or their hottest key."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,11 +11,12 @@ from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators import partitioning
 from tallyhouse.operators.checks import orphan_values
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans import models
+from tallyhouse.plans import gold, models
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.reports.markets import best_sellers
+from tallyhouse.reports.panels import panel_figures
 from tallyhouse.sources.scratch import materialize
-from tests.compare import plan_of
+from tests.compare import bag, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -126,3 +128,14 @@ def test_orphans_are_counted_before_any_shuffle(raw_lines, customers):
 def test_best_sellers_are_summed_by_as_many_tasks_as_the_lines_need(raw_lines, customers, small_tasks):
     plan = plan_of(best_sellers(clean_sales(raw_lines), customers, 3))
     assert tasks_by("country", plan) >= 100 and "SortMergeJoin" not in plan
+
+
+def test_short_panels_share_one_shuffle_and_all_counts_are_exact(raw_lines, customers, products, written):
+    star = materialize(gold.sales_star(clean_sales(raw_lines), customers, products))
+    figures = panel_figures(star, date(2025, 1, 1))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*order_number)#", "\n".join(written.values()))
+    assert sorted(re.sub(r"#\d+", "", key) for key in shuffles) == ["order_number", "product_number, order_number"]
+    star = star.withColumns({"month": F.date_format("order_date", "yyyy-MM"), "total": F.lit(None).cast("string")})
+    for panel in ("total", "month", "country", "category", "product_number"):
+        expected = star.groupBy(panel).agg(F.count_distinct("order_number"), F.count_distinct("customer_id"))
+        assert bag(figures.where(F.col("panel") == panel).select("member", "orders", "customers")) == bag(expected)
