@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key, day_name, month_name
 from tallyhouse.functions.text import prefer
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import enrich, lookup
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.plans.silver import SALES_DATES
@@ -95,10 +96,13 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     several current products share its number. A date's key follows from the date alone, so the three
     roles of the date dimension need no join.
     """
-    keyed = enrich(
+    keyed = star_lookup(
         sales.withColumnRenamed("product_key", "product_number"),
-        (products.select("product_number", "product_key"), "product_number"),
-        (customers.select("customer_id", "customer_key"), "customer_id"),
+        {
+            "product_number": products.select("product_number", "product_key"),
+            "customer_id": customers.select("customer_id", "customer_key"),
+        },
+        split_by="order_number",
     )
     date_keys = [date_key(F.col(role)).alias(f"key_{role}") for role in SALES_DATES]
     return keyed.select("order_number", "product_key", "customer_key", *date_keys, *MEASURES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators import partitioning
 from tallyhouse.operators.checks import orphan_values
+from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, models
 from tallyhouse.plans.silver import clean_sales
@@ -139,3 +140,14 @@ def test_short_panels_share_one_shuffle_and_all_counts_are_exact(raw_lines, cust
     for panel in ("total", "month", "country", "category", "product_number"):
         expected = star.groupBy(panel).agg(F.count_distinct("order_number"), F.count_distinct("customer_id"))
         assert bag(figures.where(F.col("panel") == panel).select("member", "orders", "customers")) == bag(expected)
+
+
+@pytest.mark.parametrize("facts", [20, LINES])
+def test_star_lookup_equals_plain_joins_with_hot_null_unknown_and_repeated_keys(spark, facts):
+    rows = spark.range(facts).selectExpr(
+        "id", "if(id % 3 = 0, 7, nullif(id % 97, 1)) AS a", "string(if(id % 5 = 0, 3, nullif(id % 89, 2))) AS b"
+    )
+    first = spark.range(120).selectExpr("int(nullif(id % 90, 4)) AS a", "id AS x")
+    second = spark.range(100).selectExpr("string(nullif(id % 80, 4)) AS b", "id AS y")
+    expected = rows.join(first, "a", "left").join(second, "b", "left")
+    assert bag(star_lookup(rows, {"a": first, "b": second}, "id").select(expected.columns)) == bag(expected)
