@@ -151,3 +151,8 @@ def test_star_lookup_equals_plain_joins_with_hot_null_unknown_and_repeated_keys(
     second = spark.range(100).selectExpr("string(nullif(id % 80, 4)) AS b", "id AS y")
     expected = rows.join(first, "a", "left").join(second, "b", "left")
     assert bag(star_lookup(rows, {"a": first, "b": second}, "id").select(expected.columns)) == bag(expected)
+
+
+def test_the_largest_buyer_is_spread_over_the_tasks_that_write_the_fact(raw_lines, customers, products):
+    fact = gold.fact_sales(clean_sales(raw_lines), customers, products)
+    assert fact.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < LINES / 3
