@@ -13,6 +13,7 @@ from tallyhouse.operators.checks import orphan_values
 from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, models
+from tallyhouse.plans.build import build_gold
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.reports.markets import best_sellers
 from tallyhouse.reports.panels import panel_figures
@@ -156,3 +157,10 @@ def test_star_lookup_equals_plain_joins_with_hot_null_unknown_and_repeated_keys(
 def test_the_largest_buyer_is_spread_over_the_tasks_that_write_the_fact(raw_lines, customers, products):
     fact = gold.fact_sales(clean_sales(raw_lines), customers, products)
     assert fact.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < LINES / 3
+
+
+def test_the_gold_layer_shuffles_stored_lines_once(warehouse, raw_lines, customers, products, written):
+    store_dimensions(warehouse, customers, products)
+    warehouse.table(models.SALES.table).replace(clean_sales(raw_lines))
+    build_gold(warehouse, models.FACT_SALES.name)
+    assert_joins_after_one_shuffle(plan_for(models.FACT_SALES.table, written))
