@@ -15,6 +15,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, models
 from tallyhouse.plans.build import build_gold
 from tallyhouse.plans.silver import clean_sales
+from tallyhouse.reports.dashboard import category_years
 from tallyhouse.reports.markets import best_sellers
 from tallyhouse.reports.panels import panel_figures
 from tallyhouse.sources.scratch import materialize
@@ -164,3 +165,10 @@ def test_the_gold_layer_shuffles_stored_lines_once(warehouse, raw_lines, custome
     warehouse.table(models.SALES.table).replace(clean_sales(raw_lines))
     build_gold(warehouse, models.FACT_SALES.name)
     assert_joins_after_one_shuffle(plan_for(models.FACT_SALES.table, written))
+
+
+def test_no_line_is_sorted_on_its_way_to_the_category_years(raw_lines, customers, products):
+    lines = clean_sales(raw_lines)
+    years = category_years(gold.fact_sales(lines, customers, products), products, gold.dim_dates(lines))
+    assert "Sort" not in plan_of(years)
+    assert sum(row.fact_rows for row in years.collect()) == LINES
