@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitioning import spread
+
 
 def count_distinct_per_group(
     rows: DataFrame, entity: str, cell: Sequence[str], groups: Column, name: str
@@ -27,6 +29,7 @@ def count_distinct_per_group(
         .groupBy("cells")
         .agg(F.min(entity).alias("footprint"), F.count("*").alias("entities"))
     )
-    cells = footprints.select("footprint", "entities", F.inline("cells"))
+    # Each set is unfolded and reduced again within one task, so its groups are never shuffled.
+    cells = spread(footprints, ["footprint"], rows.count()).select("footprint", "entities", F.inline("cells"))
     reached = cells.select("footprint", "entities", F.inline(groups)).distinct()
     return reached.groupBy(*reached.columns[2:]).agg(F.sum("entities").alias(name))

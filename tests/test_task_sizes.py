@@ -12,6 +12,7 @@ from tallyhouse.operators import partitioning
 from tallyhouse.operators.checks import orphan_values
 from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans import gold, models
 from tallyhouse.plans.build import build_gold
 from tallyhouse.plans.silver import clean_sales
@@ -172,3 +173,11 @@ def test_no_line_is_sorted_on_its_way_to_the_category_years(raw_lines, customers
     years = category_years(gold.fact_sales(lines, customers, products), products, gold.dim_dates(lines))
     assert "Sort" not in plan_of(years)
     assert sum(row.fact_rows for row in years.collect()) == LINES
+
+
+def test_rolled_up_groups_are_reduced_where_they_unfold(raw_lines, small_tasks):
+    groups = F.array(F.struct("sls_ship_dt"))
+    counted = count_distinct_per_group(raw_lines, "sls_ord_num", ["sls_order_dt", "sls_ship_dt"], groups, "orders")
+    plan = plan_of(counted)
+    assert plan.count("Exchange hashpartitioning(footprint") == 1 and tasks_by("footprint", plan) >= 100
+    assert counted.collect() == [(20150101, LINES // 3)]
