@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import has_eight_digits, month_start
 from tallyhouse.functions.measures import amount_mismatch, finite, line_count, summed, total
 from tallyhouse.operators.intervals import count_overlaps
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans.silver import SALES_DATES, clean_sales, sales_columns
 from tallyhouse.sources.scratch import materialize
 
@@ -48,7 +49,9 @@ def _unusable(value: Column) -> Column:
 def copied_lines(raw_sales: DataFrame) -> DataFrame:
     """Each raw line that occurs more than once, with its `copies` and the `excess_revenue` they cause."""
     excess = F.coalesce((F.col("copies") - 1) * sales_columns()["sales_amount"], F.lit(0.0))
-    counted = raw_sales.groupBy(*raw_sales.columns).agg(F.count("*").alias("copies"))
+    # Spark groups floating-point numbers by a normalized form, for which it would shuffle once more.
+    exact = [column for column, kind in raw_sales.dtypes if kind not in ("float", "double")]
+    counted = spread(raw_sales, exact, raw_sales.count()).groupBy(*raw_sales.columns).agg(F.count("*").alias("copies"))
     return counted.where("copies > 1").withColumn("excess_revenue", excess)
 
 

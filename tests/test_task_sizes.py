@@ -16,6 +16,7 @@ from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans import gold, models
 from tallyhouse.plans.build import build_gold
 from tallyhouse.plans.silver import clean_sales
+from tallyhouse.quality.audits import copied_lines
 from tallyhouse.reports.dashboard import category_years
 from tallyhouse.reports.markets import best_sellers
 from tallyhouse.reports.panels import panel_figures
@@ -181,3 +182,9 @@ def test_rolled_up_groups_are_reduced_where_they_unfold(raw_lines, small_tasks):
     plan = plan_of(counted)
     assert plan.count("Exchange hashpartitioning(footprint") == 1 and tasks_by("footprint", plan) >= 100
     assert counted.collect() == [(20150101, LINES // 3)]
+
+
+def test_copies_are_counted_after_one_shuffle_that_follows_the_lines(raw_lines, small_tasks):
+    plan = plan_of(copied_lines(raw_lines))
+    assert plan.count("Exchange") == 1 and tasks_by("sls_ord_num", plan) >= 100
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
