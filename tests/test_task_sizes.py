@@ -20,7 +20,10 @@ from tallyhouse.quality.audits import copied_lines
 from tallyhouse.reports.dashboard import category_years
 from tallyhouse.reports.markets import best_sellers
 from tallyhouse.reports.panels import panel_figures
+from tallyhouse.sources import raw
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.streaming.feed import stream_raw
+from tallyhouse.streaming.star import feed_fact_sales
 from tests.compare import bag, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -188,3 +191,11 @@ def test_copies_are_counted_after_one_shuffle_that_follows_the_lines(raw_lines,
     plan = plan_of(copied_lines(raw_lines))
     assert plan.count("Exchange") == 1 and tasks_by("sls_ord_num", plan) >= 100
     assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_a_streamed_batch_is_shuffled_once(spark, warehouse, tmp_path, raw_lines, customers, products, written):
+    store_dimensions(warehouse, customers, products)
+    raw_lines.write.parquet(str(tmp_path / "landing"))
+    feed_fact_sales(stream_raw(spark, str(tmp_path / "landing"), raw.SALES), warehouse).awaitTermination()
+    assert_joins_after_one_shuffle(plan_for(models.FACT_SALES.table, written))
+    assert warehouse.table(models.FACT_SALES.table).read().count() == LINES
