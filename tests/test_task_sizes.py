@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.incremental.sales import append_sales
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators import partitioning
 from tallyhouse.operators.checks import orphan_values
@@ -14,7 +15,7 @@ from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans import gold, models
-from tallyhouse.plans.build import build_gold
+from tallyhouse.plans.build import build_gold, build_model
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.quality.audits import copied_lines
 from tallyhouse.reports.dashboard import category_years
@@ -199,3 +200,11 @@ def test_a_streamed_batch_is_shuffled_once(spark, warehouse, tmp_path, raw_lines
     feed_fact_sales(stream_raw(spark, str(tmp_path / "landing"), raw.SALES), warehouse).awaitTermination()
     assert_joins_after_one_shuffle(plan_for(models.FACT_SALES.table, written))
     assert warehouse.table(models.FACT_SALES.table).read().count() == LINES
+
+
+def test_lines_stored_by_month_are_shuffled_once_for_the_fact(warehouse, raw_lines, customers, products, written):
+    store_dimensions(warehouse, customers, products)
+    warehouse.bronze(raw.SALES).replace(raw_lines)
+    append_sales(warehouse)
+    assert build_model(warehouse, models.FACT_SALES).count() == LINES
+    assert_joins_after_one_shuffle(plan_for(models.FACT_SALES.table, written))
