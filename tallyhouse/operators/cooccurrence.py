@@ -8,12 +8,13 @@ that turn up elsewhere. A basket that holds the whole catalogue costs as much as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.blocks import BLOCK_SIZE, in_blocks, unfold_tiles
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import enrich, lookup
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.sources.scratch import materialize
 
 
@@ -35,9 +36,13 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     in_large = materialize(lookup(contents, large, "basket", "inner").distinct()) if large_baskets else None
     common = materialize(_item_counts(small, in_large).where(F.col("count") >= min_baskets))
 
-    counted = _pairs_of_small(small).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    small_pairs = _pair_count(small, F.array_size("items"))
+    # A few stored baskets unfold into many pairs, so the baskets are dealt out by the number of pairs too.
+    unfolded = _pairs_of_small(spread(small.where(F.array_size("items") > 1), ["items"], small_pairs))
+    counted = spread(unfolded, ["a", "b"], small_pairs).groupBy("a", "b").agg(F.count("*").alias("baskets"))
     if in_large is not None:
-        counted = _add_large(counted, materialize(lookup(in_large, common, "item", "semi")), min_baskets, block_size)
+        in_large = materialize(lookup(in_large, common, "item", "semi"))
+        counted = _add_large(counted, small_pairs, in_large, min_baskets, block_size)
     pairs = enrich(
         materialize(counted.where(F.col("baskets") >= min_baskets)),
         (common.toDF("a", "baskets_a"), "a"),
@@ -52,11 +57,18 @@ def _item_counts(small: DataFrame, in_large: DataFrame | None) -> DataFrame:
     return (items if in_large is None else items.union(in_large.select("item"))).groupBy("item").count()
 
 
-def _add_large(counted: DataFrame, in_large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _pair_count(baskets: DataFrame, size: Column) -> int:
+    return (baskets.agg(F.sum(size.cast("bigint") * (size - 1))).first()[0] or 0) // 2
+
+
+def _add_large(
+    counted: DataFrame, small_pairs: int, in_large: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
     """Add the large baskets to the counts of every pair that can still reach `min_baskets`."""
     set_aside = top_per_key(in_large, ["item"], [F.desc("size"), F.asc("basket")], min_baskets - 1)
     proposing = in_large.join(set_aside, ["basket", "item"], "anti")
-    proposed = materialize(_plus(counted, _pairs_of_large(proposing, block_size)))
+    all_pairs = small_pairs + _pair_count(proposing.groupBy("basket").count(), F.col("count"))
+    proposed = materialize(_plus(counted, _pairs_of_large(proposing, block_size), all_pairs))
 
     # The shared baskets still uncounted are the pair's largest, so one of the two items has set them all aside.
     aside = set_aside.groupBy("item").agg(F.collect_list("basket"))
@@ -68,7 +80,7 @@ def _add_large(counted: DataFrame, in_large: DataFrame, min_baskets: int, block_
     for side in ("a", "b"):
         members = in_large.select("basket", F.col("item").alias(side))
         probes = lookup(probes, members, ["basket", side], "semi")
-    return _plus(proposed, probes)
+    return _plus(proposed, probes, proposed.count())
 
 
 def _pairs_of_small(baskets: DataFrame) -> DataFrame:
@@ -97,6 +109,7 @@ def _pairs_of_large(contents: DataFrame, block_size: int) -> DataFrame:
     return unfold_tiles(tiles.select("left", "right", (F.col("row") == F.col("column")).alias("diagonal")))
 
 
-def _plus(counted: DataFrame, pairs: DataFrame) -> DataFrame:
+def _plus(counted: DataFrame, pairs: DataFrame, expected_pairs: int) -> DataFrame:
     more = pairs.select("a", "b", F.lit(1).alias("baskets"))
-    return counted.unionByName(more).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+    both = spread(counted.unionByName(more), ["a", "b"], expected_pairs)
+    return both.groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))

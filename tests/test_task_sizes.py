@@ -11,6 +11,7 @@ from tallyhouse.incremental.sales import append_sales
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.operators import partitioning
 from tallyhouse.operators.checks import orphan_values
+from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rollups import count_distinct_per_group
@@ -208,3 +209,9 @@ def test_lines_stored_by_month_are_shuffled_once_for_the_fact(warehouse, raw_lin
     append_sales(warehouse)
     assert build_model(warehouse, models.FACT_SALES).count() == LINES
     assert_joins_after_one_shuffle(plan_for(models.FACT_SALES.table, written))
+
+
+def test_pairs_are_counted_by_as_many_tasks_as_they_need(spark, small_tasks, written):
+    contents = spark.range(3 * 64).selectExpr("id div 64 AS basket", "id % 64 AS item")
+    assert frequent_pairs(contents, 3).count() == 64 * 63 // 2
+    assert tasks_by("a", *written.values()) >= 100
