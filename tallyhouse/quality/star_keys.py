@@ -32,27 +32,29 @@ def audit_star_keys(warehouse: Warehouse) -> DataFrame:
     The outcome is added to `KEY_AUDITS`, and stops nothing.
     """
     fact = warehouse.table(models.FACT_SALES.table)
-    references = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(key).alias("target"), F.col(name).cast("string").alias("key"))
+    rows, built_from = fact.read(), fact.version().built_from
+    keys = {
+        key: _keys_of(warehouse, model, key, meaning, built_from.get(model.table))
+        for model, key, meaning in _TARGETS.values()
+    }
+    # Each column is read and counted by itself, in its own type, so that no fact row is unfolded into five.
+    uses = [
+        rows.groupBy(F.col(name).alias("key"))
+        .count()
+        .join(keys[key], "key", "left")
+        .select(F.lit(name).alias("column_name"), F.isnull("key").alias("is_null"), "count", "matches", "has_moved")
         for name, (_, key, _) in _TARGETS.items()
     ]
-    uses = fact.read().select(F.inline(F.array(*references))).groupBy("column_name", "target", "key").count()
-    built_from = fact.version().built_from
-    targets = {key: (model, meaning) for model, key, meaning in _TARGETS.values()}
-    keys = stack(
-        _keys_of(warehouse, model, key, meaning, built_from.get(model.table))
-        for key, (model, meaning) in targets.items()
-    )
     columns = literal_table(warehouse.spark, [{"column_name": name} for name in _TARGETS], "column_name string")
     conditions = {
         "fact_rows": F.lit(True),
-        "null_rows": F.isnull("key"),
-        "orphan_rows": F.isnotnull("key") & F.isnull("matches"),
+        "null_rows": F.col("is_null"),
+        "orphan_rows": ~F.col("is_null") & F.isnull("matches"),
         "ambiguous_rows": F.col("matches") > 1,
         "moved_rows": F.col("has_moved"),
     }
     outcome = (
-        stack([uses.join(keys, ["target", "key"], "left"), columns])
+        stack([*uses, columns])
         .groupBy("column_name")
         .agg(*[total(F.when(holds, F.col("count"))).alias(name) for name, holds in conditions.items()])
         .withColumn("passed", F.col("orphan_rows") + F.col("moved_rows") == 0)
@@ -63,11 +65,14 @@ def audit_star_keys(warehouse: Warehouse) -> DataFrame:
 def _keys_of(warehouse: Warehouse, model: models.Model, key: str, meaning: str, version: int | None) -> DataFrame:
     """Each key of a dimension, the rows that it `matches`, and whether it `has_moved` since `version`."""
     table = warehouse.table(model.table)
+    if version in (None, table.version().number):
+        unchanged = table.read().groupBy(F.col(key).alias("key"))
+        return unchanged.agg(F.count("*").alias("matches"), F.lit(False).alias("has_moved"))
     both = stack([table.read().withColumn("now", F.lit(1)), table.read(version=version).withColumn("then", F.lit(1))])
     return (
-        both.groupBy(F.col(key).cast("string").alias("key"), meaning)
+        both.groupBy(F.col(key).alias("key"), meaning)
         .agg(F.count("now").alias("now"), F.count("then").alias("then"))
-        .groupBy(F.lit(key).alias("target"), "key")
+        .groupBy("key")
         .agg(F.sum("now").alias("matches"), F.bool_or(F.least("now", "then") == 0).alias("has_moved"))
         .where("matches > 0")
     )

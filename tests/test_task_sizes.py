@@ -19,6 +19,7 @@ from tallyhouse.plans import gold, models
 from tallyhouse.plans.build import build_gold, build_model
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.quality.audits import copied_lines
+from tallyhouse.quality.star_keys import audit_star_keys
 from tallyhouse.reports.dashboard import category_years
 from tallyhouse.reports.markets import best_sellers
 from tallyhouse.reports.panels import panel_figures
@@ -167,6 +168,16 @@ def test_the_largest_buyer_is_spread_over_the_tasks_that_write_the_fact(raw_line
     assert fact.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < LINES / 3
 
 
+def test_the_key_audit_unfolds_no_fact_row(warehouse, raw_lines, customers, products, written):
+    store_dimensions(warehouse, customers, products)
+    warehouse.table(models.SALES.table).replace(clean_sales(raw_lines))
+    build_model(warehouse, models.DIM_DATES)
+    build_model(warehouse, models.FACT_SALES)
+    assert audit_star_keys(warehouse).select("fact_rows", "passed").collect() == [(LINES, True)] * 5
+    plan = plan_for("audit.star_keys", written)
+    assert not re.search("Generate .*key_order_date#", plan) and "product_number" not in plan
+
+
 def test_the_gold_layer_shuffles_stored_lines_once(warehouse, raw_lines, customers, products, written):
     store_dimensions(warehouse, customers, products)
     warehouse.table(models.SALES.table).replace(clean_sales(raw_lines))
