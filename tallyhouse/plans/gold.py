@@ -116,10 +116,11 @@ def product_catalogue(products: DataFrame) -> DataFrame:
 
 def sales_star(sales: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each sales line exactly once, with the attributes by which the dashboard filters."""
-    wide = enrich(
+    wide = star_lookup(
         sales.withColumnRenamed("product_key", "product_number"),
-        (customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id"),
-        (catalogue, "product_number"),
+        {"customer_id": customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "product_number": catalogue},
+        split_by="order_number",
+        clustered_by="product_number",
     )
     return wide.select(
         "order_number",

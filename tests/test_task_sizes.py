@@ -226,3 +226,7 @@ def test_pairs_are_counted_by_as_many_tasks_as_they_need(spark, small_tasks, wri
     contents = spark.range(3 * 64).selectExpr("id div 64 AS basket", "id % 64 AS item")
     assert frequent_pairs(contents, 3).count() == 64 * 63 // 2
     assert tasks_by("a", *written.values()) >= 100
+
+
+def test_the_wide_table_shuffles_its_lines_once(raw_lines, customers, products):
+    assert_joins_after_one_shuffle(plan_of(gold.sales_star(clean_sales(raw_lines), customers, products)))
