@@ -16,6 +16,8 @@ Key = str | Sequence[str]
 
 # The most of a dimension, in compressed bytes, that one task keeps in a hash table, which cannot spill.
 HASHED_BYTES_PER_TASK = 32 << 20
+# The least that a row counts towards the broadcast threshold, however well it compresses.
+_BROADCAST_BYTES_PER_ROW = 8
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left") -> DataFrame:
@@ -62,11 +64,19 @@ def measured(dimension: DataFrame) -> tuple[DataFrame, str]:
         # The planner overestimates joins and aggregates by far; written out, the size is a fact.
         dimension = materialize(dimension)
     size = planned_bytes(dimension)
-    if size <= limit:
+    if size <= limit and not _has_too_many_rows(dimension, limit // _BROADCAST_BYTES_PER_ROW):
         return dimension, "broadcast"
     return dimension, "shuffle_hash" if size <= HASHED_BYTES_PER_TASK * shuffle_partitions(spark) else "merge"
 
 
+def _has_too_many_rows(dimension: DataFrame, most: int) -> bool:
+    """Whether stored rows outnumber `most`. A key takes a byte or more, so small files need no count.
+
+    Sorted keys shrink to two or three bytes in a file, but take a hundred each in a hash table.
+    """
+    return planned_bytes(dimension) > most and _is_stored(dimension) and dimension.count() > most
+
+
 def _is_stored(rows: DataFrame) -> bool:
     """Whether `rows` only selects from files, so that writing it out would be a mere copy."""
     plan = rows._jdf.queryExecution().optimizedPlan()

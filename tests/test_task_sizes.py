@@ -13,7 +13,7 @@ from tallyhouse.operators import partitioning
 from tallyhouse.operators.checks import orphan_values
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.grid import star_lookup
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, planned_bytes
 from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans import gold, models
 from tallyhouse.plans.build import build_gold, build_model
@@ -168,6 +168,16 @@ def test_the_largest_buyer_is_spread_over_the_tasks_that_write_the_fact(raw_line
     assert fact.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < LINES / 3
 
 
+def test_many_customers_are_not_broadcast_just_because_they_compress_well(spark, raw_lines, products, configure):
+    many = materialize(spark.range(50_000).selectExpr("id AS customer_id", "'K' AS customer_key").coalesce(1))
+    configure("spark.sql.autoBroadcastJoinThreshold", str(planned_bytes(many)))
+    fact = gold.fact_sales(clean_sales(raw_lines), many, products)
+    assert not re.search("BroadcastHashJoin .*customer_id", plan_of(fact))
+    assert fact.where("customer_key = 'K'").count() == LINES
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    assert "ShuffledHashJoin" not in plan_of(gold.fact_sales(clean_sales(raw_lines), many, products))
+
+
 def test_the_key_audit_unfolds_no_fact_row(warehouse, raw_lines, customers, products, written):
     store_dimensions(warehouse, customers, products)
     warehouse.table(models.SALES.table).replace(clean_sales(raw_lines))
