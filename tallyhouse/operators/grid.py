@@ -39,7 +39,11 @@ class _Axis:
 
 
 def star_lookup(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], split_by: str, clustered_by: str | None = None
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    split_by: str,
+    clustered_by: str | None = None,
+    replaced: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join `facts` to each of the `dimensions` on the key that names it.
 
@@ -48,9 +52,16 @@ def star_lookup(
     dealt out by the column `split_by`. A sample of fixed size tells those keys, and so decides where a row is
     joined, never what it is joined to. Shuffled rows are sorted within each task if they are `clustered_by` a
     column, so that the attributes which follow from it take little room in a file.
+
+    The `replaced` keys are left out of the result, because their dimensions hold something shorter to stand for
+    them. Where such a dimension is broadcast, the swap comes before the shuffle.
     """
     sized = {key: measured(dimension.dropna(subset=key)) for key, dimension in dimensions.items()}
     large = {key: dimension for key, (dimension, method) in sized.items() if method != "broadcast"}
+    early = [key for key in replaced if key not in large]
+    joined = facts
+    for key in early:
+        joined = joined.join(F.broadcast(sized[key][0]), key, "left").drop(key)
     if large:
         size = facts.count()
         sorters = math.ceil(size / MOST_ROWS_PER_TASK) if clustered_by else 0
@@ -59,11 +70,11 @@ def star_lookup(
         lengths = _lengths(axes, tasks)
         copies = sum(axis.rows * (math.prod(lengths) // length - 1) for axis, length in zip(axes, lengths))
         for together in [axes] if copies <= size else [[axis] for axis in axes]:
-            facts = _join_in_cells(facts, together, _lengths(together, tasks), split_by)
+            joined = _join_in_cells(joined, together, _lengths(together, tasks), split_by)
     for key, (dimension, method) in sized.items():
-        if key not in large:
-            facts = facts.join(dimension.hint(method), key, "left")
-    return facts.sortWithinPartitions(clustered_by) if large and clustered_by else facts
+        if key not in (*large, *early):
+            joined = joined.join(dimension.hint(method), key, "left")
+    return (joined.sortWithinPartitions(clustered_by) if large and clustered_by else joined).drop(*replaced)
 
 
 def _axes(facts: DataFrame, size: int, dimensions: Mapping[str, DataFrame]) -> list[_Axis]:

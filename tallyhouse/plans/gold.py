@@ -103,6 +103,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
             "customer_id": customers.select("customer_id", "customer_key"),
         },
         split_by="order_number",
+        replaced=["product_number"],
     )
     date_keys = [date_key(F.col(role)).alias(f"key_{role}") for role in SALES_DATES]
     return keyed.select("order_number", "product_key", "customer_key", *date_keys, *MEASURES)

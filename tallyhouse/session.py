@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rows take some fifteen times as much room in a sort as in a Parquet file.
+SORTED_BYTES_PER_TASK = 16 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which sets it."""
@@ -42,6 +45,24 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session like `spark` whose scans give a task no more of a file than it can sort without spilling.
+
+    A write into subfolders sorts all rows of each task. The settings of `spark` itself stay as they are.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    session.conf.set("spark.sql.files.maxPartitionBytes", min(usual, SORTED_BYTES_PER_TASK))
+    return session
+
+
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, or else Zstandard, whose files are much smaller than Snappy's."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants a large shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

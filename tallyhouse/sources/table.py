@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import planned_bytes, same_key
+from tallyhouse.session import parquet_codec
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.literal import empty_table
 from tallyhouse.sources.scratch import materialize
@@ -256,7 +257,8 @@ class Table:
             # The hash of the whole row lets a hot key span several files.
             rows = rows.repartitionByRange(*base.sorted_by, F.xxhash64(*rows.columns))
             rows = rows.sortWithinPartitions(*base.sorted_by)
-        rows.write.partitionBy(*base.partition_by).parquet(f"{self._data}/{path}")
+        writer = rows.write.option("compression", parquet_codec(self.spark))
+        writer.partitionBy(*base.partition_by).parquet(f"{self._data}/{path}")
         if validate:
             validate(self._scan(dataclasses.replace(base, schema=schema_of(rows)), [path]))
         self._publish(base, paths=[*base.paths, path], batches=_latest(base.batches | dict.fromkeys(batches, path)))

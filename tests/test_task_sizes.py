@@ -23,8 +23,10 @@ from tallyhouse.quality.star_keys import audit_star_keys
 from tallyhouse.reports.dashboard import category_years
 from tallyhouse.reports.markets import best_sellers
 from tallyhouse.reports.panels import panel_figures
+from tallyhouse.session import with_small_splits
 from tallyhouse.sources import raw
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.feed import stream_raw
 from tallyhouse.streaming.star import feed_fact_sales
 from tests.compare import bag, plan_of
@@ -240,3 +242,40 @@ def test_pairs_are_counted_by_as_many_tasks_as_they_need(spark, small_tasks, wri
 
 def test_the_wide_table_shuffles_its_lines_once(raw_lines, customers, products):
     assert_joins_after_one_shuffle(plan_of(gold.sales_star(clean_sales(raw_lines), customers, products)))
+
+
+def test_product_numbers_stay_out_of_the_shuffle_if_products_are_broadcast(raw_lines, customers, products, configure):
+    lines = materialize(clean_sales(raw_lines))
+    twins = products.where("product_id < 9").withColumn("product_key", F.col("product_key") + 1000)
+    some_products = materialize(products.where("product_id != 20").unionByName(twins).coalesce(1))
+    ids = lines.sparkSession.range(1000, 50_000)
+    strangers = ids.selectExpr("id AS customer_id", "md5(string(id)) AS customer_key")
+    many_customers = materialize(customers.select(strangers.columns).unionByName(strangers))
+    expected = bag(gold.fact_sales(lines, many_customers, some_products))
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    fact = gold.fact_sales(lines, many_customers, some_products)
+    plan = plan_of(fact)
+    after_the_shuffle = plan[: plan.index("Exchange")]
+    assert "ShuffledHashJoin" in after_the_shuffle and "product_number" not in after_the_shuffle
+    assert bag(fact) == expected
+
+
+def test_tables_are_stored_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path):
+    session = spark.newSession()
+    table = Table(session, str(tmp_path))
+    table.append(session.range(9), "first")
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"zstd"}
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    table.replace(session.range(9))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"snappy"}
+
+
+def test_small_splits_keep_other_settings_and_leave_the_session_alone(spark, configure):
+    split = "spark.sql.files.maxPartitionBytes"
+    configure(split, "1g")
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    session = with_small_splits(spark)
+    assert (session.conf.get(split), spark.conf.get(split)) == (str(16 << 20), "1g")
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    configure(split, "1k")
+    assert with_small_splits(spark).conf.get(split) == "1024"
