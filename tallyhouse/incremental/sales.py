@@ -15,7 +15,7 @@ from tallyhouse.plans.silver import clean_sales
 from tallyhouse.plans.tables import Tables
 from tallyhouse.sources import raw
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import STRETCH, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 MONTHLY_TOTALS = "reporting.monthly_sales"
@@ -32,7 +32,8 @@ def append_sales(warehouse: Warehouse) -> Table:
     """
     bronze, lines = warehouse.bronze(raw.SALES), warehouse.table(models.SALES.table)
     if lines.version().partition_by != _BY_MONTH:
-        lines.replace(clean_sales(bronze.read()), partition_by=_BY_MONTH, batches=bronze.batches())
+        history = clean_sales(bronze.read_in_stretches(), STRETCH)
+        lines.replace(history, partition_by=_BY_MONTH, batches=bronze.batches())
     for load in bronze.batches() - lines.batches():
         lines.append(clean_sales(warehouse.outstanding(raw.SALES, lines)), load)
     return lines

@@ -6,9 +6,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 250_000
 MOST_ROWS_PER_TASK = 2_000_000
+ROWS_WORTH_A_FILE = 10_000
 
 # Up to this many partitions Spark writes a shuffle straight to disk. Beyond, each sender buffers its rows first.
 _UNBUFFERED_PARTITIONS = 200
@@ -27,3 +31,16 @@ def spread(rows: DataFrame, key: Sequence[str], expected_rows: int) -> DataFrame
         math.ceil(expected_rows / MOST_ROWS_PER_TASK),
     )
     return rows.repartition(tasks, *key)
+
+
+def gather_strays(rows: DataFrame, key: Sequence[str], stretch: str) -> DataFrame:
+    """Arrange `rows` for a write with one folder per `key`, shuffling only those that would make tiny files.
+
+    The column `stretch`, which is dropped, is equal in rows that are read together. Where a stretch has enough
+    rows of a key, they stay in their task. One number for each such piece is broadcast.
+    """
+    marked = rows.withColumn("_piece", F.xxhash64(stretch, *key)).drop(stretch)
+    sizes = marked.groupBy("_piece").count()
+    large = F.broadcast(materialize(sizes.where(F.col("count") >= ROWS_WORTH_A_FILE).select("_piece")))
+    staying, strays = (marked.join(large, "_piece", how).drop("_piece") for how in ("semi", "anti"))
+    return staying.unionByName(strays.hint("rebalance", *key))

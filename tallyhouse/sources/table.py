@@ -25,8 +25,9 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import planned_bytes, same_key
-from tallyhouse.session import parquet_codec
+from tallyhouse.operators.joins import measured, planned_bytes, same_key
+from tallyhouse.operators.partitioning import MOST_ROWS_PER_TASK, gather_strays
+from tallyhouse.session import parquet_codec, with_small_splits
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.literal import empty_table
 from tallyhouse.sources.scratch import materialize
@@ -36,6 +37,8 @@ Validator = Callable[[DataFrame], None]
 
 # A table that appends have spread over this many folders has the small ones merged.
 MAX_FOLDERS = 32
+# The hidden column that is equal in rows which lie close together in one file.
+STRETCH = "_stretch"
 
 _WRITE_PREFIX = "write="
 
@@ -126,6 +129,13 @@ class Table:
         file = F.col("_metadata.file_path") if version.paths else F.lit(None).cast("string")
         return self._scan(version, version.paths).withColumn("_file", file)
 
+    def read_in_stretches(self) -> DataFrame:
+        """All rows with their `STRETCH`, which lets a partitioned table take most of them without a shuffle."""
+        version = self.version()
+        rows = Table(with_small_splits(self.spark), self.folder)._scan(version, version.paths)
+        place = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / MOST_ROWS_PER_TASK))
+        return rows.select(*_visible(rows).columns, (place if version.paths else F.lit(0)).alias(STRETCH))
+
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         """Only the rows that the named batches appended."""
         version = self.version()
@@ -221,7 +231,12 @@ class Table:
         if set(batches) <= self.batches():
             return
         matches = same_key("stored", "incoming", key)
-        paired = rows.alias("incoming").join(self.read_located().alias("stored"), matches, "left")
+        rows, rivals = materialize(rows), self.read_located().alias("stored")
+        keys, method = measured(rows.select(*key))
+        if method == "broadcast":
+            # An outer join cannot broadcast the side that it keeps, and would shuffle the whole table.
+            rivals = rivals.join(F.broadcast(keys.alias("incoming")), matches, "semi")
+        paired = rows.alias("incoming").join(rivals, matches, "left")
         is_stored = F.isnotnull("_file") & same_key("stored", "incoming", rows.columns)
         changes = materialize(paired.where(~is_stored).select("incoming.*", "_file"))
         incoming = changes.drop("_file").alias("incoming")
@@ -247,12 +262,14 @@ class Table:
     def _add(
         self, base: Version, rows: DataFrame, batches: Iterable[str], validate: Validator | None = None
     ) -> None:
-        base = dataclasses.replace(base, schema=base.schema or schema_of(rows))
+        base = dataclasses.replace(base, schema=base.schema or schema_of(rows.drop(STRETCH)))
         path = _WRITE_PREFIX + uuid.uuid4().hex
         if base.partition_by:
             # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
             folders = {name: F.expr(sql) for name, sql in base.partition_by.items()}
-            rows = rows.withColumns(folders).hint("rebalance", *folders)
+            rows = rows.withColumns(folders)
+            is_located = STRETCH in rows.columns
+            rows = gather_strays(rows, list(folders), STRETCH) if is_located else rows.hint("rebalance", *folders)
         elif base.sorted_by:
             # The hash of the whole row lets a hot key span several files.
             rows = rows.repartitionByRange(*base.sorted_by, F.xxhash64(*rows.columns))

@@ -279,3 +279,31 @@ def test_small_splits_keep_other_settings_and_leave_the_session_alone(spark, con
     assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     configure(split, "1k")
     assert with_small_splits(spark).conf.get(split) == "1024"
+
+
+def test_only_stray_lines_are_shuffled_into_their_months(warehouse, raw_lines, written, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_WORTH_A_FILE", 100, raising=False)
+    day = "CASE sls_prd_key WHEN 'P1' THEN 19000101 WHEN 'P2' THEN NULL ELSE 20140101 + int(sls_cust_id % 2) * 100 END"
+    bronze = warehouse.bronze(raw.SALES)
+    bronze.replace(raw_lines.withColumn("sls_order_dt", F.expr(day)).repartition(3))
+    lines = append_sales(warehouse)
+    expected = clean_sales(bronze.read())
+    assert lines.read_located().columns == [*expected.columns, "_file"] and bag(lines.read()) == bag(expected)
+    plan = plan_for(models.SALES.table, written)
+    assert "Exchange" not in plan[: plan.index("Scan ")]
+    folders = [file.split("/")[-2] for file in lines.read().inputFiles()]
+    assert sorted(folder for folder in folders if "=2014" not in folder) == [
+        "order_month=1900-01-01",
+        "order_month=__HIVE_DEFAULT_PARTITION__",
+    ]
+
+
+def test_a_small_upsert_shuffles_only_the_stored_rows_of_its_keys(spark, warehouse, written, configure):
+    table = warehouse.table("silver.notes")
+    table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS id", "md5(string(id)) AS note"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    table.upsert(spark.range(-1, 2).selectExpr("nullif(id, 0) AS id", "'new' AS note"), ["id"], ["next"])
+    (pairing,) = [plan for plan in written.values() if "LeftOuter" in plan]
+    assert re.search("BroadcastHashJoin .*LeftSemi", pairing)
+    assert table.read().count() == 20_001
+    assert {row.id for row in table.read().where("note = 'new'").collect()} == {-1, None, 1}
