@@ -33,7 +33,8 @@ def close_intervals(versions: DataFrame, key: str, started_at: str, version_id:
     next_day = F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date"))
     successors = last_of_day.select(version_id, F.lit(True).alias("_is_last"), next_day.alias("_next_day"))
     next_start = F.when(F.col("_is_last"), F.col("_next_day")).otherwise(F.col("start_date"))
-    return dated.join(successors, version_id, "left").select(
+    # Both sides have a row per version. The planner would take the narrow one for small, and broadcast it.
+    return dated.join(successors.hint("merge"), version_id, "left").select(
         *dated.columns, F.date_sub(next_start, 1).alias("end_date")
     )
 

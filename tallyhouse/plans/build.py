@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.checks import repeated_values, run_checks
 from tallyhouse.operators.dedup import merge_agreeing
-from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, MODELS, SILVER, Model
+from tallyhouse.operators.joins import stack
+from tallyhouse.plans.models import DIMENSIONS, FACT_SALES, GOLD, MASTER_DATA, MODELS, SILVER, Model
 from tallyhouse.plans.silver import winning_record
 from tallyhouse.plans.tables import DEFAULT_AS_OF, Tables
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, with_small_tasks
+from tallyhouse.sources.scratch import scanned_bytes
 from tallyhouse.sources.table import Table, Validator, refuse_any
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -60,6 +62,8 @@ def build_model(
         return target.read()
 
     tables = Tables(warehouse.spark, warehouse.root, as_of)
+    if model in MASTER_DATA:
+        tables = _in_small_tasks(tables, model.inputs)
     inputs = tables.inputs_of(model)
     rows = model.define(*inputs, winning_record(model.merges)) if model.merges else model.apply(inputs, as_of)
     if strict and model.objections:
@@ -69,7 +73,7 @@ def build_model(
     if model.quarantines:
         quarantine_of(warehouse, model).replace(tables.conflicts_of(model))
         rows = merge_agreeing(rows, model.key)
-    target.replace(
+    tables.warehouse.table(model.table).replace(
         rows,
         validate=unique_key(model.key) if model.key else None,
         sorted_by=[model.key] if model.merges else [],
@@ -94,7 +98,12 @@ def check_models(tables: Tables, models: Sequence[Model]) -> DataFrame:
 
 def record_checks(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     """Check the stored tables, add the outcomes to the history in `CHECK_RESULTS` and return them."""
-    results = check_models(Tables(warehouse.spark, warehouse.root), models)
+    tables = Tables(warehouse.spark, warehouse.root)
+    masters = [model for model in models if model in MASTER_DATA]
+    others = [model for model in models if model not in MASTER_DATA]
+    # A union is shuffled by the settings of its first part, but each part is scanned by its own.
+    parts = (_in_small_tasks(tables, [model.name for model in masters]), masters), (tables, others)
+    results = stack(check_models(source, checked) for source, checked in parts if checked)
     return warehouse.table(CHECK_RESULTS).log(results, "checked_at")
 
 
@@ -120,6 +129,12 @@ def build_gold(warehouse: Warehouse, only: str | None = None) -> DataFrame:
     return record_checks(warehouse, models)
 
 
+def _in_small_tasks(tables: Tables, names: Sequence[str]) -> Tables:
+    """The same tables, read and shuffled by as many tasks as the size of the named ones calls for."""
+    session = with_small_tasks(tables.warehouse.spark, sum(scanned_bytes(tables[name]) for name in names))
+    return tables if session is tables.warehouse.spark else Tables(session, tables.warehouse.root, tables.as_of)
+
+
 def _input_names(model: Model) -> list[str]:
     return [MODELS[name].table if name in MODELS else f"bronze.{name}" for name in model.inputs]
 

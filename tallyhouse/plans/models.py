@@ -151,4 +151,6 @@ FACT_SALES = Model(
 SILVER = (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_DATES)
 GOLD = (*DIMENSIONS, FACT_SALES)
+# Built from, and checked on, about one row per key, so a task holds all the rows that it reads.
+MASTER_DATA = (CUSTOMERS, PRODUCTS, DEMOGRAPHICS, LOCATIONS, CATEGORIES, DIM_CUSTOMERS, DIM_PRODUCTS)
 MODELS = {model.name: model for model in (*SILVER, *GOLD)}

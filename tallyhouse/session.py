@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
 
 # Rows take some fifteen times as much room in a sort as in a Parquet file.
 SORTED_BYTES_PER_TASK = 16 << 20
+# Rows that are little more than a key compress better still, and take some forty times as much when grouped.
+GROUPED_BYTES_PER_TASK = 4 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +61,23 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
     return session
 
 
+def with_small_tasks(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A session like `spark` in which the number of tasks follows `input_bytes`, before a shuffle and after it.
+
+    It is for sorts, joins and aggregates that hold nearly every row which they read. Their plans do not change,
+    so a hot key is still reduced before it is shuffled. The settings of `spark` itself stay as they are.
+    """
+    tasks = math.ceil(input_bytes / GROUPED_BYTES_PER_TASK)
+    if tasks <= 1:
+        return spark
+    session = with_small_splits(spark)
+    session.conf.set("spark.sql.shuffle.partitions", max(shuffle_partitions(spark), tasks))
+    for size in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size))
+        session.conf.set(size, min(usual, GROUPED_BYTES_PER_TASK))
+    return session
+
+
 def parquet_codec(spark: SparkSession) -> str:
     """The codec that the session names, or else Zstandard, whose files are much smaller than Snappy's."""
     return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")

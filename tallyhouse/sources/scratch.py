@@ -62,6 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_out(rows, rows.sparkSession.sparkContext.getLocalProperty(_SCOPE_PROPERTY))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files from which `rows` are computed."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+
+
 def _write_out(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
@@ -77,7 +83,5 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if merges_small_partitions(spark):
         return rows
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    read = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
-    files = max(spark.sparkContext.defaultParallelism, read // _INPUT_BYTES_PER_FILE)
+    files = max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _INPUT_BYTES_PER_FILE)
     return rows.repartition(files) if 4 * files <= shuffle_partitions(spark) else rows

@@ -16,8 +16,8 @@ from tallyhouse.operators.grid import star_lookup
 from tallyhouse.operators.joins import lookup, planned_bytes
 from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans import gold, models
-from tallyhouse.plans.build import build_gold, build_model
-from tallyhouse.plans.silver import clean_sales
+from tallyhouse.plans.build import CHECK_RESULTS, build_gold, build_model, record_checks
+from tallyhouse.plans.silver import clean_customers, clean_products, clean_sales
 from tallyhouse.quality.audits import copied_lines
 from tallyhouse.quality.star_keys import audit_star_keys
 from tallyhouse.reports.dashboard import category_years
@@ -80,6 +80,19 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", LINES // 100)
 
 
+@pytest.fixture
+def small_groups(monkeypatch):
+    monkeypatch.setattr("tallyhouse.session.GROUPED_BYTES_PER_TASK", 2000, raising=False)
+
+
+@pytest.fixture(scope="module")
+def customer_records(spark):
+    """Customer records that are made up for these tests: a third of them for one id, the others for one each."""
+    texts = [f"md5(string(id)) AS {name}" for name in raw.CUSTOMERS.columns[1:-1]]
+    made = "date_from_unix_date(int(id)) AS cst_create_date"
+    return spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS cst_id", *texts, made).coalesce(1)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The plan of each Parquet folder that is written during the test, by its path."""
@@ -307,3 +320,41 @@ def test_a_small_upsert_shuffles_only_the_stored_rows_of_its_keys(spark, warehou
     assert re.search("BroadcastHashJoin .*LeftSemi", pairing)
     assert table.read().count() == 20_001
     assert {row.id for row in table.read().where("note = 'new'").collect()} == {-1, None, 1}
+
+
+def test_product_versions_meet_their_successors_without_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    records = spark.range(600).selectExpr(
+        "id AS prd_id",
+        "concat('AB-CD-P', id div 2) AS prd_key",
+        "'Tent' AS prd_nm",
+        "1D AS prd_cost",
+        "'M' AS prd_line",
+        "make_timestamp_ntz(2010 + int(id % 2), 1, 1, 0, 0, 0) AS prd_start_dt",
+        "CAST(NULL AS timestamp_ntz) AS prd_end_dt",
+    )
+    versions = clean_products(materialize(records))
+    assert "Broadcast" not in plan_of(versions)
+    assert dict(versions.groupBy("end_date").count().collect()) == {date(2010, 12, 31): 300, None: 300}
+
+
+def test_master_data_is_built_by_as_many_tasks_as_it_needs(spark, warehouse, customer_records, small_groups, written):
+    settings = spark.conf.getAll
+    warehouse.bronze(raw.CUSTOMERS).replace(customer_records.withColumn("source_file", F.lit("cust_info.csv")))
+    stored = build_model(warehouse, models.CUSTOMERS)
+    plan = plan_for(models.CUSTOMERS.table, written)
+    assert tasks_by("cst_id", plan) > 50
+    assert "WindowGroupLimit" in plan[plan.rindex("Exchange") :]
+    assert bag(stored) == bag(clean_customers(customer_records))
+    assert stored.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_keys_are_checked_by_as_many_tasks_as_they_need(warehouse, customer_records, raw_lines, small_groups, written):
+    cleaned = clean_customers(customer_records)
+    warehouse.table(models.CUSTOMERS.table).replace(cleaned.unionByName(cleaned.where("id IN (1, 2)")))
+    warehouse.table(models.SALES.table).replace(clean_sales(raw_lines).replace("O1", None, "order_number"))
+    results = record_checks(warehouse, [models.SALES, models.CUSTOMERS])
+    assert tasks_by("number", plan_for(CHECK_RESULTS, written)) > 25
+    assert results.count() == len(models.SALES.checks + models.CUSTOMERS.checks)
+    failed = results.where("NOT passed").select("model", "column_name", "check_name", "failures").collect()
+    assert sorted(failed) == [("silver_customers", "id", "unique", 2), ("silver_sales", "order_number", "not_null", 3)]
