@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import grand_total, line_count, revenue, summed, total, units
 from tallyhouse.operators.joins import enrich, lookup, stack
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.rollups import count_distinct_per_group
 from tallyhouse.plans.silver import PRODUCT_LINES
 from tallyhouse.reports.customers import age_band
@@ -110,7 +111,9 @@ def category_years(fact: DataFrame, products: DataFrame, dates: DataFrame) -> Da
         (dates.select(F.col("date_key").alias("key_order_date"), "year"), "key_order_date"),
         (products.select("product_key", "category"), "product_key"),
     )
-    return described.groupBy("year", "category").agg(
+    # The distinct count keeps an entry per customer and group. A large buyer's lines are split by their groups.
+    by_customer = spread(described, ["customer_key", "year", "category"], fact.count())
+    return by_customer.groupBy("year", "category").agg(
         F.count("*").alias("fact_rows"), F.count_distinct("customer_key").alias("customers"), revenue()
     )
 

@@ -358,3 +358,20 @@ def test_keys_are_checked_by_as_many_tasks_as_they_need(warehouse, customer_reco
     assert results.count() == len(models.SALES.checks + models.CUSTOMERS.checks)
     failed = results.where("NOT passed").select("model", "column_name", "check_name", "failures").collect()
     assert sorted(failed) == [("silver_customers", "id", "unique", 2), ("silver_sales", "order_number", "not_null", 3)]
+
+
+def test_customers_of_category_years_are_counted_by_as_many_tasks_as_the_lines_need(
+    raw_lines, customers, products, small_tasks
+):
+    lines = clean_sales(raw_lines.replace(20080101, 0, "sls_order_dt"))
+    known, listed = customers.where("customer_id != 5"), products.where("product_id != 5")
+    fact = materialize(gold.fact_sales(lines, known, listed))
+    years = category_years(fact, listed, materialize(gold.dim_dates(lines)))
+    plan = plan_of(years)
+    shuffle = re.search(r"Exchange hashpartitioning\(.*customer_key#.*, (\d+)\)", plan)
+    assert int(shuffle[1]) >= 100 and "Aggregate" not in plan[shuffle.end() :]
+    described = lines.join(listed, lines.product_key == listed.product_number, "left")
+    expected = described.groupBy(F.year("order_date"), "category").agg(
+        F.count("*"), F.count_distinct(F.nullif("customer_id", F.lit(5))), F.sum("sales_amount")
+    )
+    assert bag(years) == bag(expected)
